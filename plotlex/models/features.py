@@ -1,0 +1,61 @@
+"""Term frequencies as the fixed-width sparse vectors that Spark ML trains on."""
+
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from plotlex import settings
+from plotlex.sources import scratch
+from plotlex.sources.scratch import Stored
+
+RARE_WORDS = 0
+
+
+class Features:
+    """One feature for each of the ``max_words`` most widespread words, and one for all the rest.
+
+    Spark ML keeps a dense row of this width for each topic or cluster, so the width has to be
+    bounded. Every word of every movie still counts, the rare ones under ``RARE_WORDS``.
+    """
+
+    def __init__(self, counts: DataFrame, max_words: int):
+        spread = counts.groupBy("word").agg(F.count("*").alias("df")).where(F.col("df") > 1)
+        order = [F.desc("df"), "word"]
+        head = spread.orderBy(*order).limit(max_words)
+        stored = Stored(head.withColumn("feature", F.row_number().over(Window.orderBy(*order))))
+        self.vocabulary = stored.rows
+        self.width = stored.count + 1
+
+    def vectors(self, counts: DataFrame, value: Column) -> DataFrame:
+        """``(movie_id, features)``. ``value`` may use ``tf`` and ``df``, which is null if rare."""
+        indexed = counts.join(F.broadcast(self.vocabulary), "word", "left")
+        entries = (
+            indexed.fillna(RARE_WORDS, ["feature"])
+            .groupBy("movie_id", "feature", "df")
+            .agg(F.sum("tf").alias("tf"))
+        )
+        entry = F.struct("feature", value.cast("double").alias("value"))
+        movies = entries.groupBy("movie_id").agg(F.sort_array(F.collect_list(entry)).alias("all"))
+        vector = _sparse_vector(self.width, F.col("all.feature"), F.col("all.value"))
+        return movies.select("movie_id", vector.alias("features"))
+
+
+def _sparse_vector(width: int, indices: Column, values: Column) -> Column:
+    """Build a sparse vector inside the JVM. Spark has no function for it, but can parse one."""
+    fields = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(width).alias("size"),
+        indices.alias("indices"),
+        values.alias("values"),
+    )
+    document = F.to_json(F.struct(fields.alias("vector")))
+    return F.from_json(document, StructType().add("vector", VectorUDT()))["vector"]
+
+
+def training_set(vectors: DataFrame) -> DataFrame:
+    """Store vectors in a fixed layout, so that training with the same seed draws the same rows."""
+    spark = vectors.sparkSession
+    scratch.shared_folder(spark)
+    spread = vectors.repartition(settings.shuffle_partitions(spark), "movie_id")
+    return spread.sortWithinPartitions("movie_id").checkpoint()
