@@ -1,4 +1,4 @@
-"""Term frequencies as the fixed-width sparse vectors that Spark ML trains on."""
+"""Term frequencies as sparse vectors of bounded width, for models with a dense row per word."""
 
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plotlex import settings
-from plotlex.sources import scratch
-from plotlex.sources.scratch import Stored
+from plotlex.sources.scratch import Stored, shared_folder
 
 RARE_WORDS = 0
 
@@ -15,8 +14,8 @@ RARE_WORDS = 0
 class Features:
     """One feature for each of the ``max_words`` most widespread words, and one for all the rest.
 
-    Spark ML keeps a dense row of this width for each topic or cluster, so the width has to be
-    bounded. Every word of every movie still counts, the rare ones under ``RARE_WORDS``.
+    Every task gets a copy of such a model, so its width has to be bounded. Every word of every
+    movie still counts, the rare ones under ``RARE_WORDS``.
     """
 
     def __init__(self, counts: DataFrame, max_words: int):
@@ -27,8 +26,8 @@ class Features:
         self.vocabulary = stored.rows
         self.width = stored.count + 1
 
-    def vectors(self, counts: DataFrame, value: Column) -> DataFrame:
-        """``(movie_id, features)``. ``value`` may use ``tf`` and ``df``, which is null if rare."""
+    def arrays(self, counts: DataFrame, value: Column) -> DataFrame:
+        """``(movie_id, indices, values)``. ``value`` may use ``tf`` and ``df``, null if rare."""
         indexed = counts.join(F.broadcast(self.vocabulary), "word", "left")
         entries = (
             indexed.fillna(RARE_WORDS, ["feature"])
@@ -36,26 +35,29 @@ class Features:
             .agg(F.sum("tf").alias("tf"))
         )
         entry = F.struct("feature", value.cast("double").alias("value"))
-        movies = entries.groupBy("movie_id").agg(F.sort_array(F.collect_list(entry)).alias("all"))
-        vector = _sparse_vector(self.width, F.col("all.feature"), F.col("all.value"))
-        return movies.select("movie_id", vector.alias("features"))
+        by_movie = entries.repartition(settings.shuffle_partitions(counts.sparkSession), "movie_id")
+        ordered = F.sort_array(F.collect_list(entry))
+        return by_movie.groupBy("movie_id").agg(
+            ordered["feature"].alias("indices"), ordered["value"].alias("values")
+        )
 
+    def vectors(self, counts: DataFrame, value: Column) -> DataFrame:
+        """``(movie_id, features)``: :meth:`arrays` as the sparse vectors of Spark ML.
 
-def _sparse_vector(width: int, indices: Column, values: Column) -> Column:
-    """Build a sparse vector inside the JVM. Spark has no function for it, but can parse one."""
-    fields = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(width).alias("size"),
-        indices.alias("indices"),
-        values.alias("values"),
-    )
-    document = F.to_json(F.struct(fields.alias("vector")))
-    return F.from_json(document, StructType().add("vector", VectorUDT()))["vector"]
+        Spark has no function that builds such a vector, but it can parse one without leaving
+        the JVM.
+        """
+        fields = F.struct(
+            F.lit(0).alias("type"), F.lit(self.width).alias("size"), "indices", "values"
+        )
+        document = F.to_json(F.struct(fields.alias("features")))
+        parsed = F.from_json(document, StructType().add("features", VectorUDT()))
+        return self.arrays(counts, value).select("movie_id", parsed["features"].alias("features"))
 
 
 def training_set(vectors: DataFrame) -> DataFrame:
-    """Store vectors in a fixed layout, so that training with the same seed draws the same rows."""
+    """Checkpoint vectors in a fixed layout, so that training with one seed draws the same rows."""
     spark = vectors.sparkSession
-    scratch.shared_folder(spark)
+    shared_folder(spark)
     spread = vectors.repartition(settings.shuffle_partitions(spark), "movie_id")
     return spread.sortWithinPartitions("movie_id").checkpoint()

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from plotlex.models.holdout import is_held_out
 from plotlex.operators.catalogue import genre_lists, genres_and_total
-from plotlex.operators.skew import salted_join, stored_hot_keys
+from plotlex.operators.skew import salted_join
 from plotlex.sources import paths
-from plotlex.sources.scratch import Stored
+from plotlex.sources.scratch import materialize
 from plotlex.sources.tables import write_table
 
 # Log posteriors that differ by less than this share are a tie; the rest is rounding noise.
@@ -59,16 +59,15 @@ class _GenreModel:
         return grid.withColumn("evidence", evidence).drop("sums")
 
 
-def _labelled_words(counts: Stored, labels: DataFrame) -> DataFrame:
+def _labelled_words(counts: DataFrame, labels: DataFrame) -> DataFrame:
     """The term frequencies of labelled movies, once for each genre and once for the genre null."""
-    hot = stored_hot_keys(counts, "movie_id")
-    joined = salted_join(counts.rows, labels, "movie_id", spread_by="word", hot=hot)
+    joined = salted_join(counts, labels, "movie_id", spread_by="word")
     return joined.withColumn("genre", genres_and_total())
 
 
-def _example_counts(counts: Stored, labels: DataFrame) -> DataFrame:
+def _example_counts(counts: DataFrame, labels: DataFrame) -> DataFrame:
     """``(genre, examples)``: the labelled movies with words; the genre null counts them all."""
-    with_words = labels.join(counts.rows.select("movie_id").distinct(), "movie_id", "left_semi")
+    with_words = labels.join(counts.select("movie_id").distinct(), "movie_id", "left_semi")
     genres = with_words.select(genres_and_total().alias("genre"))
     return genres.groupBy("genre").agg(F.count("*").alias("examples"))
 
@@ -77,7 +76,7 @@ class NaiveBayes(_GenreModel):
     """Multinomial naive Bayes with add-one smoothing; a movie is an example of each of its genres."""
 
     @classmethod
-    def fit(cls, counts: Stored, labels: DataFrame, folder: str) -> Self:
+    def fit(cls, counts: DataFrame, labels: DataFrame, folder: str) -> Self:
         """Learn from term frequencies and ``(movie_id, genres)``, and save the model."""
         by_word = _labelled_words(counts, labels).groupBy("word", "genre")
         words = write_table(by_word.agg(F.sum("tf").alias("n")), paths.join(folder, "words"))
@@ -116,15 +115,13 @@ class Tagger(_GenreModel):
     """
 
     @classmethod
-    def fit(cls, counts: Stored, labels: DataFrame, folder: str) -> Self:
+    def fit(cls, counts: DataFrame, labels: DataFrame, folder: str) -> Self:
         """Learn from term frequencies and ``(movie_id, genres)``, and save the model."""
         seen = _labelled_words(counts, labels).groupBy("word", "genre").agg(F.count("*").alias("n"))
-        seen = Stored(seen.withColumn("df", F.max("n").over(Window.partitionBy("word"))))
+        seen = materialize(seen.withColumn("df", F.max("n").over(Window.partitionBy("word"))))
         n, df, rate = F.col("n"), F.col("df"), F.col("rate")
-        rates = _share_of_all(seen.rows.groupBy("genre").agg(F.sum("n").alias("n")), "n", "rate")
-        rated = salted_join(
-            seen.rows, rates, "genre", "left", spread_by="word", hot=stored_hot_keys(seen, "genre")
-        )
+        rates = _share_of_all(seen.groupBy("genre").agg(F.sum("n").alias("n")), "n", "rate")
+        rated = salted_join(seen, rates, "genre", "left", spread_by="word")
         z_squared = (n - rate * df) ** 2 / (df * rate * (1 - rate))
         lift = _log_odds((n + _PRIOR_MOVIES * rate) / (df + _PRIOR_MOVIES)) - _log_odds(rate)
         effect = lift * z_squared / (z_squared + _HALF_TRUST)
@@ -158,18 +155,15 @@ def _log_odds(probability: Column) -> Column:
 
 def fill_missing_genres(term_frequencies: DataFrame, movies: DataFrame, folder: str) -> DataFrame:
     """Train :class:`NaiveBayes` on the movies with genres, and predict one for all others."""
-    counts, labels = Stored(term_frequencies), Stored(genre_lists(movies)).rows
+    counts, labels = materialize(term_frequencies), materialize(genre_lists(movies))
     model = NaiveBayes.fit(counts, labels, folder)
-    hot = stored_hot_keys(counts, "movie_id")
-    return model.predict(
-        salted_join(counts.rows, labels, "movie_id", "left_anti", spread_by="word", hot=hot)
-    )
+    return model.predict(salted_join(counts, labels, "movie_id", "left_anti", spread_by="word"))
 
 
 def score_held_out_genres(term_frequencies: DataFrame, movies: DataFrame, folder: str) -> DataFrame:
     """Train a :class:`Tagger`; return ``(movie_id, genre, actual, score)`` for held-out movies."""
-    counts, labels = Stored(term_frequencies), Stored(genre_lists(movies)).rows
+    counts, labels = materialize(term_frequencies), materialize(genre_lists(movies))
     model = Tagger.fit(counts, labels.where(~is_held_out()), folder)
-    scores = model.predict(counts.rows.where(is_held_out())).join(labels, "movie_id")
+    scores = model.predict(counts.where(is_held_out())).join(labels, "movie_id")
     actual = F.array_contains("genres", F.col("genre"))
     return scores.select("movie_id", "genre", actual.alias("actual"), "score")

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from plotlex.models.holdout import is_held_out
 from plotlex.operators.catalogue import movie_years
-from plotlex.operators.skew import salted_join, stored_hot_keys
+from plotlex.operators.skew import salted_join
 from plotlex.sources import paths
-from plotlex.sources.scratch import Stored
+from plotlex.sources.scratch import Stored, materialize
 from plotlex.sources.tables import write_table
 
 # A word's mean is pulled towards the general one as if by this many more movies,
@@ -45,16 +45,15 @@ class YearModel:
         return cls(words, line.first())
 
     @classmethod
-    def fit(cls, counts: Stored, years: DataFrame, folder: str) -> Self:
+    def fit(cls, counts: DataFrame, years: DataFrame, folder: str) -> Self:
         """Learn from term frequencies and ``(movie_id, release_year)``, and save the model."""
         quantiles = years.select(F.percentile("release_year", list(_CLIP))).first()[0]
         earliest, latest = quantiles or (_FALLBACK_YEAR, _FALLBACK_YEAR)
         targets = years.select(
             "movie_id", _clipped(F.col("release_year"), earliest, latest).alias("year")
         )
-        hot = stored_hot_keys(counts, "movie_id")
         examples = Stored(
-            salted_join(counts.rows.drop("tf"), targets, "movie_id", spread_by="word", hot=hot),
+            salted_join(counts.drop("tf"), targets, "movie_id", spread_by="word"),
             mean=F.avg("year"),
             spread=F.stddev_pop("year"),
         )
@@ -67,10 +66,9 @@ class YearModel:
         words = words.withColumn("pull", _pull(F.col("offsets"), F.col("df")))
         words = write_table(words, paths.join(folder, "words"))
 
-        hot = stored_hot_keys(examples, "word")
         without_self = _pull(F.col("offsets") - offset, F.col("df") - 1)
         pulls = (
-            salted_join(examples.rows, words, "word", spread_by="movie_id", hot=hot)
+            salted_join(examples.rows, words, "word", spread_by="movie_id")
             .groupBy("movie_id", "year")
             .agg(_total(without_self).alias("pull"))
         )
@@ -112,10 +110,9 @@ def estimate_years(term_frequencies: DataFrame, movies: DataFrame, folder: str)
 
     The held-out ones have a known year, which shows how far the estimates can be trusted.
     """
-    counts, years = Stored(term_frequencies), Stored(movie_years(movies)).rows
+    counts, years = materialize(term_frequencies), materialize(movie_years(movies))
     training = years.where(~is_held_out())
     model = YearModel.fit(counts, training, folder)
-    hot = stored_hot_keys(counts, "movie_id")
-    others = salted_join(counts.rows, training, "movie_id", "left_anti", spread_by="word", hot=hot)
+    others = salted_join(counts, training, "movie_id", "left_anti", spread_by="word")
     dated = model.predict(others).join(years, "movie_id", "left")
     return dated.select("movie_id", "release_year", "predicted_year")

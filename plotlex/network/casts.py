@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plotlex.operators import catalogue
-from plotlex.operators.skew import bounded_join, stored_hot_keys, tiled_join
+from plotlex.operators.skew import bounded_join, hot_keys, tiled_join
 from plotlex.sources.scratch import Stored
 
 
@@ -19,8 +19,8 @@ class Casts:
         stored = Stored(catalogue.roles(credits))
         self.roles = stored.rows
         self.n_roles = stored.count
-        self.hot_movies = stored_hot_keys(stored, "movie_id")
-        self.hot_actors = stored_hot_keys(stored, "actor_id")
+        self.hot_movies = hot_keys(self.roles, "movie_id")
+        self.hot_actors = hot_keys(self.roles, "actor_id")
 
     def by_movie(
         self, rows: DataFrame, lookup: DataFrame, how: str = "inner", at_most: int | None = None

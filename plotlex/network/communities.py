@@ -2,17 +2,22 @@
 
 A movie with k actors adds 1 / (k - 1) to the link between each two of them, so every role weighs 1
 and a huge cast binds only loosely. In each sweep, every movie backs the label that is strongest in
-its cast, and every actor takes the label that their movies back most. Both choices mark a label
-down by what its size alone would give it, as modularity does, so no label swallows the network.
-Labels only travel along links, so a community never joins actors without a path between them.
+its cast. Then, by turns, either each actor takes the label that their movies back most, or each
+whole community joins the larger one to which it is tied most.
+
+Every choice marks a label down by what its size alone would give it, as modularity does, so no
+label swallows the network. Labels only travel along links, so a community never joins actors
+without a path between them.
 """
 
-from pyspark.sql import DataFrame
+from itertools import cycle
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plotlex.functions.numbers import in_millionths
 from plotlex.network.casts import Casts, named_groups
-from plotlex.operators.skew import bounded_join
+from plotlex.operators.skew import bounded_join, hot_keys
 from plotlex.sources.scratch import Stored
 
 # Among labels that a cast holds equally often, a movie leans this much to the better established.
@@ -30,44 +35,82 @@ def communities(credits: DataFrame, min_gain: float = 0.01) -> DataFrame:
     casts = Casts(credits)
     roles = Stored(casts.linking_roles())
     alone = roles.rows.groupBy("actor_id").agg(F.count("*").alias("weight"))
-    labels = best = Stored(alone.withColumn("label", F.col("actor_id")))
-    best_modularity = float("-inf")
-    while labels.count:
-        members = casts.by_actor(roles.rows, labels.rows, at_most=labels.count)
-        backing = Stored(_backed_labels(members, labels, roles.count), excess=F.sum("excess"))
-        modularity = backing.measures["excess"] / roles.count
-        gain = modularity - best_modularity
+    best = current = _Division(casts, roles, alone.withColumn("label", F.col("actor_id")))
+    sweeps = [_Division.move_actors, _Division.merge_communities]
+    for number, sweep in enumerate(cycle(sweeps), 1):
+        current = _Division(casts, roles, sweep(current))
+        gain = current.modularity - best.modularity
         if gain > 0:
-            best, best_modularity = labels, modularity
-        if gain < min_gain:
-            break
-        votes = casts.by_movie(members, backing.rows, at_most=backing.count)
-        labels = Stored(_adopted_labels(votes))
-        backing.discard()
-    return named_groups(best, "community")
-
-
-def _backed_labels(members: DataFrame, labels: Stored, n_roles: int) -> DataFrame:
-    """Per movie: the label it ``backs``, and its link weight inside labels in ``excess`` of chance."""
-    shares = labels.rows.groupBy("label").agg((F.sum("weight") / n_roles).alias("share"))
-    held = members.groupBy("movie_id", "cast_size", "label").agg(F.count("*").alias("holders"))
-    tallies = bounded_join(held, shares, "label", at_most=labels.count, spread_by="movie_id")
-    holders, cast_size, share = F.col("holders"), F.col("cast_size"), F.col("share")
-    strength = in_millionths(holders - cast_size * share + _LEAN * F.log(share))
-    choice = F.struct(strength.alias("strength"), F.xxhash64("label"), "label", "holders", "share")
-    return tallies.groupBy("movie_id").agg(
-        F.max(choice).alias("backs"),
-        F.sum(holders * (holders - 1) / (cast_size - 1) - holders * share).alias("excess"),
-    )
-
-
-def _adopted_labels(votes: DataFrame) -> DataFrame:
-    """``(actor_id, weight, label)``: the backed label to which an actor has most link weight."""
-    backs = F.col("backs")
-    others = backs.holders - (backs.label == F.col("label")).cast("int")
-    pull = F.sum(others / (F.col("cast_size") - 1)) - F.col("weight") * F.max(backs.share)
-    offers = votes.groupBy("actor_id", "weight", backs.label.alias("label")).agg(
-        in_millionths(pull).alias("pull")
-    )
-    choice = F.struct("pull", F.xxhash64("label"), "label")
-    return offers.groupBy("actor_id", "weight").agg(F.max(choice).label.alias("label"))
+            best = current
+        if gain < min_gain and number > len(sweeps):
+            return named_groups(best.labels, "community")
+
+
+class _Division:
+    """Stored ``(actor_id, weight, label)``, with the label that each movie backs."""
+
+    def __init__(self, casts: Casts, roles: Stored, labels: DataFrame):
+        self.labels = Stored(labels)
+        self._hot_labels = hot_keys(self.labels.rows, "label", "weight")
+        self._casts = casts
+        self._n_roles = max(roles.count, 1)
+        self._members = casts.by_actor(roles.rows, self.labels.rows, at_most=self.labels.count)
+        self._backing = Stored(self._backed_labels(), excess=F.sum("excess"))
+        self.modularity = (self._backing.measures["excess"] or 0.0) / self._n_roles
+
+    def _by_label(self, rows: DataFrame, lookup: DataFrame, how: str, spread_by: str) -> DataFrame:
+        bound, hot = self.labels.count, self._hot_labels
+        return bounded_join(rows, lookup, "label", how, at_most=bound, spread_by=spread_by, hot=hot)
+
+    def _shares(self) -> DataFrame:
+        """Each label's share of all link weight."""
+        share = F.sum("weight") / self._n_roles
+        return self.labels.rows.groupBy("label").agg(share.alias("share"))
+
+    def _backed_labels(self) -> DataFrame:
+        """Per movie: the label it ``backs``, and its weight inside labels in ``excess`` of chance."""
+        held = self._members.groupBy("movie_id", "cast_size", "label").agg(F.count("*").alias("n"))
+        tallies = self._by_label(held, self._shares(), "inner", "movie_id")
+        n, cast_size, share = F.col("n"), F.col("cast_size"), F.col("share")
+        strength = n - cast_size * share + _LEAN * F.log(share)
+        return tallies.groupBy("movie_id").agg(
+            _best(strength, "label", "n", "share").alias("backs"),
+            F.sum(n * (n - 1) / (cast_size - 1) - n * share).alias("excess"),
+        )
+
+    def _ties(self, *voter: str) -> DataFrame:
+        """Each voter's link weight, ``tie``, to every ``target`` label that its movies back."""
+        backs = F.col("backs")
+        others = backs.n - (backs.label == F.col("label")).cast("int")
+        votes = self._casts.by_movie(self._members, self._backing.rows, at_most=self._backing.count)
+        return votes.groupBy(*voter, backs.label.alias("target")).agg(
+            F.sum(others / (F.col("cast_size") - 1)).alias("tie"),
+            F.max(backs.share).alias("target_share"),
+        )
+
+    def move_actors(self) -> DataFrame:
+        """New labels, with each actor in the backed label that suits them best."""
+        pull = F.col("tie") - F.col("weight") * F.col("target_share")
+        by_actor = self._ties("actor_id", "weight").groupBy("actor_id", "weight")
+        return by_actor.agg(_best(pull, "target").target.alias("label"))
+
+    def merge_communities(self) -> DataFrame:
+        """New labels, with each community in a larger one if that beats chance."""
+        pull = F.col("tie") - F.col("share") * self._n_roles * F.col("target_share")
+        is_larger = (F.col("share") < F.col("target_share")) | (
+            (F.col("share") == F.col("target_share")) & (F.col("label") < F.col("target"))
+        )
+        offers = self._by_label(self._ties("label"), self._shares(), "inner", "target")
+        chosen = offers.where(is_larger & (pull > 0)).groupBy("label")
+        moves = Stored(chosen.agg(_best(pull, "target").target.alias("target"))).rows
+        # The second move follows a target that has itself moved on.
+        labels = self.labels.rows
+        for _ in range(2):
+            moved = self._by_label(labels, moves, "left", "actor_id")
+            labels = moved.select("actor_id", "weight", F.coalesce("target", "label").alias("label"))
+        return labels
+
+
+def _best(score: Column, label: str, *carry: str) -> Column:
+    """Aggregate to the row with the highest score. Ties go by a hash, the same in every run."""
+    return F.max(F.struct(in_millionths(score).alias("score"), F.xxhash64(label), label, *carry))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from plotlex.network.casts import Casts
 from plotlex.operators.ranking import first_per_group
-from plotlex.operators.skew import bounded_join, hot_keys, salted_join, stored_hot_keys
-from plotlex.sources.scratch import Stored
+from plotlex.operators.skew import bounded_join, hot_keys, salted_join
+from plotlex.sources.scratch import Stored, materialize
 
 
 class _Costars:
@@ -23,7 +23,7 @@ class _Costars:
 
     def __init__(self, credits: DataFrame):
         casts = self._casts = Casts(credits)
-        roles = Stored(casts.linking_roles()).rows
+        roles = materialize(casts.linking_roles())
         largest = first_per_group(roles, ["actor_id"], [F.desc("cast_size"), "movie_id"])
         self.homes = Stored(largest.select("actor_id", "movie_id"))
 
@@ -38,8 +38,8 @@ class _Costars:
         met = salted_join(
             away, strangers, "movie_id", spread_by="actor_id", hot=crowded, also_on=["home_id"]
         )
-        self._listed = Stored(met.select("actor_id", "costar_id").distinct())
-        self._hot_costars = stored_hot_keys(self._listed, "costar_id")
+        self._listed = materialize(met.select("actor_id", "costar_id").distinct())
+        self._hot_costars = hot_keys(self._listed, "costar_id")
 
     def with_sum(self, actors: DataFrame, value: Column, name: str) -> DataFrame:
         """Add the sum of ``value`` over co-stars to :attr:`homes` or a table derived from it."""
@@ -52,7 +52,7 @@ class _Costars:
         )
         by_list = (
             bounded_join(
-                self._listed.rows,
+                self._listed,
                 values.toDF("costar_id", "value"),
                 "costar_id",
                 at_most=n_actors,

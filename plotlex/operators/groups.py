@@ -37,12 +37,11 @@ def count_values(tagged: DataFrame) -> DataFrame:
     return tagged.groupBy("id", "tag", "val").agg(F.count("*").alias("copies"))
 
 
-def group_values(tagged: DataFrame, ordered: bool = False) -> DataFrame:
+def group_values(tagged: DataFrame) -> DataFrame:
     """``(id, left_values, right_values)``: both sorted lists of every id; an absent side is empty.
 
     Chunks of a list are sorted in parallel, and the task that owns the id only glues them
-    together. With ``ordered`` that last shuffle also sorts by id. A row holds up to 2 GB; for ids
-    beyond that use :func:`number_within_group`.
+    together. A row holds up to 2 GB; for ids beyond that use :func:`number_within_group`.
     """
     chunked = count_values(tagged).withColumn("prefix", F.substring("val", 1, _CHUNK_PREFIX))
     entry = F.when(F.col("val").isNotNull(), F.struct("val", "copies"))
@@ -51,11 +50,8 @@ def group_values(tagged: DataFrame, ordered: bool = False) -> DataFrame:
         .groupBy("id", "tag", "prefix")
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     )
-    placed = chunks.repartitionByRange("id") if ordered else chunks.repartition("id")
-    groups = placed.groupBy("id").agg(
-        _glued(LEFT).alias("left_values"), _glued(RIGHT).alias("right_values")
-    )
-    return groups.orderBy("id") if ordered else groups
+    by_id = chunks.repartition("id").groupBy("id")
+    return by_id.agg(_glued(LEFT).alias("left_values"), _glued(RIGHT).alias("right_values"))
 
 
 def _glued(tag: int) -> Column:
@@ -77,12 +73,12 @@ def sort_within_group(tagged: DataFrame) -> DataFrame:
     return group_values(tagged).select("id", F.concat("left_values", "right_values").alias("vals"))
 
 
-def concat_by_key(tagged: DataFrame, ordered: bool = False) -> DataFrame:
+def concat_by_key(tagged: DataFrame) -> DataFrame:
     """``(id, n_left, n_right, joined)``: each id's values in one comma-separated string.
 
     Commas inside values are not escaped. :func:`group_values` is the lossless form.
     """
-    return group_values(tagged, ordered).select(
+    return group_values(tagged).select(
         "id",
         F.array_size("left_values").cast("bigint").alias("n_left"),
         F.array_size("right_values").cast("bigint").alias("n_right"),

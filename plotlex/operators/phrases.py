@@ -1,13 +1,17 @@
 """Words that stand together. Neighbours are read within each plot, so there is no self-join."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plotlex.operators.catalogue import hot_movies
 from plotlex.operators.skew import hot_keys, salted_join
-from plotlex.operators.tokens import remove_stop_words, words_in_place
+from plotlex.operators.tokens import mark_stop_words, remove_stop_words, words_in_place
 from plotlex.sources import scratch
 
+_LINK_BUCKETS = 4096
+
 
 def _word_ahead(distance: int) -> Column:
     """The word so many positions on, or null past the end of the text."""
@@ -44,12 +48,13 @@ def nearby_words(plots: DataFrame, stop_words: DataFrame, reach: int) -> DataFra
     Stop words keep their positions but form no pair.
     """
     ahead = F.slice("words", F.col("pos") + 1, reach)
-    firsts = words_in_place(plots).select(F.col("word").alias("first_word"), ahead.alias("ahead"))
-    pairs = firsts.select("first_word", F.explode_outer("ahead").alias("second_word"))
-    pairs = pairs.where(F.col("second_word").isNotNull())
-    for side in ("first_word", "second_word"):
-        pairs = remove_stop_words(pairs, stop_words, side)
-    return pairs
+    firsts = words_in_place(plots).select("word", ahead.alias("ahead"))
+    # An anti-join would be moved below the projection, where rows still carry their whole text.
+    firsts = mark_stop_words(firsts, stop_words).where(~F.col("is_stop"))
+    pairs = firsts.select(
+        F.col("word").alias("first_word"), F.explode_outer("ahead").alias("second_word")
+    )
+    return remove_stop_words(pairs.dropna(), stop_words, "second_word")
 
 
 def collocations(plots: DataFrame, stop_words: DataFrame, min_freq: int = 5) -> DataFrame:
@@ -104,15 +109,27 @@ def find_phrases(
         n_links.alias("n_links"),
         F.array_join(F.slice("phrase", F.col("offset") + 1, 2), " ").alias("link"),
     )
-    offered = words_in_place(plots, "plot_id", "movie_id").select(
-        "plot_id", "movie_id", "pos", F.explode(F.array(_ngram(1), _ngram(2))).alias("link")
-    )
-    if same_movie:
-        hits = salted_join(
-            offered, links, "movie_id", spread_by="plot_id", hot=hot_movies(plots), also_on=["link"]
-        )
-    else:
-        hits = offered.join(links, "link")
+    hits = _hits_in_own_movie(plots, links) if same_movie else _offered(plots).join(links, "link")
     start = (F.col("pos") - F.col("offset")).alias("pos")
     votes = hits.groupBy(label, "plot_id", "movie_id", start, "n_links").count()
     return votes.where(F.col("count") == F.col("n_links")).drop("count", "n_links")
+
+
+def _offered(plots: DataFrame, *keep: str) -> DataFrame:
+    """Each word and each pair of neighbours as a ``link``, with its place."""
+    ids = ["plot_id", "movie_id", *keep]
+    link = F.explode(F.array(_ngram(1), _ngram(2)))
+    return words_in_place(plots, *ids).select(*ids, "pos", link.alias("link"))
+
+
+def _hits_in_own_movie(plots: DataFrame, links: DataFrame) -> DataFrame:
+    """Join plots with their own movie's links, which are too many to broadcast.
+
+    Shuffling every word would be wasteful. So each plot first gets the hash buckets that its
+    movie's links fall in, a bounded set, and offers only what falls in one of them.
+    """
+    bucket = F.pmod(F.hash("link"), F.lit(_LINK_BUCKETS))
+    buckets = links.groupBy("movie_id").agg(F.collect_set(bucket).alias("buckets"))
+    join = partial(salted_join, key="movie_id", spread_by="plot_id", hot=hot_movies(plots))
+    offered = _offered(join(plots, buckets), "buckets").where(F.array_contains("buckets", bucket))
+    return join(offered.drop("buckets"), links, also_on=["link"])

@@ -31,20 +31,22 @@ def posting_blocks(term_frequencies: DataFrame, width: int = BLOCK_WIDTH) -> Dat
     )
 
 
-def collect_postings(term_frequencies: DataFrame, ordered: bool = False) -> DataFrame:
+def collect_postings(term_frequencies: DataFrame) -> DataFrame:
     """``(word, n_movies, postings)``: each word's complete list in one row.
 
     Blocks of a list are sorted and rendered in parallel, and the task that owns the word only
-    glues the finished strings together. With ``ordered`` that last shuffle also sorts by word.
-    A row holds up to 2 GB, some 150 million postings; beyond that use :func:`posting_blocks`.
+    glues the finished strings together. A row holds up to 2 GB, some 150 million postings; beyond
+    that use :func:`posting_blocks`.
     """
     blocks = posting_blocks(term_frequencies, _ASSEMBLY_BLOCK_WIDTH)
-    placed = blocks.repartitionByRange("word") if ordered else blocks.repartition("word")
-    index = placed.groupBy("word").agg(
-        F.sum("n_movies").alias("n_movies"),
-        _spaced(F.col("postings"), order="block").alias("postings"),
+    return (
+        blocks.repartition("word")
+        .groupBy("word")
+        .agg(
+            F.sum("n_movies").alias("n_movies"),
+            _spaced(F.col("postings"), order="block").alias("postings"),
+        )
     )
-    return index.orderBy("word") if ordered else index
 
 
 def expand_postings(index: DataFrame) -> DataFrame:

@@ -69,12 +69,13 @@ def frequent_words(
         F.count("*").alias("n"),
         F.call_function("approx_top_k_accumulate", F.col("word"), counters).alias("sketch"),
     )
-    merged = partial.agg(
+    # Unlike a global aggregate, one with a constant key never has to combine no sketches at all.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("n").alias("total_words"),
         F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
     )
     tracked = F.call_function("approx_top_k_estimate", F.col("sketch"), counters)
-    items = merged.where(F.col("total_words") > 0).select("total_words", F.inline(tracked))
+    items = merged.select("total_words", F.inline(tracked))
     return items.where(F.col("count") >= threshold * F.col("total_words")).select(
         F.col("item").alias("word"), F.col("count").alias("approx_freq"), "total_words"
     )

@@ -12,30 +12,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plotlex import settings
-from plotlex.sources.scratch import Stored
+from plotlex.sources import paths
 
 # Any key beyond the heaviest thousand holds under a thousandth of the rows, and joins unsalted.
 _MAX_HOT_KEYS = 1000
 
+# Roughly what a narrow row takes in a Parquet file.
+_BYTES_PER_ROW = 16
+
+TILE = ("_row", "_column")
+
 
 def hot_keys(rows: DataFrame, key: str, weight: Column | str | int = 1) -> list:
-    """The values of ``key`` that have too many rows for one task. This runs a Spark job.
+    """The values of ``key`` that have too many rows for one task.
 
+    This runs a Spark job, unless all the files behind ``rows`` would fit one task anyway.
     ``weight`` is the number of rows that each row stands for. It lets a small or cheap table
     speak for a large one.
     """
-    amount = F.lit(weight) if isinstance(weight, int) else weight
-    sizes = rows.groupBy(key).agg(F.sum(amount).alias("_size"))
-    hot = sizes.where(F.col("_size") > settings.HOT_KEY_ROWS.get(rows.sparkSession))
-    heaviest = hot.orderBy(F.desc("_size"), key).limit(_MAX_HOT_KEYS).collect()
-    return [row[key] for row in heaviest]
-
-
-def stored_hot_keys(table: Stored, key: str) -> list:
-    """:func:`hot_keys`, without running a job if the whole table is small enough for one task."""
-    if table.count <= settings.HOT_KEY_ROWS.get(table.rows.sparkSession):
+    too_many = settings.HOT_KEY_ROWS.get(rows.sparkSession)
+    if paths.reads_less_than(rows, too_many * _BYTES_PER_ROW):
         return []
-    return hot_keys(table.rows, key)
+    amount = F.lit(weight) if isinstance(weight, int) else weight
+    sizes = rows.groupBy(key).agg(F.sum(amount).alias("_size")).where(F.col("_size") > too_many)
+    return [row[key] for row in sizes.orderBy(F.desc("_size"), key).take(_MAX_HOT_KEYS)]
 
 
 def salted_join(
@@ -93,30 +93,36 @@ def bounded_join(
     return salted_join(rows, lookup, key, how, spread_by=spread_by, hot=hot)
 
 
-def tiled_join(
-    left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str
-) -> DataFrame:
-    """An inner join for keys that have many rows on both sides.
+def tiles(
+    left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str, side: int
+) -> tuple[DataFrame, DataFrame]:
+    """Both tables with the ``TILE`` columns, so that two rows of a key share exactly one tile.
 
-    Such a key is small going in and huge coming out, so no size check on the input would notice
-    it. Its rows are hashed into blocks by their ids, and each pair of blocks is joined as a key of
-    its own. The blocks are sized by ``left``, which should be the side with more rows per key.
+    This is for keys with many rows on both sides. Such a key is small going in and huge coming out,
+    so no check of input sizes would notice it. Its rows are hashed by their ids into blocks of
+    about ``side`` rows, and each pair of blocks is a tile. ``left`` decides the number of blocks,
+    and should be the table with more rows per key.
     """
-    spark = left.sparkSession
-    block_rows = math.isqrt(settings.HOT_KEY_ROWS.get(spark))
-    blocks = F.ceil(F.count("*") / block_rows).alias("_blocks")
+    blocks = F.ceil(F.count("*") / side).alias("_blocks")
     crowded = left.groupBy(key).agg(blocks).where(F.col("_blocks") > 1)
+    n_blocks = F.coalesce("_blocks", F.lit(1))
 
-    def tiles(side: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
-        n_blocks = F.coalesce("_blocks", F.lit(1))
+    def tiled(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
         return (
-            side.join(crowded, key, "left")
+            rows.join(crowded, key, "left")
             .withColumn(own, F.pmod(F.xxhash64(row_id), n_blocks))
             .withColumn(other, F.explode(F.sequence(F.lit(0), n_blocks - 1)))
             .drop("_blocks")
-            .repartition(settings.shuffle_partitions(spark), key, "_row", "_column")
+            .repartition(settings.shuffle_partitions(rows.sparkSession), key, *TILE)
         )
 
-    rows = tiles(left, left_id, "_row", "_column")
-    columns = tiles(right, right_id, "_column", "_row")
-    return rows.join(columns, [key, "_row", "_column"]).drop("_row", "_column")
+    return tiled(left, left_id, *TILE), tiled(right, right_id, *reversed(TILE))
+
+
+def tiled_join(
+    left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str
+) -> DataFrame:
+    """An inner join in which each of the :func:`tiles` of a crowded key is a key of its own."""
+    side = math.isqrt(settings.HOT_KEY_ROWS.get(left.sparkSession))
+    rows, columns = tiles(left, right, key, left_id, right_id, side)
+    return rows.join(columns, [key, *TILE]).drop(*TILE)

@@ -3,17 +3,18 @@
 import json
 import logging
 from dataclasses import asdict
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from plotlex.concurrency import side_by_side
 from plotlex.plans.file_jobs import ALL_JOBS, FileJob, output_folder
 from plotlex.sources import paths
 from plotlex.sources.dump import FILE_NAMES, Dump
 
 log = logging.getLogger(__name__)
 
-_REPORT_SCHEMA = "job string, lines_read bigint, lines_malformed bigint, lines_written bigint"
-
 # A receipt lies inside the output that it vouches for, so replacing that output voids it.
 # The underscore hides it from readers of the output.
 _RECEIPT = "_receipt.json"
@@ -29,17 +30,18 @@ def run_batch(
 ) -> DataFrame:
     """Run each job into ``<base>/<output>/<job>`` and return one report row per job.
 
-    A job is skipped if it has already finished with the same input files and options. So a restart
-    does only what is left, and a run after a new delivery redoes only the jobs that it affects.
+    The jobs run side by side, and one that fails does not stop the others. A job is skipped if it
+    has already finished with the same input files and options. So a restart does only what is
+    left, and a run after a new delivery redoes only the jobs that it affects.
     """
     dump = Dump(base)
     paths.require(spark, *map(dump.path, FILE_NAMES))
     options = {"strict": strict, "single_file": single_file}
-    reports = [
-        _run_unless_done(spark, dump, job, paths.join(output, job.name), options)
+    runs = [
+        partial(_run_unless_done, spark, dump, job, paths.join(output, job.name), options)
         for job in ALL_JOBS
     ]
-    return spark.createDataFrame(reports, _REPORT_SCHEMA)
+    return spark.createDataFrame(pa.Table.from_pylist(side_by_side(spark, *runs)))
 
 
 def _run_unless_done(

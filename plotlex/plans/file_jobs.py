@@ -1,7 +1,7 @@
 """The five file jobs: from the text files of a dump to a folder of ordered text lines.
 
-Every job first screens its input. Malformed lines go to ``<base>/quarantine/<output>/<input>``,
-and a strict run stops there, before an earlier output is touched. The result is then one Spark
+Every job screens its input, and malformed lines go to ``<base>/quarantine/<output>/<input>``.
+A strict run screens first and fails before an earlier output is touched. The result is one Spark
 plan with no intermediate files, so a stopped job is simply run again.
 """
 
@@ -11,6 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plotlex.concurrency import side_by_side
 from plotlex.errors import UnsafeOutputError
 from plotlex.functions.text import PUNCTUATION
 from plotlex.operators import counts, groups, postings
@@ -79,16 +80,26 @@ class FileJob:
         target = output_folder(spark, dump, output)
         paths.require(spark, *map(dump.path, self.inputs))
 
-        rows, screened = [], []
-        for name, parse in self.parsers.items():
-            parsed = parse(read_lines(spark, dump.path(name)))
-            screened.append(parsed.quarantine(quarantine_folder(dump, output, name), strict))
-            rows.append(parsed.rows())
-
+        parsed = {
+            name: parse(read_lines(spark, dump.path(name))) for name, parse in self.parsers.items()
+        }
+        screenings = [
+            partial(lines.quarantine, quarantine_folder(dump, output, name), strict)
+            for name, lines in parsed.items()
+        ]
         compute = self.compute
         if self.uses_stop_list:
             compute = partial(compute, stop_words=read_stop_words(spark, dump.path("stop_words")))
-        written = write_lines(compute(*rows), target, self.order(), single_file)
+
+        def write() -> int:
+            result = compute(*[lines.rows() for lines in parsed.values()])
+            return write_lines(result, target, self.order(), single_file)
+
+        if strict:
+            screened = side_by_side(spark, *screenings)
+            written = write()
+        else:
+            *screened, written = side_by_side(spark, *screenings, write)
         return JobReport(
             self.name,
             lines_read=sum(lines.read for lines in screened),
@@ -98,8 +109,7 @@ class FileJob:
 
     def read_output(self, spark: SparkSession, base: str, output: str) -> DataFrame:
         """Read what :meth:`run` wrote, typed and in the job's order."""
-        rows = read_records(spark, paths.join(base, output), self.schema)
-        return rows.orderBy(*self.order()) if self.order() else rows
+        return read_records(spark, paths.join(base, output), self.schema, self.order())
 
 
 def output_folder(spark: SparkSession, dump: Dump, output: str) -> str:
@@ -117,8 +127,8 @@ def quarantine_folder(dump: Dump, *names: str) -> str:
 
 
 def index_lines(term_frequencies: DataFrame) -> DataFrame:
-    """``(word, postings)`` in word order."""
-    return postings.collect_postings(term_frequencies, ordered=True).select("word", "postings")
+    """``(word, postings)``, the two fields of an index line."""
+    return postings.collect_postings(term_frequencies).select("word", "postings")
 
 
 def _whole_index(plots: DataFrame, stop_words: DataFrame | None = None) -> DataFrame:
@@ -127,7 +137,7 @@ def _whole_index(plots: DataFrame, stop_words: DataFrame | None = None) -> DataF
 
 def _title_cast_lines(titles: DataFrame, actors: DataFrame) -> DataFrame:
     tagged = groups.tagged_union(titles, actors)
-    return groups.concat_by_key(tagged, ordered=True).select("id", "joined")
+    return groups.concat_by_key(tagged).select("id", "joined")
 
 
 WORD_COUNT = FileJob(

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plotlex.operators import postings, weights
 from plotlex.operators.counts import term_frequencies
-from plotlex.operators.ranking import sort_by_key
 from plotlex.operators.tokens import token_table
 from plotlex.plans.stores import IndexStore, PlotStore
 from plotlex.queries.shared_sql import COUNTS, EDITED_PLOTS, PLOT_WORDS, POSTINGS, TFIDF, WORD
@@ -27,9 +26,8 @@ FROM plot_words"""
 
 def term_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store each word's count in each movie, in order: the index without any long row."""
-    key = ["word", "movie_id"]
-    counts = sort_by_key(term_frequencies(Tables(spark, tables_dir)["plots"]), *key)
-    return sort_by_key(write_table(counts, new_folder(spark, "term-frequencies")), *key)
+    counts = term_frequencies(Tables(spark, tables_dir)["plots"])
+    return write_table(counts, new_folder(spark, "term-frequencies"), order=["word", "movie_id"])
 
 
 TERM_FREQUENCY_SQL = f"""

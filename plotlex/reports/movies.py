@@ -75,12 +75,12 @@ def plot_length_quantiles(
     They are read from a histogram of lengths. A corpus of W words has fewer than sqrt(2 W) + 1
     different lengths, so the histogram stays as small as a sketch would be, and it is exact.
     """
-    lengths = plots.select("plot_id", "movie_id", piece_count("text").alias("length"))
-    labelled = catalogue.plots_with(lengths, catalogue.movie_genres(movies))
+    by_movie = plots.groupBy("movie_id", piece_count("text").alias("length")).count()
     genre = Window.partitionBy("genre")
     histogram = (
-        labelled.groupBy("genre", "length")
-        .count()
+        by_movie.join(catalogue.movie_genres(movies), "movie_id")
+        .groupBy("genre", "length")
+        .agg(F.sum("count").alias("count"))
         .withColumn("up_to", F.sum("count").over(genre.orderBy("length")))
         .withColumn("n_plots", F.sum("count").over(genre))
     )

@@ -35,12 +35,15 @@ def dictionary(counts: DataFrame) -> DataFrame:
 
     ``top_movie_id`` is the movie that uses the word most, ``max_tf`` times.
     """
-    heaviest_use = F.min(F.struct((-F.col("tf")).alias("minus_tf"), "movie_id"))
-    statistics = counts.groupBy("word").agg(
-        F.sum("tf").alias("freq"),
-        F.count("*").alias("n_movies"),
+    # Settling ties first leaves only numbers to compare, so both steps hash instead of sorting.
+    by_count = counts.groupBy("word", "tf").agg(
+        F.count("*").alias("n_movies"), F.min("movie_id").alias("movie_id")
+    )
+    statistics = by_count.groupBy("word").agg(
+        F.sum(F.col("tf") * F.col("n_movies")).alias("freq"),
+        F.sum("n_movies").alias("n_movies"),
         F.max("tf").alias("max_tf"),
-        heaviest_use["movie_id"].alias("top_movie_id"),
+        F.max_by("movie_id", "tf").alias("top_movie_id"),
     )
     numbered = number_rows(statistics, ["word"], "word_id", start=0)
     return numbered.select("word", "word_id", "freq", "n_movies", "max_tf", "top_movie_id")

@@ -19,9 +19,12 @@ def match_documents(searches: DataFrame, plots: DataFrame, *document: str) -> Da
     terms = satisfiable.withColumn("word", F.explode(F.concat("wanted", "unwanted"))).select(
         "search_id", "anchor", "word", F.array_contains("wanted", F.col("word")).alias("is_wanted")
     )
-    tokens = word_rows(plots.dropna(subset=list(document)), *document)
-    relevant = tokens.join(terms.select("word"), "word", "left_semi")
+    relevant = word_rows(plots, *document).join(terms.select("word"), "word", "left_semi")
+    # The counts are read twice. These filters make both readings the same plan, so that Spark
+    # reuses the shuffle instead of splitting all texts again.
     counts = count_by_document(relevant, *document).where(F.col("tf") > 0)
+    for column in document:
+        counts = counts.where(F.col(column).isNotNull())
     to_check = counts.select(*document, F.col("word").alias("anchor")).join(terms, "anchor")
     checked = to_check.join(counts, [*document, "word"], "left")
     verdicts = checked.groupBy("search_id", *document).agg(

@@ -31,7 +31,9 @@ def match_nearby(searches: DataFrame, plots: DataFrame, max_span: int = 20) -> D
         F.col("word").alias("anchor"),
         words_between("words", pos - reach, pos + reach).alias("around"),
     )
-    candidates = surroundings.join(wanted, "anchor").where(
+    # Joined without a condition first, "around" is worked out only where there is an anchor.
+    anchored = surroundings.join(wanted.select("anchor").distinct(), "anchor")
+    candidates = anchored.join(wanted, "anchor").where(
         F.array_size(F.array_except("wanted", "around")) == 0
     )
     earliest = F.greatest(pos - reach, F.lit(1))

@@ -5,10 +5,12 @@ Parsers take a DataFrame with a ``line`` column, so they serve files, tables and
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from plotlex.concurrency import side_by_side
 from plotlex.errors import MalformedInputError
 from plotlex.functions import fields
 from plotlex.sources import paths, scratch
@@ -46,8 +48,8 @@ class Dump:
     def from_tables(cls, tables: Tables, *names: str) -> "Dump":
         """Write tables of raw lines as the text files of a temporary dump, line for line."""
         dump = cls(scratch.new_folder(tables.spark, "dump"))
-        for name in names:
-            write_lines(tables[name], dump.path(name))
+        writes = [partial(write_lines, tables[name], dump.path(name)) for name in names]
+        side_by_side(tables.spark, *writes)
         return dump
 
 

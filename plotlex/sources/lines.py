@@ -4,13 +4,15 @@ The CSV reader and writer are no use here, because quotes and backslashes are or
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from plotlex.functions.fields import has_shape
 from plotlex.sources import paths
+from plotlex.sources.tables import read_in_order
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -46,24 +48,36 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_records(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_records(
+    spark: SparkSession, path: str, schema: str, order: Sequence[Column | str] = ()
+) -> DataFrame:
     """Read back what :func:`write_lines` wrote, as the string and integer columns of ``schema``.
 
     The last column takes the rest of the line. A line with a missing field or a bad integer fails
-    the job. The check is a filter, so it holds even if the caller drops that column.
+    the job, even if the caller drops that column. If the lines were written in ``order``, passing
+    it here returns them in that order.
     """
     columns = StructType.fromDDL(schema).fields
-    fields = F.split("line", "\t", len(columns))
-    values, intact = [], F.lit(True)
+    values = []
     for position, column in enumerate(columns):
-        value = F.get(fields, position)
+        value = F.get("fields", position)
         if column.dataType != StringType():
-            value = F.when(has_shape(value, "[+-]?[0-9]+"), value).try_cast(column.dataType)
+            # A cast alone would accept a number with white space around it.
+            only_digits = F.ltrim(value, F.lit("+-0123456789")) == ""
+            value = F.when(only_digits, value).try_cast(column.dataType)
         values.append(value.alias(column.name))
-        intact &= value.isNotNull()
-    complaint = F.concat(F.lit(f"expected ({schema}) in {path} but found: "), F.col("line"))
-    checked = F.when(intact, True).otherwise(F.raise_error(complaint))
-    return read_lines(spark, path).where(checked).select(*values)
+    intact = reduce(and_, [F.col(column.name).isNotNull() for column in columns])
+    complaint = F.concat(F.lit(f"expected ({schema}) in {path} but found: "), F.col("_line"))
+
+    def parse(lines: DataFrame) -> DataFrame:
+        # Generators keep the check from being pushed down, which would parse each line again.
+        fields = F.explode(F.array(F.split("_line", "\t", len(columns))))
+        split = lines.toDF("_line").select("_line", fields.alias("fields"))
+        records = split.select("_line", F.inline(F.array(F.struct(*values))))
+        return records.where(F.when(intact, True).otherwise(F.raise_error(complaint))).drop("_line")
+
+    paths.require(spark, path)
+    return read_in_order(spark.read.format("text"), path, order, parse)
 
 
 def read_counts(spark: SparkSession, path: str, per_movie: bool = False) -> DataFrame:
@@ -89,7 +103,7 @@ def write_lines(
     ``single_file`` has one task write everything, so keep it for results of modest size.
     A path that overlaps the files which ``rows`` reads is refused.
     """
-    paths.refuse_overlap(rows.sparkSession, path, paths.inputs_of(rows))
+    paths.refuse_own_input(rows, path)
     if single_file:
         rows = rows.repartition(1)
     if order:
@@ -97,8 +111,8 @@ def write_lines(
     fields = [F.coalesce(rows[name].cast("string"), F.lit("")) for name in rows.columns]
     lines = rows.select(F.concat_ws("\t", *fields).alias("line"))
     written = Observation()
-    counted = _keep_leading_mark(lines).observe(written, F.count("*").alias("lines"))
-    counted.write.mode("overwrite").text(path)
+    counted = lines.observe(written, F.count("*").alias("lines"))
+    _keep_leading_mark(counted).write.mode("overwrite").text(path)
     return written.get["lines"]
 
 

@@ -1,6 +1,7 @@
 """Questions about paths, answered by the file system that Spark itself would use."""
 
 import os
+import posixpath
 from collections.abc import Iterable
 from contextlib import closing
 from urllib.parse import unquote
@@ -9,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plotlex.errors import MissingInputError, UnsafeOutputError
 
+# Up to this many files are worth asking about one by one.
+FEW_FILES = 64
+
 
 def join(base: str, *names: str) -> str:
     """Append names to a path or URI."""
@@ -17,7 +21,7 @@ def join(base: str, *names: str) -> str:
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` objects for a path or URI."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -82,8 +86,26 @@ def require(spark: SparkSession, *inputs: str) -> None:
 
 
 def inputs_of(rows: DataFrame) -> list[str]:
-    """The files that a DataFrame reads."""
-    return [unquote(uri) for uri in rows.inputFiles()]
+    """The files that a DataFrame reads, in name order."""
+    return sorted(unquote(uri) for uri in rows.inputFiles())
+
+
+def reads_less_than(rows: DataFrame, size: int) -> bool:
+    """Whether a DataFrame is known to come from a few files of under ``size`` bytes in all."""
+    files = rows._jdf.inputFiles()
+    if not 0 < len(files) <= FEW_FILES:
+        return False
+    return sum(size_of(rows.sparkSession, unquote(file)) for file in files) < size
+
+
+def refuse_own_input(rows: DataFrame, output: str) -> None:
+    """Fail if writing ``rows`` to ``output`` would replace a file that they are read from."""
+    # The files of one folder are at risk together, unless the output is one of those very files.
+    name = posixpath.basename(output.rstrip("/"))
+    telling = {
+        (posixpath.dirname(file), posixpath.basename(file) == name): file for file in inputs_of(rows)
+    }
+    refuse_overlap(rows.sparkSession, output, telling.values())
 
 
 def refuse_overlap(spark: SparkSession, output: str, inputs: Iterable[str]) -> None:

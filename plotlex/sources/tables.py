@@ -1,8 +1,10 @@
 """Parquet tables: the catalogue's schemas, a reader for a folder of them, and a guarded writer."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 
 from plotlex import settings
 from plotlex.sources import paths
@@ -61,12 +63,32 @@ class Tables:
         return rows.repartition(cores, *_TEXT_TABLES[name])
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, order: Sequence[Column | str] = ()) -> DataFrame:
     """Write a Parquet table in place of an earlier one, and return what is now stored.
 
-    A path that overlaps the files which ``rows`` reads is refused.
+    With ``order``, the files and the returned rows are in that order. A path that overlaps the
+    files which ``rows`` reads is refused.
     """
-    spark = rows.sparkSession
-    paths.refuse_overlap(spark, path, paths.inputs_of(rows))
-    rows.write.mode("overwrite").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    paths.refuse_own_input(rows, path)
+    (rows.orderBy(*order) if order else rows).write.mode("overwrite").parquet(path)
+    return read_in_order(rows.sparkSession.read.format("parquet").schema(rows.schema), path, order)
+
+
+def read_in_order(
+    reader: DataFrameReader,
+    path: str,
+    order: Sequence[Column | str],
+    parse: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Read a folder that was written in ``order``, and keep that order.
+
+    Spark scans a folder's largest files first. A few files are therefore read one after another,
+    which needs no shuffle. Many files are sorted again.
+    """
+    whole = reader.load(path)
+    files = paths.inputs_of(whole) if order else []
+    if len(files) <= 1:
+        return parse(whole)
+    if len(files) <= paths.FEW_FILES:
+        return parse(reduce(lambda first, next_: first.union(next_), map(reader.load, files)))
+    return parse(whole).orderBy(*order)

@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from plotlex.sources.tables import SCHEMAS
@@ -19,6 +20,11 @@ def connect(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def table_rows(tables_dir: str, name: str) -> list[tuple]:
+    """A table's rows as plain tuples, read without Spark."""
+    return _tuples(pq.read_table(Path(tables_dir, f"{name}.parquet")), ordered=True)
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """The rows as plain tuples, in the order in which they come."""
     return [tuple(row) for row in result.collect()]
