@@ -1,82 +1,77 @@
-"""Topics by latent Dirichlet allocation."""
+"""Topics by non-negative matrix factorisation (Lee and Seung, 1999).
+
+Each movie's TF-IDF vector is explained as a positive mix of topics. Passes alternate between the
+mixes, which every task fits for its own movies, and the topics, which are fitted to the sums.
+"""
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plotlex.models.features import Features, training_set
+from plotlex.functions.matrices import nonnegative_fit, unit_rows
+from plotlex.models.matrix import Encoder, TermMatrix
 from plotlex.operators.ranking import ranked_list, top_k
 from plotlex.sources import paths
-from plotlex.sources.scratch import Stored
+from plotlex.sources.scratch import materialize
 from plotlex.sources.tables import write_table
 
-_WORDS_SCHEMA = "topic int, place int, word string, weight double"
-_MIXTURES_SCHEMA = "movie_id bigint, topic int, share double"
-
-# Each step of online learning sees about this many movies, or this share if that is more.
-_BATCH_MOVIES = 2_000
-_BATCH_SHARE = 0.05
-
 
 @dataclass(frozen=True)
 class Topics:
-    """``words``: (topic, place, word, weight). ``mixtures``: (movie_id, topic, share)."""
+    """``words`` has (topic, word, weight) and ``mixtures`` has (movie_id, topic, share).
+
+    A topic's weights sum to 1, and so do a movie's shares. Zeros are left out.
+    """
 
     words: DataFrame
     mixtures: DataFrame
 
-    def labelled_mixtures(self) -> DataFrame:
-        """``(movie_id, topic, share, topic_words)``; a movie's shares sum to 1."""
-        labels = self.words.groupBy("topic").agg(ranked_list("word").alias("topic_words"))
+    def labelled_mixtures(self, n_words: int = 10) -> DataFrame:
+        """The mixtures with ``topic_words``, the heaviest words of each topic."""
+        heaviest = top_k(self.words, ["topic"], [F.desc("weight"), "word"], n_words)
+        labels = heaviest.groupBy("topic").agg(ranked_list("word").alias("topic_words"))
         # One row per topic.
         labelled = self.mixtures.join(F.broadcast(labels), "topic", "left")
         return labelled.select(*self.mixtures.columns, "topic_words")
 
 
 def learn_topics(
-    term_frequencies: DataFrame,
-    folder: str,
-    n_topics: int = 10,
-    words_per_topic: int = 10,
-    max_words: int = 20_000,
-    steps: int = 20,
-    seed: int = 1,
+    term_frequencies: DataFrame, folder: str, n_topics: int = 20, passes: int = 10, seed: int = 1
 ) -> Topics:
-    """Learn topics and store ``words``, ``mixtures``, ``vocabulary`` and ``model`` in ``folder``."""
-    spark = term_frequencies.sparkSession
-    counts = Stored(term_frequencies)
-    if counts.count:
-        features = Features(counts.rows, max_words)
-        movies = training_set(features.vectors(counts.rows, F.col("tf")))
-        batch_share = min(1.0, max(_BATCH_SHARE, _BATCH_MOVIES / movies.count()))
-        model = LDA(
-            k=n_topics,
-            maxIter=steps,
-            subsamplingRate=batch_share,
-            learningOffset=2.0,
-            optimizeDocConcentration=False,
-            seed=seed,
-        ).fit(movies)
-        model.write().overwrite().save(paths.join(folder, "model"))
-        vocabulary = write_table(features.vocabulary, paths.join(folder, "vocabulary"))
-
-        # One more than wanted, because the feature of the rare words has no word to show.
-        terms = model.describeTopics(words_per_topic + 1).select(
-            "topic", F.inline(F.arrays_zip("termIndices", "termWeights"))
-        )
-        named = terms.toDF("topic", "feature", "weight").join(vocabulary, "feature")
-        best = top_k(named, ["topic"], [F.desc("weight"), "word"], words_per_topic)
-        words = best.select("topic", "place", "word", "weight")
-        mixtures = model.transform(movies).select(
-            "movie_id", F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
-        )
-    else:
-        words = spark.createDataFrame([], _WORDS_SCHEMA)
-        mixtures = spark.createDataFrame([], _MIXTURES_SCHEMA)
+    """Learn topics, and store the tables ``words`` and ``mixtures`` in ``folder``."""
+    matrix = TermMatrix(materialize(term_frequencies))
+    # A high power makes the random start sparse, so that the topics differ from the outset.
+    topics = unit_rows(np.random.default_rng(seed).random((n_topics, matrix.width)) ** 8).T
+    for _ in range(passes):
+        topics = unit_rows(nonnegative_fit(*matrix.correlate(topics, _mixer(topics))).T).T
+    mixes = matrix.encode(topics, _mixer(topics))
     return Topics(
-        write_table(words, paths.join(folder, "words")),
-        write_table(mixtures, paths.join(folder, "mixtures")),
+        write_table(_word_weights(topics, matrix.vocabulary), paths.join(folder, "words")),
+        write_table(_shares(mixes), paths.join(folder, "mixtures")),
+    )
+
+
+def _mixer(topics: np.ndarray) -> Encoder:
+    return partial(nonnegative_fit, gram=topics.T @ topics)
+
+
+def _word_weights(topics: np.ndarray, vocabulary: DataFrame) -> DataFrame:
+    features, numbers = np.nonzero(topics)
+    entries = {"feature": features, "topic": numbers.astype(np.int32), "load": topics[topics != 0]}
+    named = vocabulary.sparkSession.createDataFrame(pa.table(entries)).join(vocabulary, "feature")
+    weight = F.col("load") / F.sum("load").over(Window.partitionBy("topic"))
+    return named.select("topic", "word", weight.alias("weight"))
+
+
+def _shares(mixes: DataFrame) -> DataFrame:
+    """A movie that no topic explains gets an even share of each."""
+    total = F.aggregate("vector", F.lit(0.0), lambda so_far, amount: so_far + amount)
+    amounts = mixes.withColumn("total", total).select(
+        "*", F.posexplode("vector").alias("topic", "amount")
     )
+    share = F.coalesce(F.try_divide("amount", "total"), 1 / F.array_size("vector"))
+    return amounts.select("movie_id", "topic", share.alias("share")).where(F.col("share") > 0)

@@ -174,6 +174,21 @@ def test_a_words_neighbours_share_its_subject(planted):
     assert all(subject_of(row.word) == subject_of(row.neighbour) for row in topical)
 
 
+@pytest.mark.parametrize("group", ["topic", "cluster"])
+def test_groups_found_without_labels_follow_the_genres(spark, sample, group):
+    if group == "topic":
+        placed = models.plot_topics(spark, sample.folder).toPandas().sort_values("share")
+    else:
+        placed = models.plot_clusters(spark, sample.folder).toPandas()
+    labels = plain.genres_by_movie(table_rows(sample.folder, "movies"))
+    by_group = defaultdict(Counter)
+    for movie, number in placed.groupby("movie_id")[group].last().items():
+        by_group[number].update(labels.get(movie, ()))
+    with_own_groups_genre = sum(max(held.values(), default=0) for held in by_group.values())
+    with_commonest_genre = max(sum(by_group.values(), Counter()).values())
+    assert with_own_groups_genre >= 1.5 * with_commonest_genre
+
+
 @pytest.mark.parametrize("query", [models.plot_topics, models.plot_clusters])
 def test_every_odd_movie_with_words_gets_a_place(large_scale, odd_dir, query):
     placed = {row.movie_id for row in query(large_scale, odd_dir).collect()}
