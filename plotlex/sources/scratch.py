@@ -88,6 +88,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Stored(rows).rows
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for a reader that relies on the partitions and their row order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def read_together(tables: Sequence[Stored]) -> DataFrame:
     """The rows of several tables with one schema, in a single scan however many they are."""
     first = tables[0].rows
