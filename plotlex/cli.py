@@ -1,4 +1,4 @@
-"""The command line. Spark's own configuration says where it runs, and any failure exits non-zero."""
+"""The command line. Spark's configuration says where it runs, and any failure exits non-zero."""
 
 import argparse
 import json
@@ -14,6 +14,7 @@ from plotlex.plans import file_jobs
 from plotlex.plans.batch import run_batch
 from plotlex.plans.loading import PARSERS, load_file
 from plotlex.plans.saved_counts import StagedIndexBuild, rank_saved_counts
+from plotlex.plans.stores import update_index
 from plotlex.queries import all_queries
 from plotlex.reports import quality
 from plotlex.sources import paths
@@ -89,6 +90,11 @@ def _parser() -> argparse.ArgumentParser:
     rank.add_argument("output", help="folder to write; an earlier one is replaced")
     rank.add_argument("counts", nargs="+", help="folders of 'word TAB count' lines")
 
+    edits = command("apply-edits", "update stored plots and their index", _apply_edits)
+    edits.add_argument("tables", help="folder with the tables plots and plot_edits")
+    edits.add_argument("store", help="folder for the stored plots and index; filled on first use")
+    edits.add_argument("--export", help="write the updated index, in blocks, as this Parquet table")
+
     stream = command("stream", "keep a result current while files arrive", _stream)
     stream.add_argument("view", choices=_DUMP_VIEWS + _TABLE_VIEWS)
     stream.add_argument("source", help=f"a base folder for {_DUMP_VIEWS}, else a folder of tables")
@@ -100,7 +106,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", "run a named query over a folder of Parquet tables", _query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see 'plotlex queries'")
     query.add_argument("tables", help="folder that holds each table as <name>.parquet")
-    query.add_argument("output", nargs="?", help="Parquet table to write; by default show some rows")
+    query.add_argument("output", nargs="?", help="Parquet table to write; else some rows are shown")
     command("queries", "list the named queries", _list_queries)
     return parser
 
@@ -162,13 +168,27 @@ def _rank_counts(args: argparse.Namespace) -> None:
     print(json.dumps({"lines_written": write_lines(ranking, args.output)}))
 
 
+def _check_store(spark: SparkSession, source: str, store: str, export: str | None) -> None:
+    """Keep a store apart from the inputs in ``source``, and an export apart from both."""
+    inputs = [Dump(source).data_folder, *map(Tables(spark, source).path, SCHEMAS)]
+    paths.refuse_overlap(spark, store, inputs)
+    if export:
+        paths.refuse_overlap(spark, export, [*inputs, store])
+
+
+def _apply_edits(args: argparse.Namespace) -> None:
+    spark = _spark()
+    _check_store(spark, args.tables, args.store, args.export)
+    tables = Tables(spark, args.tables)
+    index = update_index(args.store, tables["plots"], tables["plot_edits"])
+    if args.export:
+        write_table(index.blocks(), args.export)
+
+
 def _stream(args: argparse.Namespace) -> None:
     spark = _spark()
     open_view = _dump_view if args.view in _DUMP_VIEWS else _table_view
-    inputs = [Dump(args.source).data_folder, *map(Tables(spark, args.source).path, SCHEMAS)]
-    paths.refuse_overlap(spark, args.store, inputs)
-    if args.export:
-        paths.refuse_overlap(spark, args.export, [*inputs, args.store])
+    _check_store(spark, args.source, args.store, args.export)
     view, feed = open_view(spark, args.view, args.source, args.store)
     view.start(feed, args.every).awaitTermination()
     if args.export:

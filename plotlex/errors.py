@@ -14,7 +14,7 @@ class MalformedInputError(PlotlexError):
 
 
 class UnsafeOutputError(PlotlexError):
-    """Writing to this path would destroy or pollute an input."""
+    """Writing to this path would destroy or pollute something other than an earlier output."""
 
 
 class NoSharedFolderError(PlotlexError):

@@ -29,7 +29,8 @@ class SparseRows:
 
     def _product(self, dense, source, target, size) -> np.ndarray:
         axes = np.ascontiguousarray(dense.T)
-        return np.stack([np.bincount(target, self._values * axis[source], size) for axis in axes], 1)
+        sums = [np.bincount(target, self._values * axis[source], size) for axis in axes]
+        return np.column_stack(sums)
 
 
 def unit_rows(points: np.ndarray) -> np.ndarray:
@@ -52,7 +53,7 @@ def nonnegative_fit(products: np.ndarray, gram: np.ndarray, sweeps: int = 5) ->
 
 
 def best_products(left: np.ndarray, right: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each left row, the ``k`` right rows with the greatest dot products, and those products."""
+    """For each left row, the ``k`` right rows of greatest dot product, and those products."""
     products = left @ right.T
     best = np.argpartition(products, -k, axis=1)[:, -k:]
     return best, np.take_along_axis(products, best, 1)

@@ -73,7 +73,7 @@ def _example_counts(counts: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 class NaiveBayes(_GenreModel):
-    """Multinomial naive Bayes with add-one smoothing; a movie is an example of each of its genres."""
+    """Multinomial naive Bayes with add-one smoothing; a movie counts for each of its genres."""
 
     @classmethod
     def fit(cls, counts: DataFrame, labels: DataFrame, folder: str) -> Self:

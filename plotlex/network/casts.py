@@ -62,7 +62,7 @@ def costar_pairs(credits: DataFrame) -> DataFrame:
         members.withColumnsRenamed({"actor_id": f"actor_{side}", "career": f"career_{side}"})
         for side in "ab"
     )
-    pairs = tiled_join(first, second, "movie_id", "actor_a", "actor_b")
+    pairs = tiled_join(first, second, ["movie_id"], "actor_a", "actor_b")
     together = F.count("*")
     either = F.max(F.col("career_a") + F.col("career_b")) - together
     return (

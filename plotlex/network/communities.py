@@ -68,7 +68,7 @@ class _Division:
         return self.labels.rows.groupBy("label").agg(share.alias("share"))
 
     def _backed_labels(self) -> DataFrame:
-        """Per movie: the label it ``backs``, and its weight inside labels in ``excess`` of chance."""
+        """Per movie: the label it ``backs``, and its ``excess`` link weight inside labels."""
         held = self._members.groupBy("movie_id", "cast_size", "label").agg(F.count("*").alias("n"))
         tallies = self._by_label(held, self._shares(), "inner", "movie_id")
         n, cast_size, share = F.col("n"), F.col("cast_size"), F.col("share")
@@ -107,7 +107,7 @@ class _Division:
         labels = self.labels.rows
         for _ in range(2):
             moved = self._by_label(labels, moves, "left", "actor_id")
-            labels = moved.select("actor_id", "weight", F.coalesce("target", "label").alias("label"))
+            labels = moved.withColumn("label", F.coalesce("target", "label")).drop("target")
         return labels
 
 

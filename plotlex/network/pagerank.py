@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from plotlex.network.casts import Casts
 from plotlex.operators.ranking import first_per_group
-from plotlex.operators.skew import bounded_join, hot_keys, salted_join
+from plotlex.operators.skew import bounded_join, hot_keys, tiled_join
 from plotlex.sources.scratch import Stored, materialize
 
 
@@ -28,16 +28,18 @@ class _Costars:
         self.homes = Stored(largest.select("actor_id", "movie_id"))
 
         homes = self.homes.rows.withColumnRenamed("movie_id", "home_id")
-        away = casts.by_actor(roles, homes).where(F.col("movie_id") != F.col("home_id"))
-        crowded = hot_keys(away, "movie_id", "cast_size")
+        away = materialize(
+            casts.by_actor(roles, homes).where(F.col("movie_id") != F.col("home_id"))
+        )
         cast = roles.select("movie_id", F.col("actor_id").alias("costar_id"))
+        # Who is new in a movie is worked out once for all its actors who share a home.
         visits = away.select("home_id", "movie_id").distinct()
-        strangers = salted_join(visits, cast, "movie_id", spread_by="home_id", hot=crowded).join(
-            cast.toDF("home_id", "costar_id"), ["home_id", "costar_id"], "left_anti"
-        )
-        met = salted_join(
-            away, strangers, "movie_id", spread_by="actor_id", hot=crowded, also_on=["home_id"]
+        strangers = materialize(
+            tiled_join(visits, cast, ["movie_id"], "home_id", "costar_id").join(
+                cast.toDF("home_id", "costar_id"), ["home_id", "costar_id"], "left_anti"
+            )
         )
+        met = tiled_join(away, strangers, ["home_id", "movie_id"], "actor_id", "costar_id")
         self._listed = materialize(met.select("actor_id", "costar_id").distinct())
         self._hot_costars = hot_keys(self._listed, "costar_id")
 

@@ -60,3 +60,9 @@ def hot_movies(plots: DataFrame) -> list:
 def plots_with(plots: DataFrame, by_movie: DataFrame, how: str = "inner") -> DataFrame:
     """Join plots with rows about their movie, without piling a serial's plots on one task."""
     return salted_join(plots, by_movie, "movie_id", how, spread_by="plot_id", hot=hot_movies(plots))
+
+
+def roles_with(credits: DataFrame, by_movie: DataFrame, how: str = "inner") -> DataFrame:
+    """Join :func:`roles` with rows about their movie, without piling a huge cast on one task."""
+    hot = hot_keys(credits, "movie_id")
+    return salted_join(roles(credits), by_movie, "movie_id", how, spread_by="actor_id", hot=hot)

@@ -2,7 +2,12 @@
 
 Adaptive execution cannot split a skewed join whose other side is an aggregate on the same key,
 and that is the usual case here: rows meet a fact about their word, movie or actor. So hot keys are
-found first and salted. No row is dropped, and the result is that of a plain join.
+found first and spread over tasks. No row is dropped, and the result is that of a plain join.
+
+* :func:`salted_join`: many rows meet a few rows per key.
+* :func:`bounded_join`: the same, where the caller has counted the few.
+* :func:`with_totals`: rows meet an aggregate of their own key.
+* :func:`tiled_join`: many rows meet many rows per key.
 """
 
 import math
@@ -12,11 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plotlex import settings
+from plotlex.operators.counts import add_up
 from plotlex.sources import paths
 
-# Any key beyond the heaviest thousand holds under a thousandth of the rows, and joins unsalted.
+# Any key beyond the heaviest thousand has under a thousandth of the work, and is joined unsplit.
 _MAX_HOT_KEYS = 1000
 
+# Enough salts that hashing them onto a few tasks comes out even.
+_MIN_SALTS = 32
+
 # Roughly what a narrow row takes in a Parquet file.
 _BYTES_PER_ROW = 16
 
@@ -48,7 +57,7 @@ def salted_join(
     hot: Sequence | None = None,
     also_on: Sequence[str] = (),
 ) -> DataFrame:
-    """Join on ``key`` and ``also_on``, spreading the rows of hot keys over all tasks.
+    """Join on ``key`` and ``also_on``, spreading the rows of hot keys over many tasks.
 
     ``spread_by`` is a column of ``rows`` that varies within a key; the salt is its hash, so a
     retried task salts alike. The ``lookup`` rows of a hot key are copied to every salt, so ``how``
@@ -59,20 +68,17 @@ def salted_join(
     hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
         return rows.join(lookup, [key, *also_on], how)
-    is_hot = F.coalesce(F.col(key).isin([k for k in hot if k is not None]), F.lit(False))
+    is_hot = F.col(key).isin([value for value in hot if value is not None])
     if None in hot:
         is_hot |= F.col(key).isNull()
-    salts = F.when(is_hot, _salt_count(rows)).otherwise(1)
+    # Further join columns already spread a key, and mean more lookup rows to copy.
+    tasks = 0 if also_on else settings.shuffle_partitions(rows.sparkSession)
+    salts = F.when(is_hot, max(tasks, _MIN_SALTS)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [key, *also_on, "_salt"], how).drop("_salt")
 
 
-def _salt_count(rows: DataFrame) -> int:
-    """About one salt per task, and enough that hashing them onto a few tasks comes out even."""
-    return max(settings.shuffle_partitions(rows.sparkSession), 32)
-
-
 def bounded_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -93,36 +99,58 @@ def bounded_join(
     return salted_join(rows, lookup, key, how, spread_by=spread_by, hot=hot)
 
 
+def with_totals(
+    rows: DataFrame, key: str, *totals: Column, spread_by: str, hot: Sequence | None = None
+) -> DataFrame:
+    """Add aggregates over all rows of the same key, as a window would do in one task per key.
+
+    ``rows`` is read twice, so it should come row for row from a stored table. If that table is
+    small, so are the totals, and they are broadcast.
+    """
+    by_key = rows.groupBy(key).agg(*totals)
+    if paths.reads_less_than(rows, settings.BROADCAST_ROWS.get(rows.sparkSession) * _BYTES_PER_ROW):
+        return rows.join(F.broadcast(by_key), key)
+    return salted_join(rows, by_key, key, spread_by=spread_by, hot=hot)
+
+
 def tiles(
-    left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str, side: int
+    left: DataFrame, right: DataFrame, keys: list[str], left_id: str, right_id: str, side: int
 ) -> tuple[DataFrame, DataFrame]:
     """Both tables with the ``TILE`` columns, so that two rows of a key share exactly one tile.
 
-    This is for keys with many rows on both sides. Such a key is small going in and huge coming out,
-    so no check of input sizes would notice it. Its rows are hashed by their ids into blocks of
-    about ``side`` rows, and each pair of blocks is a tile. ``left`` decides the number of blocks,
-    and should be the table with more rows per key.
+    A key with many rows on both sides is small going in and huge coming out, so no check of input
+    sizes would notice it. Each side's rows are hashed by their ids into blocks of about ``side``
+    rows, and each pair of blocks is a tile. Both tables are read twice.
     """
-    blocks = F.ceil(F.count("*") / side).alias("_blocks")
-    crowded = left.groupBy(key).agg(blocks).where(F.col("_blocks") > 1)
-    n_blocks = F.coalesce("_blocks", F.lit(1))
+
+    def n_blocks(axis: str) -> Column:
+        return F.greatest(F.ceil(F.col(f"{axis}_size") / side), F.lit(1))
+
+    row, column = TILE
+    sizes = add_up(
+        keys,
+        left.select(*keys, F.lit(1).alias(f"{row}_size")),
+        right.select(*keys, F.lit(1).alias(f"{column}_size")),
+    )
+    n_tiles = n_blocks(row) * n_blocks(column)
+    crowded = sizes.where(n_tiles > 1).orderBy(n_tiles.desc(), *keys).limit(_MAX_HOT_KEYS)
 
     def tiled(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
         return (
-            rows.join(crowded, key, "left")
-            .withColumn(own, F.pmod(F.xxhash64(row_id), n_blocks))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-            .drop("_blocks")
-            .repartition(settings.shuffle_partitions(rows.sparkSession), key, *TILE)
+            rows.join(F.broadcast(crowded), keys, "left")
+            .withColumn(own, F.pmod(F.xxhash64(row_id), n_blocks(own)))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), n_blocks(other) - 1)))
+            .select(*rows.columns, *TILE)
+            .repartition(settings.shuffle_partitions(rows.sparkSession), *keys, *TILE)
         )
 
-    return tiled(left, left_id, *TILE), tiled(right, right_id, *reversed(TILE))
+    return tiled(left, left_id, row, column), tiled(right, right_id, column, row)
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str
+    left: DataFrame, right: DataFrame, keys: list[str], left_id: str, right_id: str
 ) -> DataFrame:
     """An inner join in which each of the :func:`tiles` of a crowded key is a key of its own."""
     side = math.isqrt(settings.HOT_KEY_ROWS.get(left.sparkSession))
-    rows, columns = tiles(left, right, key, left_id, right_id, side)
-    return rows.join(columns, [key, *TILE]).drop(*TILE)
+    rows, columns = tiles(left, right, keys, left_id, right_id, side)
+    return rows.join(columns.hint("merge"), [*keys, *TILE]).drop(*TILE)

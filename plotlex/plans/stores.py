@@ -8,9 +8,10 @@ the two commits, the next :meth:`IndexStore.follow` makes up for it.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plotlex.operators.postings import collect_postings
+from plotlex.operators.postings import collect_postings, posting_blocks
 from plotlex.operators.ranking import first_per_group
 from plotlex.operators.tokens import word_rows
+from plotlex.sources import paths
 from plotlex.sources.versioned import CounterTable, UpsertTable
 
 # A deleted plot keeps its row, so that an older edit that arrives late cannot revive it.
@@ -95,3 +96,19 @@ class IndexStore:
     def postings(self) -> DataFrame:
         """``(word, n_movies, postings)`` with each word's complete list."""
         return collect_postings(self.table.read())
+
+    def blocks(self) -> DataFrame:
+        """``(word, block, n_movies, postings)``, with the lists cut into id ranges."""
+        return posting_blocks(self.table.read())
+
+
+def update_index(folder: str, plots: DataFrame, edits: DataFrame) -> IndexStore:
+    """Apply edits to the plots and the index in ``folder``; ``plots`` fill it on first use."""
+    spark = edits.sparkSession
+    store = PlotStore(spark, paths.join(folder, "plots"))
+    index = IndexStore(spark, paths.join(folder, "index"))
+    store.initialize(plots)
+    index.follow(store)
+    store.apply(edits)
+    index.follow(store)
+    return index

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plotlex.operators import postings, weights
 from plotlex.operators.counts import term_frequencies
 from plotlex.operators.tokens import token_table
-from plotlex.plans.stores import IndexStore, PlotStore
+from plotlex.plans.stores import PlotStore, update_index
 from plotlex.queries.shared_sql import COUNTS, EDITED_PLOTS, PLOT_WORDS, POSTINGS, TFIDF, WORD
 from plotlex.sources.scratch import new_folder
 from plotlex.sources.tables import Tables, write_table
@@ -122,12 +122,7 @@ SELECT * FROM edited_plots"""
 def index_apply_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the plots' index, then bring it up to date by splitting only the edited texts."""
     tables = Tables(spark, tables_dir)
-    plots = PlotStore(spark, new_folder(spark, "plots"))
-    index = IndexStore(spark, new_folder(spark, "index"))
-    plots.initialize(tables["plots"])
-    index.follow(plots)
-    plots.apply(tables["plot_edits"])
-    index.follow(plots)
+    index = update_index(new_folder(spark, "index"), tables["plots"], tables["plot_edits"])
     return index.postings().select("word", "postings")
 
 

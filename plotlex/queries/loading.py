@@ -81,7 +81,7 @@ FROM character_fields WHERE len(f) >= 9"""
 
 
 def input_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count the input lines by file and verdict, and store those that would fail or join wrongly."""
+    """Count input lines by file and verdict, and store those that would fail or join wrongly."""
     verdicts = quality.line_verdicts(*map(Tables(spark, tables_dir).scan, PARSERS))
     write_table(quality.suspect_lines(verdicts), scratch.new_folder(spark, "suspect-lines"))
     return quality.count_verdicts(verdicts)

@@ -125,7 +125,7 @@ FROM kept_words SEMI JOIN wanted USING (word) JOIN texts USING (plot_id)"""
 
 
 def prefix_completions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build an autocomplete table: the five commonest words for each prefix of up to four letters."""
+    """Build an autocomplete table: the five commonest words for each short prefix."""
     tables = Tables(spark, tables_dir)
     return suggest.completions(word_frequencies(tables["plots"], stop_words=tables["stop_words"]))
 
@@ -148,16 +148,19 @@ def spelling_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return suggest.corrections(words, word_frequencies(tables["plots"]))
 
 
-# DuckDB measures edits in bytes, so each letter is first replaced with one byte that tells where
-# the unknown word has it.
+def _in_bytes_sql(word: str) -> str:
+    """DuckDB counts edits in bytes, so spell each letter as its position in the unknown word."""
+    positions = f"[chr(1 + instr(unknown_word, c)::INTEGER) FOR c IN split({word}, '')]"
+    return f"array_to_string({positions}, '')"
+
+
 SPELLING_SUGGESTIONS_SQL = f"""
 WITH {PLOT_WORDS}, {SEARCH_WORDS},
 known AS (SELECT word, count(*) AS freq FROM plot_words GROUP BY word),
 missing AS (SELECT DISTINCT word AS unknown_word FROM wanted ANTI JOIN known USING (word)),
 measured AS (
     SELECT unknown_word, word, freq, levenshtein(
-        array_to_string([chr(1 + instr(unknown_word, c)::INT) FOR c IN split(unknown_word, '')], ''),
-        array_to_string([chr(1 + instr(unknown_word, c)::INT) FOR c IN split(word, '')], '')
+        {_in_bytes_sql("unknown_word")}, {_in_bytes_sql("word")}
     )::INTEGER AS distance
     FROM missing JOIN known ON abs(length(word) - length(unknown_word)) <= 2
 )

@@ -8,7 +8,7 @@ from plotlex.operators import catalogue
 from plotlex.operators.counts import add_up, stack, sum_or_zero
 from plotlex.operators.phrases import find_phrases
 from plotlex.operators.ranking import first_per_group, frequency_order, top_k
-from plotlex.operators.skew import hot_keys, salted_join
+from plotlex.operators.skew import salted_join, tiled_join, with_totals
 from plotlex.sources import scratch
 
 
@@ -18,14 +18,7 @@ def filmographies(credits: DataFrame, movies: DataFrame) -> DataFrame:
     Titles go by year, unknown years last, then by movie id. Each year of a career is sorted on
     its own, and the task that owns the actor only glues the years together.
     """
-    films = salted_join(
-        catalogue.roles(credits),
-        catalogue.movie_facts(movies),
-        "movie_id",
-        "left",
-        spread_by="actor_id",
-        hot=hot_keys(credits, "movie_id"),
-    )
+    films = catalogue.roles_with(credits, catalogue.movie_facts(movies), "left")
     titled = F.when(F.col("title").isNotNull(), F.struct("movie_id", "title"))
     years = films.groupBy("actor_id", "release_year").agg(
         F.count("*").alias("n_movies"),
@@ -80,31 +73,29 @@ def top_words(credits: DataFrame, term_frequencies: DataFrame, per_actor: int =
     looked up for them. The result is exact.
     """
     counts = scratch.materialize(term_frequencies)
-    sizes = counts.groupBy("movie_id").agg(F.count("*").alias("n_distinct"))
-    big_casts = hot_keys(credits, "movie_id")
-    roles = scratch.materialize(
-        salted_join(catalogue.roles(credits), sizes, "movie_id", spread_by="actor_id", hot=big_casts)
-    )
-    mains = first_per_group(roles, ["actor_id"], [F.desc("n_distinct"), "movie_id"]).select(
-        "actor_id", F.col("movie_id").alias("main_id")
-    )
-    others = salted_join(roles, mains, "actor_id", spread_by="movie_id").where(
-        F.col("movie_id") != F.col("main_id")
-    )
-    from_others = salted_join(
-        counts, others, "movie_id", spread_by="word", hot=hot_keys(roles, "movie_id", "n_distinct")
-    )
+    roles = scratch.materialize(_roles_with_main_movie(credits, counts))
+    is_main = F.col("movie_id") == F.col("main_id")
+    from_others = tiled_join(counts, roles.where(~is_main), ["movie_id"], "word", "actor_id")
     main_counts = counts.withColumnsRenamed({"movie_id": "main_id", "tf": "main_tf"})
     main_best = top_k(main_counts, ["main_id"], [F.desc("main_tf"), "word"], per_actor)
-    from_main = salted_join(mains, main_best, "main_id", spread_by="actor_id", hot=big_casts)
+    from_main = salted_join(roles.where(is_main), main_best, "main_id", spread_by="actor_id")
 
     candidates = (
         stack(from_others, from_main)
         .groupBy("actor_id", "main_id", "word")
         .agg(sum_or_zero("tf").alias("other_tf"))
     )
+    # Both sides are shuffled for this join alone, so adaptive execution can split a hot key.
     totals = candidates.join(main_counts, ["main_id", "word"], "left").select(
         "actor_id", "word", (F.col("other_tf") + F.coalesce("main_tf", F.lit(0))).alias("freq")
     )
     best = top_k(totals, ["actor_id"], frequency_order(), per_actor)
     return best.select("actor_id", "place", "word", "freq")
+
+
+def _roles_with_main_movie(credits: DataFrame, counts: DataFrame) -> DataFrame:
+    """``(actor_id, movie_id, main_id)`` for the roles in movies that have words."""
+    sizes = counts.groupBy("movie_id").agg(F.count("*").alias("n_distinct"))
+    roles = scratch.materialize(catalogue.roles_with(credits, sizes))
+    main_id = F.max(F.struct("n_distinct", "movie_id"))["movie_id"].alias("main_id")
+    return with_totals(roles, "actor_id", main_id, spread_by="movie_id").drop("n_distinct")

@@ -9,7 +9,6 @@ from plotlex.functions.dates import decade_of
 from plotlex.functions.text import piece_count
 from plotlex.operators import catalogue
 from plotlex.operators.counts import add_up
-from plotlex.operators.skew import hot_keys, salted_join
 
 
 def _plot_totals(plots: DataFrame) -> DataFrame:
@@ -53,13 +52,7 @@ def genre_decade_summary(movies: DataFrame, credits: DataFrame, plots: DataFrame
     by_movie = cells.join(_plot_totals(plots), "movie_id", "left").select(
         *cell, F.lit(1).alias("n_movies"), "total_words"
     )
-    cast = salted_join(
-        catalogue.roles(credits),
-        cells,
-        "movie_id",
-        spread_by="actor_id",
-        hot=hot_keys(credits, "movie_id"),
-    )
+    cast = catalogue.roles_with(credits, cells)
     by_actor = cast.select(*cell, "actor_id").distinct().select(*cell, F.lit(1).alias("n_actors"))
     # The overall row is there even if no movie counts.
     overall = movies.sparkSession.range(1).select(F.lit(0).alias("n_movies"))

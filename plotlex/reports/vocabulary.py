@@ -9,7 +9,7 @@ from plotlex.functions.numbers import in_millionths
 from plotlex.operators import catalogue
 from plotlex.operators.counts import add_up, count_by_word, term_frequencies, word_frequencies
 from plotlex.operators.ranking import frequency_order, number_rows, running_totals, top_k
-from plotlex.operators.skew import hot_keys, salted_join
+from plotlex.operators.skew import with_totals
 from plotlex.operators.tokens import mark_stop_words, word_rows
 from plotlex.sources import scratch
 
@@ -96,14 +96,8 @@ def distinctive_words(
     in_genres = counts.where(F.col("genre").isNotNull())
     in_corpus = counts.where(F.col("genre").isNull())
     q = F.col("freq") / in_corpus.select(F.sum("freq")).scalar()
-    sizes = in_genres.groupBy("genre").agg(F.sum("freq").alias("genre_words"))
-    compared = salted_join(
-        in_genres.join(in_corpus.select("word", q.alias("q")), "word"),
-        sizes,
-        "genre",
-        spread_by="word",
-        hot=hot_keys(in_genres, "genre"),
-    )
+    sized = with_totals(in_genres, "genre", F.sum("freq").alias("genre_words"), spread_by="word")
+    compared = sized.join(in_corpus.select("word", q.alias("q")), "word")
     p = F.col("freq") / F.col("genre_words")
     scored = compared.withColumn("score", F.col("freq") * F.log(p / F.col("q")))
     best = top_k(scored, ["genre"], [in_millionths("score").desc(), "word"], per_genre)
@@ -119,11 +113,9 @@ def trends_by_decade(plots: DataFrame, movies: DataFrame) -> DataFrame:
             F.count("*").alias("freq"), F.count_distinct("movie_id").alias("n_movies")
         )
     )
-    sizes = counts.groupBy("decade").agg(F.sum("freq").alias("decade_words"))
+    sized = with_totals(counts, "decade", F.sum("freq").alias("decade_words"), spread_by="word")
     per_million = F.col("freq") * 1e6 / F.col("decade_words")
-    return salted_join(counts, sizes, "decade", spread_by="word").select(
-        *counts.columns, per_million.alias("per_million")
-    )
+    return sized.select(*counts.columns, per_million.alias("per_million"))
 
 
 def growth_by_year(plots: DataFrame, movies: DataFrame) -> DataFrame:

@@ -25,8 +25,8 @@ HOT_KEY_ROWS = Setting("spark.plotlex.hotKeyRows", 1_000_000)
 # A counted table of fixed-width rows is broadcast up to this many rows and shuffled beyond.
 BROADCAST_ROWS = Setting("spark.plotlex.broadcastRows", 1_000_000)
 
-# An input with fewer bytes per core than this is repartitioned before it is tokenized.
-SPREAD_BYTES_PER_CORE = Setting("spark.plotlex.spreadBytesPerCore", 8 * 1024 * 1024)
+# A text table with fewer bytes per core than this is repartitioned if it has too few splits.
+SPREAD_BYTES_PER_CORE = Setting("spark.plotlex.spreadBytesPerCore", 256 * 1024 * 1024)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

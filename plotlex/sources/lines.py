@@ -101,9 +101,9 @@ def write_lines(
 
     Nulls become empty fields. With ``order``, the part files are in that order when read by name.
     ``single_file`` has one task write everything, so keep it for results of modest size.
-    A path that overlaps the files which ``rows`` reads is refused.
+    For the paths that are refused, see :func:`plotlex.sources.paths.check_replaceable`.
     """
-    paths.refuse_own_input(rows, path)
+    paths.check_replaceable(rows, path)
     if single_file:
         rows = rows.repartition(1)
     if order:

@@ -13,6 +13,9 @@ from plotlex.errors import MissingInputError, UnsafeOutputError
 # Up to this many files are worth asking about one by one.
 FEW_FILES = 64
 
+# How the names in a job's output folder begin.
+_OUTPUT_ENTRIES = ("part-", "_SUCCESS", "_temporary")
+
 
 def join(base: str, *names: str) -> str:
     """Append names to a path or URI."""
@@ -98,14 +101,21 @@ def reads_less_than(rows: DataFrame, size: int) -> bool:
     return sum(size_of(rows.sparkSession, unquote(file)) for file in files) < size
 
 
-def refuse_own_input(rows: DataFrame, output: str) -> None:
-    """Fail if writing ``rows`` to ``output`` would replace a file that they are read from."""
-    # The files of one folder are at risk together, unless the output is one of those very files.
-    name = posixpath.basename(output.rstrip("/"))
-    telling = {
-        (posixpath.dirname(file), posixpath.basename(file) == name): file for file in inputs_of(rows)
-    }
-    refuse_overlap(rows.sparkSession, output, telling.values())
+def check_replaceable(rows: DataFrame, output: str) -> None:
+    """Fail unless Spark may write ``rows`` in place of whatever is at ``output``.
+
+    That must be nothing, an empty folder or an earlier output, finished or not. And it must not
+    hold a file that ``rows`` are read from.
+    """
+    spark = rows.sparkSession
+    entries = names_in(spark, output)
+    if not entries:
+        return
+    # The files of one folder are at risk together, so one of them speaks for all.
+    by_folder = {posixpath.dirname(file): file for file in inputs_of(rows)}
+    refuse_overlap(spark, output, by_folder.values())
+    if is_file(spark, output) or not any(name.startswith(_OUTPUT_ENTRIES) for name in entries):
+        raise UnsafeOutputError(f"{output} exists and is not the output of a job")
 
 
 def refuse_overlap(spark: SparkSession, output: str, inputs: Iterable[str]) -> None:

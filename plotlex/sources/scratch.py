@@ -7,6 +7,7 @@ leave it unset.
 import tempfile
 import uuid
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -35,17 +36,12 @@ class OwnFolder:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(
-            spark.conf.get("spark.checkpoint.dir", None) or _single_machine_folder(context.master)
-        )
-    return context.getCheckpointDir()
-
-
-def _single_machine_folder(master: str) -> str:
-    if master != "local" and not master.startswith("local["):
-        raise NoSharedFolderError("set spark.checkpoint.dir to a folder that all executors share")
-    return tempfile.mkdtemp(prefix="plotlex-")
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root is None:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise NoSharedFolderError("set spark.checkpoint.dir to a folder that executors share")
+        root = Path(tempfile.gettempdir()).as_uri()
+    return paths.join(root, f"plotlex-{context.applicationId}")
 
 
 def _temporary(spark: SparkSession, label: str) -> OwnFolder:
@@ -90,7 +86,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, for a reader that relies on the partitions and their row order."""
-    shared_folder(rows.sparkSession)
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
 
 

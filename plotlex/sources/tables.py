@@ -29,6 +29,9 @@ SCHEMAS = {
 # Tables whose texts get tokenized, each with the unique key, if any, by which to spread it.
 _TEXT_TABLES = {"plots": ["plot_id"], "documents": ["doc_id"], "plot_lines": []}
 
+# By default Spark cuts no file into smaller splits than this.
+_SMALLEST_SPLIT = 4 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -49,27 +52,34 @@ class Tables:
         return self.spread(name, self.scan(name))
 
     def spread(self, name: str, rows: DataFrame) -> DataFrame:
-        """Repartition the rows of a text table that is too small to give each core a split.
+        """Repartition the rows of a text table whose files would leave most cores idle.
 
-        Tokenizing costs far more than scanning, so a small input is worth one shuffle. Large
-        inputs are left alone.
+        Tokenizing costs far more than scanning, so such a table is worth one shuffle. Large
+        tables are left alone.
         """
-        if name not in _TEXT_TABLES:
-            return rows
         cores = self.spark.sparkContext.defaultParallelism
-        enough = cores * settings.SPREAD_BYTES_PER_CORE.get(self.spark)
-        if paths.size_of(self.spark, self.path(name)) >= enough:
-            return rows
-        return rows.repartition(cores, *_TEXT_TABLES[name])
+        if name in _TEXT_TABLES and not self._fills(name, cores):
+            return rows.repartition(cores, *_TEXT_TABLES[name])
+        return rows
+
+    def _fills(self, name: str, cores: int) -> bool:
+        per_core = paths.size_of(self.spark, self.path(name)) / cores
+        if per_core >= settings.SPREAD_BYTES_PER_CORE.get(self.spark):
+            return True
+        if per_core < _SMALLEST_SPLIT:
+            return False
+        # A split has rows only if a row group lies in it. Counting those reads no column.
+        splits = self.scan(name).select("_metadata.file_path", "_metadata.file_block_start")
+        return 2 * splits.distinct().count() > cores
 
 
 def write_table(rows: DataFrame, path: str, order: Sequence[Column | str] = ()) -> DataFrame:
     """Write a Parquet table in place of an earlier one, and return what is now stored.
 
-    With ``order``, the files and the returned rows are in that order. A path that overlaps the
-    files which ``rows`` reads is refused.
+    With ``order``, the files and the returned rows are in that order. For the paths that are
+    refused, see :func:`plotlex.sources.paths.check_replaceable`.
     """
-    paths.refuse_own_input(rows, path)
+    paths.check_replaceable(rows, path)
     (rows.orderBy(*order) if order else rows).write.mode("overwrite").parquet(path)
     return read_in_order(rows.sparkSession.read.format("parquet").schema(rows.schema), path, order)
 

@@ -22,31 +22,38 @@ WORDS = [
     "after", "Été", "été", "μωφε", "むへ", "😀", "😀😀x", "Ａ", '"quoted', "back\\slash",
     "a\vb", "no\u00a0break", "line\u2028sep", "\ufeffmark", "7", "007", "cart", "cast", "x" * 300,
 ]
+STOP_ENTRIES = ["the", "the", "of", "a", "After", "cat ", "", "ann-lee", "a, dog"]
 GAPS = [*[" "] * 10, ", ", ". ", "-", "\t", "\f", "  ", "..."]
 MOVIE_IDS = [-10_001, -1, 0, 2, 5, 9, 10, 15, 20, 9_999, 10_000, 250_000, 2**40, 2**62 + 1]
 LINE_IDS = [
-    "9", "10", "2", "17", "17", "17", "007", "+7", "-7", "7.5", "7,text", "tmp7", "7\v", "  8", "+-3",
-    "٣", "9223372036854775807", "9223372036854775808", "-9223372036854775808", "0" * 30 + "4", "",
+    "9", "10", "2", "17", "17", "17", "007", "+7", "-7", "7.5", "7,text", "tmp7", "7\v", "  8",
+    "+-3", "٣", str(2**63 - 1), str(2**63), str(-(2**63)), "0" * 30 + "4", "",
 ]
 RECORD_IDS = ["9", "10", "2", "02", "2 ", "", "17", "17", "17", "x", "7", "0", "5\u2028"]
 NAMES = [
-    "Ann Lee", "ann lee", "Lee", "Ann-Lee", "the cat", "the the", "the cat of the", "Zoe", "Abe", "A",
-    "Ab", "Émile", "😀", "Ａ", "", " ", "...", '"Bo', "Beta, Part II", "back\\slash",
+    "Ann Lee", "ann lee", "Lee", "Ann-Lee", "the cat", "the the", "the cat of the", "Zoe", "Abe",
+    "A", "Ab", "Émile", "😀", "Ａ", "", " ", "...", '"Bo', "Beta, Part II", "back\\slash",
+]
+DATES = [
+    "1999", "1999-07", "1999-07-31", "0001", "99", "1999-7", "1999\u2028", "unknown", "", "١٩٩٩",
+]
+NUMBERS = [
+    "12", "007", "1.50", "1.", ".5", "-4", "+4", "1e3", " 5", "", "9" * 18, "9" * 19, "9" * 10,
 ]
-DATES = ["1999", "1999-07", "1999-07-31", "0001", "99", "1999-7", "1999\u2028", "unknown", "", "١٩٩٩"]
-NUMBERS = ["12", "007", "1.50", "1.", ".5", "-4", "+4", "1e3", " 5", "", "9" * 18, "9" * 19, "9" * 10]
 OBJECTS = [
     "{}", '{"a": "Zed", "b": "F\\u00e9erie", "c": "Abc"}', '{"a": "say \\"hi\\""}', '{"a": ', "",
     '{"a": 1}', '{"a": null}', '["a"]', "{'a': 'b'}", '{"a": "b"} x', '{"a": {"b": "c"}}', '"a"',
 ]
 GENRES = [
-    None, [], [None], ["Drama"], ["Drama"], ["drama", "War"], ["War", "War", None], ["Sea, Sail", ""],
+    None, [], [None], ["Drama"], ["Drama"], ["drama", "War"], ["War", "War", None],
+    ["Sea, Sail", ""],
 ]
 SEARCHES = [
-    (None, "cat"), ("", None), ("... - ,", None), ("the", None), ("the of", "after"), ("CAT", "cat"),
-    ("the the", None), ("the the the", ""), ("Ann-Lee", None), ("lee ann", "dog's μωφε"),
-    ("the cat of the", None), ("cat dog end! after", None), ("été", None), ("ete", None),
-    ("cta", None), ("z", None), ("😀x", None), ("μωφ むへへへ", None), ("qqwwjjyy", None),
+    (None, "cat"), ("", None), ("... - ,", None), ("the", None), ("the of", "after"),
+    ("CAT", "cat"), ("the the", None), ("the the the", ""), ("Ann-Lee", None),
+    ("lee ann", "dog's μωφε"), ("the cat of the", None), ("cat dog end! after", None),
+    ("été", None), ("ete", None), ("cta", None), ("z", None), ("😀x", None),
+    ("μωφ むへへへ", None), ("qqwwjjyy", None),
     (" ".join(f"w{number}" for number in range(25)), None),
 ]
 
@@ -66,7 +73,8 @@ def _build(pick: random.Random) -> dict[str, list[tuple]]:
         return SERIAL if pick.random() < 1 / 3 else pick.choice(MOVIE_IDS)
 
     def moment() -> datetime:
-        return START + timedelta(days=pick.choice([-20_000, 0, 1, 7, 8, 28]), seconds=pick.randrange(2))
+        days = pick.choice([-20_000, 0, 1, 7, 8, 28])
+        return START + timedelta(days=days, seconds=pick.randrange(2))
 
     def maybe(value):
         return None if pick.random() < 0.15 else value
@@ -77,6 +85,7 @@ def _build(pick: random.Random) -> dict[str, list[tuple]]:
         return ("\t".join(fields[:length]) + pick.choice(["", "", "\t\t", "\textra"]),)
 
     key = ["k", ""]
+    movie_fields = [RECORD_IDS, key, NAMES, DATES, NUMBERS, NUMBERS, OBJECTS, OBJECTS, OBJECTS]
     character_fields = [RECORD_IDS, key, DATES, NAMES, DATES, key, NUMBERS, key, NAMES, NUMBERS]
     years = [1057, 1990, 1999, 2000, 2023, -5]
     edits = [
@@ -88,13 +97,9 @@ def _build(pick: random.Random) -> dict[str, list[tuple]]:
             *[(pick.choice(LINE_IDS) + pick.choice("\t\t ") + text(),) for _ in range(80)],
             *[(line,) for line in ["", " \t", "-----", "5", "5\t", "5\u2028", "6\tcat", "6\tcat"]],
         ],
-        "movie_lines": [
-            record(RECORD_IDS, key, NAMES, DATES, NUMBERS, NUMBERS, *[OBJECTS] * 3) for _ in range(70)
-        ],
+        "movie_lines": [record(*movie_fields) for _ in range(70)],
         "character_lines": [record(*character_fields, key, key, key) for _ in range(150)],
-        "stop_words": [
-            (entry,) for entry in ["the", "the", "of", "a", "After", "cat ", "", "ann-lee", "a, dog"]
-        ],
+        "stop_words": [(entry,) for entry in STOP_ENTRIES],
         "plots": [(number, movie(), plot_text(), maybe(moment())) for number in range(90)],
         "movies": [
             (movie_id, maybe(pick.choice(NAMES)), maybe(pick.choice(years)), pick.choice(GENRES))

@@ -54,6 +54,14 @@ def test_a_stream_over_text_files(spark, tmp_path):
     assert ["\t".join(line) for line in lines] == OUTPUTS["title_cast_join"]
 
 
+def test_applying_the_same_edits_again_changes_nothing(spark, odd_dir, tmp_path):
+    exports = [str(tmp_path / name) for name in ("first", "second")]
+    for export in exports:
+        assert main(["apply-edits", odd_dir, str(tmp_path / "store"), "--export", export]) == 0
+    first, second = (sorted_rows(spark.read.parquet(export)) for export in exports)
+    assert first and first == second
+
+
 def test_a_query_is_written_anywhere_but_over_its_tables(spark, tmp_path):
     tables = odd_tables.write_all(tmp_path, odd_tables.ROWS)
     assert main(["query", "count_tokens", tables, tables]) == 1

@@ -61,10 +61,11 @@ def test_an_earlier_output_is_replaced(spark, tmp_path):
     assert not (tmp_path / "_temporary").exists()
 
 
-@pytest.mark.parametrize("output", ["", "in put", "in put/b.txt", "other/../in put/", "link"])
+@pytest.mark.parametrize("output", ["", "in put", "in put/part-b", "other/../in put/", "link"])
 def test_an_output_that_holds_the_input_is_refused(spark, tmp_path, output):
     for name in "abc":
-        write_file(tmp_path / "in put" / f"{name}.txt", [name])
+        write_file(tmp_path / "in put" / f"part-{name}", [name])
+    write_file(tmp_path / "_SUCCESS", [])
     (tmp_path / "link").symlink_to(tmp_path / "in put")
     rows = lines.read_lines(spark, str(tmp_path / "in put"))
     for write in (lines.write_lines, write_table):
@@ -73,6 +74,14 @@ def test_an_output_that_holds_the_input_is_refused(spark, tmp_path, output):
     assert rows.count() == 3
 
 
+def test_a_folder_that_is_no_output_is_left_alone(spark, tmp_path):
+    write_file(tmp_path / "notes.txt", ["keep"])
+    for write in (lines.write_lines, write_table):
+        with pytest.raises(UnsafeOutputError, match="not the output of a job"):
+            write(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_a_sibling_with_a_similar_name_is_no_overlap(spark, tmp_path):
     write_file(tmp_path / "data-2" / "a.txt", ["a"])
     lines.write_lines(lines.read_lines(spark, str(tmp_path / "data-2")), str(tmp_path / "data"))

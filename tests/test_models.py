@@ -31,7 +31,8 @@ def plain_naive_bayes(counts: dict[int, Counter], labels: dict[int, set]) -> dic
     for movie in counts.keys() - labels.keys():
         known = [word for word in counts[movie].elements() if word in vocabulary]
         logs = {
-            genre: math.log(n) + sum(math.log((by_genre[genre][w] + 1) / sizes[genre]) for w in known)
+            genre: math.log(n)
+            + sum(math.log((by_genre[genre][word] + 1) / sizes[genre]) for word in known)
             for genre, n in examples.items()
         }
         best = min(logs, key=lambda genre: (-round(logs[genre], 9), genre))
@@ -76,7 +77,10 @@ def test_the_tagger_ranks_held_out_movies_well(spark, sample, tmp_path):
     movies = labels.keys() & plain.counts_by_movie(table_rows(sample.folder, "plots")).keys()
     trained = set().union(*[labels[movie] for movie in movies if movie % 5])
     assert sorted(zip(scores["movie_id"], scores["genre"], scores["actual"])) == sorted(
-        (movie, genre, genre in labels[movie]) for movie in movies for genre in trained if not movie % 5
+        (movie, genre, genre in labels[movie])
+        for movie in movies
+        for genre in trained
+        if movie % 5 == 0
     )
     assert scores["score"].between(0, 1).all()
     decided = [rows for _, rows in scores.groupby("genre") if rows["actual"].nunique() == 2]

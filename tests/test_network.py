@@ -74,7 +74,8 @@ def odd_credits() -> list[tuple]:
     small = [pick.choices(range(60), k=3) for _ in range(25)]
     tail = [[0, 2**40], [2**40, -7], [-7, 70], [70, 71]]
     casts = [range(30), range(10, 45), *small, *tail, [80, 81], [80, 81], [90, 91, 92], [99, 99]]
-    return [*as_credits(casts), (None, None, 500, None), (None, None, 1, None), (0, None, None, None)]
+    incomplete = [(None, None, 500, None), (None, None, 1, None), (0, None, None, None)]
+    return as_credits(casts) + incomplete
 
 
 @pytest.fixture(scope="module", params=["sample", "odd"])

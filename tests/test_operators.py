@@ -70,11 +70,23 @@ def test_a_hot_key_is_spread_over_tasks(frame, large_scale):
 def test_a_tiled_join_is_whole_and_spread(frame, large_scale):
     left = frame(SKEWED[340:], "key string, n int", large_scale)
     right = frame(SKEWED[370:], "key string, m int", large_scale)
-    tiled = skew.tiled_join(left, right, "key", "n", "m")
+    tiled = skew.tiled_join(left, right, ["key"], "n", "m")
     assert sorted_rows(tiled) == sorted_rows(left.join(right, "key"))
     assert largest_task_share(tiled) < 0.5
 
 
+def test_a_long_side_is_not_copied_for_a_short_one(frame):
+    left, right = frame(SKEWED, "key string, n int"), frame([("hot", 1)], "key string, m int")
+    rows, columns = skew.tiles(left, right, ["key"], "n", "m", side=10)
+    assert (rows.count(), columns.count()) == (len(SKEWED), 40)
+
+
+def test_totals_reach_every_row_of_a_hot_key(frame, large_scale):
+    rows = frame(SKEWED[:400], "key string, n int", large_scale)
+    totalled = skew.with_totals(rows, "key", F.sum("n").alias("total"), spread_by="n")
+    assert sorted_rows(totalled) == [("hot", n, sum(range(400))) for n in range(400)]
+
+
 def test_a_cogroup_keeps_every_key_and_multiplies_nothing(frame):
     left = frame([(1, "B"), (1, "A"), (2, None), (3, "only")], "k int, v string")
     right = frame([(1, "x"), (1, ""), (1, "x"), (1, "xy"), (None, "lost")], "k int, v string")

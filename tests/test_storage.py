@@ -20,7 +20,7 @@ PAIRS = "key string, n bigint"
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     stored = scratch.Stored(spark.range(5), total=F.sum("id"))
-    assert stored.path.startswith(spark.sparkContext.getCheckpointDir())
+    assert stored.path.startswith(scratch.shared_folder(spark))
     assert (stored.count, stored.measures["total"]) == (5, 10)
     stored.discard()
     assert not paths.exists(spark, stored.path)
@@ -28,9 +28,12 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=None)
+    context = SimpleNamespace(master="yarn", applicationId="app-1", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={})
     with pytest.raises(NoSharedFolderError):
-        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        scratch.shared_folder(session)
+    session.conf["spark.checkpoint.dir"] = "hdfs:///shared/"
+    assert scratch.shared_folder(session) == "hdfs:///shared/plotlex-app-1"
 
 
 @pytest.mark.parametrize("compact_after", [2, 100])

@@ -62,11 +62,12 @@ VIEWS = {
 
 def deliver(folder: Path, table: str, rows: list[tuple]) -> None:
     folder.mkdir(exist_ok=True)
-    pq.write_table(as_arrow(rows, SCHEMAS[table]), folder / f"{len(list(folder.iterdir()))}.parquet")
+    number = len(list(folder.iterdir()))
+    pq.write_table(as_arrow(rows, SCHEMAS[table]), folder / f"{number}.parquet")
 
 
 @pytest.mark.parametrize("name", VIEWS)
-def test_a_view_survives_a_stop_in_the_middle_of_a_batch(spark, odd_dir, tmp_path, monkeypatch, name):
+def test_a_view_survives_a_stop_within_a_batch(spark, odd_dir, tmp_path, monkeypatch, name):
     inputs, open_view, sql = VIEWS[name]
     shuffled = {table: random.Random(3).sample(ROWS[table], len(ROWS[table])) for table in inputs}
 
