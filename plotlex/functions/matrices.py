@@ -11,6 +11,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _NEGLIGIBLE = 1e-9
 
+# Few enough that their products with a few thousand others stay in the processor's cache.
+_ROWS_AT_ONCE = 64
+
 
 class SparseRows:
     """A batch of ``indices``, ``values`` and ``length``, as the rows ``values / length``."""
@@ -54,6 +57,9 @@ def nonnegative_fit(products: np.ndarray, gram: np.ndarray, sweeps: int = 5) ->
 
 def best_products(left: np.ndarray, right: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """For each left row, the ``k`` right rows of greatest dot product, and those products."""
-    products = left @ right.T
-    best = np.argpartition(products, -k, axis=1)[:, -k:]
-    return best, np.take_along_axis(products, best, 1)
+    positions, values = [], []
+    for start in range(0, len(left), _ROWS_AT_ONCE):
+        products = left[start : start + _ROWS_AT_ONCE] @ right.T
+        positions.append(np.argpartition(products, -k, axis=1)[:, -k:].copy())
+        values.append(np.take_along_axis(products, positions[-1], 1))
+    return np.vstack(positions), np.vstack(values)
