@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plotlex.operators.counts import term_frequencies, word_frequencies
+from plotlex.operators.counts import word_frequencies
 from plotlex.queries.loading import LOAD_PLOT_FILE_SQL
-from plotlex.queries.shared_sql import COUNTS, PLOT_WORDS, TAGGED
+from plotlex.queries.shared_sql import PLOT_WORDS, TAGGED
 from plotlex.sources import dump, lines, scratch
 from plotlex.sources.tables import Tables
 
@@ -54,18 +54,6 @@ SELECT word, count(pos) AS freq
 FROM (SELECT DISTINCT word FROM stop_words) LEFT JOIN plot_words USING (word) GROUP BY word"""
 
 
-def read_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Save the plots' term frequencies as text, and reload them with their types checked."""
-    folder = scratch.new_folder(spark, "counts")
-    lines.write_lines(term_frequencies(Tables(spark, tables_dir)["plots"]), folder)
-    return lines.read_counts(spark, folder, per_movie=True)
-
-
-READ_COUNTS_SQL = f"""
-WITH {COUNTS}
-SELECT * FROM counts"""
-
-
 def write_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the credits as unquoted tab-separated lines, and return those lines."""
     folder = scratch.new_folder(spark, "credits")
