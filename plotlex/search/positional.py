@@ -37,12 +37,12 @@ def match_nearby(searches: DataFrame, plots: DataFrame, max_span: int = 20) -> D
         F.array_size(F.array_except("wanted", "around")) == 0
     )
     earliest = F.greatest(pos - reach, F.lit(1))
-    runs = candidates.withColumn("first_pos", F.explode(F.sequence(earliest, pos))).withColumn(
-        "run", F.slice("around", F.col("first_pos") - earliest + 1, max_span)
-    )
-    complete = runs.where(
-        F.array_contains("wanted", F.get("run", 0))
-        & (F.array_size(F.array_except("wanted", "run")) == 0)
+    offset = F.col("first_pos") - earliest
+    complete = (
+        candidates.withColumn("first_pos", F.explode(F.sequence(earliest, pos)))
+        .where(F.array_contains("wanted", F.get("around", offset)))
+        .withColumn("run", F.slice("around", offset + 1, max_span))
+        .where(F.array_size(F.array_except("wanted", "run")) == 0)
     )
     span = F.array_max(F.transform("wanted", lambda word: F.array_position("run", word)))
     shortest = F.min(F.struct(span.cast("int").alias("span"), "first_pos"))
