@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plotlex.operators import catalogue
-from plotlex.operators.skew import bounded_join, hot_keys, tiled_join
+from plotlex.operators.skew import bounded_join, hot_keys
+from plotlex.operators.tiles import tiled_join
 from plotlex.sources.scratch import Stored
 
 

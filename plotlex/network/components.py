@@ -1,14 +1,10 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
-
-In each step every node merges into the first of itself and its neighbours, in a fresh pseudo-random
-order. The graph shrinks by a constant factor on average, so even a chain of n actors takes only
-about log n steps, each cheaper than the last.
-"""
+"""Groups of actors who are connected through shared movies."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plotlex.network.casts import Casts, named_groups
+from plotlex.operators.components import component_labels
 from plotlex.operators.skew import bounded_join
 from plotlex.sources.scratch import Stored
 
@@ -16,53 +12,15 @@ from plotlex.sources.scratch import Stored
 def components(credits: DataFrame) -> DataFrame:
     """``(actor_id, component_id, component_size)``; the id is the component's smallest actor."""
     casts = Casts(credits)
-    # As a first merge, each actor goes into one of their movies and so ties it to their others.
+    # Each actor goes into one of their movies, and so ties it to their others.
     homes = Stored(
-        casts.roles.groupBy(F.col("actor_id").alias("node")).agg(
-            F.min_by("movie_id", F.xxhash64("movie_id")).alias("into")
+        casts.roles.groupBy("actor_id").agg(
+            F.min_by("movie_id", F.xxhash64("movie_id")).alias("node")
         )
     )
-    ties = casts.by_actor(casts.roles, homes.rows.withColumnRenamed("node", "actor_id"))
-    edges = Stored(_simple_edges(ties.select("movie_id", "into").toDF("a", "b")))
-    merges = [homes]
-    while edges.count:
-        merges.append(Stored(_choose_merges(edges.rows, seed=len(merges))))
-        contracted = Stored(_simple_edges(_renamed(edges.rows, merges[-1])))
-        edges.discard()
-        edges = contracted
-    return named_groups(Stored(_final_labels(merges).toDF("actor_id", "label")), "component")
-
-
-def _simple_edges(edges: DataFrame) -> DataFrame:
-    """Each edge once, without loops."""
-    ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
-
-
-def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
-    """``(node, into)``. The order is a hash, so a retried task chooses the same."""
-    a_first = F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b")
-    offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"),
-        F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("into"),
+    labels = component_labels(casts.by_actor(casts.roles, homes.rows).select("movie_id", "node"))
+    labelled = bounded_join(
+        homes.rows, labels.rows, "node", "left", at_most=labels.count, spread_by="actor_id"
     )
-    first = F.min_by("into", F.xxhash64(F.lit(seed), "into"))
-    return offers.groupBy("node").agg(first.alias("into"))
-
-
-def _renamed(edges: DataFrame, merge: Stored) -> DataFrame:
-    """The edges between what their ends have merged into."""
-    for end, other in ("ab", "ba"):
-        lookup = merge.rows.toDF(end, f"new_{end}")
-        edges = bounded_join(edges, lookup, end, at_most=merge.count, spread_by=other)
-    return edges.select("new_a", "new_b").toDF("a", "b")
-
-
-def _final_labels(merges: list[Stored]) -> DataFrame:
-    """Follow each node of the first merge through all later ones, smallest tables first."""
-    labels, n_labels = merges[-1].rows, merges[-1].count
-    for merge in reversed(merges[:-1]):
-        later = labels.toDF("into", "final")
-        joined = bounded_join(merge.rows, later, "into", "left", at_most=n_labels, spread_by="node")
-        labels, n_labels = joined.select("node", F.coalesce("final", "into")), merge.count
-    return labels
+    groups = Stored(labelled.select("actor_id", F.coalesce("label", "node").alias("label")))
+    return named_groups(groups, "component")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from plotlex.network.casts import Casts
 from plotlex.operators.ranking import first_per_group
-from plotlex.operators.skew import bounded_join, hot_keys, tiled_join
+from plotlex.operators.skew import bounded_join, hot_keys
+from plotlex.operators.tiles import tiled_join
 from plotlex.sources.scratch import Stored, materialize
 
 

@@ -6,19 +6,20 @@ found first and spread over tasks. No row is dropped, and the result is that of
 
 * :func:`salted_join`: many rows meet a few rows per key.
 * :func:`bounded_join`: the same, where the caller has counted the few.
+* :func:`join_stored`: the same, where the few are a stored table.
 * :func:`with_totals`: rows meet an aggregate of their own key.
-* :func:`tiled_join`: many rows meet many rows per key.
+
+Where many rows meet many rows per key, see :mod:`plotlex.operators.tiles`.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plotlex import settings
-from plotlex.operators.counts import add_up
 from plotlex.sources import paths
+from plotlex.sources.scratch import Stored
 
 # Any key beyond the heaviest thousand has under a thousandth of the work, and is joined unsplit.
 _MAX_HOT_KEYS = 1000
@@ -29,8 +30,6 @@ _MIN_SALTS = 32
 # Roughly what a narrow row takes in a Parquet file.
 _BYTES_PER_ROW = 16
 
-TILE = ("_row", "_column")
-
 
 def hot_keys(rows: DataFrame, key: str, weight: Column | str | int = 1) -> list:
     """The values of ``key`` that have too many rows for one task.
@@ -88,6 +87,7 @@ def bounded_join(
     at_most: int,
     spread_by: str,
     hot: Sequence | None = None,
+    also_on: Sequence[str] = (),
 ) -> DataFrame:
     """Join a lookup of fixed-width rows that is known to have ``at_most`` that many.
 
@@ -95,8 +95,16 @@ def bounded_join(
     :func:`salted_join`.
     """
     if at_most <= settings.BROADCAST_ROWS.get(rows.sparkSession):
-        return rows.join(F.broadcast(lookup), key, how)
-    return salted_join(rows, lookup, key, how, spread_by=spread_by, hot=hot)
+        return rows.join(F.broadcast(lookup), [key, *also_on], how)
+    return salted_join(rows, lookup, key, how, spread_by=spread_by, hot=hot, also_on=also_on)
+
+
+def join_stored(
+    rows: DataFrame, lookup: Stored, key: str, how: str = "inner", *, spread_by: str
+) -> DataFrame:
+    """A :func:`bounded_join` with a stored table, whose first column meets ``key``."""
+    renamed = lookup.rows.toDF(key, *lookup.rows.columns[1:])
+    return bounded_join(rows, renamed, key, how, at_most=lookup.count, spread_by=spread_by)
 
 
 def with_totals(
@@ -111,46 +119,3 @@ def with_totals(
     if paths.reads_less_than(rows, settings.BROADCAST_ROWS.get(rows.sparkSession) * _BYTES_PER_ROW):
         return rows.join(F.broadcast(by_key), key)
     return salted_join(rows, by_key, key, spread_by=spread_by, hot=hot)
-
-
-def tiles(
-    left: DataFrame, right: DataFrame, keys: list[str], left_id: str, right_id: str, side: int
-) -> tuple[DataFrame, DataFrame]:
-    """Both tables with the ``TILE`` columns, so that two rows of a key share exactly one tile.
-
-    A key with many rows on both sides is small going in and huge coming out, so no check of input
-    sizes would notice it. Each side's rows are hashed by their ids into blocks of about ``side``
-    rows, and each pair of blocks is a tile. Both tables are read twice.
-    """
-
-    def n_blocks(axis: str) -> Column:
-        return F.greatest(F.ceil(F.col(f"{axis}_size") / side), F.lit(1))
-
-    row, column = TILE
-    sizes = add_up(
-        keys,
-        left.select(*keys, F.lit(1).alias(f"{row}_size")),
-        right.select(*keys, F.lit(1).alias(f"{column}_size")),
-    )
-    n_tiles = n_blocks(row) * n_blocks(column)
-    crowded = sizes.where(n_tiles > 1).orderBy(n_tiles.desc(), *keys).limit(_MAX_HOT_KEYS)
-
-    def tiled(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
-        return (
-            rows.join(F.broadcast(crowded), keys, "left")
-            .withColumn(own, F.pmod(F.xxhash64(row_id), n_blocks(own)))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), n_blocks(other) - 1)))
-            .select(*rows.columns, *TILE)
-            .repartition(settings.shuffle_partitions(rows.sparkSession), *keys, *TILE)
-        )
-
-    return tiled(left, left_id, row, column), tiled(right, right_id, column, row)
-
-
-def tiled_join(
-    left: DataFrame, right: DataFrame, keys: list[str], left_id: str, right_id: str
-) -> DataFrame:
-    """An inner join in which each of the :func:`tiles` of a crowded key is a key of its own."""
-    side = math.isqrt(settings.HOT_KEY_ROWS.get(left.sparkSession))
-    rows, columns = tiles(left, right, keys, left_id, right_id, side)
-    return rows.join(columns.hint("merge"), [*keys, *TILE]).drop(*TILE)

@@ -8,7 +8,8 @@ from plotlex.operators import catalogue
 from plotlex.operators.counts import add_up, stack, sum_or_zero
 from plotlex.operators.phrases import find_phrases
 from plotlex.operators.ranking import first_per_group, frequency_order, top_k
-from plotlex.operators.skew import salted_join, tiled_join, with_totals
+from plotlex.operators.skew import salted_join, with_totals
+from plotlex.operators.tiles import tiled_join
 from plotlex.sources import scratch
 
 

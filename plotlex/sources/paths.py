@@ -69,9 +69,14 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file that must not exist yet. An empty one serves as an atomic marker."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small binary file that must not exist yet."""
     fs, location = locate(spark, path)
     with closing(fs.create(location, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
 
 
 def read_note(spark: SparkSession, path: str) -> str:

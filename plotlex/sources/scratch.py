@@ -6,7 +6,8 @@ leave it unset.
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,6 +18,9 @@ from plotlex.sources import paths
 
 _NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+# The folders of the tables that the innermost running call of :func:`stored_result` has made.
+_working_tables: ContextVar[list | None] = ContextVar("working_tables", default=None)
+
 
 class OwnFolder:
     """A new, uniquely named folder: the only kind of path that this package ever removes."""
@@ -66,6 +70,8 @@ class Stored:
         spark = rows.sparkSession
         self._folder = _temporary(spark, "table")
         self.path = self._folder.path
+        if (working := _working_tables.get()) is not None:
+            working.append(self._folder)
         observation = Observation()
         named = [measure.alias(name) for name, measure in measures.items()]
         observed = rows.observe(observation, F.count("*").alias("count"), *named)
@@ -84,6 +90,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Stored(rows).rows
 
 
+def stored_result(compute: Callable[..., DataFrame | Stored], *arguments) -> Stored:
+    """Store what ``compute(*arguments)`` returns, and free all tables that it made on the way."""
+    made: list[OwnFolder] = []
+    outer = _working_tables.set(made)
+    try:
+        result = compute(*arguments)
+        result = result if isinstance(result, Stored) else Stored(result)
+        made.remove(result._folder)
+    finally:
+        _working_tables.reset(outer)
+        for folder in made:
+            folder.remove()
+    if (working := _working_tables.get()) is not None:
+        working.append(result._folder)
+    return result
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, for a reader that relies on the partitions and their row order."""
     context = rows.sparkSession.sparkContext

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plotlex.concurrency import side_by_side
-from plotlex.operators import groups, postings, ranking, skew
+from plotlex.operators import groups, postings, ranking, skew, tiles
 from plotlex.operators.counts import term_frequencies, word_frequencies
 from tests.compare import rows_of, sorted_rows
 from tests.odd_tables import ROWS
@@ -70,14 +70,14 @@ def test_a_hot_key_is_spread_over_tasks(frame, large_scale):
 def test_a_tiled_join_is_whole_and_spread(frame, large_scale):
     left = frame(SKEWED[340:], "key string, n int", large_scale)
     right = frame(SKEWED[370:], "key string, m int", large_scale)
-    tiled = skew.tiled_join(left, right, ["key"], "n", "m")
+    tiled = tiles.tiled_join(left, right, ["key"], "n", "m")
     assert sorted_rows(tiled) == sorted_rows(left.join(right, "key"))
     assert largest_task_share(tiled) < 0.5
 
 
 def test_a_long_side_is_not_copied_for_a_short_one(frame):
     left, right = frame(SKEWED, "key string, n int"), frame([("hot", 1)], "key string, m int")
-    rows, columns = skew.tiles(left, right, ["key"], "n", "m", side=10)
+    rows, columns = tiles.tiles(left, right, ["key"], "n", "m", side=10)
     assert (rows.count(), columns.count()) == (len(SKEWED), 40)
 
 
