@@ -1,8 +1,8 @@
 """Toxicity scores of texts whose disguises have been undone.
 
 A text is first restored by :mod:`plotlex.llm.deobfuscation`. It is then scored by a logistic model
-over cues, which are words and word beginnings learned from labelled documents. No cue has a negative
-weight, so abuse is not washed out by any amount of harmless text around it.
+over cues, which are words and word beginnings learned from labelled documents. No cue has a
+negative weight, so abuse is not washed out by any amount of harmless text around it.
 """
 
 from dataclasses import dataclass
@@ -18,12 +18,32 @@ from plotlex.llm.words import AT_PUNCTUATION, KeySet, Words, mix
 from plotlex.sources.scratch import Stored
 
 # The lengths in bytes of the word beginnings that serve as stems in any language.
-_STEM_BYTES = (4, 5, 6)
+_STEM_BYTES = (4, 5, 6, 7, 8)
 
 # Bounds on the model and on what its fit collects: cues to count, cues to weigh, their postings.
 _MAX_CANDIDATES, _MAX_CUES, _MAX_POSTINGS = 500_000, 20_000, 2_000_000
 
-_STEPS, _SPARSITY = 300, 0.5
+# A cue's count is measured against this floor plus this multiple of what clean text would have.
+_FLOOR, _CHANCE_MULTIPLE = 0.3, 30
+
+_STEPS, _L1_PENALTY, _L2_PENALTY = 300, 0.05, 0.005
+
+
+@dataclass(frozen=True)
+class Cues:
+    """The hashes of words and stems, and how often each occurs per byte of clean text."""
+
+    hashes: KeySet
+    clean_rates: np.ndarray
+
+    def only(self, chosen: np.ndarray) -> "Cues":
+        return Cues(KeySet(self.hashes.keys[chosen]), self.clean_rates[chosen])
+
+    def evidence(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``(text, cue, strength)``. A cue that clean text has too counts less in a long text."""
+        rows, cues, counts = _postings(texts, self.hashes)
+        by_chance = np.array([len(text) for text in texts])[rows] * self.clean_rates[cues]
+        return rows, cues, np.log1p(counts / (_FLOOR + _CHANCE_MULTIPLE * by_chance))
 
 
 @dataclass(frozen=True)
@@ -31,7 +51,7 @@ class ToxicityModel:
     """A character model for restoring texts, and the weight of each cue."""
 
     characters: np.ndarray
-    cues: KeySet
+    cues: Cues
     weights: np.ndarray
     bias: float
 
@@ -43,8 +63,8 @@ class ToxicityModel:
         """
 
         def probabilities(texts: Texts) -> list[np.ndarray]:
-            rows, cues, counts = _postings(Decoder.of(self.characters).restore(texts), self.cues)
-            evidence = np.bincount(rows, self.weights[cues] * _damped(counts), len(texts))
+            rows, cues, strengths = self.cues.evidence(Decoder.of(self.characters).restore(texts))
+            evidence = np.bincount(rows, self.weights[cues] * strengths, len(texts))
             return [sigmoid(evidence + self.bias)]
 
         return add_columns(docs, probabilities, "score double")
@@ -60,30 +80,26 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000)
     characters = fit_character_model(docs)
     sample = labelled_sample(docs, labels, max_examples)
     unique = sample.groupBy("text").agg(F.min("draw").alias("draw"), F.max("label").alias("label"))
-    restored = deobfuscate(unique, characters).selectExpr("draw", "label", "restored AS text")
-    examples = Stored(restored, toxic=F.count_if(F.col("label") == 1))
-    n_toxic = examples.measures["toxic"]
-    n_clean = examples.count - n_toxic
-
-    cues, trust = _likely_cues(examples.rows, n_toxic, n_clean)
-    postings = expand(
-        examples.rows, lambda texts: _postings(texts, cues), "cue bigint, n bigint", ["draw", "label"]
-    ).toArrow()
+    is_toxic = F.col("label") == 1
+    examples = Stored(
+        deobfuscate(unique, characters).selectExpr("draw", "label", "restored AS text"),
+        toxic=F.count_if(is_toxic),
+        clean=F.count_if(~is_toxic),
+        clean_bytes=F.sum(F.when(~is_toxic, F.octet_length("text"))),
+    )
+    cues, trust = _likely_cues(examples)
+    weights, bias = _fit_weights(examples, cues, trust)
     examples.discard()
-    ordered = postings.sort_by([("draw", "ascending"), ("cue", "ascending")])
-    draws, classes, found, counts = (column.to_numpy() for column in ordered.columns)
-    _, first, rows = np.unique(draws, return_index=True, return_inverse=True)
-    weights, bias = _fit_weights(rows, found, _damped(counts), classes[first], n_toxic, n_clean, trust)
-    used = weights > 0
-    return ToxicityModel(characters, KeySet(cues.keys[used]), weights[used], bias)
+    return ToxicityModel(characters, cues.only(weights > 0), weights[weights > 0], bias)
 
 
-def _likely_cues(examples: DataFrame, n_toxic: int, n_clean: int) -> tuple[KeySet, np.ndarray]:
+def _likely_cues(examples: Stored) -> tuple[Cues, np.ndarray]:
     """The features that several toxic examples have and few clean ones, and how telling each is.
 
     That is the logarithm of a cautious ratio of the feature's shares of both classes.
     """
-    counted = expand(examples.where("label = 1"), _document_counts, "feature bigint, n bigint", [])
+    toxic, clean = (examples.rows.where(F.col("label") == label) for label in (1, 0))
+    counted = expand(toxic, _document_counts, "feature bigint, n bigint", [])
     totals = counted.groupBy("feature").agg(F.sum("n").alias("n")).where("n > 1")
     table = totals.orderBy(F.desc("n"), "feature").limit(_MAX_CANDIDATES).toArrow()
     features, order = np.unique(table["feature"].to_numpy().view(np.uint64), return_index=True)
@@ -92,39 +108,38 @@ def _likely_cues(examples: DataFrame, n_toxic: int, n_clean: int) -> tuple[KeySe
     def count_candidates(texts: Texts, counters: np.ndarray) -> None:
         np.add.at(counters, _postings(texts, candidates)[1], 1)
 
-    in_clean = count_over(examples.where("label = 0"), count_candidates, len(features))
-    expected = in_clean * n_toxic / max(n_clean, 1)
-    trust = np.log((in_toxic + 1) / (expected + 1))
+    in_clean, sizes = count_over(clean, count_candidates, len(features)), examples.measures
+    trust = np.log((in_toxic + 1) / (in_clean * sizes["toxic"] / max(sizes["clean"], 1) + 1))
     best = np.argsort(-trust, kind="stable")[:_MAX_CUES]
     affordable = np.cumsum(in_toxic[best] + in_clean[best]) <= _MAX_POSTINGS
     chosen = np.sort(best[affordable & (trust[best] > 1)])
-    return KeySet(features[chosen]), trust[chosen]
+    return Cues(candidates, in_clean / (sizes["clean_bytes"] or 1)).only(chosen), trust[chosen]
 
 
-def _fit_weights(
-    rows: np.ndarray,
-    cues: np.ndarray,
-    values: np.ndarray,
-    labels: np.ndarray,
-    n_toxic: int,
-    n_clean: int,
-    trust: np.ndarray,
-) -> tuple[np.ndarray, float]:
-    """Sparse logistic regression with weights of at least 0, on a matrix given by its entries.
+def _fit_weights(examples: Stored, cues: Cues, trust: np.ndarray) -> tuple[np.ndarray, float]:
+    """Sparse logistic regression with weights of at least 0; returns them and the bias.
 
     A cue's penalty falls with its ``trust``. So the telling cues explain the toxic examples, and
     words that merely happen to stand in some of them are left with no weight.
     """
+    entries = expand(examples.rows, cues.evidence, "cue bigint, strength double", ["draw", "label"])
+    ordered = entries.toArrow().sort_by([("draw", "ascending"), ("cue", "ascending")])
+    draws, labels, columns, strengths = (column.to_numpy() for column in ordered.columns)
+    _, firsts, rows = np.unique(draws, return_index=True, return_inverse=True)
+
     # The examples without any cue are two weighted rows, which also hold a weak prior for "clean".
-    sizes = np.r_[np.ones(len(labels)), n_toxic - labels.sum() + 0.5, n_clean - (1 - labels).sum() + 1]
-    targets, scale = np.r_[labels, 1, 0], (trust / trust.max(initial=1)) ** 2
-    weights, bias = np.zeros(len(trust)), np.array([np.log((n_toxic + 0.5) / (n_clean + 1))])
+    n_clean, n_toxic = examples.measures["clean"] + 1, examples.measures["toxic"] + 0.5
+    without_cues = np.array([n_clean, n_toxic]) - np.bincount(labels[firsts], minlength=2)
+    targets, sizes = np.r_[labels[firsts], 0, 1], np.r_[np.ones(len(firsts)), without_cues]
+
+    scale = (trust / trust.max(initial=1)) ** 2
+    weights, bias = np.zeros(len(trust)), np.log([n_toxic / n_clean])
     optimiser = Adam([weights, bias], 0.2)
     for _ in range(_STEPS):
-        logits = np.bincount(rows, (weights * scale)[cues] * values, len(targets)) + bias
+        logits = np.bincount(rows, (weights * scale)[columns] * strengths, len(targets)) + bias
         errors = (sigmoid(logits) - targets) * sizes
-        pull = np.bincount(cues, errors[rows] * values, len(trust)) * scale
-        optimiser.step(pull + _SPARSITY * (0.1 + 0.01 * weights), errors.sum(keepdims=True))
+        pull = np.bincount(columns, errors[rows] * strengths, len(trust)) * scale
+        optimiser.step(pull + _L1_PENALTY + _L2_PENALTY * weights, errors.sum(keepdims=True))
         np.maximum(weights, 0, out=weights)
     return weights * scale, float(bias[0])
 
@@ -156,8 +171,3 @@ def _document_counts(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     _, once = np.unique(hashes + mix(owners.astype(np.uint64)), return_index=True)
     features, counts = np.unique(hashes[once], return_counts=True)
     return np.zeros_like(counts), features.view(np.int64), counts
-
-
-def _damped(counts: np.ndarray) -> np.ndarray:
-    """A cue counts once when it is there, and at most twice however often it is repeated."""
-    return 2 - 1 / counts
