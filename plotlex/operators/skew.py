@@ -34,14 +34,15 @@ _BYTES_PER_ROW = 16
 def hot_keys(rows: DataFrame, key: str, weight: Column | str | int = 1) -> list:
     """The values of ``key`` that have too many rows for one task.
 
-    This runs a Spark job, unless all the files behind ``rows`` would fit one task anyway.
     ``weight`` is the number of rows that each row stands for. It lets a small or cheap table
-    speak for a large one.
+    speak for a large one. This runs a Spark job, unless the weight is a constant and all the files
+    behind ``rows`` would fit one task even so.
     """
     too_many = settings.HOT_KEY_ROWS.get(rows.sparkSession)
-    if paths.reads_less_than(rows, too_many * _BYTES_PER_ROW):
+    is_constant = isinstance(weight, int)
+    if is_constant and paths.reads_less_than(rows, too_many * _BYTES_PER_ROW // weight):
         return []
-    amount = F.lit(weight) if isinstance(weight, int) else weight
+    amount = F.lit(weight) if is_constant else weight
     sizes = rows.groupBy(key).agg(F.sum(amount).alias("_size")).where(F.col("_size") > too_many)
     return [row[key] for row in sizes.orderBy(F.desc("_size"), key).take(_MAX_HOT_KEYS)]
 

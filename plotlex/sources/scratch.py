@@ -5,8 +5,10 @@ leave it unset.
 """
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 
@@ -18,8 +20,10 @@ from plotlex.sources import paths
 
 _NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
-# The folders of the tables that the innermost running call of :func:`stored_result` has made.
-_working_tables: ContextVar[list | None] = ContextVar("working_tables", default=None)
+# The tables of the innermost :func:`working_tables` block.
+_working_tables: ContextVar[list["Stored"]] = ContextVar("working_tables")
+
+_choosing_checkpoint_folder = threading.Lock()
 
 
 class OwnFolder:
@@ -70,8 +74,7 @@ class Stored:
         spark = rows.sparkSession
         self._folder = _temporary(spark, "table")
         self.path = self._folder.path
-        if (working := _working_tables.get()) is not None:
-            working.append(self._folder)
+        _working_tables.get([]).append(self)
         observation = Observation()
         named = [measure.alias(name) for name, measure in measures.items()]
         observed = rows.observe(observation, F.count("*").alias("count"), *named)
@@ -90,28 +93,37 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Stored(rows).rows
 
 
-def stored_result(compute: Callable[..., DataFrame | Stored], *arguments) -> Stored:
-    """Store what ``compute(*arguments)`` returns, and free all tables that it made on the way."""
-    made: list[OwnFolder] = []
+@contextmanager
+def working_tables() -> Iterator[list[Stored]]:
+    """Free all tables that are stored within this block when it ends, also after a failure."""
+    made: list[Stored] = []
     outer = _working_tables.set(made)
     try:
-        result = compute(*arguments)
-        result = result if isinstance(result, Stored) else Stored(result)
-        made.remove(result._folder)
+        yield made
     finally:
         _working_tables.reset(outer)
-        for folder in made:
-            folder.remove()
-    if (working := _working_tables.get()) is not None:
-        working.append(result._folder)
+        for table in made:
+            table.discard()
+
+
+def stored_result(compute: Callable[..., DataFrame], *arguments) -> Stored:
+    """Store what ``compute(*arguments)`` returns, and free all tables that it made on the way."""
+    with working_tables() as made:
+        result = Stored(compute(*arguments))
+        made.remove(result)
+    _working_tables.get([]).append(result)
     return result
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, for a reader that relies on the partitions and their row order."""
+    """Like :func:`materialize`, for a reader that relies on the partitions and their row order.
+
+    In a checkpoint folder that the cluster names, Spark's own cleaner decides when the files go.
+    """
     context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    with _choosing_checkpoint_folder:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(new_folder(rows.sparkSession, "checkpoints"))
     return rows.checkpoint()
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from plotlex.concurrency import side_by_side
 from plotlex.operators import groups, postings, ranking, skew, tiles
 from plotlex.operators.counts import term_frequencies, word_frequencies
+from plotlex.sources.scratch import materialize
 from tests.compare import rows_of, sorted_rows
 from tests.odd_tables import ROWS
 
@@ -40,6 +41,12 @@ def test_hot_keys_are_found_heaviest_first(frame, large_scale):
     assert skew.hot_keys(frame(SKEWED, "key string, n int", large_scale), "key") == ["hot", None]
 
 
+def test_weights_make_a_key_hot_even_in_a_small_file(frame):
+    rows = materialize(frame([("heavy", 10**9), ("light", 1)], "key string, weight bigint"))
+    assert skew.hot_keys(rows, "key", "weight") == ["heavy"]
+    assert skew.hot_keys(rows, "key", 10**9) == ["heavy", "light"]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(frame, large_scale, how):
     rows = frame(SKEWED, "key string, n int", large_scale)
@@ -81,6 +88,12 @@ def test_a_long_side_is_not_copied_for_a_short_one(frame):
     assert (rows.count(), columns.count()) == (len(SKEWED), 40)
 
 
+def test_any_number_of_crowded_keys_is_tiled(spark):
+    rows = spark.range(1_500 * 4).selectExpr("id % 1500 AS key", "id")
+    left, _ = tiles.tiles(rows, rows, ["key"], "id", "id", side=2)
+    assert left.select("key", "_column").distinct().count() == 1_500 * 2
+
+
 def test_totals_reach_every_row_of_a_hot_key(frame, large_scale):
     rows = frame(SKEWED[:400], "key string, n int", large_scale)
     totalled = skew.with_totals(rows, "key", F.sum("n").alias("total"), spread_by="n")
