@@ -1,45 +1,44 @@
 """The little linear algebra that runs inside tasks, on one batch of rows at a time."""
 
-import sys
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
-# These helpers travel with each task, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from plotlex.sources.shipping import ship_package
 
-_NEGLIGIBLE = 1e-9
+RowMap = Callable[[np.ndarray], np.ndarray]
 
-# Few enough that their products with a few thousand others stay in the processor's cache.
-_ROWS_AT_ONCE = 64
+NEGLIGIBLE = 1e-9
 
 
-class SparseRows:
-    """A batch of ``indices``, ``values`` and ``length``, as the rows ``values / length``."""
+def as_matrix(vectors: pa.Array) -> np.ndarray:
+    """Equally long lists as the rows of a matrix."""
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
-    def __init__(self, batch: pa.RecordBatch):
-        self._height = len(batch)
-        self._rows = np.repeat(np.arange(len(batch)), batch["indices"].value_lengths().to_numpy())
-        self._columns = batch["indices"].flatten().to_numpy()
-        self._values = batch["values"].flatten().to_numpy() / batch["length"].to_numpy()[self._rows]
 
-    def times(self, dense: np.ndarray) -> np.ndarray:
-        return self._product(dense, self._columns, self._rows, self._height)
+def as_lists(values: np.ndarray | pa.Array, n_rows: int) -> pa.Array:
+    """Flat values cut into that many equally long lists."""
+    return pa.ListArray.from_arrays(np.arange(n_rows + 1) * (len(values) // n_rows), values)
 
-    def transposed_times(self, dense: np.ndarray, width: int) -> np.ndarray:
-        return self._product(dense, self._rows, self._columns, width)
 
-    def _product(self, dense, source, target, size) -> np.ndarray:
-        axes = np.ascontiguousarray(dense.T)
-        sums = [np.bincount(target, self._values * axis[source], size) for axis in axes]
-        return np.column_stack(sums)
+def mapped_rows(spark: SparkSession, function: RowMap, element: str = "double") -> Column:
+    """The ``vector`` column passed through a function from matrices to matrices."""
+    ship_package(spark)
+
+    @F.arrow_udf(f"array<{element}>")
+    def per_batch(vectors: pa.Array) -> pa.Array:
+        return as_lists(function(as_matrix(vectors)).ravel(), len(vectors))
+
+    return per_batch("vector")
 
 
 def unit_rows(points: np.ndarray) -> np.ndarray:
     """Each row scaled to length 1; a row of zeros stays so."""
     norms = np.linalg.norm(points, axis=1, keepdims=True)
-    return np.divide(points, norms, out=np.zeros_like(points), where=norms > _NEGLIGIBLE)
+    return np.divide(points, norms, out=np.zeros_like(points), where=norms > NEGLIGIBLE)
 
 
 def nonnegative_fit(products: np.ndarray, gram: np.ndarray, sweeps: int = 5) -> np.ndarray:
@@ -47,19 +46,9 @@ def nonnegative_fit(products: np.ndarray, gram: np.ndarray, sweeps: int = 5) ->
 
     This is non-negative least squares by coordinate descent (Cichocki and Phan, 2009).
     """
-    fit = np.maximum(products @ np.linalg.pinv(gram, rcond=_NEGLIGIBLE), 0)
+    fit = np.maximum(products @ np.linalg.pinv(gram, rcond=NEGLIGIBLE), 0)
     for _ in range(sweeps):
         for k, row in enumerate(gram):
-            step = (products[:, k] - fit @ row) / max(row[k], _NEGLIGIBLE)
+            step = (products[:, k] - fit @ row) / max(row[k], NEGLIGIBLE)
             fit[:, k] = np.maximum(fit[:, k] + step, 0)
     return fit
-
-
-def best_products(left: np.ndarray, right: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each left row, the ``k`` right rows of greatest dot product, and those products."""
-    positions, values = [], []
-    for start in range(0, len(left), _ROWS_AT_ONCE):
-        products = left[start : start + _ROWS_AT_ONCE] @ right.T
-        positions.append(np.argpartition(products, -k, axis=1)[:, -k:].copy())
-        values.append(np.take_along_axis(products, positions[-1], 1))
-    return np.vstack(positions), np.vstack(values)

@@ -1,22 +1,21 @@
 """Topics by non-negative matrix factorisation (Lee and Seung, 1999).
 
-Each movie's TF-IDF vector is explained as a positive mix of topics. Passes alternate between the
-mixes, which every task fits for its own movies, and the topics, which are fitted to the sums.
+Each movie's TF-IDF vector is explained as a positive mix of topics. Passes alternate between
+fitting the mixes to the topics and the topics to the mixes. Both are tables, fitted row by row.
 """
 
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plotlex.functions.matrices import nonnegative_fit, unit_rows
-from plotlex.models.matrix import Encoder, TermMatrix
+from plotlex.functions.matrices import nonnegative_fit
+from plotlex.models.matrix import TermMatrix, transformed
 from plotlex.operators.ranking import ranked_list, top_k
 from plotlex.sources import paths
-from plotlex.sources.scratch import materialize
+from plotlex.sources.scratch import Stored, materialize, working_tables
 from plotlex.sources.tables import write_table
 
 
@@ -43,28 +42,37 @@ def learn_topics(
     term_frequencies: DataFrame, folder: str, n_topics: int = 20, passes: int = 10, seed: int = 1
 ) -> Topics:
     """Learn topics, and store the tables ``words`` and ``mixtures`` in ``folder``."""
-    matrix = TermMatrix(materialize(term_frequencies))
-    # A high power makes the random start sparse, so that the topics differ from the outset.
-    topics = unit_rows(np.random.default_rng(seed).random((n_topics, matrix.width)) ** 8).T
-    for _ in range(passes):
-        topics = unit_rows(nonnegative_fit(*matrix.correlate(topics, _mixer(topics))).T).T
-    mixes = matrix.encode(topics, _mixer(topics))
-    return Topics(
-        write_table(_word_weights(topics, matrix.vocabulary), paths.join(folder, "words")),
-        write_table(_shares(mixes), paths.join(folder, "mixtures")),
-    )
-
-
-def _mixer(topics: np.ndarray) -> Encoder:
-    return partial(nonnegative_fit, gram=topics.T @ topics)
-
-
-def _word_weights(topics: np.ndarray, vocabulary: DataFrame) -> DataFrame:
-    features, numbers = np.nonzero(topics)
-    entries = {"feature": features, "topic": numbers.astype(np.int32), "load": topics[topics != 0]}
-    named = vocabulary.sparkSession.createDataFrame(pa.table(entries)).join(vocabulary, "feature")
-    weight = F.col("load") / F.sum("load").over(Window.partitionBy("topic"))
-    return named.select("topic", "word", weight.alias("weight"))
+    with working_tables():
+        matrix = TermMatrix(materialize(term_frequencies), n_topics)
+        # A high power makes the random start sparse, so that the topics differ from the outset.
+        topics = Stored(transformed(matrix.random_factor("word", seed), lambda rows: rows**8))
+        for _ in range(passes):
+            mixes = Stored(_fitted(matrix.by_movie(topics.rows), matrix.gram(topics.rows)))
+            topics.discard()
+            topics = Stored(_fitted(matrix.by_word(mixes.rows), matrix.gram(mixes.rows)))
+            mixes.discard()
+        gram = matrix.gram(topics.rows)
+        # Amounts are those of topics of length 1, so that they can be compared.
+        amounts = transformed(
+            matrix.by_movie(topics.rows, with_copies=True),
+            lambda products: nonnegative_fit(products, gram) * np.sqrt(gram.diagonal()),
+        )
+        return Topics(
+            write_table(_word_weights(topics.rows), paths.join(folder, "words")),
+            write_table(_shares(amounts), paths.join(folder, "mixtures")),
+        )
+
+
+def _fitted(products: DataFrame, gram: np.ndarray) -> DataFrame:
+    return transformed(products, partial(nonnegative_fit, gram=gram))
+
+
+def _word_weights(topics: DataFrame) -> DataFrame:
+    loads = topics.select("word", F.posexplode("vector").alias("topic", "load")).where("load > 0")
+    # One row per topic.
+    totals = F.broadcast(loads.groupBy("topic").agg(F.sum("load").alias("total")))
+    weight = F.col("load") / F.col("total")
+    return loads.join(totals, "topic").select("topic", "word", weight.alias("weight"))
 
 
 def _shares(mixes: DataFrame) -> DataFrame:

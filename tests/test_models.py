@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -178,6 +179,29 @@ def test_a_words_neighbours_share_its_subject(planted):
     assert all(subject_of(row.word) == subject_of(row.neighbour) for row in topical)
 
 
+def test_subjects_are_found_in_the_rarest_words_of_a_large_vocabulary(frame, tmp_path):
+    # 21,000 words are in seven movies each, and so all rank above the subjects' words.
+    pick, common = random.Random(3), " ".join(f"any_{n}" for n in range(21_000))
+    texts = [" ".join(f"{stem}_{n}" for n in pick.sample(range(30), 24)) for stem in SUBJECTS * 6]
+    plots = frame(plain.as_plots([*texts, *(f"{common} any_x{n}" for n in range(7))]), "plots")
+    topics = learn_topics(term_frequencies(plots), str(tmp_path), n_topics=8, passes=4)
+    main = topics.labelled_mixtures().toPandas().sort_values("share").groupby("movie_id").last()
+    assert [subject_of(words[0]) for words in main["topic_words"]] == SUBJECTS * 6 + ["any"] * 7
+    assert topics.words.select("word").distinct().count() == 21_000 + 7 + 4 * 30
+
+
+def test_every_sample_word_gets_nearly_its_true_neighbours(sample):
+    counts = term_frequencies(sample["plots"], sample["stop_words"])
+    table = neighbours.word_vectors(counts)
+    vectors, found = table.toPandas(), neighbours.nearest_words(table).toPandas()
+    assert len(vectors) >= 0.999 * counts.select("word").distinct().count()
+    assert len(found) == 10 * len(vectors)
+    asked, matrix = vectors.sample(500, random_state=1), np.stack(vectors["vector"])
+    tenth = np.sort(np.stack(asked["vector"]) @ matrix.T, axis=1)[:, -11]
+    rows = found.merge(asked.assign(tenth=tenth), on="word")
+    assert (rows["cosine"] >= rows["tenth"] - 1e-4).mean() >= 0.9
+
+
 @pytest.mark.parametrize("group", ["topic", "cluster"])
 def test_groups_found_without_labels_follow_the_genres(spark, sample, group):
     if group == "topic":
