@@ -1,10 +1,23 @@
-"""Degrees of separation, by breadth-first search from actors to movies to actors."""
+"""Degrees of separation, by breadth-first search from actors to movies to actors.
 
+The search takes one stored step per level as long as it is in the core of the network. Beyond the
+core, what is left falls apart into thin tails. These do not touch each other, so each is searched
+to its end inside one task, and a long chain costs no more steps than a short one.
+"""
+
+from collections import defaultdict
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plotlex import settings
 from plotlex.network.casts import Casts
-from plotlex.sources.scratch import Stored, read_together
+from plotlex.operators.components import component_labels
+from plotlex.operators.skew import join_stored
+from plotlex.sources.scratch import Stored, read_together, stored_result
+
+_LEVEL = pa.schema({"actor_id": pa.int64(), "distance": pa.int32(), "via": pa.int64()})
 
 
 def distances(credits: DataFrame, centre: int | None = None) -> DataFrame:
@@ -13,6 +26,10 @@ def distances(credits: DataFrame, centre: int | None = None) -> DataFrame:
     ``via_actor_id`` is the smallest co-star who is one step closer. Both are null for actors
     without a path. The search goes on for as long as it finds anyone new.
     """
+    return stored_result(_search, credits, centre).rows
+
+
+def _search(credits: DataFrame, centre: int | None) -> DataFrame:
     casts = Casts(credits)
     careers = Stored(casts.careers(), longest=F.max("career"))
     if centre is None:
@@ -22,37 +39,72 @@ def distances(credits: DataFrame, centre: int | None = None) -> DataFrame:
     no_one = F.lit(None).cast("bigint")
     levels = [Stored(start.select("actor_id", F.lit(0).alias("distance"), no_one.alias("via")))]
 
-    # Roles of actors behind the frontier lead nowhere new. They are dropped whenever that halves
-    # the actors in play, so that a long thin chain does not rescan the whole network at each step.
-    roles, n_roles, in_play, first_kept = casts.roles, casts.n_roles, careers.count, 0
-    while levels[-1].count:
-        passed = levels[first_kept:-1]
-        n_passed = sum(level.count for level in passed)
-        if 2 * n_passed >= in_play:
-            done = read_together(passed).select("actor_id")
-            rest = Stored(casts.by_actor(roles, done, "left_anti", n_passed))
-            roles, n_roles = rest.rows, rest.count
-            in_play, first_kept = in_play - n_passed, len(levels) - 1
-        most_movies = min(n_roles, levels[-1].count * careers.measures["longest"])
-        levels.append(Stored(_next_level(casts, roles, levels, most_movies)))
+    roles, n_roles, next_look = casts.roles, casts.n_roles, 2
+    while (frontier := levels[-1]).count:
+        entered = (
+            casts.by_actor(roles, frontier.rows.drop("via"), at_most=frontier.count)
+            .groupBy("movie_id", (F.col("distance") + 1).alias("distance"))
+            .agg(F.min("actor_id").alias("via"))
+        )
+        n_entered = min(n_roles, frontier.count * careers.measures["longest"])
+        # A frontier that has stopped growing may have left the core. Looks get rarer if it has not.
+        if len(levels) >= next_look and frontier.count <= levels[-2].count:
+            passed = read_together(levels).select("actor_id")
+            rest = Stored(casts.by_actor(roles, passed, "left_anti", careers.count))
+            roles, n_roles, next_look = rest.rows, rest.count, len(levels) * 3 // 2
+            tails = _search_tails(casts, casts.by_movie(roles, entered, "left", n_entered))
+            if tails is not None:
+                levels.append(tails)
+                break
+        reached = casts.by_movie(roles, entered, at_most=n_entered).groupBy("actor_id", "distance")
+        level = reached.agg(F.min("via").alias("via"))
+        # Actors who are known already can only be in the last two levels.
+        levels.append(Stored(level.join(read_together(levels[-2:]), "actor_id", "left_anti")))
 
     found = careers.rows.join(read_together(levels), "actor_id", "left")
     return found.select("actor_id", "distance", F.col("via").alias("via_actor_id"))
 
 
-def _next_level(
-    casts: Casts, roles: DataFrame, levels: list[Stored], most_movies: int
-) -> DataFrame:
-    """The new co-stars of the last level. Known ones can only be in the last two levels."""
-    frontier = levels[-1]
-    entered = (
-        casts.by_actor(roles, frontier.rows.drop("via"), at_most=frontier.count)
-        .groupBy("movie_id", "distance")
-        .agg(F.min("actor_id").alias("via"))
-    )
-    reached = (
-        casts.by_movie(roles, entered, at_most=most_movies)
-        .groupBy("actor_id", (F.col("distance") + 1).alias("distance"))
-        .agg(F.min("via").alias("via"))
-    )
-    return reached.join(read_together(levels[-2:]), "actor_id", "left_anti")
+def _search_tails(casts: Casts, roles: DataFrame) -> Stored | None:
+    """All further levels, or None if a connected piece of ``roles`` is still too large for a task.
+
+    ``roles`` are those of the actors not yet reached, with ``distance`` and ``via`` in the movies
+    that the frontier has entered.
+    """
+    spark = roles.sparkSession
+    per_task = settings.HOT_KEY_ROWS.get(spark)
+    leads = roles.groupBy("movie_id").agg(F.min("actor_id").alias("lead"))
+    labels = component_labels(casts.by_movie(roles, leads).select("actor_id", "lead"))
+    labelled = join_stored(roles, labels, "actor_id", "left", spread_by="movie_id")
+    members = Stored(labelled.withColumn("label", F.coalesce("label", "actor_id"))).rows
+    sizes = members.groupBy("label").agg(F.count("*").alias("size"), F.count("via").alias("doors"))
+    pieces = Stored(sizes.where("doors > 0"), largest=F.max("size"), total=F.sum("size"))
+    if (pieces.measures["largest"] or 0) > per_task:
+        return None
+    n_full_tasks = (pieces.measures["total"] or 0) // per_task
+    task = F.pmod(F.xxhash64("label"), F.lit(n_full_tasks + settings.shuffle_partitions(spark)))
+    reachable = join_stored(members, pieces, "label", "left_semi", spread_by="actor_id")
+    by_task = reachable.withColumn("task", task).groupBy("task")
+    return Stored(by_task.applyInArrow(_search_pieces, "actor_id bigint, distance int, via bigint"))
+
+
+def _search_pieces(roles: pa.Table) -> pa.Table:
+    casts, careers, entered, found = defaultdict(list), defaultdict(list), {}, {}
+    columns = roles.select(["movie_id", "actor_id", "distance", "via"]).to_pydict().values()
+    for movie, actor, distance, via in zip(*columns):
+        casts[movie].append(actor)
+        careers[actor].append(movie)
+        if via is not None:
+            entered[movie] = distance, via
+    while entered:
+        # Offers are taken smallest first, so the first to reach an actor or a movie is the best.
+        level = {}
+        for movie in sorted(entered, key=entered.get):
+            for actor in casts.pop(movie):
+                if actor not in found:
+                    found[actor] = level[actor] = entered[movie]
+        entered = {}
+        for actor, (distance, _) in sorted(level.items()):
+            for movie in filter(casts.__contains__, careers[actor]):
+                entered.setdefault(movie, (distance + 1, actor))
+    return pa.table([list(found), *map(list, zip(*found.values()))], schema=_LEVEL)

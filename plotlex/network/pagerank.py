@@ -3,6 +3,10 @@
 Links have no direction, so the PageRank equations are symmetric and positive definite once they are
 weighted by degree. Conjugate gradients then solve them in about a third of the steps that power
 iteration takes. The form used here needs one pass per step (Chronopoulos and Gear, 1989).
+
+Actors who have the same linking movies are *twins*: they have the same co-stars and the same score.
+One of them stands for all, with their number as a weight. So large casts that overlap shrink to a
+few rows.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,9 +14,9 @@ from pyspark.sql import functions as F
 
 from plotlex.network.casts import Casts
 from plotlex.operators.ranking import first_per_group
-from plotlex.operators.skew import bounded_join, hot_keys
+from plotlex.operators.skew import bounded_join, hot_keys, join_stored, with_totals
 from plotlex.operators.tiles import tiled_join
-from plotlex.sources.scratch import Stored, materialize
+from plotlex.sources.scratch import Stored, materialize, stored_result
 
 
 class _Costars:
@@ -24,11 +28,16 @@ class _Costars:
 
     def __init__(self, credits: DataFrame):
         casts = self._casts = Casts(credits)
-        roles = materialize(casts.linking_roles())
+        linking = materialize(casts.linking_roles())
+        self.twins = materialize(_twins(linking))
+        standing = self.twins.where(F.col("actor_id") == F.col("twin_id")).drop("twin_id")
+        roles = self._roles = materialize(casts.by_actor(linking, standing))
         largest = first_per_group(roles, ["actor_id"], [F.desc("cast_size"), "movie_id"])
-        self.homes = Stored(largest.select("actor_id", "movie_id"))
+        self.homes = Stored(
+            largest.select("actor_id", "movie_id", "n_twins"), total=F.sum("n_twins")
+        )
 
-        homes = self.homes.rows.withColumnRenamed("movie_id", "home_id")
+        homes = self.homes.rows.select("actor_id", F.col("movie_id").alias("home_id"))
         away = materialize(
             casts.by_actor(roles, homes).where(F.col("movie_id") != F.col("home_id"))
         )
@@ -46,10 +55,10 @@ class _Costars:
 
     def with_sum(self, actors: DataFrame, value: Column, name: str) -> DataFrame:
         """Add the sum of ``value`` over co-stars to :attr:`homes` or a table derived from it."""
-        values = actors.select("actor_id", value.alias("value"))
+        values = actors.select("actor_id", (value * F.col("n_twins")).alias("value"))
         n_actors = self.homes.count
         by_cast = (
-            self._casts.by_actor(self._casts.roles, values, at_most=n_actors)
+            self._casts.by_actor(self._roles, values, at_most=n_actors)
             .groupBy("movie_id")
             .agg(F.sum("value").alias("at_home"))
         )
@@ -72,6 +81,14 @@ class _Costars:
         return joined.withColumn(name, total).drop("at_home", "elsewhere")
 
 
+def _twins(roles: DataFrame) -> DataFrame:
+    """``(actor_id, twin_id, n_twins)``: the smallest and the number of an actor's twins."""
+    halves = [F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "movie_id"))) for seed in (1, 2)]
+    careers = materialize(roles.groupBy("actor_id").agg(F.concat_ws(" ", *halves).alias("movies")))
+    totals = [F.min("actor_id").alias("twin_id"), F.count("*").alias("n_twins")]
+    return with_totals(careers, "movies", *totals, spread_by="actor_id").drop("movies")
+
+
 def pagerank(credits: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """``(actor_id, n_costars, score)`` for every actor with a link; scores sum to about 1.
 
@@ -80,9 +97,14 @@ def pagerank(credits: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     """
     if not (0 < damping < 1 and tolerance > 0):
         raise ValueError("damping must lie between 0 and 1, and tolerance must be positive")
+    return stored_result(_solve, credits, damping, tolerance).rows
+
+
+def _solve(credits: DataFrame, damping: float, tolerance: float) -> DataFrame:
     costars = _Costars(credits)
     jump = 1 - damping
     degree, residual, response = F.col("n_costars"), F.col("residual"), F.col("response")
+    weight = F.col("n_twins") / degree
 
     # Scores are scaled to a mean of 1 while iterating. "response" and "effect" are the left side
     # of the equations applied to "residual" and "direction".
@@ -96,8 +118,8 @@ def pagerank(credits: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
         previous, actors = actors, Stored(
             summed.withColumn("response", residual - damping * response),
             worst=F.max(F.abs(residual)),
-            size=F.sum(residual * residual / degree),
-            curvature=F.sum(residual * response / degree),
+            size=F.sum(residual * residual * weight),
+            curvature=F.sum(residual * response * weight),
         )
         previous.discard()
         if not actors.count or actors.measures["worst"] <= tolerance * jump:
@@ -116,5 +138,6 @@ def pagerank(credits: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
                 "residual": residual - step * effect,
             }
         )
-    score = (F.col("score") + residual) / max(actors.count, 1)
-    return actors.rows.select("actor_id", "n_costars", score.alias("score"))
+    score = (F.col("score") + residual) / (costars.homes.measures["total"] or 1)
+    everyone = join_stored(costars.twins.drop("n_twins"), actors, "twin_id", spread_by="actor_id")
+    return everyone.select("actor_id", "n_costars", score.alias("score"))

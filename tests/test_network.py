@@ -10,6 +10,7 @@ from plotlex.network.communities import communities
 from plotlex.network.components import components
 from plotlex.network.distances import distances
 from plotlex.network.pagerank import pagerank
+from plotlex.sources.scratch import Stored
 from tests.compare import sorted_rows, table_rows
 
 
@@ -150,3 +151,30 @@ def test_huge_casts_are_ranked_without_listing_their_pairs(frame):
     rows = sorted_rows(ranks)
     assert [rows[0][1], rows[1][1], rows[-1][1]] == [size, size - 1, 1]
     assert sum(row[2] for row in rows) == pytest.approx(1, rel=1e-3)
+
+
+@pytest.fixture
+def stored_sizes(monkeypatch) -> list[int]:
+    """The row counts of all intermediate tables that the test stores."""
+    sizes, store = [], Stored.__init__
+
+    def store_and_note(table, *arguments, **measures):
+        store(table, *arguments, **measures)
+        sizes.append(table.count)
+
+    monkeypatch.setattr(Stored, "__init__", store_and_note)
+    return sizes
+
+
+def test_a_long_chain_takes_few_stored_steps(frame, stored_sizes):
+    chain = frame(as_credits([n, n + 1] for n in range(999)), "credits")
+    expected = [(0, 0, None), *((n, n, n - 1) for n in range(1, 1_000))]
+    assert sorted_rows(distances(chain, centre=0)) == expected
+    assert len(stored_sizes) < 15
+
+
+def test_half_overlapping_casts_store_no_pairs(frame, stored_sizes):
+    rows = sorted_rows(pagerank(frame(as_credits([range(5_000), range(2_500, 7_500)]), "credits")))
+    assert [rows[n][1] for n in (0, 3_000, 7_000)] == [4_999, 7_499, 4_999]
+    assert sum(row[2] for row in rows) == pytest.approx(1, rel=1e-3)
+    assert max(stored_sizes) <= 10_000
