@@ -14,9 +14,6 @@ from plotlex.operators.ranking import running_totals
 
 LEFT, RIGHT = 1, 2
 
-# The values of an id are sorted in chunks that share this many leading characters.
-_CHUNK_PREFIX = 2
-
 # The copies of one value are numbered in runs of this length, which spread over tasks.
 _RUN_LENGTH = 50_000
 
@@ -37,27 +34,23 @@ def count_values(tagged: DataFrame) -> DataFrame:
     return tagged.groupBy("id", "tag", "val").agg(F.count("*").alias("copies"))
 
 
-def group_values(tagged: DataFrame) -> DataFrame:
+def group_values(tagged: DataFrame, by_range: bool = False) -> DataFrame:
     """``(id, left_values, right_values)``: both sorted lists of every id; an absent side is empty.
 
-    Chunks of a list are sorted in parallel, and the task that owns the id only glues them
-    together. A row holds up to 2 GB; for ids beyond that use :func:`number_within_group`.
+    The task that owns an id gets each of its distinct values once. A row holds up to 2 GB; for ids
+    beyond that use :func:`number_within_group`. With ``by_range`` tasks own ranges of ids, so that
+    sorting the result by id needs no further shuffle.
     """
-    chunked = count_values(tagged).withColumn("prefix", F.substring("val", 1, _CHUNK_PREFIX))
-    entry = F.when(F.col("val").isNotNull(), F.struct("val", "copies"))
-    chunks = (
-        chunked.repartition("id", "tag", "prefix")
-        .groupBy("id", "tag", "prefix")
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    )
-    by_id = chunks.repartition("id").groupBy("id")
-    return by_id.agg(_glued(LEFT).alias("left_values"), _glued(RIGHT).alias("right_values"))
+    counted = count_values(tagged)
+    dealt = counted.repartitionByRange("id") if by_range else counted.repartition("id")
+    by_id = dealt.groupBy("id")
+    return by_id.agg(_values(LEFT).alias("left_values"), _values(RIGHT).alias("right_values"))
 
 
-def _glued(tag: int) -> Column:
-    """Aggregate the chunks of one side into its list of values, with every copy."""
-    chunk = F.when(F.col("tag") == tag, F.struct("prefix", "entries"))
-    entries = F.flatten(F.sort_array(F.collect_list(chunk))["entries"])
+def _values(tag: int) -> Column:
+    """Aggregate the counted values of one side into their sorted list, with every copy."""
+    entry = F.when((F.col("tag") == tag) & F.col("val").isNotNull(), F.struct("val", "copies"))
+    entries = F.sort_array(F.collect_list(entry))
     return F.flatten(
         F.transform(entries, lambda entry: F.array_repeat(entry.val, entry.copies.cast("int")))
     )
@@ -73,12 +66,12 @@ def sort_within_group(tagged: DataFrame) -> DataFrame:
     return group_values(tagged).select("id", F.concat("left_values", "right_values").alias("vals"))
 
 
-def concat_by_key(tagged: DataFrame) -> DataFrame:
+def concat_by_key(tagged: DataFrame, by_range: bool = False) -> DataFrame:
     """``(id, n_left, n_right, joined)``: each id's values in one comma-separated string.
 
     Commas inside values are not escaped. :func:`group_values` is the lossless form.
     """
-    return group_values(tagged).select(
+    return group_values(tagged, by_range).select(
         "id",
         F.array_size("left_values").cast("bigint").alias("n_left"),
         F.array_size("right_values").cast("bigint").alias("n_right"),

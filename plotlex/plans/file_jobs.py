@@ -137,7 +137,7 @@ def _whole_index(plots: DataFrame, stop_words: DataFrame | None = None) -> DataF
 
 def _title_cast_lines(titles: DataFrame, actors: DataFrame) -> DataFrame:
     tagged = groups.tagged_union(titles, actors)
-    return groups.concat_by_key(tagged).select("id", "joined")
+    return groups.concat_by_key(tagged, by_range=True).select("id", "joined")
 
 
 WORD_COUNT = FileJob(

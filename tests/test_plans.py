@@ -6,7 +6,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from plotlex.operators import postings
+from plotlex.operators import groups, postings
 from plotlex.operators.counts import word_frequencies
 from plotlex.queries import all_queries
 from plotlex.search import positional
@@ -57,3 +57,10 @@ def test_work_within_a_plot_needs_no_shuffle_of_the_plots(sample):
     assert "Exchange" not in final_plan(postings.positional_index(plots))
     plan = final_plan(positional.concordance(sample["saved_searches"], plots, sample["stop_words"]))
     assert "Exchange" not in plan[: plan.index("FileScan parquet [plot_id")]
+
+
+def test_the_sorted_title_and_cast_lines_take_two_shuffles(sample):
+    titles = sample["movies"].select("movie_id", "title")
+    tagged = groups.tagged_union(titles, sample["credits"].select("movie_id", "actor"))
+    plan = final_plan(groups.concat_by_key(tagged, by_range=True).orderBy("id"))
+    assert len(re.findall(r"\bExchange ", plan)) == 2
