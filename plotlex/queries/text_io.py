@@ -6,7 +6,7 @@ from plotlex.operators.counts import word_frequencies
 from plotlex.queries.loading import LOAD_PLOT_FILE_SQL
 from plotlex.queries.shared_sql import PLOT_WORDS, TAGGED
 from plotlex.sources import dump, lines, scratch
-from plotlex.sources.tables import Tables
+from plotlex.sources.tables import Tables, write_table
 
 
 def _as_file(spark: SparkSession, tables_dir: str, name: str) -> str:
@@ -55,17 +55,20 @@ FROM (SELECT DISTINCT word FROM stop_words) LEFT JOIN plot_words USING (word) GR
 
 
 def write_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the credits as unquoted tab-separated lines, and return those lines."""
-    folder = scratch.new_folder(spark, "credits")
-    lines.write_lines(Tables(spark, tables_dir)["credits"], folder)
+    """Write the credits as unquoted tab-separated lines, and return those lines.
+
+    Credits whose names would break a line are set aside in a table.
+    """
+    credits, folder = Tables(spark, tables_dir)["credits"], scratch.new_folder(spark, "credits")
+    write_table(credits.where(~lines.fits_a_line(credits)), scratch.new_folder(spark, "quarantine"))
+    lines.write_lines(credits.where(lines.fits_a_line(credits)), folder)
     return lines.read_lines(spark, folder)
 
 
 WRITE_LINES_SQL = r"""
-SELECT unnest(regexp_split_to_array(
-    concat(movie_id, chr(9), character_name, chr(9), actor_id, chr(9), actor), '\r\n|\r|\n'
-)) AS line
-FROM credits"""
+SELECT concat(movie_id, chr(9), character_name, chr(9), actor_id, chr(9), actor) AS line
+FROM credits
+WHERE NOT regexp_matches(line, '[\r\n]') AND NOT contains(coalesce(character_name, ''), chr(9))"""
 
 
 def write_single_file(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,13 +5,14 @@ The CSV reader and writer are no use here, because quotes and backslashes are or
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_
+from itertools import accumulate
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import NumericType, StringType, StructType
 
-from plotlex.sources import paths
+from plotlex.sources import paths, scratch
 from plotlex.sources.tables import read_in_order
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -100,22 +101,54 @@ def write_lines(
     """Write rows as tab-separated lines in place of an earlier output; return how many.
 
     Nulls become empty fields. With ``order``, the part files are in that order when read by name.
-    ``single_file`` has one task write everything, so keep it for results of modest size.
+    With ``single_file`` the lines are still sorted and rendered by all tasks, and one task only
+    copies them into the file. A row that fails :func:`fits_a_line` fails the job.
     For the paths that are refused, see :func:`plotlex.sources.paths.check_replaceable`.
     """
     paths.check_replaceable(rows, path)
+    line = F.concat_ws("\t", *_fields(rows))
+    complaint = F.raise_error(F.concat(F.lit("a field would break its line: "), line))
+    checked = F.when(fits_a_line(rows), line).otherwise(complaint)
+    lines = (rows.orderBy(*order) if order else rows).select(checked.alias("line"))
     if single_file:
-        rows = rows.repartition(1)
-    if order:
-        rows = rows.sortWithinPartitions(*order) if single_file else rows.orderBy(*order)
-    fields = [F.coalesce(rows[name].cast("string"), F.lit("")) for name in rows.columns]
-    lines = rows.select(F.concat_ws("\t", *fields).alias("line"))
+        lines = _concatenated(lines) if order else lines.repartition(1)
     written = Observation()
     counted = lines.observe(written, F.count("*").alias("lines"))
     _keep_leading_mark(counted).write.mode("overwrite").text(path)
     return written.get["lines"]
 
 
+def fits_a_line(rows: DataFrame) -> Column:
+    """Whether a row reads back as it is: no field has CR or LF, and none but the last has a tab."""
+    breaks = [
+        field.contains(mark)
+        for column, field in zip(rows.schema, _fields(rows))
+        if not isinstance(column.dataType, NumericType)
+        for mark in ("\r\n" if column.name == rows.columns[-1] else "\r\n\t")
+    ]
+    return ~reduce(or_, breaks, F.lit(False))
+
+
+def _fields(rows: DataFrame) -> list[Column]:
+    return [F.coalesce(rows[name].cast("string"), F.lit("")) for name in rows.columns]
+
+
+def _concatenated(lines: DataFrame) -> DataFrame:
+    """Sorted partitions, stored in parallel and then read one after another by a single task.
+
+    Spark does not promise the order in which it reads them. So each line's place is checked against
+    the sizes of the partitions, and a wrong order fails the job.
+    """
+    row_id = F.monotonically_increasing_id()
+    parts = scratch.checkpoint(lines.select("line", F.spark_partition_id().alias("part")))
+    sizes = dict(parts.groupBy("part").count().collect())
+    ends = list(accumulate(sizes.get(part, 0) for part in range(max(sizes, default=0) + 1)))
+    bounds = F.lit([0, *ends]).cast("array<bigint>")
+    in_place = F.col("place").between(bounds[F.col("part")], bounds[F.col("part") + 1] - 1)
+    line = F.when(in_place, F.col("line")).otherwise(F.raise_error("parts were read out of order"))
+    return parts.coalesce(1).withColumn("place", row_id).select(line.alias("line"))
+
+
 def _keep_leading_mark(lines: DataFrame) -> DataFrame:
     """Readers drop U+FEFF at the start of a file, so double it there if it belongs to the data."""
     starts_file = F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0

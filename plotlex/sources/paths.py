@@ -2,6 +2,7 @@
 
 import os
 import posixpath
+import re
 from collections.abc import Iterable
 from contextlib import closing
 from urllib.parse import unquote
@@ -13,8 +14,10 @@ from plotlex.errors import MissingInputError, UnsafeOutputError
 # Up to this many files are worth asking about one by one.
 FEW_FILES = 64
 
-# How the names in a job's output folder begin.
-_OUTPUT_ENTRIES = ("part-", "_SUCCESS", "_temporary")
+# What a job's output folder may hold: part files, markers, a receipt, and checksums of those.
+_OUTPUT_ENTRY = re.compile(
+    r"\.?(part-([mr]-)?\d+([-.].*)?|_SUCCESS|_temporary|_receipt\.json)(\.crc)?"
+)
 
 
 def join(base: str, *names: str) -> str:
@@ -109,8 +112,8 @@ def reads_less_than(rows: DataFrame, size: int) -> bool:
 def check_replaceable(rows: DataFrame, output: str) -> None:
     """Fail unless Spark may write ``rows`` in place of whatever is at ``output``.
 
-    That must be nothing, an empty folder or an earlier output, finished or not. And it must not
-    hold a file that ``rows`` are read from.
+    That must be nothing, an empty folder or an earlier output, finished or not, with nothing
+    else in it. And it must not hold a file that ``rows`` are read from.
     """
     spark = rows.sparkSession
     entries = names_in(spark, output)
@@ -119,7 +122,7 @@ def check_replaceable(rows: DataFrame, output: str) -> None:
     # The files of one folder are at risk together, so one of them speaks for all.
     by_folder = {posixpath.dirname(file): file for file in inputs_of(rows)}
     refuse_overlap(spark, output, by_folder.values())
-    if is_file(spark, output) or not any(name.startswith(_OUTPUT_ENTRIES) for name in entries):
+    if is_file(spark, output) or not all(map(_OUTPUT_ENTRY.fullmatch, entries)):
         raise UnsafeOutputError(f"{output} exists and is not the output of a job")
 
 

@@ -8,6 +8,7 @@ from plotlex.sources import lines, paths
 from plotlex.sources.tables import write_table
 from tests.compare import rows_of, sorted_rows
 from tests.files import data_files, lines_in, write_file
+from tests.test_plans import final_plan
 
 
 def test_nothing_is_quoted_and_nulls_keep_their_field(frame, tmp_path):
@@ -44,6 +45,22 @@ def test_order_holds_across_part_files(large_scale, tmp_path, monkeypatch, few_f
     assert rows_of(write_table(rows, str(tmp_path / "table"), order)) == expected
 
 
+def test_a_single_file_is_sorted_by_many_tasks(large_scale, tmp_path):
+    rows = large_scale.range(1000).select(F.format_string("%03d", "id").alias("line"))
+    assert lines.write_lines(rows, str(tmp_path), [F.desc("line")], single_file=True) == 1000
+    assert len(data_files(tmp_path)) == 1
+    assert lines_in(tmp_path) == [f"{n:03d}" for n in reversed(range(1000))]
+    assert "Sort" not in final_plan(lines._concatenated(rows.orderBy("line")))
+
+
+@pytest.mark.parametrize("row", [("x\ny", "1"), ("x", "1\r"), ("p\tq", "2")])
+def test_a_field_that_would_break_its_line_is_refused(frame, tmp_path, row):
+    rows = frame([row, ("last", "may\thold tabs")], "a string, b string")
+    assert rows_of(rows.where(~lines.fits_a_line(rows))) == [row]
+    with pytest.raises(Exception, match="would break its line"):
+        lines.write_lines(rows, str(tmp_path))
+
+
 def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "500")
@@ -74,12 +91,22 @@ def test_an_output_that_holds_the_input_is_refused(spark, tmp_path, output):
     assert rows.count() == 3
 
 
-def test_a_folder_that_is_no_output_is_left_alone(spark, tmp_path):
-    write_file(tmp_path / "notes.txt", ["keep"])
+@pytest.mark.parametrize(
+    "names",
+    [
+        ["notes.txt"],
+        ["part-list.txt"],
+        ["part-list.txt", "sub/thesis.txt"],
+        ["part-0", "notes.txt"],
+    ],
+)
+def test_a_folder_that_is_no_output_is_left_alone(spark, tmp_path, names):
+    for name in names:
+        write_file(tmp_path / name, ["keep"])
     for write in (lines.write_lines, write_table):
         with pytest.raises(UnsafeOutputError, match="not the output of a job"):
             write(spark.range(1), str(tmp_path))
-    assert (tmp_path / "notes.txt").exists()
+    assert all((tmp_path / name).exists() for name in names)
 
 
 def test_a_sibling_with_a_similar_name_is_no_overlap(spark, tmp_path):
