@@ -25,6 +25,9 @@ log = logging.getLogger(__name__)
 _COMPLETE = "_COMPLETE"
 _SPENT = "_SPENT"
 
+# The staging folders that this process has made, by path. Only these may be removed.
+_own_attempts: dict[str, OwnFolder] = {}
+
 
 def rank_saved_counts(spark: SparkSession, runs: Mapping[str, str]) -> DataFrame:
     """Add up and rank the ``word TAB count`` folders of several runs.
@@ -50,14 +53,13 @@ class StagedIndexBuild:
         self.target = output_folder(spark, self.dump, output)
         self.staging = paths.join(base, "staging", output)
         paths.refuse_overlap(spark, self.target, [self.staging])
-        self._own_attempt: OwnFolder | None = None
 
     def count(self, strict: bool = False) -> str:
         """Stage one: save ``word TAB id TAB tf`` lines, and return their folder."""
         plots = parse_plots_for_words(read_lines(self.spark, self.dump.path("plot_lines")))
         plots.quarantine(quarantine_folder(self.dump, self.output, "plot_lines"), strict)
-        self._own_attempt = OwnFolder(self.spark, self.staging, "counts")
-        folder = self._own_attempt.path
+        attempt = OwnFolder(self.spark, self.staging, "counts")
+        folder, _own_attempts[attempt.path] = attempt.path, attempt
         write_lines(term_frequencies(plots.rows()), folder)
         paths.write_note(self.spark, paths.join(folder, _COMPLETE))
         return folder
@@ -65,15 +67,14 @@ class StagedIndexBuild:
     def finish(self, strict: bool = False, single_file: bool = False) -> int:
         """Write the index from staged counts, counting first if there are none; return its lines.
 
-        After success the staged counts are removed if this build saved them. Those of an earlier
-        process are marked as spent and left to their owner.
+        After success, every attempt that this process has staged for the output is removed,
+        finished or not. Those of an earlier process are marked as spent and left to their owner.
         """
         folder = self.staged_counts() or self.count(strict)
         index = index_lines(read_counts(self.spark, folder, per_movie=True))
         written = write_lines(index, self.target, ["word"], single_file)
-        if self._own_attempt is not None:
-            self._own_attempt.remove()
-            self._own_attempt = None
+        for attempt in _own_attempts.keys() & self._attempts():
+            _own_attempts.pop(attempt).remove()
         while leftover := self.staged_counts():
             paths.write_note(self.spark, paths.join(leftover, _SPENT))
             log.info("%s is no longer needed", leftover)
@@ -81,16 +82,16 @@ class StagedIndexBuild:
 
     def staged_counts(self) -> str | None:
         """The complete, unspent staging folder that was finished last, if there is one."""
-        attempts = [
-            paths.join(self.staging, name) for name in paths.names_in(self.spark, self.staging)
-        ]
         usable = [
             folder
-            for folder in attempts
+            for folder in self._attempts()
             if paths.exists(self.spark, paths.join(folder, _COMPLETE))
             and not paths.exists(self.spark, paths.join(folder, _SPENT))
         ]
         return max(usable, key=self._completed_at, default=None)
 
+    def _attempts(self) -> list[str]:
+        return [paths.join(self.staging, name) for name in paths.names_in(self.spark, self.staging)]
+
     def _completed_at(self, folder: str) -> int:
         return paths.changed_at(self.spark, paths.join(folder, _COMPLETE))

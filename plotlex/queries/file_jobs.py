@@ -123,9 +123,9 @@ ORDER BY freq DESC, word"""
 def index_from_saved_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the index in two stages, the second from the saved term frequencies alone."""
     dump = Dump.from_tables(Tables(spark, tables_dir), "plot_lines")
-    build = saved_counts.StagedIndexBuild(spark, dump.base, "index")
-    build.count()
-    build.finish()
+    saved_counts.StagedIndexBuild(spark, dump.base, "index").count()
+    # The restart is a new build, which has to find the saved counts by itself.
+    saved_counts.StagedIndexBuild(spark, dump.base, "index").finish()
     return file_jobs.INVERTED_INDEX.read_output(spark, dump.base, "index")
 
 

@@ -123,10 +123,18 @@ def test_a_restart_reads_all_staged_files_and_no_plots(large_scale, tmp_path):
 
     StagedIndexBuild(large_scale, base, "index").finish()
     assert lines_in(tmp_path / "index") == OUTPUTS["inverted_index"]
+    assert list((tmp_path / "staging" / "index").iterdir()) == []
 
-    # Another process made those counts, so they stay, but they are not used a second time.
-    StagedIndexBuild(large_scale, base, "index").finish()
-    assert lines_in(tmp_path / "index") == ["newer\t1,1"]
+
+def test_counts_staged_by_another_process_are_used_once_and_left(spark, tmp_path):
+    base, staged = make_dump(tmp_path), tmp_path / "staging" / "index" / "counts-0"
+    write_file(staged / "part-0", ["saved\t1\t2"])
+    write_file(staged / "_COMPLETE", [])
+    StagedIndexBuild(spark, base, "index").finish()
+    assert lines_in(tmp_path / "index") == ["saved\t1,2"]
+
+    StagedIndexBuild(spark, base, "index").finish()
+    assert lines_in(tmp_path / "index") == OUTPUTS["inverted_index"]
     assert data_files(staged)
 
 
