@@ -12,7 +12,7 @@ from plotlex.operators.postings import collect_postings, posting_blocks
 from plotlex.operators.ranking import first_per_group
 from plotlex.operators.tokens import word_rows
 from plotlex.sources import paths
-from plotlex.sources.versioned import CounterTable, UpsertTable
+from plotlex.sources.versioned import CounterTable, UpsertTable, key_bucket
 
 # A deleted plot keeps its row, so that an older edit that arrives late cannot revive it.
 # The old_ columns say what an edit replaced, so that its words can be taken back.
@@ -25,10 +25,14 @@ INITIAL_VERSION = 0
 
 
 class PlotStore:
-    """Plots under a feed of edits. The edit with the greatest time, then id, wins."""
+    """Plots under a feed of edits. The edit with the greatest time, then id, wins.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = UpsertTable(spark, path, _PLOT_SCHEMA, ["plot_id"])
+    The plots lie in ``n_buckets`` partitions by id, of which a feed reads those that it touches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, n_buckets: int = 32):
+        bucket = key_bucket("plot_id", n_buckets)
+        self.table = UpsertTable(spark, path, _PLOT_SCHEMA, ["plot_id"], bucket)
 
     def initialize(self, plots: DataFrame) -> None:
         """Store the plots as they are before any edit. Does nothing if that is already done."""
@@ -45,7 +49,8 @@ class PlotStore:
             version = max(self.table.versions(), default=INITIAL_VERSION) + 1
         latest = first_per_group(edits, ["plot_id"], [F.desc("edited_at"), F.desc("edit_id")])
         stamp = F.struct("edited_at", "edit_id")
-        stored = self.table.read().join(latest.select("plot_id"), "plot_id", "left_semi")
+        nearby = self.table.read(partitions=self.table.partitions_of(edits))
+        stored = nearby.join(latest.select("plot_id"), "plot_id", "left_semi")
         replaced = stored.select(
             "plot_id",
             F.when(F.col("edit_id").isNotNull(), stamp).alias("old_stamp"),

@@ -4,13 +4,15 @@ A commit writes only its own rows, to a folder of its own, and then an empty mar
 ignore folders without a marker, so a stop at any moment leaves the old table or the new one.
 Committing a number twice does nothing, which makes a replayed micro-batch harmless.
 
+A table may be cut into numbered partitions, so that an update reads only those that it touches.
+
 A table has one writer at a time. Nothing is ever removed, since a reader may still need it;
 :meth:`AppendTable.superseded` names what a retention policy may expire.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,18 +22,30 @@ _CHANGES = "changes"
 _SNAPSHOTS = "snapshots"
 
 
+def key_bucket(key: str, n_buckets: int) -> Column:
+    """A partition number for a table that is updated by ``key``."""
+    return F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(n_buckets))
+
+
 class AppendTable:
-    """A table whose content is all committed rows."""
+    """A table whose content is all committed rows.
+
+    ``partition`` computes an integer from a row's key, and must stay the same for the table's life.
+    """
 
     # A snapshot is written once this many commits are pending and they have this share of the
     # last snapshot's bytes. Each row is thus rewritten a bounded number of times on average.
     compact_after_commits = 16
     compact_after_share = 0.25
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition: Column | None = None
+    ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
+        self.partition = partition
+        self._known: dict[str, list[int]] = {}
 
     def versions(self) -> list[int]:
         """The committed version numbers, ascending."""
@@ -39,7 +53,8 @@ class AppendTable:
 
     def commit(self, rows: DataFrame, version: int) -> None:
         """Add ``rows`` as ``version``, unless that version is already there."""
-        committed = self.versions()
+        self._known = {kind: self._marked(kind) for kind in (_CHANGES, _SNAPSHOTS)}
+        committed = self._known[_CHANGES]
         if version in committed:
             return
         if committed and version < committed[-1]:
@@ -52,17 +67,24 @@ class AppendTable:
         """The rows that one commit added."""
         return self._scan(_CHANGES, [version]).drop("version")
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The table's content now, or as it was after version ``as_of``."""
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The partitions in which rows with these keys lie."""
+        return [number for (number,) in rows.select(self.partition).distinct().collect()]
+
+    def read(
+        self, as_of: int | None = None, partitions: Collection[int] | None = None
+    ) -> DataFrame:
+        """The content now or after version ``as_of``, of the whole table or of some partitions."""
         snapshots, pending = self._parts(as_of)
         if snapshots:
-            base = self._scan(_SNAPSHOTS, snapshots[-1:])
+            base = self._scan(_SNAPSHOTS, snapshots[-1:], partitions)
         else:
-            base, pending = self._scan(_CHANGES, pending[:1]), pending[1:]
+            base, pending = self._scan(_CHANGES, pending[:1], partitions), pending[1:]
         base = base.drop("version")
         if not pending:
             return base
-        return self._merge(base, self._scan(_CHANGES, pending)).select(*self.schema.names)
+        later = self._scan(_CHANGES, pending, partitions)
+        return self._merge(base, later).select(*self.schema.names)
 
     def compact(self) -> None:
         """Save the merged content, so that readers need not merge the commits up to now."""
@@ -100,20 +122,46 @@ class AppendTable:
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         [folder] = self._folders(kind, [version])
         typed = [rows[field.name].cast(field.dataType) for field in self.schema]
-        rows.select(*typed).write.mode("overwrite").parquet(folder)
-        paths.write_note(self.spark, paths.join(self.path, "_committed", kind, str(version)))
-
-    def _scan(self, kind: str, versions: Sequence[int]) -> DataFrame:
+        if self.partition is None:
+            writer = rows.select(*typed).write
+        else:
+            numbered = rows.select(*typed).withColumn("part", self.partition)
+            writer = numbered.hint("rebalance", "part").write.partitionBy("part")
+        writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(folder)
+        paths.write_note(self.spark, self._marker(kind, version))
+        if self._known:
+            self._known[kind].append(version)
+
+    def _scan(
+        self, kind: str, versions: Sequence[int], partitions: Collection[int] | None = None
+    ) -> DataFrame:
         schema = StructType(list(self.schema)).add("version", "long")
+        folders = self._folders(kind, versions)
+        if partitions is not None:
+            wanted = {f"part={number}" for number in partitions}
+            folders = [
+                paths.join(folder, name)
+                for folder in folders
+                for name in sorted(wanted.intersection(paths.names_in(self.spark, folder)))
+            ]
         reader = self.spark.read.schema(schema)
-        if versions:
+        if folders:
             reader = reader.option("basePath", paths.join(self.path, kind))
-        return reader.parquet(*self._folders(kind, versions))
+        return reader.parquet(*folders).select(*schema.names)
 
     def _marked(self, kind: str) -> list[int]:
+        """The versions with a marker. A writer lists them once, unless another has followed it."""
+        if self._known:
+            following = max(self._known[_CHANGES], default=-1) + 1
+            if not paths.exists(self.spark, self._marker(_CHANGES, following)):
+                return list(self._known[kind])
+            self._known = {}
         markers = paths.names_in(self.spark, paths.join(self.path, "_committed", kind))
         return sorted(int(name) for name in markers if name.isdigit())
 
+    def _marker(self, kind: str, version: int) -> str:
+        return paths.join(self.path, "_committed", kind, str(version))
+
     def _folders(self, kind: str, versions: Sequence[int]) -> list[str]:
         return [paths.join(self.path, kind, f"version={version}") for version in versions]
 
@@ -121,29 +169,34 @@ class AppendTable:
         return sum(paths.size_of(self.spark, folder) for folder in self._folders(kind, versions))
 
 
-class UpsertTable(AppendTable):
-    """One row per key: the latest one committed. A commit holds a key at most once."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        super().__init__(spark, path, schema)
+class _KeyedTable(AppendTable):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        partition: Column | None = None,
+    ):
+        super().__init__(spark, path, schema, partition)
         self.keys = list(keys)
 
+
+class UpsertTable(_KeyedTable):
+    """One row per key: the latest one committed. A commit holds a key at most once."""
+
     def _merge(self, base: DataFrame, later: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
         newest = later.withColumn("age", age).where(F.col("age") == 1).drop("age", "version")
         return base.join(later.select(*self.keys), self.keys, "left_anti").unionByName(newest)
 
 
-class CounterTable(AppendTable):
+class CounterTable(_KeyedTable):
     """One row per key: the sums of all other columns. A commit holds a key at most once.
 
     Commits may hold negative amounts. A key whose sums are all zero is gone.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        super().__init__(spark, path, schema)
-        self.keys = list(keys)
-
     def _merge(self, base: DataFrame, later: DataFrame) -> DataFrame:
         counters = [name for name in self.schema.names if name not in self.keys]
         sums = [F.sum(name).alias(name) for name in counters]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from plotlex.operators import groups
 from plotlex.sources.dump import ACTOR_FIELDS, TITLE_FIELDS, parse_tsv
-from plotlex.sources.versioned import AppendTable, CounterTable, UpsertTable
+from plotlex.sources.versioned import AppendTable, CounterTable, UpsertTable, key_bucket
 from plotlex.streaming.view import LiveView
 
 
@@ -21,9 +21,10 @@ class TitleCastLines(LiveView):
 
     A stream-stream outer join would need a watermark and would drop what comes after it. Instead
     the values seen so far are counted in a table, and a batch renders only its own ids again.
+    That table has ``n_buckets`` partitions by id, of which a batch reads those that it touches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = 32):
         super().__init__(spark, folder)
         self.quarantine = AppendTable(
             spark, self.path("quarantine"), "input_name string, line string"
@@ -33,6 +34,7 @@ class TitleCastLines(LiveView):
             self.path("values"),
             "id string, tag int, val string, copies bigint",
             ["id", "tag", "val"],
+            key_bucket("id", n_buckets),
         )
         self.lines = UpsertTable(
             spark,
@@ -51,7 +53,8 @@ class TitleCastLines(LiveView):
         self.values.commit(groups.count_values(arrived), batch_id)
 
         changed_ids = self.values.changes(batch_id).select("id").distinct()
-        lines = groups.concat_by_key(self.values.read().join(changed_ids, "id", "left_semi"))
+        nearby = self.values.read(partitions=self.values.partitions_of(changed_ids))
+        lines = groups.concat_by_key(nearby.join(changed_ids, "id", "left_semi"))
         renamed = lines.withColumnsRenamed({"n_left": "n_titles", "n_right": "n_actors"})
         self.lines.commit(renamed, batch_id)
 

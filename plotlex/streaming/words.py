@@ -82,9 +82,9 @@ class EditedWordFrequencies(LiveView):
     The words of a replaced or deleted text are taken back.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = 32):
         super().__init__(spark, folder)
-        self.plots = PlotStore(spark, self.path("plots"))
+        self.plots = PlotStore(spark, self.path("plots"), n_buckets)
         schema = "word string, freq bigint, initial_freq bigint"
         self.counts = CounterTable(spark, self.path("counts"), schema, ["word"])
 
@@ -110,7 +110,8 @@ class TrendingWords(LiveView):
     """``(week_start, place, word, freq, previous_freq)``: each week's fastest risers.
 
     A batch of plots changes the lists of its own weeks and of the weeks after them. Only those
-    are ranked again. A week's list is stored as one row, so a shorter list replaces a longer one.
+    are ranked again, from counts that are partitioned by week. A week's list is stored as one row,
+    so a shorter list replaces a longer one.
     """
 
     def __init__(self, spark: SparkSession, folder: str, stop_words: DataFrame, per_week: int = 20):
@@ -122,6 +123,7 @@ class TrendingWords(LiveView):
             self.path("counts"),
             "week_start date, word string, freq bigint",
             ["week_start", "word"],
+            partition=F.unix_date("week_start"),
         )
         riser = "struct<place: int, word: string, freq: bigint, previous_freq: bigint>"
         self.lists = UpsertTable(
@@ -140,7 +142,8 @@ class TrendingWords(LiveView):
         self.lists.commit(affected.join(self._risers(affected), "week_start", "left"), batch_id)
 
     def _risers(self, weeks: DataFrame) -> DataFrame:
-        counts = self.counts.read()
+        days = self.counts.partitions_of(weeks)
+        counts = self.counts.read(partitions={*days, *(day - 7 for day in days)})
         week_before = counts.select(
             F.date_add("week_start", 7).alias("week_start"),
             "word",

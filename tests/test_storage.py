@@ -27,6 +27,17 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert paths.exists(spark, scratch.shared_folder(spark))
 
 
+def test_working_tables_are_freed_and_the_result_is_kept(spark):
+    made = []
+
+    def compute():
+        made.append(scratch.Stored(spark.range(3)))
+        return made[0].rows.where("id > 0")
+
+    assert sorted_rows(scratch.stored_result(compute).rows) == [(1,), (2,)]
+    assert not paths.exists(spark, made[0].path)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", applicationId="app-1", getCheckpointDir=lambda: None)
     session = SimpleNamespace(sparkContext=context, conf={})
@@ -74,6 +85,17 @@ def test_a_stop_before_the_marker_leaves_the_old_table(spark, frame, tmp_path, m
     assert rows_of(table.read()) == [("a", 6)]
 
 
+def test_a_writer_lists_the_markers_only_once(spark, frame, tmp_path, monkeypatch):
+    table, successor = (CounterTable(spark, str(tmp_path), PAIRS, ["key"]) for _ in range(2))
+    table.commit(frame([("a", 1)], PAIRS), 0)
+    with monkeypatch.context() as patch:
+        patch.setattr(paths, "names_in", lambda *_: pytest.fail("listed a folder"))
+        table.commit(frame([("a", 1)], PAIRS), 1)
+        assert rows_of(table.read()) == [("a", 2)]
+    successor.commit(frame([("a", 1)], PAIRS), 2)
+    assert rows_of(table.read()) == [("a", 3)]
+
+
 def test_versions_only_go_forward(spark, frame, tmp_path):
     table = AppendTable(spark, str(tmp_path), PAIRS)
     table.commit(frame([], PAIRS), 5)

@@ -1,6 +1,7 @@
 """Live views give the batch result however their input arrives and wherever they are stopped."""
 
 import random
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -128,3 +129,37 @@ def test_a_late_plot_can_empty_the_next_weeks_list(spark, frame, tmp_path):
 
     assert after((1, 1, "cat", START.replace(day=10))) == [(8, "cat", 1)]
     assert after((2, 1, "cat cat", START)) == [(1, "cat", 2)]
+
+
+@pytest.mark.parametrize(
+    ("name", "row", "most_partitions"),
+    [
+        ("titles and cast", ("17\tkey\tAnother title",), 1),
+        ("edits", (999, 3, 17, "new text", False, START), 1),
+        ("trends", (999, 17, "cat", START), 3),
+    ],
+)
+def test_a_batch_of_one_row_reads_only_its_own_partitions(
+    spark, frame, odd_dir, tmp_path, monkeypatch, name, row, most_partitions
+):
+    [table, *_], open_view, _ = VIEWS[name]
+    view, read, files = open_view(Tables(spark, odd_dir), str(tmp_path)), AppendTable.read, []
+
+    def update(rows: list[tuple], batch_id: int) -> None:
+        batch = frame(rows, table)
+        is_titles = isinstance(view, TitleCastLines)
+        view.update(
+            combined_lines(batch, batch.limit(0)) if is_titles else view.prepare(batch), batch_id
+        )
+
+    def read_and_note(*arguments, **options):
+        rows = read(*arguments, **options)
+        files.extend(rows.inputFiles())
+        return rows
+
+    update(ROWS[table], 0)
+    monkeypatch.setattr(AppendTable, "read", read_and_note)
+    update([row], 1)
+    touched = {re.search(r"part=-?\d+", file)[0] for file in files}
+    stored = {path.name for path in tmp_path.rglob("part=*")}
+    assert 0 < len(touched) <= most_partitions < len(stored)
