@@ -48,7 +48,9 @@ def add_columns(docs: DataFrame, compute: Callable[[Texts], Sequence], schema: s
 
     @F.arrow_udf(fields)
     def per_text(texts: pa.Array) -> pa.Array:
-        parts = [pa.record_batch(list(compute(run)), schema=arrow_fields) for _, run in slices(texts)]
+        parts = [
+            pa.record_batch(list(compute(run)), schema=arrow_fields) for _, run in slices(texts)
+        ]
         return pa.concat_batches(parts).to_struct_array()
 
     added = "_added"
@@ -96,7 +98,9 @@ def count_over(docs: DataFrame, add: Callable[[Texts, np.ndarray], None], size:
         for batch in batches:
             for _, run in slices(batch[0]):
                 add(run, table)
-        yield _packed({start: table[start : start + _SEGMENT] for start in range(0, size, _SEGMENT)})
+        yield _packed(
+            {start: table[start : start + _SEGMENT] for start in range(0, size, _SEGMENT)}
+        )
 
     schema = "start bigint, size bigint, counts binary"
     n_tasks = _COUNTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism

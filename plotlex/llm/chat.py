@@ -98,8 +98,8 @@ def segments(turns: DataFrame, template: Template, block_turns: int = 256) -> Da
     """The text segments of ``(conv_id, turn, role, text)`` rows; other columns are ignored.
 
     Returns ``(conv_id, block, position, part, text, loss, in_order, may_end)``, where ``position``
-    counts a conversation's rows from 0 and ``part`` the segments of a row. ``in_order`` tells if the
-    template allows this turn after the one before, and ``may_end`` if it allows none to follow.
+    counts a conversation's rows from 0 and ``part`` the segments of a row. ``in_order`` tells if
+    the template allows this turn after the one before, and ``may_end`` if it allows none to follow.
 
     No row is dropped. A null text or role is empty, null turns come last, and rows with the same
     turn are ordered by role, then text. The rows with a null ``conv_id`` are one conversation.
@@ -109,7 +109,10 @@ def segments(turns: DataFrame, template: Template, block_turns: int = 256) -> Da
         "conv_id",
         F.floor(number / block_turns).alias("block"),
         number.alias("turn"),
-        *[F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")],
+        *[
+            F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
+            for name in ("role", "text")
+        ],
     )
     states = {role: state for state, role in enumerate(template.roles, 1)}
     rows = rows.withColumn("state", F.coalesce(_lookup(states, F.col("role")), F.lit(_UNKNOWN)))
@@ -124,15 +127,18 @@ def segments(turns: DataFrame, template: Template, block_turns: int = 256) -> Da
         .where(F.col("turn").isNotNull())
     )
     successors = {states[name]: role.then for name, role in template.roles.items()}
-    transitions = {state: list(then) for state, then in {_START: template.first, **successors}.items()}
+    transitions = {
+        state: list(then) for state, then in {_START: template.first, **successors}.items()
+    }
     allowed = F.array_contains(_lookup(transitions, F.col("previous")), F.col("role"))
+    accepting = [name for name, role in template.roles.items() if role.may_end]
     return steps.select(
         "conv_id",
         "block",
         "position",
         F.inline(_emitted(template)),
         F.coalesce(allowed, F.lit(False)).alias("in_order"),
-        F.col("role").isin([n for n, role in template.roles.items() if role.may_end]).alias("may_end"),
+        F.col("role").isin(accepting).alias("may_end"),
     ).where((F.col("part") > 0) | (F.col("position") == 0))
 
 
@@ -156,13 +162,15 @@ def render(parts: DataFrame) -> DataFrame:
 
 
 def read_back(rendered: DataFrame, template: Template) -> DataFrame:
-    """Add ``turns`` (role and text) and ``loss_text``, from the formatted text and its mask alone."""
+    """Add ``turns`` (role and text) and ``loss_text``, from the formatted text and mask alone."""
     *openings, name_opening = map(_quoted, template.openings)
     named = f"{name_opening}(.*?){_quoted(template.unknown[1])}"
     closing = "|".join(map(_quoted, template.closings))
     turn = F.lit(f"(?s)(?:({'|'.join(openings)})|{named})(.*?)(?:{closing})")
     groups = {"opening": 1, "name": 2, "text": 3}
-    found = F.arrays_zip(*[F.regexp_extract_all("text", turn, n).alias(g) for g, n in groups.items()])
+    found = F.arrays_zip(
+        *[F.regexp_extract_all("text", turn, n).alias(g) for g, n in groups.items()]
+    )
     roles = {role.opening: name for name, role in template.roles.items()}
 
     def as_turn(match: Column) -> Column:
@@ -189,7 +197,8 @@ def audit(rendered: DataFrame, template: Template) -> DataFrame:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
     def glued(text: Column) -> Column:
-        return F.array_join(F.sort_array(F.collect_list(F.struct("block", text.alias("x"))))["x"], "")
+        in_order = F.sort_array(F.collect_list(F.struct("block", text.alias("text"))))
+        return F.array_join(in_order["text"], "")
 
     blocks = read_back(rendered, template)
     return blocks.groupBy("conv_id").agg(
@@ -220,19 +229,21 @@ def _block_entries(rows: DataFrame) -> DataFrame:
 def _emitted(template: Template) -> Column:
     """A turn's ``(part, text, loss)`` segments, after the conversation's beginning as part 0."""
 
+    def segment(part: int, text: Column | str, loss: bool) -> Column:
+        fields = {"part": part, "text": text, "loss": loss}
+        return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
+
     def numbered(*pieces: tuple[Column | str, bool]) -> Column:
-        return F.array(
-            *[
-                F.struct(F.lit(n).alias("part"), F.lit(text).alias("text"), F.lit(loss).alias("loss"))
-                for n, (text, loss) in enumerate([(template.begin, False), *pieces])
-            ]
-        )
+        pieces = (template.begin, False), *pieces
+        return F.array(*[segment(part, *piece) for part, piece in enumerate(pieces)])
 
     text, (opening, between, closing) = template.escape(F.col("text")), template.unknown
     pieces = [opening, template.escape(F.col("role")), between, text, closing]
     emitted = numbered(*[(piece, False) for piece in pieces])
     for name, role in template.roles.items():
-        known = [(role.opening, False), (text, role.loss_on_text), (role.closing, role.loss_on_closing)]
+        known = [
+            (role.opening, False), (text, role.loss_on_text), (role.closing, role.loss_on_closing)
+        ]
         emitted = F.when(F.col("role") == name, numbered(*known)).otherwise(emitted)
     return emitted
 

@@ -30,7 +30,7 @@ class CuckooFilter:
         return self._buckets.tobytes()
 
     def insert(self, key: int) -> bool:
-        """Add a key. If that fails the filter is too full and has lost a member; build a new one."""
+        """Add a key. On failure the filter is too full and has lost a member; build a new one."""
         mark, bucket = self._home(key)
         if self._swap(bucket, 0, mark):
             return True

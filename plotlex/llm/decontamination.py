@@ -78,7 +78,9 @@ def drop_contaminated(
     return clean.select("row.*")
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, min_similarity: float, shard_words: int) -> DataFrame:
+def _leaks(
+    docs: DataFrame, benchmark: DataFrame, min_similarity: float, shard_words: int
+) -> DataFrame:
     counts = count_over(docs, _count_words, _WORD_COUNTERS)
     surprisal = np.log2((counts.sum() + 1) / (counts + 1))
 
@@ -113,7 +115,9 @@ class _SeedIndex:
 
         postings = [np.empty((3, 0), np.int64)]
         for number, (words, own) in enumerate(zip(self._words, grams)):
-            bits = np.convolve(surprisal[slots(words, len(surprisal))], np.ones(SEED_WORDS), "valid")
+            bits = np.convolve(
+                surprisal[slots(words, len(surprisal))], np.ones(SEED_WORDS), "valid"
+            )
             codes = np.searchsorted(known, own)
             places = _rarest(bits, n_stretches[codes])
             postings.append(np.stack(np.broadcast_arrays(codes[places], number, places)))
@@ -122,7 +126,7 @@ class _SeedIndex:
         self._seeds = KeySet(known[used])
 
     def matches(self, texts: Texts, min_similarity: float) -> list:
-        """``(text, item_id, similarity, score, start, end)`` for the best alignment of each pair."""
+        """``(text, item_id, similarity, score, start, end)`` for each pair's best alignment."""
         words = _words(texts)
         hashes, best = words.hashes(), {}
         for row, stretch, start, end in self._passages(hashes, words.bounds):
@@ -138,7 +142,7 @@ class _SeedIndex:
         return columns_of([(*pair, *alignment) for pair, alignment in best.items()], 6)
 
     def _passages(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[list[int]]:
-        """``[text, stretch, start, end]``: where seeds put a stretch, with its length to each side."""
+        """``[text, stretch, start, end]``: where seeds put a stretch, with room on each side."""
         at, seeds = self._seeds.find(ngrams(hashes, SEED_WORDS))
         rows = np.searchsorted(bounds, at, "right") - 1
         counts = np.where(at + SEED_WORDS <= bounds[rows + 1], self._count[seeds], 0)
@@ -148,7 +152,9 @@ class _SeedIndex:
         passage = None
         for row, stretch, begins in np.unique(np.stack(diagonals, axis=1), axis=0).tolist():
             length = len(self._words[stretch])
-            start, end = max(begins - length, bounds[row]), min(begins + 2 * length, bounds[row + 1])
+            start, end = max(begins - length, bounds[row]), min(
+                begins + 2 * length, bounds[row + 1]
+            )
             if passage and passage[:2] == [row, stretch] and start <= passage[3]:
                 passage[3] = end
                 continue

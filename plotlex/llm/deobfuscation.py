@@ -125,7 +125,7 @@ class Decoder:
         return b"".join([*parts, joined[done:]]).split(b"\0")[: len(texts)]
 
     def _viterbi(self, stretch: bytes) -> bytes:
-        """The cheapest path. A state is the model's context; a path is a linked list, last first."""
+        """The cheapest path. A state is the model's context; a path is linked last first."""
         costs, observed = self._costs, stretch.decode()
         best: dict[int, tuple[float, tuple]] = {_WORD_START: (0.0, ())}
         for before, char in zip(" " + observed, observed):
@@ -140,7 +140,9 @@ class Decoder:
                     if state not in reached or total < reached[state][0]:
                         reached[state] = total, (reading, path)
             best = reached
-        last = min(best, key=lambda state: best[state][0] + costs[state << _SYMBOL_BITS | _BOUNDARY])
+        last = min(
+            best, key=lambda state: best[state][0] + costs[state << _SYMBOL_BITS | _BOUNDARY]
+        )
         readings, path = [], best[last][1]
         while path:
             reading, path = path

@@ -97,7 +97,8 @@ class LatticeIndex:
         for part in np.split(points, range(at_once, len(points), at_once)):
             nearest = nearest_points(part)
             cells = [((2 * nearest).astype(np.int64) * factors).sum(axis=(2, 3)) + salts]
-            nearness = ((part - nearest).reshape(-1, 8) @ ROOTS.T).reshape(*cells[0].shape, len(steps))
+            towards_walls = (part - nearest).reshape(-1, 8) @ ROOTS.T
+            nearness = towards_walls.reshape(len(part), self.tables, len(steps))
             for _ in range(self.probes):
                 wall = nearness.argmax(axis=-1)
                 np.put_along_axis(nearness, wall[..., None], -np.inf, axis=-1)

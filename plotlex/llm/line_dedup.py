@@ -92,16 +92,22 @@ class LineIndex:
         n_common, largest = sizes[0] or 0, sizes[1] or 1
         n_loaded = min(filter_bytes // largest, self.n_shards)
         loaded = self.filters.where(F.col("shard") < n_loaded).collect()
-        screen = _Screen({row.shard: CuckooFilter(row.buckets) for row in loaded}, n_loaded, self.n_shards)
+        screen = _Screen(
+            {row.shard: CuckooFilter(row.buckets) for row in loaded}, n_loaded, self.n_shards
+        )
 
         identity = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("identity")
         schema = "line int, high bigint, low bigint"
-        suspects = Stored(expand(docs.select(identity, "text"), screen.suspects, schema, ["identity"]))
+        suspects = Stored(
+            expand(docs.select(identity, "text"), screen.suspects, schema, ["identity"])
+        )
         common = self.counts.where(F.col("n_docs") >= self.min_docs).select("high", "low")
         confirmed = bounded_join(
             suspects.rows, common, "high", at_most=n_common, spread_by="identity", also_on=["low"]
         )
-        drops = confirmed.groupBy("identity").agg(F.sort_array(F.collect_set("line")).alias("drops"))
+        drops = confirmed.groupBy("identity").agg(
+            F.sort_array(F.collect_set("line")).alias("drops")
+        )
 
         given = docs.drop("kept_text", "n_lines", "n_dropped")
         rows = given.select(identity, F.struct("*").alias("row"))
@@ -203,4 +209,6 @@ def _without(values: Column, places: Column) -> Column:
     """An array without the elements at these sorted places, from the stretches between them."""
     starts = F.concat(F.array(F.lit(-1)), places)
     ends = F.concat(places, F.array(F.size(values)))
-    return F.flatten(F.zip_with(starts, ends, lambda gap, end: F.slice(values, gap + 2, end - gap - 1)))
+    return F.flatten(
+        F.zip_with(starts, ends, lambda gap, end: F.slice(values, gap + 2, end - gap - 1))
+    )

@@ -41,7 +41,7 @@ def shingle_sets(texts: Texts, n_words: int) -> list[np.ndarray]:
 
 
 def signature(shingles: np.ndarray, length: int) -> np.ndarray:
-    """Coordinate ``k`` is the least value of the second permutation, shifted by ``k``, on the set."""
+    """Coordinate ``k`` is the set's least value under the second permutation shifted by ``k``."""
     first, shifted = permutations(length)
     places, least = first[slots(shingles, UNIVERSE)], np.full(length, UNIVERSE, np.int32)
     for start in range(0, len(places), _ELEMENTS_AT_ONCE):
@@ -66,7 +66,7 @@ class Banding:
 
     @classmethod
     def reaching(cls, similarity: float, miss_rate: float) -> "Banding":
-        """Bands that miss a pair of just that similarity at most so often, and closer ones far less.
+        """Bands that miss a pair of just that similarity at most so often.
 
         A band is as long as leaves such a pair about one chance in five to agree in it.
         """

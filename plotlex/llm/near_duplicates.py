@@ -62,7 +62,9 @@ def drop_near_duplicates(docs: DataFrame, **parameters) -> DataFrame:
     """
     groups = near_duplicate_groups(docs, **parameters).where(F.col("doc_id").isNotNull())
     by_id = groups.groupBy("doc_id", "kept").count()
-    affected = Stored(by_id.where("NOT kept OR count > 1").drop("count"), repeats=F.count_if("kept"))
+    affected = Stored(
+        by_id.where("NOT kept OR count > 1").drop("count"), repeats=F.count_if("kept")
+    )
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     marked = join_stored(rows, affected, "doc_id", "left", spread_by="row.text")
     unique = marked.where(F.col("kept").isNull()).select("row")
@@ -74,7 +76,7 @@ def drop_near_duplicates(docs: DataFrame, **parameters) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Search:
-    """The steps of one search. A node is a document id, and a label the smallest node of a group."""
+    """The steps of one search. A node is a document id, and a label a group's smallest node."""
 
     shingle_words: int
     percent: int
@@ -160,7 +162,7 @@ class _Search:
         return chosen.selectExpr("way.smaller.label AS label", "way.larger.label AS target")
 
     def _verified(self, challengers: DataFrame, targets: DataFrame) -> DataFrame:
-        """Links from each challenger to a set with the same ``target``, if one is similar enough."""
+        """Links from each challenger to a similar set with the same ``target``, if any."""
         sides = tiles(challengers, targets, ["target"], "node", "node", _TILE_SHINGLES, "size")
         return map_tiles(sides, ["target"], self._first_links, "a bigint, b bigint")
 
@@ -194,7 +196,9 @@ class _Search:
         stacked = _unpacked(b"".join(targets["shingles"].to_pylist()))
         known, codes = np.unique(stacked, return_inverse=True)
         starts, links = np.cumsum(sizes) - sizes, []
-        for node, packed in zip(challengers["node"].to_pylist(), challengers["shingles"].to_pylist()):
+        for node, packed in zip(
+            challengers["node"].to_pylist(), challengers["shingles"].to_pylist()
+        ):
             shingles = _unpacked(packed)
             places = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
             has = np.zeros(len(known), np.int32)
@@ -207,7 +211,7 @@ class _Search:
 
 
 def _split_off_copies(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Links from the copies of each set to the first node that has it, and the rows of the firsts."""
+    """Links from the copies of each set to its first node, and the rows of those first nodes."""
     by_set = signed.groupBy("digest").agg(F.min("node").alias("first"), F.max("node").alias("last"))
     copied = Stored(by_set.where("first != last").drop("last"))
     marked = join_stored(signed, copied, "digest", "left", spread_by="node")

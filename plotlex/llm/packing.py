@@ -1,9 +1,10 @@
-"""Packing documents into sequences of a fixed capacity by best-two-fit (Friesen and Langston, 1991).
+"""Packing documents into fixed-size sequences by best-two-fit (Friesen and Langston, 1991).
 
 The heuristic only looks at lengths, and there are at most ``capacity`` different ones. So it runs
 on the histogram of lengths and yields patterns, each with the number of sequences that follow it.
 Spark then numbers the pieces of each length, and a piece's number decides its place. The packing is
-that of one run over the whole corpus, yet no step holds more than a histogram or a slice of a length.
+that of one run over the whole corpus, yet no step holds more than a histogram or a slice of a
+length.
 """
 
 from collections import Counter
@@ -19,7 +20,9 @@ from plotlex.llm.batches import Texts, columns_of, expand
 from plotlex.llm.encoders import ID_BYTES, as_bytes, load_encoder
 from plotlex.sources.scratch import Stored
 
-_SLOT_COLUMNS = ["length", "first_rank", "n_pieces", "per_sequence", "first_sequence", "first_offset"]
+_SLOT_COLUMNS = [
+    "length", "first_rank", "n_pieces", "per_sequence", "first_sequence", "first_offset"
+]
 
 
 def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int) -> DataFrame:
@@ -64,6 +67,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     slots = spark.createDataFrame(pa.table(slot_columns, names=_SLOT_COLUMNS))
     n_slices = int(histogram.max()) // settings.HOT_KEY_ROWS.get(spark) + 1
     place = F.col("rank") - F.col("first_rank")
+    offset = F.col("first_offset") + place % F.col("per_sequence") * F.col("length")
     return (
         _ranked(stored, max(n_slices, 32))
         .join(F.broadcast(slots), "length")
@@ -71,7 +75,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         .select(
             "row.*",
             F.expr("first_sequence + (rank - first_rank) div per_sequence").alias("sequence_id"),
-            (F.col("first_offset") + place % F.col("per_sequence") * F.col("length")).alias("offset"),
+            offset.alias("offset"),
         )
     )
 
@@ -79,12 +83,13 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 def sequences(packed: DataFrame) -> DataFrame:
     """``(sequence_id, ids, offsets, doc_ids)``: the training rows made of packed pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda done, more: F.concat(done, more))
     return (
         packed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda done, ids: F.concat(done, ids)).alias("ids"),
+            ids.alias("ids"),
             F.col("parts.offset").alias("offsets"),
             F.col("parts.doc_id").alias("doc_ids"),
         )

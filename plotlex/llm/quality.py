@@ -59,10 +59,10 @@ class QualityModel:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> QualityModel:
-    """Learn word vectors from all ``docs``, and the network from ``labels`` (``doc_id``, ``label``).
+    """Learn word vectors from all ``docs``, and the network from ``labels``.
 
-    The network sees at most ``max_examples`` labelled documents; see :func:`labelled_sample`.
-    Without any, every text that has words scores 0.5.
+    ``labels`` has ``doc_id`` and ``label``. The network sees at most ``max_examples`` labelled
+    documents; see :func:`labelled_sample`. Without any, every text that has words scores 0.5.
     """
     vectors = word_vectors(docs)
     examples = add_columns(
@@ -157,7 +157,8 @@ class Network:
 def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     """The temperature with the least log loss, or 1 unless both labels occur.
 
-    Targets are smoothed as in Platt scaling, so a few examples without a mistake claim no certainty.
+    Targets are smoothed as in Platt scaling, so a few examples without a mistake claim no
+    certainty.
     """
     positives, negatives = labels.sum(), (1 - labels).sum()
     if not positives or not negatives:

@@ -104,7 +104,9 @@ def scan_secrets(
     def scan(texts: Texts) -> list:
         return [[scanner.spans(text.decode(errors="replace")) for text in texts]]
 
-    return add_columns(docs, scan, "secrets array<struct<kind: string, start: bigint, end: bigint>>")
+    return add_columns(
+        docs, scan, "secrets array<struct<kind: string, start: bigint, end: bigint>>"
+    )
 
 
 class Scanner:

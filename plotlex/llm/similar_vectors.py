@@ -1,9 +1,9 @@
 """Groups of near-duplicate embeddings, by E8 lattice hashing and exact cosines.
 
-Each distinct vector lives in one cell per table, and visits that cell and a few neighbours. A cell's
-visitors meet its residents in a matrix product, and a crowded cell is cut into tiles. Links never
-become rows: a tile returns each vector's number of links and one edge towards its component. A pair
-may meet in several tables, and only its first meeting counts.
+Each distinct vector lives in one cell per table, and visits that cell and a few neighbours. A
+cell's visitors meet its residents in a matrix product, and a crowded cell is cut into tiles. Links
+never become rows: a tile returns each vector's number of links and one edge towards its component.
+A pair may meet in several tables, and only its first meeting counts.
 """
 
 from dataclasses import dataclass
@@ -19,7 +19,7 @@ from plotlex.operators.components import component_labels, smallest_reachable
 from plotlex.operators.counts import add_up
 from plotlex.operators.skew import bounded_join, join_stored
 from plotlex.operators.tiles import map_tiles, tiles
-from plotlex.sources.scratch import Stored, stored_result
+from plotlex.sources.scratch import Stored, materialize, stored_result
 from plotlex.sources.shipping import ship_package
 
 _TILE_SIDE = 1000
@@ -56,12 +56,13 @@ def _groups(rows: DataFrame, min_cosine: float, recall: float) -> DataFrame:
     found = Stored(search.meetings(originals.rows)).rows
     firsts = originals.rows.select("key", "first", (F.col("copies") - 1).alias("n_links"))
     linked = add_up(["key"], firsts, found.select("key", "n_links")).where("n_links > 0")
-    counted = Stored(
-        bounded_join(
-            rows.select("node", "key"), linked, "key", "left", at_most=originals.count, spread_by="node"
-        ).drop("key")
-    ).rows
-    labels = component_labels(found.select("first", "reaches").union(counted.select("node", "first")))
+    counted = materialize(
+        bounded_join(rows, linked, "key", "left", at_most=originals.count, spread_by="node").select(
+            "node", "first", "n_links"
+        )
+    )
+    edges = found.select("first", "reaches").union(counted.select("node", "first"))
+    labels = component_labels(edges)
     component = F.coalesce("label", "node")
     return join_stored(counted, labels, "node", "left", spread_by="first").select(
         F.col("node").alias("vec_id"),
@@ -123,7 +124,9 @@ class _Search:
         return [*names, gained[linked].astype(np.int64), both["first"].take(reached)]
 
 
-def _first_meetings(pairs: np.ndarray, cells: np.ndarray, ranks: np.ndarray, table: int) -> np.ndarray:
+def _first_meetings(
+    pairs: np.ndarray, cells: np.ndarray, ranks: np.ndarray, table: int
+) -> np.ndarray:
     """The ``(visitor, resident)`` pairs that have not met in an earlier table.
 
     If both visit each other in this one, the visit of the lower rank counts.

@@ -7,8 +7,10 @@ from plotlex.llm.encoders import vocabulary_path
 from plotlex.llm.queries import VOCABULARY
 
 # Names that the operators use for their results and for their working columns.
-CLASHING = """score n_tokens secrets kept kept_text n_dropped component_id n_links sequence_id offset
-    row label node size identity rank slice block position state key first _added _salt _text""".split()
+CLASHING = """
+    score n_tokens secrets kept kept_text n_dropped component_id n_links sequence_id offset
+    row label node size identity rank slice block position state key first _added _salt _text
+""".split()
 
 
 @pytest.fixture(scope="session")

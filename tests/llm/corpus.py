@@ -38,7 +38,9 @@ def edited(pick: random.Random, text: str, n_edits: int) -> str:
     words = text.split()
     for _ in range(n_edits):
         at = pick.randrange(len(words))
-        words[at : at + 1] = pick.choice([[], [pick.choice(WORDS)], [words[at], pick.choice(WORDS)]])
+        words[at : at + 1] = pick.choice(
+            [[], [pick.choice(WORDS)], [words[at], pick.choice(WORDS)]]
+        )
     return " ".join(words)
 
 

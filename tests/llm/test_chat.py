@@ -55,7 +55,9 @@ def test_odd_conversations_read_back_across_blocks(cluttered, large_scale):
         return pick.choice([None, *["".join(pick.choices(fragments, k=pick.randrange(9)))] * 9])
 
     names = dict(zip("suatxy", ["system", "user", "assistant", "tool", None, "[TEXT]\\"]))
-    orders = ["s", "u", "a", "ua", "sua", "uau", "uua", "usa", "uaa", "uatta", "uxa", "y", "ua" * 150]
+    orders = [
+        "s", "u", "a", "ua", "sua", "uau", "uua", "usa", "uaa", "uatta", "uxa", "y", "ua" * 150
+    ]
     rows = [
         (conv_id, 2 * turn - 5, names[initial], text())
         for conv_id, order in enumerate(orders)

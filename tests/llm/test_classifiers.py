@@ -37,7 +37,9 @@ def toxicity(frame):
     pick = random.Random(1)
 
     def text(toxic: bool) -> str:
-        words = pick.choices(WORDS[:300], k=40) + pick.choices(INSULTS, k=toxic * pick.randint(1, 2))
+        words = pick.choices(WORDS[:300], k=40) + pick.choices(
+            INSULTS, k=toxic * pick.randint(1, 2)
+        )
         return " ".join(pick.sample(words, len(words)))
 
     docs = frame([(n, text(n % 4 == 0)) for n in range(600)], DOCS)
@@ -57,7 +59,9 @@ def test_viterbi_finds_the_cheapest_of_all_paths(toxicity, observed):
         reading = "".join(arc[0] for arc in path)
         counts = np.zeros(len(toxicity.characters), np.int64)
         deobfuscation._add_character_ngrams([reading.encode()], counts)
-        symbols = [deobfuscation._BOUNDARY, *(arc[1] for arc in path if arc[0]), deobfuscation._BOUNDARY]
+        symbols = [
+            deobfuscation._BOUNDARY, *(arc[1] for arc in path if arc[0]), deobfuscation._BOUNDARY
+        ]
         empty_words = sum(a == b == deobfuscation._BOUNDARY for a, b in zip(symbols, symbols[1:]))
         counts[deobfuscation._WORD_START << 5 | deobfuscation._BOUNDARY] = empty_words
         used = np.flatnonzero(counts)
@@ -73,7 +77,8 @@ def test_disguised_abuse_is_caught_anywhere_in_a_text(cluttered, toxicity):
     clean = [*ODD_TEXTS, *(" ".join(pick.choices(WORDS[:300], k=n)) for n in (5, 50, 100_000))]
     abusive = [f"{clean[-2]} {word}" for word in DISGUISES] + [f"{clean[-1]} 1d10t"]
     scored = toxicity.score(cluttered([(None, text) for text in clean + abusive], DOCS))
-    assert [row.score >= 0.5 for row in scored.collect()] == [False] * len(clean) + [True] * len(abusive)
+    verdicts = [row.score >= 0.5 for row in scored.collect()]
+    assert verdicts == [False] * len(clean) + [True] * len(abusive)
 
 
 @pytest.mark.parametrize(("fit", "of_words"), [(fit_toxicity, 1 / 3), (quality.fit_quality, 0.5)])
@@ -94,7 +99,9 @@ def test_quality_is_learned_from_odd_rows(cluttered, frame, large_scale):
     pick = random.Random(3)
 
     def text(good: bool, n_words: int = 40) -> str:
-        junk = [prose(pick, n_words).upper().replace(" ", "!! "), f"{pick.choice(WORDS)} " * n_words]
+        junk = [
+            prose(pick, n_words).upper().replace(" ", "!! "), f"{pick.choice(WORDS)} " * n_words
+        ]
         return prose(pick, n_words) if good else pick.choice(junk)
 
     rows = [(n, text(n % 2 == 1, pick.choice([10, 40, 200, 1_000]))) for n in range(400)]
@@ -112,7 +119,9 @@ def test_words_used_alike_get_similar_vectors(frame):
     pick = random.Random(4)
     uses = ["pet cat purrs", "pet kitten purrs", "fast car honks"]
     vectors = quality.word_vectors(frame(enumerate(uses * 20 + [prose(pick, 20_000)]), DOCS))
-    cat, kitten, car = vectors[slots(Words([b"cat kitten car"], AT_WHITE_SPACE).hashes(), len(vectors))]
+    cat, kitten, car = vectors[
+        slots(Words([b"cat kitten car"], AT_WHITE_SPACE).hashes(), len(vectors))
+    ]
     assert cat @ kitten > cat @ car + 0.2
 
 
@@ -140,7 +149,9 @@ class TestOnSampleDocuments:
         missed = outcomes[1, 0] - (6 if query is queries.toxicity_scores else 0)
         assert outcomes[1, 1] >= 19 * missed and outcomes[0, 0] >= 49 * outcomes[0, 1]
 
-    def test_held_out_labels_play_no_part(self, spark, data_dir, tmp_path, query, column, n_folds, fold):
+    def test_held_out_labels_play_no_part(
+        self, spark, data_dir, tmp_path, query, column, n_folds, fold
+    ):
         folder = data_dir / "sf0.001"
         labels = [list(row) for row in table_rows(str(folder), "labels")]
         for row in labels:

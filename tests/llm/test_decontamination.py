@@ -44,7 +44,9 @@ def test_seeds_miss_no_alignment_of_an_edited_item(frame, shard_words):
         for item_id, item in enumerate(items)
         if (score := textbook_score(item.split(), text.split())) >= len(item.split())
     ]
-    found = find_leaks(frame(enumerate(texts), DOCS), frame(enumerate(items), ITEMS), 0.5, shard_words)
+    found = find_leaks(
+        frame(enumerate(texts), DOCS), frame(enumerate(items), ITEMS), 0.5, shard_words
+    )
     assert sorted_rows(found.select("doc_id", "item_id", "score")) == expected
     assert 40 < len(expected) < 70
 
@@ -52,7 +54,9 @@ def test_seeds_miss_no_alignment_of_an_edited_item(frame, shard_words):
 def test_odd_rows_long_items_and_an_item_that_is_everywhere(cluttered, large_scale):
     pick = random.Random(3)
     common, rare, long = prose(pick, 20), "Él dijo: “ça va” – the cat’s 9 lives", prose(pick, 1_000)
-    items = [(1, common), (9, common.upper()), (None, rare), (3, long), (4, None), (5, ""), (6, "one")]
+    items = [
+        (1, common), (9, common.upper()), (None, rare), (3, long), (4, None), (5, ""), (6, "one")
+    ]
     halves = " ".join(common.split()[:7]), " ".join(common.split()[7:14])
     clean = [*enumerate([*ODD_TEXTS, *halves]), (None, "no id"), (100, "same id, other text")]
     leaked = [
@@ -60,7 +64,9 @@ def test_odd_rows_long_items_and_an_item_that_is_everywhere(cluttered, large_sca
         (None, "ÉL DIJO \"ÇA VA\" - the cat's 9 lives"),
         (101, f"{prose(pick, 100_000)} {' '.join(long.split()[430:600])}"),
     ]
-    docs, benchmark = cluttered(clean + leaked, DOCS, large_scale), cluttered(items, ITEMS, large_scale)
+    docs, benchmark = cluttered(clean + leaked, DOCS, large_scale), cluttered(
+        items, ITEMS, large_scale
+    )
     assert sorted_rows(find_leaks(docs, benchmark)) == [
         (None, None, 1.0, 18, 0, 9),
         *[(100, 1, 1.0, 40, 0, 20)] * 200,
@@ -71,4 +77,5 @@ def test_odd_rows_long_items_and_an_item_that_is_everywhere(cluttered, large_sca
 
 
 def test_an_empty_benchmark_drops_nothing(frame):
-    assert sorted_rows(drop_contaminated(frame([(1, "a b c")], DOCS), frame([], ITEMS))) == [(1, "a b c")]
+    kept = drop_contaminated(frame([(1, "a b c")], DOCS), frame([], ITEMS))
+    assert sorted_rows(kept) == [(1, "a b c")]

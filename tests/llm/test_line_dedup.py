@@ -19,7 +19,9 @@ def plainly_cleaned(rows, indexed, min_docs: int) -> Counter:
     def key(line: str) -> bytes:
         return line.encode().strip().lower()
 
-    counts = Counter(one for _, text in indexed for one in set(map(key, (text or "").split("\n"))) if one)
+    counts = Counter(
+        one for _, text in indexed for one in set(map(key, (text or "").split("\n"))) if one
+    )
     cleaned = Counter()
     for doc_id, text in rows:
         lines = (text or "").split("\n")
@@ -44,9 +46,13 @@ def test_a_full_filter_says_so():
 
 
 def test_odd_rows(cluttered, large_scale):
-    menus = ["Menu\n\nown\r\nÉ", " \tMENU\v\n\né\nmenu", "\nmenu\f\nÉ\n", "menu", "twice\ntwice\ntwice"]
+    menus = [
+        "Menu\n\nown\r\nÉ", " \tMENU\v\n\né\nmenu", "\nmenu\f\nÉ\n", "menu", "twice\ntwice\ntwice"
+    ]
     long = "\n".join(f"line {n}" if n % 2 else "Menu" for n in range(60_000))
-    rows = [*enumerate([*ODD_TEXTS, *menus, long]), (None, "menu\nx"), (None, None), *[(4, "one")] * 2]
+    rows = [
+        *enumerate([*ODD_TEXTS, *menus, long]), (None, "menu\nx"), (None, None), *[(4, "one")] * 2
+    ]
     cleaned = drop_common_lines(cluttered(rows, DOCS, large_scale), min_docs=3)
     assert Counter(rows_of(cleaned.select(RESULT))) == plainly_cleaned(rows, rows, 3)
     assert {"row", "identity"} < set(cleaned.columns)
@@ -71,11 +77,15 @@ def test_deleting_documents_undoes_adding_them(spark, frame, tmp_path):
     shrunk = grown.delete(second)
     check(shrunk, rows[:20])
     assert sorted_rows(shrunk.counts) == sorted_rows(small.counts)
-    marks = [np.count_nonzero(np.frombuffer(row.buckets, "<u2")) for row in shrunk.filters.collect()]
+    marks = [
+        np.count_nonzero(np.frombuffer(row.buckets, "<u2")) for row in shrunk.filters.collect()
+    ]
     assert sum(marks) == small.counts.where("n_docs >= 3").count()
     with pytest.raises(ValueError, match="deleted more often"):
         shrunk.delete(second)
 
 
 def test_sample_documents(spark, sample):
-    assert_matches_sql(queries.common_lines(spark, sample.folder), queries.COMMON_LINES_SQL, sample.folder)
+    assert_matches_sql(
+        queries.common_lines(spark, sample.folder), queries.COMMON_LINES_SQL, sample.folder
+    )

@@ -20,9 +20,13 @@ def shingles(text: str | None) -> set:
 
 def all_pairs_groups(rows) -> Counter:
     sets = [(doc_id, shingles(text)) for doc_id, text in rows]
-    usable = [(doc_id, {hash(one) for one in own}) for doc_id, own in sets if own and doc_id is not None]
+    usable = [
+        (doc_id, {hash(one) for one in own}) for doc_id, own in sets if own and doc_id is not None
+    ]
     links = [
-        (a, b) for (a, x), (b, y) in combinations(usable, 2) if 7 * len(x & y) >= 3 * (len(x) + len(y))
+        (a, b)
+        for (a, x), (b, y) in combinations(usable, 2)
+        if 7 * len(x & y) >= 3 * (len(x) + len(y))
     ]
     labels = smallest_reachable([doc_id for doc_id, _ in rows], links)
     return Counter((n, len(own), labels[n], labels[n] == n) for n, own in sets)
@@ -60,7 +64,11 @@ def test_sample_documents(spark, sample):
 
 
 def test_shingle_sets_tell_long_words_apart():
-    words = [("w" * length)[:at] + "x" + "w" * (length - at) for length in range(70) for at in range(length)]
+    words = [
+        ("w" * length)[:at] + "x" + "w" * (length - at)
+        for length in range(70)
+        for at in range(length)
+    ]
     texts = [word.encode() for word in {*words, "w", "w\0"}]
     assert len(set(np.concatenate(minhash.shingle_sets(texts, 5)))) == len(texts)
 

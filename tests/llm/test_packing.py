@@ -69,12 +69,19 @@ def test_odd_documents_can_be_read_back(cluttered, large_scale, word_vocabulary,
     rows = [*enumerate(texts), (None, "no id"), (None, "no id"), (4, "one"), (4, "two words")]
     pieces = cut_pieces(cluttered(rows, DOCS, large_scale), word_vocabulary, 64, end_id=0)
     packed = pack(pieces.selectExpr("*", "'x' AS offset", "1 AS rank", "2 AS row"), 64)
-    placed, made = packed.collect(), {row.sequence_id: row.ids for row in sequences(packed).collect()}
+    placed, made = packed.collect(), {
+        row.sequence_id: row.ids for row in sequences(packed).collect()
+    }
 
     assert checked_bins(placed, 64) == bins_item_by_item([row.length for row in placed], 64)
     assert {(row.rank, row.row) for row in placed} == {(1, 2)}
     found = [
-        (row.doc_id, row.piece, row.start, made[row.sequence_id][4 * row.offset :][: 4 * row.length])
+        (
+            row.doc_id,
+            row.piece,
+            row.start,
+            made[row.sequence_id][4 * row.offset :][: 4 * row.length],
+        )
         for row in placed
     ]
     assert Counter(found) == Counter(

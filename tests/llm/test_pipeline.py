@@ -36,7 +36,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, cluttered, tmp_path, l
     texts = clean | {n: f"{clean[n]}\n{footer}" for n in range(12)}
     texts |= {n: f"{prose(50)} idiot {prose(50)}" for n in range(200, 240)} | {240: "you 1d10t"}
     # The first of these becomes a near copy only once the footer is gone.
-    texts |= {300: edited(pick, clean[0], 1), 301: clean[50], 400: f"{prose(80)} {edited(pick, item, 3)}"}
+    texts |= {
+        300: edited(pick, clean[0], 1), 301: clean[50], 400: f"{prose(80)} {edited(pick, item, 3)}"
+    }
     labels = [(n, 1, int(n >= 200)) for n in texts if n < 240]
     folder = write_tables(tmp_path, labels=labels, benchmark=[(1, item)])
 

@@ -10,7 +10,14 @@ from hashlib import sha256
 import pytest
 
 from plotlex.llm import queries
-from plotlex.llm.secret_scan import ALLOW_LIST, CLASSES, RULES, Scanner, scan_secrets, window_entropies
+from plotlex.llm.secret_scan import (
+    ALLOW_LIST,
+    CLASSES,
+    RULES,
+    Scanner,
+    scan_secrets,
+    window_entropies,
+)
 from tests.compare import table_rows
 from tests.llm.corpus import DOCS, ODD_TEXTS, prose
 
@@ -81,7 +88,11 @@ def test_odd_rows_and_offsets_in_code_points(cluttered):
 
 def test_sample_documents(spark, sample):
     assignment = r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
-    rules = {"assign": (assignment, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
+    rules = {
+        "assign": (assignment, 2, 6),
+        "access": ("AKIA[A-Z0-9]+", 0, 20),
+        "hex": ("[0-9a-f]+", 0, 24),
+    }
     texts = {row[0]: row[1] for row in table_rows(sample.folder, "documents")}
     rows = queries.secret_spans(spark, sample.folder).collect()
     assert len(rows) == len(texts) and any(row.n_entropy for row in rows)

@@ -56,7 +56,9 @@ def test_odd_vectors_and_a_crowded_cell_in_small_tiles(cluttered, large_scale, m
     generator = np.random.default_rng(4)
     centres = units(generator.normal(size=(30, 16)))
     crowd = turned(generator, centres[[0] * 120], 0.975)
-    vectors = np.vstack([centres, crowd, crowd[[0] * 50], 1e200 * centres[:3], 1e-200 * centres[:3]])
+    vectors = np.vstack(
+        [centres, crowd, crowd[[0] * 50], 1e200 * centres[:3], 1e-200 * centres[:3]]
+    )
     ids = [*generator.permutation(len(vectors) - 1).tolist(), 7]
     scaled = units(vectors / np.abs(vectors).max(axis=1, keepdims=True))
     linked = scaled @ scaled.T >= 0.95

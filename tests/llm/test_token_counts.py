@@ -44,7 +44,9 @@ def test_the_overlap_widens_over_a_stretch_without_boundaries(word_vocabulary, l
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(parts=st.lists(st.sampled_from(FRAGMENTS) | st.text(st.characters(codec="latin-1")) | st.text()))
+@given(
+    parts=st.lists(st.sampled_from(FRAGMENTS) | st.text(st.characters(codec="latin-1")) | st.text())
+)
 def test_remembered_words_give_the_librarys_ids(word_vocabulary, library_ids, parts):
     text = "".join(parts)
     assert load_encoder(word_vocabulary).ids(text.encode()) == as_bytes(library_ids(text))
@@ -57,10 +59,13 @@ def test_forgetting_words_changes_nothing(word_vocabulary, library_ids, monkeypa
 
 
 def test_odd_rows_are_counted_one_by_one(cluttered, word_vocabulary, library_ids):
-    rows = [*enumerate(ODD_TEXTS), (None, "no id"), (4, "one"), (50, prose(random.Random(1), 40_000))]
+    rows = [
+        *enumerate(ODD_TEXTS), (None, "no id"), (4, "one"), (50, prose(random.Random(1), 40_000))
+    ]
     counted = count_tokens(cluttered(rows, DOCS), word_vocabulary)
     assert rows_of(counted.select("doc_id", "n_bytes", "n_tokens", "_added")) == [
-        (doc_id, len((text or "").encode()), len(library_ids(text)), "extra") for doc_id, text in rows
+        (doc_id, len((text or "").encode()), len(library_ids(text)), "extra")
+        for doc_id, text in rows
     ]
 
 
