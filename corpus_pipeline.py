@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of corpus tables. It works
-on all that the stage before it kept, and all stages but the last return the columns of ``docs``.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of corpus tables. It
+works on all that the stage before it kept, and all stages but the last return the columns of
+``docs``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,5 +74,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
-    """Id and text beside the whole row, so that no column of an operator replaces one of the row."""
+    """Id and text beside the whole row, so that no operator replaces a column of the row."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
