@@ -151,8 +151,7 @@ def _validate(args: argparse.Namespace) -> None:
     spark, dump = _spark(), Dump(args.base)
     target = file_jobs.output_folder(spark, dump, args.output)
     verdicts = quality.line_verdicts(*[read_lines(spark, dump.path(name)) for name in PARSERS])
-    write_table(quality.suspect_lines(verdicts), target)
-    _print_report(quality.count_verdicts(verdicts).orderBy("input_name", "verdict"))
+    _print_report(quality.store_suspects(verdicts, target).orderBy("input_name", "verdict"))
 
 
 def _load(args: argparse.Namespace) -> None:

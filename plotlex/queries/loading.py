@@ -1,4 +1,4 @@
-"""Loading the raw files into tables, and checking them first."""
+"""Loading the raw files into tables, checking them first, and reporting straight from them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,10 +12,11 @@ from plotlex.queries.shared_sql import (
     TAGGED,
     WORD,
 )
-from plotlex.reports import quality
+from plotlex.reports import demographics, quality
 from plotlex.sources import scratch
 from plotlex.sources.dump import Dump
-from plotlex.sources.tables import Tables, write_table
+from plotlex.sources.lines import read_lines
+from plotlex.sources.tables import Tables
 
 
 def _load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -80,11 +81,39 @@ SELECT f[1] AS id, f[9] AS actor, nullif(f[4], '') AS character_name,
 FROM character_fields WHERE len(f) >= 9"""
 
 
+def cast_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report the casts' gender balance and ages by country and decade, from the raw files."""
+    inputs = ["movie_lines", "character_lines"]
+    dump = Dump.from_tables(Tables(spark, tables_dir), *inputs)
+    return demographics.cast_demographics(*[read_lines(spark, dump.path(name)) for name in inputs])
+
+
+CAST_DEMOGRAPHICS_SQL = f"""
+WITH {DUMP_FIELDS},
+years AS (
+    SELECT f[1] AS id, min({_shaped_sql("f[4]", _DATE, "INTEGER")}) // 10 * 10 AS decade
+    FROM movie_fields GROUP BY id HAVING decade IS NOT NULL
+),
+countries AS (
+    SELECT DISTINCT *
+    FROM (SELECT f[1] AS id, unnest({_names_sql("f[8]")}) AS country FROM movie_fields)
+),
+parts AS (
+    SELECT f[1] AS id, nullif(f[6], '') AS gender,
+           {_shaped_sql("f[10]", "([0-9]{1,3})", "DOUBLE")} AS age
+    FROM (SELECT string_split(rtrim(line, chr(9)), chr(9)) AS f FROM character_lines GROUP BY line)
+    WHERE len(f) >= 9
+)
+SELECT country, decade, gender, count(*) AS n_roles,
+       count(*) / sum(count(*)) OVER (PARTITION BY country, decade) AS role_share,
+       median(age) AS median_age
+FROM parts JOIN years USING (id) JOIN countries USING (id) GROUP BY country, decade, gender"""
+
+
 def input_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count input lines by file and verdict, and store those that would fail or join wrongly."""
     verdicts = quality.line_verdicts(*map(Tables(spark, tables_dir).scan, PARSERS))
-    write_table(quality.suspect_lines(verdicts), scratch.new_folder(spark, "suspect-lines"))
-    return quality.count_verdicts(verdicts)
+    return quality.store_suspects(verdicts, scratch.new_folder(spark, "suspect-lines"))
 
 
 INPUT_VALIDATION_REPORT_SQL = f"""

@@ -6,8 +6,9 @@ from plotlex.network import casts
 from plotlex.network.communities import communities
 from plotlex.network.components import components
 from plotlex.network.distances import distances
+from plotlex.network.matching import match_credits
 from plotlex.network.pagerank import pagerank
-from plotlex.queries.shared_sql import ROLES
+from plotlex.queries.shared_sql import ROLES, WORD
 from plotlex.sources.tables import Tables
 
 
@@ -43,3 +44,37 @@ def actor_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
 def actor_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Divide actors into circles that often work together."""
     return communities(Tables(spark, tables_dir)["credits"])
+
+
+def credit_actor_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identify the actor behind each credit that has only a name, by whom they have worked with."""
+    return match_credits(Tables(spark, tables_dir)["credits"])
+
+
+CREDIT_ACTOR_MATCHING_SQL = f"""
+WITH {ROLES},
+named AS (
+    SELECT DISTINCT movie_id, actor, actor_id,
+           list_transform(regexp_extract_all(actor, {WORD}), word -> lower(word)) AS name
+    FROM credits WHERE movie_id IS NOT NULL AND len(name) > 0
+),
+candidates AS (
+    SELECT DISTINCT asked.movie_id, asked.actor, known.actor_id
+    FROM named asked LEFT JOIN named known ON known.name = asked.name AND known.actor_id IS NOT NULL
+    WHERE asked.actor_id IS NULL
+),
+supported AS (
+    SELECT *, CASE WHEN actor_id IS NOT NULL THEN (
+        SELECT count(DISTINCT here.actor_id)
+        FROM roles own JOIN roles met USING (movie_id)
+        JOIN roles here ON here.actor_id = met.actor_id
+        WHERE own.actor_id = c.actor_id AND own.movie_id <> c.movie_id
+          AND here.movie_id = c.movie_id AND here.actor_id <> c.actor_id
+    ) END AS own_support
+    FROM candidates c
+)
+SELECT movie_id, actor, count(actor_id) AS n_candidates, best AS support,
+       CASE WHEN count(*) FILTER (own_support = best) = 1
+            THEN arg_max(actor_id, own_support) END AS actor_id
+FROM (SELECT *, max(own_support) OVER (PARTITION BY movie_id, actor) AS best FROM supported)
+GROUP BY movie_id, actor, best"""

@@ -1,12 +1,13 @@
 """Checks to run on a dump and its stop list before trusting the results."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from plotlex.functions import fields, text
 from plotlex.operators.counts import add_up, count_by_word, stack, sum_or_zero
 from plotlex.operators.tokens import mark_stop_words, word_rows
-from plotlex.sources.dump import ACTOR_FIELDS, TITLE_FIELDS, parse_plots, parse_tsv
+from plotlex.sources.dump import ACTOR_FIELDS, FILE_NAMES, TITLE_FIELDS, parse_plots, parse_tsv
+from plotlex.sources.tables import write_table
 
 OK = "ok"
 
@@ -51,14 +52,17 @@ def _record_verdict(value_position: int) -> Column:
     )
 
 
-def suspect_lines(verdicts: DataFrame) -> DataFrame:
-    """The rows of :func:`line_verdicts` that need a look."""
-    return verdicts.where(F.col("verdict") != OK)
+def store_suspects(verdicts: DataFrame, path: str) -> DataFrame:
+    """Write the :func:`line_verdicts` that need a look; return ``(input_name, verdict, n_lines)``.
 
-
-def count_verdicts(verdicts: DataFrame) -> DataFrame:
-    """``(input_name, verdict, n_lines)``."""
-    return verdicts.groupBy("input_name", "verdict").agg(F.count("*").alias("n_lines"))
+    The lines are parsed once. The good ones are counted in passing, the others from their table.
+    """
+    good, is_ok = Observation(), F.col("verdict") == OK
+    totals = [F.count_if(is_ok & (F.col("input_name") == name)).alias(name) for name in FILE_NAMES]
+    suspects = write_table(verdicts.observe(good, *totals).where(~is_ok), path)
+    counted = suspects.groupBy("input_name", "verdict").agg(F.count("*").alias("n_lines"))
+    passed = [(name, OK, n_lines) for name, n_lines in good.get.items() if n_lines]
+    return counted.union(verdicts.sparkSession.createDataFrame(passed, counted.schema))
 
 
 def unmatched_ids(
