@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from plotlex.llm.alignment import MATCH, align
 from plotlex.llm.batches import Texts, columns_of, count_over, expand
 from plotlex.llm.words import AT_PUNCTUATION, KeySet, Words, distinct, fold, ngrams, slots
+from plotlex.operators.ranking import first_per_group
 from plotlex.operators.skew import bounded_join
 from plotlex.sources.scratch import Stored
 
@@ -31,15 +32,16 @@ SEED_WORDS = 3
 # A trigram is rare from this surprisal on, and if no more than this many items have it.
 _RARE_BITS, _RARE_ITEMS = 24, 8
 
-# An alignment must be worth this many matching words, or be a whole shorter item.
-_LEAST_MATCHES = 8
+# An alignment worth fewer matching words than the first number is a leak only if it is a whole
+# item. One worth the second is a leak however long the item is.
+_LEAST_MATCHES, _SURE_MATCHES = 8, 16
 
 # Longer items are sought in stretches of this many words, each overlapping the last by half.
 _STRETCH_WORDS = 100
 
 _WORD_COUNTERS = 1 << 20
 
-_LEAK_COLUMNS = "item_id bigint, similarity double, score bigint, start_word bigint, end_word bigint"
+_LEAK = "item_id bigint, similarity double, score bigint, start_word bigint, end_word bigint"
 
 
 def find_leaks(
@@ -50,13 +52,17 @@ def find_leaks(
     ``benchmark`` has ``item_id`` and ``text``. Words are compared without case and punctuation.
     ``score`` is that of the best alignment: 2 for an equal word, -1 for any edit. ``similarity`` is
     its share of a verbatim copy's score, so 0.5 is half of the item, or all of it with every third
-    word replaced. An item of over 100 words is judged by its best stretch of 100.
+    word replaced. An alignment worth 16 equal words counts whatever its share. An item of over 100
+    words is judged by its best stretch of 100.
 
     Clean documents have no row, nor have null and empty texts. Items of fewer than three words
-    match nothing, and items or stretches with the same words go by their smallest id. Every row of
-    ``docs`` is searched on its own, whatever its id. Other columns are ignored.
+    match nothing, and items or stretches with the same words go by their smallest id. Rows with the
+    same id and text are reported once, and of equal alignments the first is. Null ids are carried
+    along, and other columns are ignored.
     """
-    return _leaks(docs, benchmark, min_similarity, shard_words).drop("text_hash")
+    leaks = _leaks(docs, benchmark, min_similarity, shard_words)
+    best_first = [F.desc("similarity"), "start_word", F.desc("score"), "end_word"]
+    return first_per_group(leaks, ["doc_id", "text_hash", "item_id"], best_first).drop("text_hash")
 
 
 def drop_contaminated(
@@ -93,10 +99,10 @@ def _leaks(
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
 
     def search(shard: int) -> DataFrame:
-        own = stretches.rows.where(F.pmod(F.xxhash64("item_id"), F.lit(n_shards)) == shard)
+        own = stretches.rows.where(F.pmod(F.xxhash64("words"), F.lit(n_shards)) == shard)
         index = _SeedIndex(own.toArrow().sort_by("words"), surprisal)
         matches = partial(index.matches, min_similarity=min_similarity)
-        return expand(texts, matches, _LEAK_COLUMNS, ["doc_id", "text_hash"])
+        return expand(texts, matches, _LEAK, ["doc_id", "text_hash"])
 
     leaks = reduce(DataFrame.union, map(search, range(n_shards)))
     stretches.discard()
@@ -115,9 +121,8 @@ class _SeedIndex:
 
         postings = [np.empty((3, 0), np.int64)]
         for number, (words, own) in enumerate(zip(self._words, grams)):
-            bits = np.convolve(
-                surprisal[slots(words, len(surprisal))], np.ones(SEED_WORDS), "valid"
-            )
+            word_bits = surprisal[slots(words, len(surprisal))]
+            bits = np.convolve(word_bits, np.ones(SEED_WORDS), "valid")
             codes = np.searchsorted(known, own)
             places = _rarest(bits, n_stretches[codes])
             postings.append(np.stack(np.broadcast_arrays(codes[places], number, places)))
@@ -126,20 +131,21 @@ class _SeedIndex:
         self._seeds = KeySet(known[used])
 
     def matches(self, texts: Texts, min_similarity: float) -> list:
-        """``(text, item_id, similarity, score, start, end)`` for each pair's best alignment."""
+        """``(text, item_id, similarity, score, start, end)`` for each passage that aligns."""
         words = _words(texts)
-        hashes, best = words.hashes(), {}
+        hashes, found = words.hashes(), []
         for row, stretch, start, end in self._passages(hashes, words.bounds):
             item, passage = self._words[stretch], hashes[start:end]
-            needed = max(min_similarity * len(item), min(len(item), _LEAST_MATCHES))
+            enough = min(min_similarity * len(item), _SURE_MATCHES)
+            needed = max(enough, min(len(item), _LEAST_MATCHES))
             in_passage = set(passage.tolist())
             if sum(word in in_passage for word in item.tolist()) < needed:
                 continue
             score, *span = align(item, passage)
-            pair, similarity = (row, self._items[stretch]), score / (MATCH * len(item))
-            if score >= MATCH * needed and similarity > best.get(pair, (0,))[0]:
-                best[pair] = similarity, score, *(at + start - words.bounds[row] for at in span)
-        return columns_of([(*pair, *alignment) for pair, alignment in best.items()], 6)
+            if score >= MATCH * needed:
+                place = [at + start - words.bounds[row] for at in span]
+                found.append((row, self._items[stretch], score / MATCH / len(item), score, *place))
+        return columns_of(found, 6)
 
     def _passages(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[list[int]]:
         """``[text, stretch, start, end]``: where seeds put a stretch, with room on each side."""
@@ -152,9 +158,8 @@ class _SeedIndex:
         passage = None
         for row, stretch, begins in np.unique(np.stack(diagonals, axis=1), axis=0).tolist():
             length = len(self._words[stretch])
-            start, end = max(begins - length, bounds[row]), min(
-                begins + 2 * length, bounds[row + 1]
-            )
+            start = max(begins - length, bounds[row])
+            end = min(begins + 2 * length, bounds[row + 1])
             if passage and passage[:2] == [row, stretch] and start <= passage[3]:
                 passage[3] = end
                 continue

@@ -42,7 +42,7 @@ def test_seeds_miss_no_alignment_of_an_edited_item(frame, shard_words):
         (doc_id, item_id, score)
         for doc_id, text in enumerate(texts)
         for item_id, item in enumerate(items)
-        if (score := textbook_score(item.split(), text.split())) >= len(item.split())
+        if (score := textbook_score(item.split(), text.split())) >= min(len(item.split()), 32)
     ]
     found = find_leaks(
         frame(enumerate(texts), DOCS), frame(enumerate(items), ITEMS), 0.5, shard_words
@@ -60,17 +60,21 @@ def test_odd_rows_long_items_and_an_item_that_is_everywhere(cluttered, large_sca
     halves = " ".join(common.split()[:7]), " ".join(common.split()[7:14])
     clean = [*enumerate([*ODD_TEXTS, *halves]), (None, "no id"), (100, "same id, other text")]
     leaked = [
-        *[(100, common)] * 200,
+        *[(100, common)] * 3,
         (None, "ÉL DIJO \"ÇA VA\" - the cat's 9 lives"),
         (101, f"{prose(pick, 100_000)} {' '.join(long.split()[430:600])}"),
+        (102, " ".join(long.split()[700:720])),
+        *[(doc_id, common) for doc_id in range(200, 400)],
     ]
     docs, benchmark = cluttered(clean + leaked, DOCS, large_scale), cluttered(
         items, ITEMS, large_scale
     )
     assert sorted_rows(find_leaks(docs, benchmark)) == [
         (None, None, 1.0, 18, 0, 9),
-        *[(100, 1, 1.0, 40, 0, 20)] * 200,
+        (100, 1, 1.0, 40, 0, 20),
         (101, 3, 1.0, 200, 100_020, 100_120),
+        (102, 3, 0.2, 40, 0, 20),
+        *[(doc_id, 1, 1.0, 40, 0, 20) for doc_id in range(200, 400)],
     ]
     kept = drop_contaminated(docs, benchmark)
     assert sorted_rows(kept) == sorted_rows(cluttered(clean, DOCS))
