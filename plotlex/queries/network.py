@@ -55,7 +55,7 @@ CREDIT_ACTOR_MATCHING_SQL = f"""
 WITH {ROLES},
 named AS (
     SELECT DISTINCT movie_id, actor, actor_id,
-           list_transform(regexp_extract_all(actor, {WORD}), word -> lower(word)) AS name
+           list_transform(regexp_extract_all(actor, {WORD}), lambda word: lower(word)) AS name
     FROM credits WHERE movie_id IS NOT NULL AND len(name) > 0
 ),
 candidates AS (
