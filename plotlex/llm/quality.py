@@ -25,6 +25,10 @@ _SIGNS = (1, -1, 1, -1)
 # The mean word vector, which is meaning and shape; then cohesion, sameness and log length.
 _N_FEATURES = 2 * _DIMENSIONS + 3
 
+# The total spread with which the meaning and the shape enter the network; other inputs have 1.
+# Meaning mostly tells a text's language and subject, which few examples must not tie to its label.
+_MEANING_SPREAD, _SHAPE_SPREAD = 1, 3
+
 # A long text is pooled this many words at a time.
 _POOLED_AT_ONCE = 1 << 14
 
@@ -123,7 +127,7 @@ class Network:
         self._outer_bias = np.zeros(1)
         self._centre, self._scale, self.temperature = 0.0, 1.0, 1.0
         if len(labels):
-            self._centre, self._scale = features.mean(axis=0), features.std(axis=0) + 1e-3
+            self._centre, self._scale = features.mean(axis=0), _input_scales(features)
             kept_back = np.arange(len(labels)) % 5 == 4
             self._train(features[~kept_back], labels[~kept_back], random)
             self.temperature = best_temperature(self.logits(features[kept_back]), labels[kept_back])
@@ -171,6 +175,15 @@ def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(min(np.geomspace(0.1, 10, 201), key=loss))
 
 
+def _input_scales(features: np.ndarray) -> np.ndarray:
+    """What to divide each feature by. The dimensions of a pooled vector are scaled together."""
+    scales = features.std(axis=0) + 1e-3
+    meaning, shape, _ = np.split(scales, [_DIMENSIONS, 2 * _DIMENSIONS])
+    meaning[:] = np.linalg.norm(meaning) / _MEANING_SPREAD
+    shape[:] = np.linalg.norm(shape) / _SHAPE_SPREAD
+    return scales
+
+
 def _add_contexts(texts: Texts, table: np.ndarray) -> None:
     words = Words(texts, AT_WHITE_SPACE)
     meanings, same_text = slots(words.hashes(), _WORD_SLOTS), np.diff(words.owners()) == 0
