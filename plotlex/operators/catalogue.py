@@ -6,7 +6,7 @@ Joining these instead of the raw tables keeps a re-release or a second role from
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plotlex.operators.skew import hot_keys, salted_join
+from plotlex.operators.skew import HotKeys, hot_keys, salted_join
 
 # A plot is about this many words, which is its weight when looking for hot movies.
 _WORDS_PER_PLOT = 100
@@ -52,7 +52,7 @@ def roles(credits: DataFrame) -> DataFrame:
     return identified(credits).select("movie_id", "actor_id").distinct()
 
 
-def hot_movies(plots: DataFrame) -> list:
+def hot_movies(plots: DataFrame) -> HotKeys:
     """The movies with too much text for one task, judged by their ids alone."""
     return hot_keys(plots, "movie_id", _WORDS_PER_PLOT)
 

@@ -21,8 +21,8 @@ from plotlex import settings
 from plotlex.sources import paths
 from plotlex.sources.scratch import Stored
 
-# Any key beyond the heaviest thousand has under a thousandth of the work, and is joined unsplit.
-_MAX_HOT_KEYS = 1000
+# Up to this many hot keys are written into the plan. More of them are joined as a table.
+_LISTED_HOT_KEYS = 1000
 
 # Enough salts that hashing them onto a few tasks comes out even.
 _MIN_SALTS = 32
@@ -30,9 +30,11 @@ _MIN_SALTS = 32
 # Roughly what a narrow row takes in a Parquet file.
 _BYTES_PER_ROW = 16
 
+HotKeys = Sequence | Stored
 
-def hot_keys(rows: DataFrame, key: str, weight: Column | str | int = 1) -> list:
-    """The values of ``key`` that have too many rows for one task.
+
+def hot_keys(rows: DataFrame, key: str, weight: Column | str | int = 1) -> HotKeys:
+    """The values of ``key`` that have too many rows for one task: a list, or a table of many.
 
     ``weight`` is the number of rows that each row stands for. It lets a small or cheap table
     speak for a large one. This runs a Spark job, unless the weight is a constant and all the files
@@ -44,7 +46,8 @@ def hot_keys(rows: DataFrame, key: str, weight: Column | str | int = 1) -> list:
         return []
     amount = F.lit(weight) if is_constant else weight
     sizes = rows.groupBy(key).agg(F.sum(amount).alias("_size")).where(F.col("_size") > too_many)
-    return [row[key] for row in sizes.orderBy(F.desc("_size"), key).take(_MAX_HOT_KEYS)]
+    heaviest = [row[key] for row in sizes.orderBy(F.desc("_size"), key).take(_LISTED_HOT_KEYS + 1)]
+    return heaviest if len(heaviest) <= _LISTED_HOT_KEYS else Stored(sizes.select(key))
 
 
 def salted_join(
@@ -54,7 +57,7 @@ def salted_join(
     how: str = "inner",
     *,
     spread_by: str,
-    hot: Sequence | None = None,
+    hot: HotKeys | None = None,
     also_on: Sequence[str] = (),
 ) -> DataFrame:
     """Join on ``key`` and ``also_on``, spreading the rows of hot keys over many tasks.
@@ -68,17 +71,30 @@ def salted_join(
     hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
         return rows.join(lookup, [key, *also_on], how)
-    is_hot = F.col(key).isin([value for value in hot if value is not None])
-    if None in hot:
-        is_hot |= F.col(key).isNull()
     # Further join columns already spread a key, and mean more lookup rows to copy.
-    tasks = 0 if also_on else settings.shuffle_partitions(rows.sparkSession)
-    salts = F.when(is_hot, max(tasks, _MIN_SALTS)).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    n_salts = max(0 if also_on else settings.shuffle_partitions(rows.sparkSession), _MIN_SALTS)
+    many, few = (_with_salts(side, key, hot, n_salts) for side in (rows, lookup))
+    salted = many.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.col("_salt")).cast("int"))
+    copied = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salt") - 1)))
     return salted.join(copied, [key, *also_on, "_salt"], how).drop("_salt")
 
 
+def _with_salts(rows: DataFrame, key: str, hot: HotKeys, n_salts: int) -> DataFrame:
+    """Add ``_salt``, the number of salts that the row's key has."""
+    if isinstance(hot, Stored):
+        keys = hot.rows.toDF("_hot")
+        # One row stands for a task's worth of rows, so only trillions of those fail this check.
+        if hot.count <= settings.BROADCAST_ROWS.get(rows.sparkSession):
+            keys = F.broadcast(keys)
+        rows = rows.join(keys, F.col(key) == F.col("_hot"), "left")
+        is_hot = F.col(key).eqNullSafe(F.col("_hot"))
+    else:
+        is_hot = F.col(key).isin([value for value in hot if value is not None])
+        if None in hot:
+            is_hot |= F.col(key).isNull()
+    return rows.withColumn("_salt", F.when(is_hot, n_salts).otherwise(1)).drop("_hot")
+
+
 def bounded_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -87,7 +103,7 @@ def bounded_join(
     *,
     at_most: int,
     spread_by: str,
-    hot: Sequence | None = None,
+    hot: HotKeys | None = None,
     also_on: Sequence[str] = (),
 ) -> DataFrame:
     """Join a lookup of fixed-width rows that is known to have ``at_most`` that many.
@@ -109,7 +125,7 @@ def join_stored(
 
 
 def with_totals(
-    rows: DataFrame, key: str, *totals: Column, spread_by: str, hot: Sequence | None = None
+    rows: DataFrame, key: str, *totals: Column, spread_by: str, hot: HotKeys | None = None
 ) -> DataFrame:
     """Add aggregates over all rows of the same key, as a window would do in one task per key.
 

@@ -74,6 +74,14 @@ def test_a_hot_key_is_spread_over_tasks(frame, large_scale):
     assert largest_task_share(skew.salted_join(rows, lookup, "key", spread_by="n")) < 0.6
 
 
+def test_any_number_of_hot_keys_is_spread(large_scale):
+    rows = large_scale.range(1_500 * 20).selectExpr("id % 1500 AS key", "id")
+    lookup = large_scale.range(1_500).toDF("key")
+    joined = skew.salted_join(rows, lookup, "key", spread_by="id")
+    placed = rows_of(joined.select("key", F.spark_partition_id()))
+    assert len(placed) == 30_000 and min(Counter(key for key, _ in set(placed)).values()) > 1
+
+
 def test_a_tiled_join_is_whole_and_spread(frame, large_scale):
     left = frame(SKEWED[340:], "key string, n int", large_scale)
     right = frame(SKEWED[370:], "key string, m int", large_scale)
