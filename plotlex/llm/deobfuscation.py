@@ -53,6 +53,9 @@ _WORD_START = sum(_BOUNDARY << _SYMBOL_BITS * n for n in range(_ORDER - 1))
 
 _LETTER, _LOOK_ALIKE, _SIGN, _SPACER = 1, 2, 3, 4
 
+# A decoder remembers the readings of this many stretches of up to this many bytes.
+_REMEMBERED_STRETCHES, _REMEMBERED_BYTES = 100_000, 64
+
 
 def _byte_table(values: dict[str, int], other_ascii: int, not_ascii: int) -> bytes:
     """A translation that gives the characters of each key its value."""
@@ -106,7 +109,7 @@ class Decoder:
 
     def __init__(self, model: np.ndarray):
         self._model, self._costs = model, memoryview(model)
-        self._read = lru_cache(maxsize=100_000)(self._viterbi)
+        self._recall = lru_cache(maxsize=_REMEMBERED_STRETCHES)(self._viterbi)
 
     @classmethod
     def of(cls, model: np.ndarray) -> "Decoder":
@@ -120,7 +123,8 @@ class Decoder:
         folded = [fold(text).replace(b"\0", b" ") for text in texts]
         joined, parts, done = b"\0".join(folded), [], 0
         for start, end in _disguised_spans(joined):
-            parts += [joined[done:start], self._read(joined[start:end])]
+            read = self._recall if end - start <= _REMEMBERED_BYTES else self._viterbi
+            parts += [joined[done:start], read(joined[start:end])]
             done = end
         return b"".join([*parts, joined[done:]]).split(b"\0")[: len(texts)]
 

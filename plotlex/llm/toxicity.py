@@ -20,8 +20,8 @@ from plotlex.sources.scratch import Stored
 # The lengths in bytes of the word beginnings that serve as stems in any language.
 _STEM_BYTES = (4, 5, 6, 7, 8)
 
-# Bounds on the model and on what its fit collects: cues to count, cues to weigh, their postings.
-_MAX_CANDIDATES, _MAX_CUES, _MAX_POSTINGS = 500_000, 20_000, 2_000_000
+# For each cue that a model may have: the features counted, and the entries collected for the fit.
+_CANDIDATES_PER_CUE, _ENTRIES_PER_CUE = 25, 100
 
 # A cue's count is measured against this floor plus this multiple of what clean text would have.
 _FLOOR, _CHANCE_MULTIPLE = 0.3, 30
@@ -58,8 +58,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability of label 1, from the whole restored text alone.
 
-        A text without cues, as a null or empty one is, has the lowest score. Equal texts score
-        alike, and other columns are kept.
+        A text without cues, as a null or empty one is, has the lowest score. Each row is scored on
+        its own, whatever its id or length. Other columns are kept, and an empty table stays empty.
         """
 
         def probabilities(texts: Texts) -> list[np.ndarray]:
@@ -70,11 +70,14 @@ class ToxicityModel:
         return add_columns(docs, probabilities, "score double")
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_cues: int = 20_000
+) -> ToxicityModel:
     """Learn the character model from all ``docs``, and the cues from ``labels``.
 
     ``labels`` has ``doc_id`` and ``label``. At most ``max_examples`` of them are used; see
-    :func:`labelled_sample`. Copies of a text count once. Without toxic examples there are no cues,
+    :func:`labelled_sample`. Copies of a text count once. The ``max_cues`` most telling features of
+    those examples are weighed, and most get no weight. Without toxic examples there are no cues,
     and every score is below 0.5.
     """
     characters = fit_character_model(docs)
@@ -87,13 +90,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000)
         clean=F.count_if(~is_toxic),
         clean_bytes=F.sum(F.when(~is_toxic, F.octet_length("text"))),
     )
-    cues, trust = _likely_cues(examples)
+    cues, trust = _likely_cues(examples, max_cues)
     weights, bias = _fit_weights(examples, cues, trust)
     examples.discard()
     return ToxicityModel(characters, cues.only(weights > 0), weights[weights > 0], bias)
 
 
-def _likely_cues(examples: Stored) -> tuple[Cues, np.ndarray]:
+def _likely_cues(examples: Stored, max_cues: int) -> tuple[Cues, np.ndarray]:
     """The features that several toxic examples have and few clean ones, and how telling each is.
 
     That is the logarithm of a cautious ratio of the feature's shares of both classes.
@@ -101,7 +104,7 @@ def _likely_cues(examples: Stored) -> tuple[Cues, np.ndarray]:
     toxic, clean = (examples.rows.where(F.col("label") == label) for label in (1, 0))
     counted = expand(toxic, _document_counts, "feature bigint, n bigint", [])
     totals = counted.groupBy("feature").agg(F.sum("n").alias("n")).where("n > 1")
-    table = totals.orderBy(F.desc("n"), "feature").limit(_MAX_CANDIDATES).toArrow()
+    table = totals.orderBy(F.desc("n"), "feature").limit(_CANDIDATES_PER_CUE * max_cues).toArrow()
     features, order = np.unique(table["feature"].to_numpy().view(np.uint64), return_index=True)
     in_toxic, candidates = table["n"].to_numpy()[order], KeySet(features)
 
@@ -110,8 +113,8 @@ def _likely_cues(examples: Stored) -> tuple[Cues, np.ndarray]:
 
     in_clean, sizes = count_over(clean, count_candidates, len(features)), examples.measures
     trust = np.log((in_toxic + 1) / (in_clean * sizes["toxic"] / max(sizes["clean"], 1) + 1))
-    best = np.argsort(-trust, kind="stable")[:_MAX_CUES]
-    affordable = np.cumsum(in_toxic[best] + in_clean[best]) <= _MAX_POSTINGS
+    best = np.argsort(-trust, kind="stable")[:max_cues]
+    affordable = np.cumsum(in_toxic[best] + in_clean[best]) <= _ENTRIES_PER_CUE * max_cues
     chosen = np.sort(best[affordable & (trust[best] > 1)])
     return Cues(candidates, in_clean / (sizes["clean_bytes"] or 1)).only(chosen), trust[chosen]
 
