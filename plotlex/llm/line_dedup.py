@@ -86,33 +86,21 @@ class LineIndex:
 
         Every line whose key has reached the threshold is dropped, and the others are joined by LF.
         Tasks get at most ``filter_bytes`` of filters. The lines of the shards that do not fit are
-        all checked in the table, so the result is the same.
+        all checked in the table, so the result is the same. A null text becomes empty, as does one
+        that loses every line. Texts may have any length, and an empty table stays empty.
         """
-        sizes = self.filters.agg(F.sum("n_keys"), F.max(F.length("buckets"))).first()
-        n_common, largest = sizes[0] or 0, sizes[1] or 1
-        n_loaded = min(filter_bytes // largest, self.n_shards)
-        loaded = self.filters.where(F.col("shard") < n_loaded).collect()
-        screen = _Screen(
-            {row.shard: CuckooFilter(row.buckets) for row in loaded}, n_loaded, self.n_shards
-        )
-
         identity = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("identity")
-        schema = "line int, high bigint, low bigint"
-        suspects = Stored(
-            expand(docs.select(identity, "text"), screen.suspects, schema, ["identity"])
-        )
-        common = self.counts.where(F.col("n_docs") >= self.min_docs).select("high", "low")
-        confirmed = bounded_join(
-            suspects.rows, common, "high", at_most=n_common, spread_by="identity", also_on=["low"]
-        )
-        drops = confirmed.groupBy("identity").agg(
-            F.sort_array(F.collect_set("line")).alias("drops")
-        )
-
+        drops = self._drops(docs.select(identity, "text"), filter_bytes)
         given = docs.drop("kept_text", "n_lines", "n_dropped")
-        rows = given.select(identity, F.struct("*").alias("row"))
+        # Only repeats of one row can make an identity hot, and adaptive execution splits those.
         joined = bounded_join(
-            rows, drops, "identity", "left", at_most=suspects.count, spread_by="identity", hot=()
+            given.select(identity, F.struct("*").alias("row")),
+            drops.rows,
+            "identity",
+            "left",
+            at_most=drops.measures["lines"] or 0,
+            spread_by="identity",
+            hot=(),
         )
         lines = F.split(F.coalesce("row.text", F.lit("")), "\n").alias("lines")
         split = joined.select("row", lines, F.coalesce("drops", F.array()).alias("drops"))
@@ -123,6 +111,29 @@ class LineIndex:
             F.size("drops").cast("bigint").alias("n_dropped"),
         )
 
+    def _drops(self, texts: DataFrame, filter_bytes: int) -> Stored:
+        """``(identity, drops)``: the sorted numbers of the lines that each affected text loses."""
+        n_common, largest = self.filters.agg(F.sum("n_keys"), F.max(F.length("buckets"))).first()
+        n_loaded = min(filter_bytes // (largest or 1), self.n_shards)
+        loaded = self.filters.where(F.col("shard") < n_loaded).collect()
+        filters = {row.shard: CuckooFilter(row.buckets) for row in loaded}
+        screen = _Screen(filters, n_loaded, self.n_shards)
+
+        schema = "line int, high bigint, low bigint"
+        suspects = Stored(expand(texts, screen.suspects, schema, ["identity"]))
+        confirmed = bounded_join(
+            suspects.rows,
+            self.counts.where(F.col("n_docs") >= self.min_docs).select("high", "low"),
+            "high",
+            at_most=n_common or 0,
+            spread_by="identity",
+            also_on=["low"],
+        )
+        numbers = F.sort_array(F.collect_set("line")).alias("drops")
+        drops = Stored(confirmed.groupBy("identity").agg(numbers), lines=F.sum(F.size("drops")))
+        suspects.discard()
+        return drops
+
     def _changed(self, docs: DataFrame, sign: int) -> "LineIndex":
         keys = expand(docs, _distinct_keys, "high bigint, low bigint", [])
         earlier = self.counts.withColumn("before", F.col("n_docs"))
