@@ -58,7 +58,8 @@ def find_leaks(
     Clean documents have no row, nor have null and empty texts. Items of fewer than three words
     match nothing, and items or stretches with the same words go by their smallest id. Rows with the
     same id and text are reported once, and of equal alignments the first is. Null ids are carried
-    along, and other columns are ignored.
+    along, and other columns are ignored. Texts of any length are searched whole. If either table
+    is empty, so is the result.
     """
     leaks = _leaks(docs, benchmark, min_similarity, shard_words)
     best_first = [F.desc("similarity"), "start_word", F.desc("score"), "end_word"]
@@ -72,6 +73,7 @@ def drop_contaminated(
     identity = F.struct("doc_id", "text_hash").alias("identity")
     leaks = Stored(_leaks(docs, benchmark, min_similarity, shard_words).select(identity).distinct())
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
+    # Only repeats of one row can make an identity hot, and adaptive execution splits those.
     clean = bounded_join(
         rows.select(identity, "row"),
         leaks.rows,

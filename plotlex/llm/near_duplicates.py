@@ -46,7 +46,8 @@ def near_duplicate_groups(
 
     A text without words, null included, is linked with nothing. So is a row with a null id; it is
     kept and has a null component. Rows that repeat an id are versions of one document, and a link
-    of any of them holds for all. Other columns are ignored.
+    of any of them holds for all. Texts of any length are taken whole, other columns are ignored,
+    and an empty table gives no rows.
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must lie between 1 and 100")

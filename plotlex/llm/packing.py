@@ -50,7 +50,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Sequences are numbered from 0, and the pieces of each lie without gaps from offset 0. Pieces of
     equal length are placed in a fixed order, so a rerun or a retried task gives the same result.
-    Other columns are kept, and a length outside 1 to ``capacity`` is an error.
+    Other columns are kept, and no pieces give no sequences. A null length, or one outside 1 to
+    ``capacity``, is an error.
     """
     spark = pieces.sparkSession
     given = pieces.drop("sequence_id", "offset")

@@ -51,8 +51,8 @@ class QualityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the calibrated probability of label 1, from the whole text alone.
 
-        A text without words, null included, scores 0. Equal texts score alike, and other columns
-        are kept.
+        A text without words, null included, scores 0. Each row is scored on its own, whatever its
+        id or length. Other columns are kept, and an empty table stays empty.
         """
 
         def probabilities(texts: Texts) -> list[np.ndarray]:

@@ -97,7 +97,8 @@ def scan_secrets(
     Spans are ordered by start, then as the rules are, with kind ``entropy`` last; spans of
     different kinds may overlap. A candidate in which a pattern of ``allow_list`` is found gives no
     entropy span, but the matches of rules always stand. Whole texts are scanned, each row on its
-    own. A null or empty text has an empty array, and other columns are kept.
+    own. A null or empty text has an empty array. Other columns are kept, and an empty table stays
+    empty.
     """
     scanner = Scanner(rules, classes, allow_list)
 

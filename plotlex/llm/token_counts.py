@@ -22,7 +22,8 @@ def count_tokens(
 
     ``vocabulary`` is a ``.json`` or ``.model`` file. Texts beyond ``chunk_chars`` are encoded by
     :func:`spliced_ids`; the counts depend on neither size. A null or empty text has 0 of both.
-    Every row is counted on its own, whatever its id, and other columns are kept.
+    Every row is counted on its own, whatever its id. Other columns are kept, and an empty table
+    stays empty.
     """
     if not 0 < overlap_chars <= chunk_chars:
         raise ValueError("the overlap must be positive and no longer than a chunk")

@@ -62,10 +62,12 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, cluttered, tmp_path, l
 @pytest.mark.parametrize(
     "query",
     [
+        queries.packed_pieces,
         queries.token_counts,
         queries.quality_scores,
         queries.toxicity_scores,
         queries.secret_spans,
+        queries.text_duplicates,
         queries.embedding_duplicates,
         queries.benchmark_leaks,
         queries.common_lines,
