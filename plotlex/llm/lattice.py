@@ -19,6 +19,8 @@ ROOTS = np.array(
     + [point for point in product((-0.5, 0.5), repeat=8) if sum(point) % 2 == 0]
 )
 
+SKETCH_BITS = 128
+
 # Two vectors just at the threshold differ by this much per projected coordinate, in lattice units.
 _THRESHOLD_SPREAD = 0.125
 
@@ -107,10 +109,26 @@ class LatticeIndex:
         return np.concatenate(found)
 
 
+def sign_sketches(units: np.ndarray) -> np.ndarray:
+    """For each vector, the sides of ``SKETCH_BITS`` random planes, packed into 64-bit numbers."""
+    planes, _ = _projection(units.shape[1], SKETCH_BITS, 1.0)
+    return np.packbits(_binary_fractions(units, 20) @ planes > 0, axis=1).view(np.int64)
+
+
+def most_differing_bits(min_cosine: float, miss_rate: float) -> int:
+    """The distance that the sketches of a pair at ``min_cosine`` exceed only at ``miss_rate``."""
+    parted, beyond = math.acos(min_cosine) / math.pi, 0.0
+    for bits in range(SKETCH_BITS, 0, -1):
+        beyond += math.comb(SKETCH_BITS, bits) * parted**bits * (1 - parted) ** (SKETCH_BITS - bits)
+        if beyond > miss_rate:
+            return bits
+    return 0
+
+
 @lru_cache(maxsize=8)
 def _projection(dimensions: int, width: int, scale: float) -> tuple[np.ndarray, np.ndarray]:
     """A Gaussian matrix, and a shift that is uniform over a period of the lattice."""
-    random = np.random.default_rng(dimensions)
+    random = np.random.default_rng([dimensions, width])
     matrix = random.normal(0, scale, (dimensions, width))
     return _binary_fractions(matrix, 12), _binary_fractions(random.uniform(0, 2, width), 12)
 

@@ -1,11 +1,14 @@
 """Groups of near-duplicate embeddings, by E8 lattice hashing and exact cosines.
 
 Each distinct vector lives in one cell per table, and visits that cell and a few neighbours. A
-cell's visitors meet its residents in a matrix product, and a crowded cell is cut into tiles. Links
-never become rows: a tile returns each vector's number of links and one edge towards its component.
-A pair may meet in several tables, and only its first meeting counts.
+cell's visitors meet its residents inside a task, and a crowded cell is cut into tiles.
+
+Vectors first travel as short sketches, and only those that come close to another one travel again
+in full. Links never become rows: a tile returns each vector's number of links and one edge towards
+its component. A pair may meet in several tables, and only its first meeting counts.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,10 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plotlex.llm.lattice import LatticeIndex
+from plotlex.functions.matrices import as_lists, as_matrix
+from plotlex.llm.lattice import LatticeIndex, most_differing_bits, sign_sketches
 from plotlex.operators.components import component_labels, smallest_reachable
 from plotlex.operators.counts import add_up
-from plotlex.operators.skew import bounded_join, join_stored
+from plotlex.operators.skew import join_stored
 from plotlex.operators.tiles import map_tiles, tiles
 from plotlex.sources.scratch import Stored, materialize, stored_result
 from plotlex.sources.shipping import ship_package
@@ -45,22 +49,22 @@ def near_duplicate_vectors(
 
 def _groups(rows: DataFrame, min_cosine: float, recall: float) -> DataFrame:
     usable = rows.where(F.col("key").isNotNull())
-    originals = Stored(
-        usable.groupBy("key").agg(
-            F.min("node").alias("first"),
-            F.count("*").alias("copies"),
-            F.first("embedding").alias("embedding"),
-        )
+    distinct = usable.groupBy("key").agg(
+        F.min("node").alias("first"),
+        F.count("*").alias("copies"),
+        F.first("embedding").alias("embedding"),
     )
-    search = _Search(LatticeIndex.reaching(min_cosine, recall, originals.count), min_cosine)
-    found = Stored(search.meetings(originals.rows)).rows
+    # The numbers are stored before anything reads them, so every task sees the same ones.
+    originals = Stored(distinct.withColumn("number", F.monotonically_increasing_id()))
+    misses = 1 - recall
+    index = LatticeIndex.reaching(min_cosine, 1 - 0.9 * misses, originals.count)
+    search = _Search(index, most_differing_bits(min_cosine, 0.1 * misses), min_cosine)
+    found = materialize(search.links(originals.rows))
+
     firsts = originals.rows.select("key", "first", (F.col("copies") - 1).alias("n_links"))
-    linked = add_up(["key"], firsts, found.select("key", "n_links")).where("n_links > 0")
-    counted = materialize(
-        bounded_join(rows, linked, "key", "left", at_most=originals.count, spread_by="node").select(
-            "node", "first", "n_links"
-        )
-    )
+    linked = Stored(add_up(["key"], firsts, found.select("key", "n_links")).where("n_links > 0"))
+    joined = join_stored(rows.select("node", "key"), linked, "key", "left", spread_by="node")
+    counted = materialize(joined.drop("key"))
     edges = found.select("first", "reaches").union(counted.select("node", "first"))
     labels = component_labels(edges)
     component = F.coalesce("label", "node")
@@ -83,33 +87,58 @@ def _vector_key() -> Column:
 @dataclass(frozen=True)
 class _Search:
     index: LatticeIndex
+    max_differing_bits: int
     min_cosine: float
 
-    def meetings(self, originals: DataFrame) -> DataFrame:
+    def links(self, originals: DataFrame) -> DataFrame:
         """``(key, first, n_links, reaches)`` for each tile in which a vector gains links."""
         ship_package(originals.sparkSession)
-        cells = F.arrow_udf(lambda vectors: self._cells(vectors), "array<bigint>")("embedding")
-        placed = Stored(originals.withColumns({"cells": cells, "width": F.size("embedding")})).rows
-        visits = placed.select("*", F.posexplode("cells").alias("probe", "cell")).drop("cells")
+        fields = "struct<cells: array<bigint>, sketch: array<bigint>>"
+        hashed = F.arrow_udf(lambda vectors: self._hash(vectors), fields)("embedding")
+        placed = originals.withColumns({"hashed": hashed, "width": F.size("embedding")})
+
+        sketches = placed.select("number", "width", "hashed.*")
+        close = Stored(self._meet(sketches, self._close, "number bigint").distinct())
+        suspects = join_stored(originals, close, "number", spread_by="first")
+        in_full = suspects.withColumns({"cells": hashed["cells"], "width": F.size("embedding")})
+        schema = "key binary, first bigint, n_links bigint, reaches bigint"
+        return self._meet(in_full, self._links, schema)
+
+    def _meet(self, placed: DataFrame, compare: Callable, schema: str) -> DataFrame:
+        """Compare the visitors of every cell with its residents."""
+        probes = F.posexplode("cells").alias("probe", "cell")
+        visits = materialize(placed).select("*", probes).drop("cells")
         homes = visits.where(F.col("probe") % (1 + self.index.probes) == 0)
         keys = ["cell", "width"]
-        sides = tiles(visits, homes, keys, "key", "key", _TILE_SIDE)
-        schema = "key binary, first bigint, n_links bigint, reaches bigint"
-        return map_tiles(sides, keys, self._links, schema)
+        sides = tiles(visits, homes, keys, "number", "number", _TILE_SIDE)
+        return map_tiles(sides, keys, compare, schema)
 
-    def _cells(self, embeddings: pa.Array) -> pa.Array:
+    def _hash(self, embeddings: pa.Array) -> pa.Array:
         widths = pc.list_value_length(embeddings).to_numpy()
-        cells = np.empty((len(widths), self.index.tables, 1 + self.index.probes), np.int64)
+        cells, sketches = [], []
         for width in np.unique(widths):
             vectors, norms = _matrix(embeddings.filter(widths == width))
-            cells[widths == width] = self.index.cells(vectors / norms[:, None])
-        return pa.array([row.ravel() for row in cells], pa.list_(pa.int64()))
+            cells.append(self.index.cells(vectors / norms[:, None]))
+            sketches.append(sign_sketches(vectors / norms[:, None]))
+        lists = [as_lists(np.concatenate(one).ravel(), len(widths)) for one in (cells, sketches)]
+        by_width = pa.StructArray.from_arrays(lists, ["cells", "sketch"])
+        return by_width.take(np.argsort(widths, kind="stable").argsort())
+
+    def _close(self, visitors: pa.RecordBatch, residents: pa.RecordBatch) -> list | None:
+        """The vectors whose sketch is close to that of another one."""
+        a, b = (as_matrix(side["sketch"]).view(np.uint64).T for side in (visitors, residents))
+        differing = sum(np.bitwise_count(x[:, None] ^ y) for x, y in zip(a, b))
+        visiting, residing = visitors["number"].to_numpy(), residents["number"].to_numpy()
+        close = (differing <= self.max_differing_bits) & (visiting[:, None] != residing)
+        if not close.any():
+            return None
+        return [np.union1d(visiting[close.any(axis=1)], residing[close.any(axis=0)])]
 
     def _links(self, visitors: pa.RecordBatch, residents: pa.RecordBatch) -> list | None:
         both, split = pa.concat_batches([visitors, residents]), len(visitors)
         vectors, norms = _matrix(both["embedding"])
         cosines = vectors[:split] @ vectors[split:].T / np.outer(norms[:split], norms[split:])
-        _, ranks = np.unique(np.array(both["key"].to_pylist()), return_inverse=True)
+        ranks = both["number"].to_numpy()
         a, b = np.nonzero((cosines >= self.min_cosine) & (ranks[:split, None] != ranks[split:]))
         if not len(a):
             return None
@@ -145,6 +174,6 @@ def _matrix(embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     Each is scaled by a power of two, which changes no cosine and keeps its squares in range.
     """
-    values = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
+    values = as_matrix(embeddings).astype(np.float64)
     vectors = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
     return vectors, np.sqrt((vectors * vectors).sum(axis=1))
