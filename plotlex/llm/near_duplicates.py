@@ -90,8 +90,8 @@ class _Search:
         members, n_buckets = _shared_buckets(originals)
 
         # Only candidates need their full sets, so these are made again rather than kept for all.
-        nodes = members.rows.select("node").distinct()
-        texts = bounded_join(docs, nodes, "node", at_most=members.count, spread_by="text")
+        nodes = Stored(members.rows.select("node").distinct())
+        texts = join_stored(docs, nodes, "node", spread_by="text")
         sets = Stored(add_columns(texts, self._pack, "size bigint, shingles binary").drop("text"))
 
         labels = component_labels(self._links_to_pivots(members, n_buckets, sets.rows))
