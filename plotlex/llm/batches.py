@@ -10,7 +10,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +21,10 @@ Texts = list[bytes]
 
 _SLICE_BYTES = 1 << 20
 
+# The JVM and Python each hold several copies of a batch outside the heap. Spark's default of 64 MB
+# thus costs hundreds of megabytes per task.
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20)
+
 # Tasks exchange their counters in segments of this many.
 _SEGMENT = 1 << 14
 
@@ -42,7 +46,7 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, Texts]]:
 
 def add_columns(docs: DataFrame, compute: Callable[[Texts], Sequence], schema: str) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` returns with one value per text."""
-    ship_package(docs.sparkSession)
+    _prepare(docs.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_fields = to_arrow_schema(fields)
 
@@ -68,7 +72,7 @@ def expand(
 
     ``compute`` returns, for each new row, the index of its text, followed by the new columns.
     """
-    ship_package(docs.sparkSession)
+    _prepare(docs.sparkSession)
     fields = StructType([*docs.select(*carry).schema, *StructType.fromDDL(schema)])
     arrow_fields = to_arrow_schema(fields)
 
@@ -91,7 +95,7 @@ def count_over(docs: DataFrame, add: Callable[[Texts, np.ndarray], None], size:
     total is collected, so the size of what arrives does not depend on the corpus.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    _prepare(spark)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(size, np.int64)
@@ -116,6 +120,13 @@ def columns_of(rows: Sequence[tuple], width: int) -> list:
     return [list(column) for column in zip(*rows)] or [[] for _ in range(width)]
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the package, and ask for small batches unless the session has chosen a size."""
+    ship_package(spark)
+    key, small = _BATCH_BYTES
+    spark.conf.set(key, spark.conf.get(key, small))
+
+
 def _add_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
