@@ -97,9 +97,10 @@ INSTRUCTION_TEMPLATE = Template(
 def segments(turns: DataFrame, template: Template, block_turns: int = 256) -> DataFrame:
     """The text segments of ``(conv_id, turn, role, text)`` rows; other columns are ignored.
 
-    Returns ``(conv_id, block, position, part, text, loss, in_order, may_end)``, where ``position``
-    counts a conversation's rows from 0 and ``part`` the segments of a row. ``in_order`` tells if
-    the template allows this turn after the one before, and ``may_end`` if it allows none to follow.
+    Returns ``(conv_id, block, n_blocks, position, part, text, loss, in_order, may_end)``, where
+    ``position`` counts a conversation's rows from 0 and ``part`` the segments of a row.
+    ``in_order`` tells if the template allows this turn after the one before, and ``may_end`` if it
+    allows none to follow.
 
     No row is dropped. A null text or role is empty, null turns come last, and rows with the same
     turn are ordered by role, then text. The rows with a null ``conv_id`` are one conversation.
@@ -121,9 +122,10 @@ def segments(turns: DataFrame, template: Template, block_turns: int = 256) -> Da
     in_block = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text")
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     position = F.first("rows_before").over(so_far) + F.row_number().over(in_block) - 2
+    previous, n_blocks = F.lag("state").over(in_block), F.first("n_blocks").over(so_far)
     steps = (
         stack(rows, _block_entries(rows))
-        .withColumns({"previous": F.lag("state").over(in_block), "position": position})
+        .withColumns({"previous": previous, "position": position, "n_blocks": n_blocks})
         .where(F.col("turn").isNotNull())
     )
     successors = {states[name]: role.then for name, role in template.roles.items()}
@@ -135,6 +137,7 @@ def segments(turns: DataFrame, template: Template, block_turns: int = 256) -> Da
     return steps.select(
         "conv_id",
         "block",
+        "n_blocks",
         "position",
         F.inline(_emitted(template)),
         F.coalesce(allowed, F.lit(False)).alias("in_order"),
@@ -143,7 +146,7 @@ def segments(turns: DataFrame, template: Template, block_turns: int = 256) -> Da
 
 
 def render(parts: DataFrame) -> DataFrame:
-    """``(conv_id, block, text, loss_spans, in_order, may_end)``: the :func:`segments` glued.
+    """``(conv_id, block, n_blocks, text, loss_spans, in_order, may_end)``: the segments glued.
 
     The blocks of a conversation, in order, are its formatted text; nearly all have only one.
     ``loss_spans`` is the loss mask, as ``(start, end)`` in code points of the block's text.
@@ -153,7 +156,7 @@ def render(parts: DataFrame) -> DataFrame:
     placed = parts.withColumn("end", end).withColumn("start", F.col("end") - F.length("text"))
     ordered = F.sort_array(F.collect_list(F.struct("position", "part", "text")))
     spans = F.collect_list(F.when(F.col("loss"), F.struct("start", "end")))
-    return placed.groupBy("conv_id", "block").agg(
+    return placed.groupBy("conv_id", "block", "n_blocks").agg(
         F.array_join(ordered["text"], "").alias("text"),
         F.sort_array(spans).alias("loss_spans"),
         F.every("in_order").alias("in_order"),
@@ -190,22 +193,29 @@ def audit(rendered: DataFrame, template: Template) -> DataFrame:
 
     They equal those of the source rows if formatting lost nothing. ``in_order`` tells if every turn
     was allowed, and ``complete`` if the machine also ended in an accepting state. A digest is
-    sequential, so this is the one step that brings a conversation together, up to 2 GB.
+    sequential, so this is the one step that brings the blocks of a conversation together, up to
+    2 GB. A conversation of one block is digested where it is.
     """
 
     def as_lines(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
-    def glued(text: Column) -> Column:
-        in_order = F.sort_array(F.collect_list(F.struct("block", text.alias("text"))))
-        return F.array_join(in_order["text"], "")
+    def digest_if_whole(text: Column) -> Column:
+        return F.when(F.col("n_blocks") == 1, F.sha2(text, 256)).otherwise(text)
 
-    blocks = read_back(rendered, template)
+    def digest(name: str) -> Column:
+        glued = F.array_join(F.sort_array(F.collect_list(F.struct("block", name)))[name], "")
+        return F.when(F.count("*") == 1, glued).otherwise(F.sha2(glued, 256))
+
+    said = F.array_join(F.transform("turns", as_lines), "")
+    blocks = read_back(rendered, template).withColumns(
+        {"said": digest_if_whole(said), "learned": digest_if_whole(F.col("loss_text"))}
+    )
     return blocks.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),
-        F.sha2(glued(F.array_join(F.transform("turns", as_lines), "")), 256).alias("turns_sha256"),
+        digest("said").alias("turns_sha256"),
         F.sum(F.length("loss_text")).alias("loss_chars"),
-        F.sha2(glued(F.col("loss_text")), 256).alias("loss_sha256"),
+        digest("learned").alias("loss_sha256"),
         F.sum(F.length("text")).alias("formatted_chars"),
         F.every("in_order").alias("in_order"),
         (F.every("in_order") & F.max_by("may_end", "block")).alias("complete"),
@@ -223,6 +233,7 @@ def _block_entries(rows: DataFrame) -> DataFrame:
         "block",
         F.lag("exit", default=_START).over(in_order).alias("state"),
         (F.sum("n_rows").over(in_order) - F.col("n_rows")).alias("rows_before"),
+        F.count("*").over(Window.partitionBy("conv_id")).alias("n_blocks"),
     )
 
 
