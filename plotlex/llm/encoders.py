@@ -41,8 +41,8 @@ _PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_SPELLING = {byte: 0x100 + n for n, byte in enumerate(_UNPRINTABLE)}
 
-# A worker remembers the ids of this many words of up to this many bytes: about 80 MB.
-_REMEMBERED_WORDS = 500_000
+# A worker remembers the ids of this many words of up to this many bytes: about 40 MB.
+_REMEMBERED_WORDS = 250_000
 _REMEMBERED_BYTES = 48
 
 
