@@ -6,6 +6,9 @@ and let nearly all lines through unshuffled; only the lines that a filter suspec
 the table. Adding or deleting documents changes the counts, and keys that cross the threshold enter
 or leave their filter. So a deletion exactly undoes an insertion, and dropped lines come back.
 
+The counts are a ledger of signed entries. A change appends the entries of its own keys and leaves
+the earlier ones where they are; saving the index adds them up.
+
 A line ends at LF. Its key is the line without ASCII white space at its ends and with A to Z in
 lower case, held as a 128-bit hash. Blank lines have no key and always stay.
 """
@@ -27,6 +30,7 @@ from plotlex.sources import paths
 from plotlex.sources.scratch import Stored
 
 # A key's hash is in two halves: ``high`` chooses the shard and ``low`` goes into its filter.
+_KEY = ["high", "low"]
 _COUNTS = "high bigint, low bigint, n_docs bigint"
 _FILTERS = "shard bigint, n_keys bigint, buckets binary"
 
@@ -36,10 +40,11 @@ class LineIndex:
     """The lines of a set of documents. A change returns a new index and leaves this one usable.
 
     Every row is a document, whatever its id, so a repeated row counts again. A null or empty text
-    is one blank line.
+    is one blank line. ``common`` holds the keys whose entries add up to ``min_docs`` or more.
     """
 
-    counts: DataFrame
+    ledger: DataFrame
+    common: DataFrame
     filters: DataFrame
     min_docs: int
     n_shards: int
@@ -52,8 +57,8 @@ class LineIndex:
         """
         if min_docs < 1 or n_shards < 1:
             raise ValueError("min_docs and n_shards must be positive")
-        tables = (spark.createDataFrame([], schema).limit(0) for schema in (_COUNTS, _FILTERS))
-        return cls(*tables, min_docs, n_shards)
+        counts, filters = (spark.createDataFrame([], one).limit(0) for one in (_COUNTS, _FILTERS))
+        return cls(counts, counts.select(_KEY), filters, min_docs, n_shards)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LineIndex":
@@ -61,7 +66,13 @@ class LineIndex:
         counts = spark.read.schema(_COUNTS).parquet(paths.join(folder, "counts"))
         filters = spark.read.schema(_FILTERS).parquet(paths.join(folder, "filters"))
         parameters = json.loads(paths.read_note(spark, paths.join(folder, "index.json")))
-        return cls(counts, filters, **parameters)
+        common = counts.where(F.col("n_docs") >= parameters["min_docs"]).select(_KEY)
+        return cls(counts, common, filters, **parameters)
+
+    @property
+    def counts(self) -> DataFrame:
+        """``(high, low, n_docs)`` for every key that a document has."""
+        return add_up(_KEY, self.ledger).where("n_docs > 0")
 
     def save(self, folder: str) -> None:
         """Write the index to a new folder. It can be loaded only once it is complete."""
@@ -123,7 +134,7 @@ class LineIndex:
         suspects = Stored(expand(texts, screen.suspects, schema, ["identity"]))
         confirmed = bounded_join(
             suspects.rows,
-            self.counts.where(F.col("n_docs") >= self.min_docs).select("high", "low"),
+            self.common,
             "high",
             at_most=n_common or 0,
             spread_by="identity",
@@ -136,23 +147,49 @@ class LineIndex:
 
     def _changed(self, docs: DataFrame, sign: int) -> "LineIndex":
         keys = expand(docs, _distinct_keys, "high bigint, low bigint", [])
-        earlier = self.counts.withColumn("before", F.col("n_docs"))
-        merged = add_up(["high", "low"], earlier, keys.withColumn("n_docs", F.lit(sign)))
-        counts = Stored(merged, overdrawn=F.count_if(F.col("n_docs") < 0))
-        if overdrawn := counts.measures["overdrawn"]:
-            counts.discard()
+        entries = Stored(keys.groupBy(_KEY).agg((F.count("*") * sign).alias("n_docs")))
+        members = Stored(self._members_after(entries), overdrawn=F.count_if("overdrawn"))
+        if overdrawn := members.measures["overdrawn"]:
+            entries.discard()
+            members.discard()
             raise ValueError(f"{overdrawn} lines would be deleted more often than they were added")
 
-        members = counts.rows.select(
-            F.pmod("high", F.lit(self.n_shards)).alias("shard"),
-            "low",
-            (F.col("before") >= self.min_docs).alias("was"),
-            (F.col("n_docs") >= self.min_docs).alias("stays"),
-        ).where("was OR stays")
-        by_shard = members.groupBy("shard").cogroup(self.filters.groupBy("shard"))
-        filters = Stored(by_shard.applyInArrow(_updated_filter, _FILTERS))
-        remaining = counts.rows.where("n_docs > 0").select("high", "low", "n_docs")
-        return replace(self, counts=remaining, filters=filters.rows)
+        sharded = members.rows.withColumn("shard", F.pmod("high", F.lit(self.n_shards)))
+        by_shard = sharded.groupBy("shard").cogroup(self.filters.groupBy("shard"))
+        return replace(
+            self,
+            ledger=self.ledger.union(entries.rows),
+            common=members.rows.where("stays").select(_KEY),
+            filters=Stored(by_shard.applyInArrow(_updated_filter, _FILTERS)).rows,
+        )
+
+    def _members_after(self, entries: Stored) -> DataFrame:
+        """``(high, low, was, stays, overdrawn)`` for the keys that have one of those flags.
+
+        They tell if a key is common before ``entries`` and after them, and if its count falls below
+        zero. No key is hot here, as each has at most one entry per change.
+        """
+        touched = bounded_join(
+            self.ledger,
+            entries.rows.select(_KEY),
+            "high",
+            "left_semi",
+            at_most=entries.count,
+            spread_by="low",
+            hot=(),
+            also_on=["low"],
+        )
+        balances = touched.groupBy(_KEY).agg(F.sum("n_docs").alias("before"))
+        before = F.coalesce("before", F.lit(0))
+        after = before + F.col("n_docs")
+        step = (after >= self.min_docs).cast("int") - (before >= self.min_docs).cast("int")
+        steps = entries.rows.join(balances, _KEY, "left").select(
+            *_KEY, step.alias("stays"), (after < 0).cast("int").alias("overdrawn")
+        )
+        unchanged = self.common.withColumns({"was": F.lit(1), "stays": F.lit(1)})
+        members = add_up(_KEY, unchanged, steps.where("stays != 0 OR overdrawn > 0"))
+        flags = [(F.col(name) > 0).alias(name) for name in ("was", "stays", "overdrawn")]
+        return members.select(*_KEY, *flags)
 
 
 def drop_common_lines(docs: DataFrame, min_docs: int = 10) -> DataFrame:

@@ -85,6 +85,20 @@ def test_deleting_documents_undoes_adding_them(spark, frame, tmp_path):
         shrunk.delete(second)
 
 
+def test_a_change_writes_only_the_counts_of_its_own_lines(frame, large_scale):
+    rows = [(n, f"own {n}\nmenu\n{'rare' * (n < 2)}") for n in range(200)]
+    added = [(200, "rare\nnew")]
+    docs, more = frame(rows, DOCS, large_scale), frame(added, DOCS, large_scale)
+    index = LineIndex.empty(large_scale, min_docs=3, n_shards=4).insert(docs)
+    grown = index.insert(more)
+
+    written = set(grown.ledger.inputFiles()) - set(index.ledger.inputFiles())
+    assert large_scale.read.parquet(*written).count() == 2
+    for changed, indexed in [(grown, rows + added), (grown.delete(more), rows)]:
+        cleaned = changed.apply(docs).select(RESULT)
+        assert Counter(rows_of(cleaned)) == plainly_cleaned(rows, indexed, 3)
+
+
 def test_sample_documents(spark, sample):
     assert_matches_sql(
         queries.common_lines(spark, sample.folder), queries.COMMON_LINES_SQL, sample.folder
