@@ -8,12 +8,13 @@ corpus, and if few items have it. Its own count in the corpus is no guide: an it
 into a million pages must still be found.
 
 The join is a hash join on the side of the texts, so the corpus is never shuffled. The items are
-sent to the tasks in shards of a bounded size, and a larger benchmark takes one scan per shard.
+sent to the tasks in shards of a bounded size, and a larger benchmark takes one scan per shard. Each
+shard's leaks are stored before the next is loaded, so only one shard is ever in memory.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from plotlex.llm.batches import Texts, columns_of, count_over, expand
 from plotlex.llm.words import AT_PUNCTUATION, KeySet, Words, distinct, fold, ngrams, slots
 from plotlex.operators.ranking import first_per_group
 from plotlex.operators.skew import bounded_join
-from plotlex.sources.scratch import Stored
+from plotlex.sources.scratch import Stored, read_together
 
 SEED_WORDS = 3
 
@@ -100,13 +101,13 @@ def _leaks(
     n_shards = max(math.ceil((stretches.measures["n_bytes"] or 0) / 8 / shard_words), 1)
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
 
-    def search(shard: int) -> DataFrame:
+    def search(shard: int) -> Stored:
         own = stretches.rows.where(F.pmod(F.xxhash64("words"), F.lit(n_shards)) == shard)
         index = _SeedIndex(own.toArrow().sort_by("words"), surprisal)
         matches = partial(index.matches, min_similarity=min_similarity)
-        return expand(texts, matches, _LEAK, ["doc_id", "text_hash"])
+        return Stored(expand(texts, matches, _LEAK, ["doc_id", "text_hash"]))
 
-    leaks = reduce(DataFrame.union, map(search, range(n_shards)))
+    leaks = read_together([search(shard) for shard in range(n_shards)])
     stretches.discard()
     return leaks
 
