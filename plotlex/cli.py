@@ -21,6 +21,7 @@ from plotlex.sources import paths
 from plotlex.sources.dump import Dump
 from plotlex.sources.lines import read_lines, read_stop_words, write_lines
 from plotlex.sources.tables import SCHEMAS, Tables, write_table
+from plotlex.sources.versioned import superseded_in
 from plotlex.streaming import words
 from plotlex.streaming.alerts import SearchAlerts
 from plotlex.streaming.feeds import line_feed, table_feed
@@ -103,6 +104,9 @@ def _parser() -> argparse.ArgumentParser:
     mode.add_argument("--every", help="keep running and check this often, e.g. '1 minute'")
     mode.add_argument("--export", help="after catching up, write the result as this Parquet table")
 
+    old = command("superseded", "list the folders of a store that may be expired", _superseded)
+    old.add_argument("store", help="folder that 'stream' or 'apply-edits' keeps its tables in")
+
     query = command("query", "run a named query over a folder of Parquet tables", _query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see 'plotlex queries'")
     query.add_argument("tables", help="folder that holds each table as <name>.parquet")
@@ -222,6 +226,11 @@ def _table_view(
     return view, table_feed(spark, tables.path(followed), followed)
 
 
+def _superseded(args: argparse.Namespace) -> None:
+    for folder in superseded_in(_spark(), args.store):
+        print(folder)
+
+
 def _query(args: argparse.Namespace) -> None:
     spark = _spark()
     if args.output:

@@ -10,7 +10,7 @@ from plotlex.models.holdout import is_held_out
 from plotlex.operators.catalogue import genre_lists, genres_and_total
 from plotlex.operators.skew import salted_join
 from plotlex.sources import paths
-from plotlex.sources.scratch import materialize
+from plotlex.sources.scratch import materialize, stored_result
 from plotlex.sources.tables import write_table
 
 # Log posteriors that differ by less than this share are a tie; the rest is rounding noise.
@@ -155,6 +155,10 @@ def _log_odds(probability: Column) -> Column:
 
 def fill_missing_genres(term_frequencies: DataFrame, movies: DataFrame, folder: str) -> DataFrame:
     """Train :class:`NaiveBayes` on the movies with genres, and predict one for all others."""
+    return stored_result(_missing_genres, term_frequencies, movies, folder).rows
+
+
+def _missing_genres(term_frequencies: DataFrame, movies: DataFrame, folder: str) -> DataFrame:
     counts, labels = materialize(term_frequencies), materialize(genre_lists(movies))
     model = NaiveBayes.fit(counts, labels, folder)
     return model.predict(salted_join(counts, labels, "movie_id", "left_anti", spread_by="word"))
@@ -162,6 +166,10 @@ def fill_missing_genres(term_frequencies: DataFrame, movies: DataFrame, folder:
 
 def score_held_out_genres(term_frequencies: DataFrame, movies: DataFrame, folder: str) -> DataFrame:
     """Train a :class:`Tagger`; return ``(movie_id, genre, actual, score)`` for held-out movies."""
+    return stored_result(_held_out_scores, term_frequencies, movies, folder).rows
+
+
+def _held_out_scores(term_frequencies: DataFrame, movies: DataFrame, folder: str) -> DataFrame:
     counts, labels = materialize(term_frequencies), materialize(genre_lists(movies))
     model = Tagger.fit(counts, labels.where(~is_held_out()), folder)
     scores = model.predict(counts.where(is_held_out())).join(labels, "movie_id")

@@ -16,7 +16,7 @@ from plotlex.models.holdout import is_held_out
 from plotlex.operators.catalogue import movie_years
 from plotlex.operators.skew import salted_join
 from plotlex.sources import paths
-from plotlex.sources.scratch import Stored, materialize
+from plotlex.sources.scratch import Stored, materialize, stored_result
 from plotlex.sources.tables import write_table
 
 # A word's mean is pulled towards the general one as if by this many more movies,
@@ -110,6 +110,10 @@ def estimate_years(term_frequencies: DataFrame, movies: DataFrame, folder: str)
 
     The held-out ones have a known year, which shows how far the estimates can be trusted.
     """
+    return stored_result(_estimates, term_frequencies, movies, folder).rows
+
+
+def _estimates(term_frequencies: DataFrame, movies: DataFrame, folder: str) -> DataFrame:
     counts, years = materialize(term_frequencies), materialize(movie_years(movies))
     training = years.where(~is_held_out())
     model = YearModel.fit(counts, training, folder)

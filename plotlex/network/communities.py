@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from plotlex.functions.numbers import in_millionths
 from plotlex.network.casts import Casts, named_groups
 from plotlex.operators.skew import bounded_join, hot_keys
-from plotlex.sources.scratch import Stored
+from plotlex.sources.scratch import Stored, stored_result
 
 # Among labels that a cast holds equally often, a movie leans this much to the better established.
 # That lets circles grow quickly while they are small, until the markdown for size outweighs it.
@@ -32,16 +32,23 @@ def communities(credits: DataFrame, min_gain: float = 0.01) -> DataFrame:
     """
     if min_gain <= 0:
         raise ValueError(f"min_gain must be positive, not {min_gain}")
+    return stored_result(_propagate, credits, min_gain).rows
+
+
+def _propagate(credits: DataFrame, min_gain: float) -> DataFrame:
     casts = Casts(credits)
     roles = Stored(casts.linking_roles())
     alone = roles.rows.groupBy("actor_id").agg(F.count("*").alias("weight"))
-    best = current = _Division(casts, roles, alone.withColumn("label", F.col("actor_id")))
+    best = current = _Division(casts, roles, Stored(alone.withColumn("label", F.col("actor_id"))))
     sweeps = [_Division.move_actors, _Division.merge_communities]
     for number, sweep in enumerate(cycle(sweeps), 1):
-        current = _Division(casts, roles, sweep(current))
+        earlier = {best, current}
+        current = _Division(casts, roles, stored_result(sweep, current))
         gain = current.modularity - best.modularity
         if gain > 0:
             best = current
+        for division in earlier - {best}:
+            division.discard()
         if gain < min_gain and number > len(sweeps):
             return named_groups(best.labels, "community")
 
@@ -49,8 +56,8 @@ def communities(credits: DataFrame, min_gain: float = 0.01) -> DataFrame:
 class _Division:
     """Stored ``(actor_id, weight, label)``, with the label that each movie backs."""
 
-    def __init__(self, casts: Casts, roles: Stored, labels: DataFrame):
-        self.labels = Stored(labels)
+    def __init__(self, casts: Casts, roles: Stored, labels: Stored):
+        self.labels = labels
         self._hot_labels = hot_keys(self.labels.rows, "label", "weight")
         self._casts = casts
         self._n_roles = max(roles.count, 1)
@@ -58,6 +65,11 @@ class _Division:
         self._backing = Stored(self._backed_labels(), excess=F.sum("excess"))
         self.modularity = (self._backing.measures["excess"] or 0.0) / self._n_roles
 
+    def discard(self) -> None:
+        """Free the tables of a division that is neither the latest nor the best."""
+        self.labels.discard()
+        self._backing.discard()
+
     def _by_label(self, rows: DataFrame, lookup: DataFrame, how: str, spread_by: str) -> DataFrame:
         bound, hot = self.labels.count, self._hot_labels
         return bounded_join(rows, lookup, "label", how, at_most=bound, spread_by=spread_by, hot=hot)

@@ -6,11 +6,15 @@ from pyspark.sql import functions as F
 from plotlex.network.casts import Casts, named_groups
 from plotlex.operators.components import component_labels
 from plotlex.operators.skew import bounded_join
-from plotlex.sources.scratch import Stored
+from plotlex.sources.scratch import Stored, stored_result
 
 
 def components(credits: DataFrame) -> DataFrame:
     """``(actor_id, component_id, component_size)``; the id is the component's smallest actor."""
+    return stored_result(_connect, credits).rows
+
+
+def _connect(credits: DataFrame) -> DataFrame:
     casts = Casts(credits)
     # Each actor goes into one of their movies, and so ties it to their others.
     homes = Stored(

@@ -169,6 +169,16 @@ class AppendTable:
         return sum(paths.size_of(self.spark, folder) for folder in self._folders(kind, versions))
 
 
+def superseded_in(spark: SparkSession, store: str) -> list[str]:
+    """The superseded folders of all tables in ``store``. Only their markers are read."""
+    paths.require(spark, store)
+    return [
+        folder
+        for name in sorted(paths.names_in(spark, store))
+        for folder in AppendTable(spark, paths.join(store, name), "struct<>").superseded()
+    ]
+
+
 class _KeyedTable(AppendTable):
     def __init__(
         self,
