@@ -37,10 +37,16 @@ LOOK_ALIKES = {
 
 # The signs among them that are plain punctuation unless a letter follows.
 _ALSO_PUNCTUATION = "!|+*"
-_SPACERS = " .-_"
 
-# What the channel's changes cost, as negative log probabilities.
-_SUBSTITUTED, _SPACED, _REPEATED = 1.5, 0.5, 1.0
+# What may stand between the letters of a spaced word, and how many of them in a row.
+_SPACERS, _WIDEST_GAP = " .-_,/~*+|", 3
+
+# What the channel's changes cost, as negative log probabilities. Among spaced letters a spacer is
+# expected, and it is the end of a word that is the exception.
+_SUBSTITUTED, _SPACED, _WORD_ENDED, _REPEATED = 1.5, 0.05, 3.0, 1.0
+
+# A doubled letter surprises the language model if it costs this much.
+_SURPRISING = 5.0
 
 # The language model reads a to z, then one symbol each for other letters, digits and word ends.
 _OTHER_LETTER, _DIGIT, _BOUNDARY = 26, 27, 28
@@ -51,7 +57,7 @@ _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 # Words are modelled one by one, each from a context of word ends only.
 _WORD_START = sum(_BOUNDARY << _SYMBOL_BITS * n for n in range(_ORDER - 1))
 
-_LETTER, _LOOK_ALIKE, _SIGN, _SPACER = 1, 2, 3, 4
+_LETTER, _LOOK_ALIKE, _SIGN = 1, 2, 3
 
 # A decoder remembers the readings of this many stretches of up to this many bytes.
 _REMEMBERED_STRETCHES, _REMEMBERED_BYTES = 100_000, 64
@@ -73,7 +79,6 @@ _KINDS = _byte_table(
         string.ascii_lowercase: _LETTER,
         "".join(LOOK_ALIKES): _LOOK_ALIKE,
         _ALSO_PUNCTUATION: _SIGN,
-        _SPACERS: _SPACER,
     },
     other_ascii=0,
     not_ascii=_LETTER,
@@ -122,7 +127,7 @@ class Decoder:
         """The likeliest reading of each text, in lower case."""
         folded = [fold(text).replace(b"\0", b" ") for text in texts]
         joined, parts, done = b"\0".join(folded), [], 0
-        for start, end in _disguised_spans(joined):
+        for start, end in _disguised_spans(joined, self._model):
             read = self._recall if end - start <= _REMEMBERED_BYTES else self._viterbi
             parts += [joined[done:start], read(joined[start:end])]
             done = end
@@ -157,7 +162,8 @@ class Decoder:
 @lru_cache(maxsize=4096)
 def _arcs(char: str, repeats: bool) -> list[tuple[str, int, float]]:
     """``(reading, symbol, channel cost)`` for each way in which a character may have come about."""
-    readings = [(char, 0.0), *((letter, _SUBSTITUTED) for letter in LOOK_ALIKES.get(char, ""))]
+    readings = [(char, _WORD_ENDED if char in _SPACERS else 0.0)]
+    readings += [(letter, _SUBSTITUTED) for letter in LOOK_ALIKES.get(char, "")]
     if char in _SPACERS:
         readings.append(("", _SPACED))
     elif repeats:
@@ -165,8 +171,12 @@ def _arcs(char: str, repeats: bool) -> list[tuple[str, int, float]]:
     return [(text, _SYMBOLS[(text or " ").encode()[0]], price) for text, price in readings]
 
 
-def _disguised_spans(text: bytes) -> list[tuple[int, int]]:
-    """The words with a look-alike beside a letter or a tripled letter, and runs of lone letters."""
+def _disguised_spans(text: bytes, model: np.ndarray) -> list[tuple[int, int]]:
+    """The stretches that show a sign of disguise.
+
+    The signs are a look-alike beside a letter, a tripled letter, several doubled ones that surprise
+    the model, and three lone letters in a row.
+    """
     margin = 4
     padded = bytes(margin) + text + bytes(margin)
     data, kinds = np.frombuffer(padded, np.uint8), np.frombuffer(padded.translate(_KINDS), np.uint8)
@@ -177,21 +187,51 @@ def _disguised_spans(text: bytes) -> list[tuple[int, int]]:
     letter, look_alike = kinds == _LETTER, kinds == _LOOK_ALIKE
     look_alike |= (kinds == _SIGN) & ahead(letter | look_alike, 1)
     glyph = letter | look_alike
-    lone = glyph & ~ahead(glyph, -1) & ~ahead(glyph, 1)
-    gap = (kinds == _SPACER) & ahead(lone, -1) & ahead(lone, 1)
+    doubled = letter & (data == ahead(data, -1))
     twice_more = (data == ahead(data, 2)) & (data == ahead(data, 4))
     telling = (
         look_alike & (ahead(letter, -1) | ahead(letter, 1))
-        | gap & ahead(gap, 2)
-        | letter & (data == ahead(data, 1)) & (data == ahead(data, 2))
+        | doubled & ahead(doubled, 1)
         | (data >= 0xC0) & twice_more & ahead(twice_more, 1)
     )
-    inside = glyph | gap
-    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+    word_edges = _edges(glyph)
+    # One doubled letter in a word is ordinary spelling, even in a word that the model lacks.
+    seconds = np.flatnonzero(doubled & (data < 0x80))
+    same_word = np.diff(np.searchsorted(word_edges, seconds, "right")) == 0
+    surprising = _costs_at(data, seconds, model) > _SURPRISING
+    telling[seconds[1:][same_word & (surprising[1:] | surprising[:-1])]] = True
+    gaps, in_series = _gaps_between_lone_glyphs(data, word_edges)
+    telling[gaps[in_series]] = True
+    inside = glyph.copy()
+    inside[gaps] = True
+    edges = _edges(inside)
     ends = distinct(np.searchsorted(edges, np.flatnonzero(telling), "right"))
     return list(zip((edges[ends - 1] - margin).tolist(), (edges[ends] - margin).tolist()))
 
 
+def _edges(inside: np.ndarray) -> np.ndarray:
+    """The start and the exclusive end of each run of true values, by turns."""
+    return np.flatnonzero(inside[1:] != inside[:-1]) + 1
+
+
+def _gaps_between_lone_glyphs(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A row with the places of each such gap's spacers, and the rows that another gap follows."""
+    starts, ends = edges[::2], edges[1::2]
+    lone = ends - starts == 1 + (data[starts] >= 0xC0)
+    before = np.flatnonzero(lone[:-1] & lone[1:] & (starts[1:] - ends[:-1] <= _WIDEST_GAP))
+    places = np.minimum(ends[before, None] + np.arange(_WIDEST_GAP), starts[before + 1, None] - 1)
+    spaced = np.isin(data[places], list(_SPACERS.encode())).all(axis=1)
+    return places[spaced], np.flatnonzero(np.diff(before[spaced]) == 1)
+
+
+def _costs_at(data: np.ndarray, places: np.ndarray, model: np.ndarray) -> np.ndarray:
+    """What the model charges for the bytes at ``places``, after those before them in their word."""
+    back = np.arange(_ORDER)
+    symbols = np.frombuffer(_SYMBOLS, np.uint8)[data[places[:, None] - back]].astype(np.intp)
+    symbols[np.logical_or.accumulate(symbols == _BOUNDARY, axis=1)] = _BOUNDARY
+    return model[(symbols << _SYMBOL_BITS * back).sum(axis=1)]
+
+
 def _add_character_ngrams(texts: Texts, table: np.ndarray) -> None:
     joined = b" ".join([b" " * _ORDER, *map(fold, texts), b""])
     symbols = np.frombuffer(joined.translate(_SYMBOLS, _CONTINUATION_BYTES), np.uint8)

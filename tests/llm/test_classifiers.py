@@ -20,6 +20,8 @@ from tests.odd_tables import as_arrow
 
 LABELS = "doc_id bigint, label int"
 INSULTS = ["idiot", "moron", "loser", "stupid"]
+
+# Disguises made up for the tests, with the word that each hides.
 DISGUISES = {
     "1d10t": "idiot",
     "ID!OT": "idiot",
@@ -29,6 +31,13 @@ DISGUISES = {
     "$tuuuupid": "stupid",
     "m-0-r-0-n": "moron",
     "loooo53rrr": "loser",
+    "i*d*i*o*t": "idiot",
+    "m/o/r/o/n": "moron",
+    "l  o  s  e  r": "loser",
+    "s - t - u - p - i - d": "stupid",
+    "i. d. 1. o. t": "idiot",
+    "iidiioot": "idiot",
+    "mmoorroonn": "moron",
 }
 
 
