@@ -31,6 +31,9 @@ from plotlex.sources.scratch import Stored, stored_result
 # Each side of a tile holds about this many shingles.
 _TILE_SHINGLES = 250_000
 
+# A pivot is a single set and cheap to repeat, so its challengers are spread more finely.
+_PIVOT_TILE_SHINGLES = _TILE_SHINGLES // 10
+
 # Shingles are ordered by a hashed table of this many counts. Any order gives the same result.
 _COUNTERS = 1 << 22
 
@@ -115,7 +118,7 @@ class _Search:
             bounded_join(sets, side, "node", at_most=challenges.count, spread_by="size")
             for side in (challenges.rows, targets)
         ]
-        return self._verified(*sides)
+        return self._verified(*sides, _PIVOT_TILE_SHINGLES)
 
     def _remaining_links(self, unsettled: Stored, sets: DataFrame) -> DataFrame:
         """The links between different groups among ``unsettled`` ``(node, label)`` rows."""
@@ -133,7 +136,7 @@ class _Search:
             at_most=challenges.count,
             spread_by="node",
         )
-        return self._verified(challengers, targets)
+        return self._verified(challengers, targets, _TILE_SHINGLES)
 
     def _groups_within_reach(self, labelled: DataFrame) -> DataFrame:
         """``(label, target)``: the pairs of groups that prefix filtering cannot tell apart.
@@ -162,9 +165,9 @@ class _Search:
         chosen = meetings.groupBy(*pair).agg(F.max(oriented).alias("way"))
         return chosen.selectExpr("way.smaller.label AS label", "way.larger.label AS target")
 
-    def _verified(self, challengers: DataFrame, targets: DataFrame) -> DataFrame:
+    def _verified(self, challengers: DataFrame, targets: DataFrame, side: int) -> DataFrame:
         """Links from each challenger to a similar set with the same ``target``, if any."""
-        sides = tiles(challengers, targets, ["target"], "node", "node", _TILE_SHINGLES, "size")
+        sides = tiles(challengers, targets, ["target"], "node", "node", side, "size")
         return map_tiles(sides, ["target"], self._first_links, "a bigint, b bigint")
 
     def _sign(self, texts: Texts) -> list:
