@@ -3,6 +3,9 @@
 A tokenizer needs some hundred times a text's size in memory, so a huge text is encoded a chunk at a
 time. Tokens near a cut may be wrong. But inside the overlap both chunks come back into step, and
 there they are spliced.
+
+The chunks of a text that would hold up its task are dealt over the cluster. Each reports the
+boundaries in its overlaps, and a grouping finds those on which neighbours agree.
 """
 
 from collections.abc import Iterator
@@ -10,20 +13,31 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from plotlex import settings
+from plotlex.llm.batches import Texts, add_columns, columns_of, expand, text_bytes
+from plotlex.llm.encoders import ID_BYTES, Encoded, Encoder, as_bytes, load_encoder
+from plotlex.operators.skew import bounded_join, join_stored
+from plotlex.sources.scratch import Stored, read_together, stored_result
 
-from plotlex.llm.batches import Texts, add_columns
-from plotlex.llm.encoders import ID_BYTES, Encoded, Encoder, load_encoder
+# An overlap in which two chunks do not come into step is widened by this factor.
+_WIDENING = 4
 
 
 def count_tokens(
-    docs: DataFrame, vocabulary: str, chunk_chars: int = 32_768, overlap_chars: int = 256
+    docs: DataFrame,
+    vocabulary: str,
+    chunk_chars: int = 32_768,
+    overlap_chars: int = 256,
+    task_bytes: int = 1 << 20,
 ) -> DataFrame:
     """Add ``n_bytes`` and ``n_tokens``, the size of each whole text in UTF-8 and in tokens.
 
     ``vocabulary`` is a ``.json`` or ``.model`` file. Texts beyond ``chunk_chars`` are encoded by
-    :func:`spliced_ids`; the counts depend on neither size. A null or empty text has 0 of both.
-    Every row is counted on its own, whatever its id. Other columns are kept, and an empty table
-    stays empty.
+    :func:`spliced_ids`, and those beyond ``task_bytes`` by many tasks, once for all their copies.
+    The counts depend on none of these sizes. A null or empty text has 0 of both. Every row gets its
+    own counts, whatever its id. Other columns are kept, and an empty table stays empty.
     """
     if not 0 < overlap_chars <= chunk_chars:
         raise ValueError("the overlap must be positive and no longer than a chunk")
@@ -39,7 +53,17 @@ def count_tokens(
 
         return list(map(len, texts)), list(map(n_tokens, texts))
 
-    return add_columns(docs, count, "n_bytes bigint, n_tokens bigint")
+    size, key = F.length(text_bytes()).cast("bigint"), F.sha2(text_bytes(), 256).alias("key")
+    counted = add_columns(docs.where(size <= task_bytes), count, "n_bytes bigint, n_tokens bigint")
+    huge = docs.drop("n_bytes", "n_tokens").where(size > task_bytes)
+    if huge.isEmpty():
+        return counted
+    chunking = _Chunking(vocabulary, chunk_chars, overlap_chars)
+    counts = stored_result(_spread_counts, huge.select(key, "text"), chunking)
+    rows = huge.select(key, size.alias("n_bytes"), F.struct("*").alias("row"))
+    # Only copies of one text can make a key hot, and adaptive execution splits those.
+    joined = bounded_join(rows, counts.rows, "key", at_most=counts.count, spread_by="key", hot=())
+    return counted.union(joined.select("row.*", "n_bytes", "n_tokens"))
 
 
 def spliced_ids(
@@ -63,11 +87,91 @@ def spliced_ids(
                 yield left.encoded.ids[done : seam[0]]
                 done = seam[1]
                 break
-            width *= 4
+            width *= _WIDENING
         left = right
     yield left.encoded.ids[done:]
 
 
+def _spread_counts(texts: DataFrame, chunking: "_Chunking") -> DataFrame:
+    """``(key, n_tokens)``. A text with a seam that fails is cut again, at worst into one chunk."""
+    distinct = Stored(texts.dropDuplicates(["key"]))
+    waiting, n_waiting, settled = distinct.rows, distinct.count, []
+    while n_waiting:
+        settled.append(Stored(chunking.counts(waiting)))
+        waiting = join_stored(waiting, settled[-1], "key", "left_anti", spread_by="key")
+        n_waiting -= settled[-1].count
+        chunking = chunking.widened()
+    return read_together(settled)
+
+
+@dataclass(frozen=True)
+class _Chunking:
+    """A chunk starts every ``stride`` characters, and runs ``overlap`` characters into the next.
+
+    Only a text's last chunk is shorter. Seam ``n`` lies between chunks ``n - 1`` and ``n``, and the
+    end of the text is its last seam.
+    """
+
+    vocabulary: str
+    stride: int
+    overlap: int
+
+    def widened(self) -> "_Chunking":
+        overlap = _WIDENING * self.overlap
+        return _Chunking(self.vocabulary, max(self.stride, overlap), overlap)
+
+    def counts(self, texts: DataFrame) -> DataFrame:
+        """``(key, n_tokens)`` for the texts whose chunks share a boundary at every seam.
+
+        Each chunk contributes the tokens between its two splices. So a seam adds the boundary's
+        token index in the earlier chunk, less its index in the later one.
+        """
+        chunks = expand(texts, self._cut, "number bigint, n_chunks bigint, text string", ["key"])
+        dealt = chunks.repartition(settings.shuffle_partitions(texts.sparkSession), "key", "number")
+        schema = "end bigint, evidence binary, tokens bigint"
+        boundaries = expand(dealt, self._boundaries, schema, ["key", "number", "n_chunks"])
+        return (
+            boundaries.withColumn("seam", F.col("number") + F.col("end"))
+            .groupBy("key", "n_chunks", "seam", "evidence")
+            .agg(F.count("*").alias("n_sides"), F.sum("tokens").alias("tokens"))
+            .where("n_sides = 2")
+            .groupBy("key", "n_chunks", "seam")
+            .agg(F.min_by("tokens", "evidence").alias("tokens"))
+            .groupBy("key", "n_chunks")
+            .agg(F.count("*").alias("n_seams"), F.sum("tokens").alias("n_tokens"))
+            .where("n_seams = n_chunks")
+            .select("key", "n_tokens")
+        )
+
+    def _cut(self, texts: Texts) -> list:
+        rows = []
+        for row, text in enumerate(texts):
+            whole = text.decode(errors="replace")
+            starts = range(0, max(len(whole) - self.overlap, 0) + 1, self.stride)
+            for number, start in enumerate(starts):
+                chunk = whole[start : start + self.stride + self.overlap]
+                rows.append((row, number, len(starts), chunk))
+        return columns_of(rows, 4)
+
+    def _boundaries(self, chunks: Texts) -> list:
+        """``(chunk, end, evidence, signed token index)``; end 0 is a chunk's head, and 1 its tail.
+
+        Offsets count from the start of the overlap; see :func:`_common_boundary` for the guard.
+        """
+        encoder, rows = load_encoder(self.vocabulary), []
+        zone = encoder.longest_special + 1, self.overlap - encoder.longest_special
+        for row, chunk in enumerate(map(bytes.decode, chunks)):
+            encoded = encoder.with_offsets(chunk)
+            head = _Chunk(0, len(chunk), encoded).boundaries(*zone)
+            rows += [(row, 0, as_bytes(evidence), -index) for evidence, index in head.items()]
+            if len(chunk) < self.stride + self.overlap:
+                rows += [(row, 1, b"", len(encoded.ids)), (row, 1, b"", 0)]
+            else:
+                tail = _Chunk(-self.stride, self.overlap, encoded).boundaries(*zone)
+                rows += [(row, 1, as_bytes(evidence), index) for evidence, index in tail.items()]
+        return columns_of(rows, 4)
+
+
 @dataclass(frozen=True)
 class _Chunk:
     start: int

@@ -1,6 +1,7 @@
 """Chunked and remembered encodings against the libraries' encodings of whole texts."""
 
 import random
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -10,7 +11,7 @@ from tokenizers import Tokenizer
 
 from plotlex.llm import encoders, queries
 from plotlex.llm.encoders import as_bytes, load_encoder, vocabulary_path
-from plotlex.llm.token_counts import count_tokens, spliced_ids
+from plotlex.llm.token_counts import _Chunking, count_tokens, spliced_ids
 from tests.compare import rows_of, sorted_rows, table_rows
 from tests.llm.corpus import DOCS, ODD_TEXTS, prose
 
@@ -69,6 +70,26 @@ def test_odd_rows_are_counted_one_by_one(cluttered, word_vocabulary, library_ids
     ]
 
 
+def test_huge_texts_are_counted_across_tasks(cluttered, large_scale, word_vocabulary, library_ids):
+    unbroken = f"{hard_text(1)} {'ab' * 400} {hard_text(2)}"
+    at_a_cut = [prose(random.Random(2), 400)[:length] for length in (1_199, 1_200, 1_201)]
+    texts = [*ODD_TEXTS, hard_text(3), hard_text(3), unbroken, "x" * 900, *at_a_cut]
+    rows = [*enumerate(texts), (None, hard_text(4)), (None, hard_text(4))]
+    counted = count_tokens(cluttered(rows, DOCS, large_scale), word_vocabulary, 400, 400, 40)
+    assert Counter(rows_of(counted.select("doc_id", "n_bytes", "n_tokens", "key"))) == Counter(
+        (doc_id, len((text or "").encode()), len(library_ids(text)), "extra")
+        for doc_id, text in rows
+    )
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])
+def test_chunks_in_different_tasks_splice_unless_a_word_spans_their_overlap(frame, name):
+    path, text = vocabulary_path(name), prose(random.Random(5), 3_000)
+    texts = frame([("prose", text), ("unbroken", text + "ab" * 900)], "key string, text string")
+    counts = _Chunking(path, stride=500, overlap=150).counts(texts)
+    assert rows_of(counts) == [("prose", len(load_encoder(path).with_offsets(text).ids))]
+
+
 def test_sample_documents(spark, sample, library_ids):
     documents = table_rows(sample.folder, "documents")
     sizes = [(row[0], len(row[1].encode()), len(library_ids(row[1]))) for row in documents]
