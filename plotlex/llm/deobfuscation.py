@@ -1,9 +1,10 @@
 """Restoring disguised words with a noisy-channel model.
 
-The channel may write a letter as a look-alike (``1d10t``), part letters (``i.d.i.o.t``) or repeat
-them (``idiooot``). Every way to read a stretch of text is a path through a lattice of characters,
-and the Viterbi algorithm finds the path that the channel and a character language model together
-make likeliest. Text with no sign of any disguise has a single path and is passed through.
+The channel may write a letter as a look-alike (``1d10t``) or in another script, part letters
+(``i.d.i.o.t``) or repeat them (``idiooot``). Every way to read a stretch of text is a path through
+a lattice of characters, and the Viterbi algorithm finds the path that the channel and a character
+language model together make likeliest. Text with no sign of any disguise has a single path and is
+passed through.
 """
 
 import string
@@ -38,6 +39,12 @@ LOOK_ALIKES = {
 # The signs among them that are plain punctuation unless a letter follows.
 _ALSO_PUNCTUATION = "!|+*"
 
+# Cyrillic and Greek letters that pass for Latin ones, as they are or as capitals.
+_HOMOGLYPHS = {
+    **dict(zip("авекмнорстухѕіј", "abekmhopctyxsij", strict=True)),
+    **dict(zip("αβεικνορτυχ", "abeikvoptux", strict=True)),
+}
+
 # What may stand between the letters of a spaced word, and how many of them in a row.
 _SPACERS, _WIDEST_GAP = " .-_,/~*+|", 3
 
@@ -45,6 +52,9 @@ _SPACERS, _WIDEST_GAP = " .-_,/~*+|", 3
 # expected, and it is the end of a word that is the exception.
 _SUBSTITUTED, _SPACED, _WORD_ENDED, _REPEATED = 1.5, 0.05, 3.0, 1.0
 
+# What it costs to take a homoglyph at face value in a word that also has Latin letters.
+_MIXED_SCRIPTS = 8.0
+
 # A doubled letter surprises the language model if it costs this much.
 _SURPRISING = 5.0
 
@@ -136,9 +146,10 @@ class Decoder:
     def _viterbi(self, stretch: bytes) -> bytes:
         """The cheapest path. A state is the model's context; a path is linked last first."""
         costs, observed = self._costs, stretch.decode()
+        among_latin = any(char in string.ascii_lowercase for char in observed)
         best: dict[int, tuple[float, tuple]] = {_WORD_START: (0.0, ())}
         for before, char in zip(" " + observed, observed):
-            arcs, reached = _arcs(char, char == before), {}
+            arcs, reached = _arcs(char, char == before, among_latin), {}
             for context, (cost, path) in best.items():
                 for reading, symbol, price in arcs:
                     total, state = cost + price, context
@@ -160,9 +171,11 @@ class Decoder:
 
 
 @lru_cache(maxsize=4096)
-def _arcs(char: str, repeats: bool) -> list[tuple[str, int, float]]:
+def _arcs(char: str, repeats: bool, among_latin: bool = False) -> list[tuple[str, int, float]]:
     """``(reading, symbol, channel cost)`` for each way in which a character may have come about."""
     readings = [(char, _WORD_ENDED if char in _SPACERS else 0.0)]
+    if among_latin and char in _HOMOGLYPHS:
+        readings = [(char, _MIXED_SCRIPTS), (_HOMOGLYPHS[char], _SUBSTITUTED)]
     readings += [(letter, _SUBSTITUTED) for letter in LOOK_ALIKES.get(char, "")]
     if char in _SPACERS:
         readings.append(("", _SPACED))
@@ -174,8 +187,8 @@ def _arcs(char: str, repeats: bool) -> list[tuple[str, int, float]]:
 def _disguised_spans(text: bytes, model: np.ndarray) -> list[tuple[int, int]]:
     """The stretches that show a sign of disguise.
 
-    The signs are a look-alike beside a letter, a tripled letter, several doubled ones that surprise
-    the model, and three lone letters in a row.
+    The signs are a look-alike beside a letter, a Greek or Cyrillic letter beside a Latin one, a
+    tripled letter, several doubled ones that surprise the model, and three lone letters in a row.
     """
     margin = 4
     padded = bytes(margin) + text + bytes(margin)
@@ -189,8 +202,10 @@ def _disguised_spans(text: bytes, model: np.ndarray) -> list[tuple[int, int]]:
     glyph = letter | look_alike
     doubled = letter & (data == ahead(data, -1))
     twice_more = (data == ahead(data, 2)) & (data == ahead(data, 4))
+    latin, greek_or_cyrillic = letter & (data < 0x80), (data >= 0xCE) & (data <= 0xD1)
     telling = (
         look_alike & (ahead(letter, -1) | ahead(letter, 1))
+        | greek_or_cyrillic & (ahead(latin, -1) | ahead(latin, 2))
         | doubled & ahead(doubled, 1)
         | (data >= 0xC0) & twice_more & ahead(twice_more, 1)
     )

@@ -38,6 +38,9 @@ DISGUISES = {
     "i. d. 1. o. t": "idiot",
     "iidiioot": "idiot",
     "mmoorroonn": "moron",
+    "m\N{CYRILLIC SMALL LETTER O}r\N{GREEK SMALL LETTER OMICRON}n": "moron",
+    "\N{CYRILLIC CAPITAL LETTER DZE}tup1d": "stupid",
+    "IDIO\N{CYRILLIC CAPITAL LETTER TE}": "idiot",
 }
 
 
@@ -57,6 +60,7 @@ def toxicity(frame):
 
 def test_disguises_are_undone_and_plain_text_is_left(frame, toxicity):
     plain = {None: "", "Call 555-0134, it costs $5!": "call 555-0134, it costs $5!"}
+    plain |= {words: words for words in ("сорок метров", "και το νερό")}
     cases = {f"You {given}!": f"you {meant}!" for given, meant in DISGUISES.items()} | plain
     restored = deobfuscate(frame(enumerate(cases), DOCS), toxicity.characters)
     assert dict(rows_of(restored.select("text", "restored"))) == cases
