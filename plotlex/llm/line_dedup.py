@@ -6,6 +6,9 @@ and let nearly all lines through unshuffled; only the lines that a filter suspec
 the table. Adding or deleting documents changes the counts, and keys that cross the threshold enter
 or leave their filter. So a deletion exactly undoes an insertion, and dropped lines come back.
 
+That join also shows up the filters' false alarms, about one key in ten thousand. Given these, the
+filters are exact, and each text is cleaned in the task that reads it, however many lines go.
+
 The counts are a ledger of signed entries. A change appends the entries of its own keys and leaves
 the earlier ones where they are; saving the index adds them up.
 
@@ -14,7 +17,7 @@ lower case, held as a 128-bit hash. Blank lines have no key and always stay.
 """
 
 import json
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +25,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plotlex.llm.batches import Texts, expand
+from plotlex import settings
+from plotlex.llm.batches import Texts, add_columns, expand
 from plotlex.llm.cuckoo import CuckooFilter
 from plotlex.operators.counts import add_up
 from plotlex.operators.skew import bounded_join
@@ -96,25 +100,19 @@ class LineIndex:
         """Add ``kept_text``, ``n_lines`` and ``n_dropped``; other columns are kept.
 
         Every line whose key has reached the threshold is dropped, and the others are joined by LF.
+        A null text becomes empty, as does one that loses every line. Texts may have any length, and
+        an empty table stays empty.
+
         Tasks get at most ``filter_bytes`` of filters. The lines of the shards that do not fit are
-        all checked in the table, so the result is the same. A null text becomes empty, as does one
-        that loses every line. Texts may have any length, and an empty table stays empty.
+        all checked in the table. Then, or if the false alarms are too many to broadcast, the texts
+        are joined with their confirmed lines instead. The result is the same.
         """
         identity = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("identity")
-        drops = self._drops(docs.select(identity, "text"), filter_bytes)
         given = docs.drop("kept_text", "n_lines", "n_dropped")
-        # Only repeats of one row can make an identity hot, and adaptive execution splits those.
-        joined = bounded_join(
-            given.select(identity, F.struct("*").alias("row")),
-            drops.rows,
-            "identity",
-            "left",
-            at_most=drops.measures["lines"] or 0,
-            spread_by="identity",
-            hot=(),
-        )
+        rows = given.select(identity, "text", F.struct("*").alias("row"))
+        marked = self._with_drops(rows, filter_bytes)
         lines = F.split(F.coalesce("row.text", F.lit("")), "\n").alias("lines")
-        split = joined.select("row", lines, F.coalesce("drops", F.array()).alias("drops"))
+        split = marked.select("row", lines, F.coalesce("drops", F.array()).alias("drops"))
         return split.select(
             "row.*",
             F.array_join(_without(F.col("lines"), F.col("drops")), "\n").alias("kept_text"),
@@ -122,8 +120,8 @@ class LineIndex:
             F.size("drops").cast("bigint").alias("n_dropped"),
         )
 
-    def _drops(self, texts: DataFrame, filter_bytes: int) -> Stored:
-        """``(identity, drops)``: the sorted numbers of the lines that each affected text loses."""
+    def _with_drops(self, rows: DataFrame, filter_bytes: int) -> DataFrame:
+        """Add ``drops``, the sorted numbers of the lines that a text loses; null means none."""
         n_common, largest = self.filters.agg(F.sum("n_keys"), F.max(F.length("buckets"))).first()
         n_loaded = min(filter_bytes // (largest or 1), self.n_shards)
         loaded = self.filters.where(F.col("shard") < n_loaded).collect()
@@ -131,19 +129,47 @@ class LineIndex:
         screen = _Screen(filters, n_loaded, self.n_shards)
 
         schema = "line int, high bigint, low bigint"
-        suspects = Stored(expand(texts, screen.suspects, schema, ["identity"]))
+        suspects = Stored(expand(rows, screen.suspects, schema, ["identity"]))
+        alarms = self._false_alarms(suspects) if n_loaded == self.n_shards else None
+        if alarms is None:
+            marked = self._join_confirmed(rows, suspects, n_common or 0)
+        else:
+            exact = replace(screen, false_alarms=alarms)
+            marked = add_columns(rows, exact.line_numbers, "drops array<int>")
+        suspects.discard()
+        return marked
+
+    def _false_alarms(self, suspects: Stored) -> np.ndarray | None:
+        """The suspected keys that are not common, in order; None if they are too many to send."""
+        alarms = Stored(suspects.rows.select(_KEY).distinct().join(self.common, _KEY, "left_anti"))
+        keys = None
+        if alarms.count <= settings.BROADCAST_ROWS.get(alarms.rows.sparkSession):
+            keys = np.sort(_whole_keys(*(half.to_numpy() for half in alarms.rows.toArrow())))
+        alarms.discard()
+        return keys
+
+    def _join_confirmed(self, rows: DataFrame, suspects: Stored, n_common: int) -> DataFrame:
+        """Add ``drops`` from the suspected lines whose keys the table has as common."""
         confirmed = bounded_join(
             suspects.rows,
             self.common,
             "high",
-            at_most=n_common or 0,
+            at_most=n_common,
             spread_by="identity",
             also_on=["low"],
         )
         numbers = F.sort_array(F.collect_set("line")).alias("drops")
         drops = Stored(confirmed.groupBy("identity").agg(numbers), lines=F.sum(F.size("drops")))
-        suspects.discard()
-        return drops
+        # Only repeats of one row can make an identity hot, and adaptive execution splits those.
+        return bounded_join(
+            rows,
+            drops.rows,
+            "identity",
+            "left",
+            at_most=drops.measures["lines"] or 0,
+            spread_by="identity",
+            hot=(),
+        )
 
     def _changed(self, docs: DataFrame, sign: int) -> "LineIndex":
         keys = expand(docs, _distinct_keys, "high bigint, low bigint", [])
@@ -204,6 +230,7 @@ class _Screen:
     filters: dict[int, CuckooFilter]
     n_loaded: int
     n_shards: int
+    false_alarms: np.ndarray = field(default_factory=lambda: np.empty(0, "S16"))
 
     def suspects(self, texts: Texts) -> list[np.ndarray]:
         """``(text, line, high, low)`` for the lines that the filters cannot clear."""
@@ -214,7 +241,21 @@ class _Screen:
         for shard, own in zip(present.tolist(), np.split(order, starts[1:])):
             if shard in self.filters:
                 suspect[own] = self.filters[shard].may_hold(low[own].view(np.uint64))
-        return [column[suspect] for column in (rows, lines.astype(np.int32), high, low)]
+        keys = _whole_keys(high[suspect], low[suspect])
+        first, last = (np.searchsorted(self.false_alarms, keys, side) for side in ("left", "right"))
+        kept = np.flatnonzero(suspect)[first == last]
+        return [column[kept] for column in (rows, lines.astype(np.int32), high, low)]
+
+    def line_numbers(self, texts: Texts) -> list[pa.Array]:
+        """For each text, the numbers of its :meth:`suspects` in order."""
+        rows, lines, _, _ = self.suspects(texts)
+        bounds = np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32)
+        return [pa.ListArray.from_arrays(bounds, lines)]
+
+
+def _whole_keys(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """Both halves of each key as one sortable value."""
+    return np.stack([high, low], axis=1).view("S16").ravel()
 
 
 def _line_keys(texts: Texts) -> tuple[np.ndarray, ...]:

@@ -8,7 +8,7 @@ import pytest
 
 from plotlex.llm import queries
 from plotlex.llm.cuckoo import CuckooFilter
-from plotlex.llm.line_dedup import LineIndex, drop_common_lines
+from plotlex.llm.line_dedup import LineIndex, _line_keys, drop_common_lines
 from tests.compare import assert_matches_sql, rows_of, sorted_rows
 from tests.llm.corpus import DOCS, ODD_TEXTS
 
@@ -57,6 +57,25 @@ def test_odd_rows(cluttered, large_scale):
     assert Counter(rows_of(cleaned.select(RESULT))) == plainly_cleaned(rows, rows, 3)
     assert {"row", "identity"} < set(cleaned.columns)
 
+    docs = cluttered(rows, DOCS, large_scale)
+    joined = LineIndex.empty(large_scale, min_docs=3).insert(docs).apply(docs, filter_bytes=0)
+    assert Counter(rows_of(joined)) == Counter(rows_of(cleaned))
+
+
+@pytest.mark.parametrize(("session", "joins"), [("spark", False), ("large_scale", True)])
+def test_false_alarms_stay_and_few_of_them_need_no_join(request, frame, session, joins):
+    session = request.getfixturevalue(session)
+    menu = [f"menu {n}" for n in range(500)]
+    rows = [(n, "\n".join(menu + [f"own {n} {k}" for k in range(60_000)])) for n in range(3)]
+    docs = frame(rows, DOCS, session)
+    index = LineIndex.empty(session, min_docs=3, n_shards=1).insert(docs)
+    keys = _line_keys([text.encode() for _, text in rows])[-1].view(np.uint64)
+    assert CuckooFilter(index.filters.first().buckets).may_hold(keys).sum() > 3 * len(menu)
+
+    cleaned = index.apply(docs).select(RESULT)
+    assert Counter(rows_of(cleaned)) == plainly_cleaned(rows, rows, 3)
+    assert bool(cleaned.inputFiles()) == joins
+
 
 def test_deleting_documents_undoes_adding_them(spark, frame, tmp_path):
     pick = random.Random(3)
