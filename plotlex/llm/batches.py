@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from plotlex.llm.worker_memory import releasing
 from plotlex.sources.shipping import ship_package
 
 Texts = list[bytes]
@@ -51,11 +52,12 @@ def add_columns(docs: DataFrame, compute: Callable[[Texts], Sequence], schema: s
     arrow_fields = to_arrow_schema(fields)
 
     @F.arrow_udf(fields)
-    def per_text(texts: pa.Array) -> pa.Array:
-        parts = [
-            pa.record_batch(list(compute(run)), schema=arrow_fields) for _, run in slices(texts)
-        ]
-        return pa.concat_batches(parts).to_struct_array()
+    def per_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in releasing(batches):
+            parts = [
+                pa.record_batch(list(compute(run)), schema=arrow_fields) for _, run in slices(texts)
+            ]
+            yield pa.concat_batches(parts).to_struct_array()
 
     added = "_added"
     while added in map(str.lower, docs.columns):
@@ -77,7 +79,7 @@ def expand(
     arrow_fields = to_arrow_schema(fields)
 
     def per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in releasing(batches):
             texts, *carried = batch.columns
             for start, run in slices(texts):
                 owners, *columns = compute(run)
@@ -99,7 +101,7 @@ def count_over(docs: DataFrame, add: Callable[[Texts, np.ndarray], None], size:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(size, np.int64)
-        for batch in batches:
+        for batch in releasing(batches):
             for _, run in slices(batch[0]):
                 add(run, table)
         yield _packed(

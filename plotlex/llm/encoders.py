@@ -10,12 +10,13 @@ import os
 import re
 import struct
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from plotlex.llm.worker_memory import resident
+
 ID_BYTES = 4
 
 # The preparation steps of lower-casing BPE vocabularies that mark word ends and drop white space.
@@ -123,7 +124,7 @@ class PieceEncoder:
 Encoder = JsonEncoder | PieceEncoder
 
 
-@lru_cache(maxsize=2)
+@resident
 def load_encoder(path: str) -> Encoder:
     """The encoder for a vocabulary file, chosen by its extension."""
     return PieceEncoder(path) if path.endswith(".model") else JsonEncoder(path)

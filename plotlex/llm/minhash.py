@@ -7,7 +7,6 @@ coordinate. An element's values for all coordinates are therefore one contiguous
 
 import math
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -15,6 +14,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from plotlex.llm.batches import Texts
 from plotlex.llm.words import AT_WHITE_SPACE, Words, combine, distinct, ngrams, slots
+from plotlex.llm.worker_memory import resident
 
 # Shingles are hashed into a universe of this size for the signature only. A collision there can
 # add a candidate, which is then checked on the full sets.
@@ -49,7 +49,7 @@ def signature(shingles: np.ndarray, length: int) -> np.ndarray:
     return least
 
 
-@lru_cache(maxsize=1)
+@resident
 def permutations(n_shifts: int) -> tuple[np.ndarray, np.ndarray]:
     """The first permutation, and a view of the second with one column for each shift."""
     random = np.random.default_rng(0)
