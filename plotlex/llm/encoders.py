@@ -9,12 +9,17 @@ import json
 import os
 import re
 import struct
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import lru_cache, partial
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from plotlex.llm.merges import MergeTable
 from plotlex.llm.worker_memory import resident
 
 ID_BYTES = 4
@@ -34,17 +39,21 @@ _WORD_SPLITTERS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
+_WORD_MODEL = {
+    "type": "BPE",
+    "dropout": None,
+    "continuing_subword_prefix": None,
+    "end_of_word_suffix": "</w>",
+    "ignore_merges": False,
+}
 
 # Latin-1 letters and closing punctuation, which those steps only lower-case and part.
-_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+_PLAIN_LETTERS = "".join(re.findall("[A-Za-zÀ-ÖØ-öø-ÿ]", bytes(range(256)).decode("latin-1")))
+_CLOSING_SIGNS = ".,;:!?"
 
-# Byte-level vocabularies spell the unprintable bytes with the characters from U+0100 on.
-_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_SPELLING = {byte: 0x100 + n for n, byte in enumerate(_UNPRINTABLE)}
-
-# A worker remembers the ids of this many words of up to this many bytes: about 40 MB.
-_REMEMBERED_WORDS = 250_000
-_REMEMBERED_BYTES = 48
+# Words up to this length are merged as arrays if they are plain, and else this many are remembered.
+_SHORT_WORD = 24
+_REMEMBERED_WORDS = 50_000
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -78,19 +87,21 @@ class JsonEncoder:
         self._tokenizer.no_padding()
         specials = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self.longest_special = max(map(len, specials), default=0)
+        model = _steps(self._tokenizer.model)
         by_words = (
-            _steps(self._tokenizer.normalizer).get("normalizers") == _WORD_NORMALIZERS
+            _WORD_MODEL.items() <= model.items()
+            and _steps(self._tokenizer.normalizer).get("normalizers") == _WORD_NORMALIZERS
             and _steps(self._tokenizer.pre_tokenizer).get("pretokenizers") == _WORD_SPLITTERS
             and all(re.fullmatch(r"<\S+>", special) for special in specials)
         )
-        self._words = _WordMemo(self._tokenizer) if by_words else None
+        self._words = _WordEncoder(self._tokenizer, model) if by_words else None
 
-    def ids(self, text: bytes) -> bytes:
-        """The ids of a whole text, in the form of :func:`as_bytes`."""
+    def ids(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each whole text, in the form of :func:`as_bytes`."""
+        decoded = [text.decode(errors="replace") for text in texts]
         if self._words is not None:
-            return b"".join(map(self._words.__getitem__, text.split()))
-        decoded = text.decode(errors="replace")
-        return as_bytes(self._tokenizer.encode(decoded, add_special_tokens=False).ids)
+            return self._words.ids(decoded)
+        return [_library_ids(self._tokenizer, text) for text in decoded]
 
     def with_offsets(self, text: str) -> Encoded:
         encoding = self._tokenizer.encode(text, add_special_tokens=False)
@@ -109,9 +120,9 @@ class PieceEncoder:
         self._opens = np.array([piece.startswith("▁") for piece in pieces])
         self._is_blank = np.array([not piece.strip("▁") for piece in pieces])
 
-    def ids(self, text: bytes) -> bytes:
-        """The ids of a whole text, in the form of :func:`as_bytes`."""
-        return as_bytes(self._processor.encode(text.decode(errors="replace")))
+    def ids(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each whole text, in the form of :func:`as_bytes`."""
+        return [as_bytes(self._processor.encode(text.decode(errors="replace"))) for text in texts]
 
     def with_offsets(self, text: str) -> Encoded:
         encoding = self._processor.encode(text, out_type="offset_mapping")
@@ -134,34 +145,42 @@ def _steps(component) -> dict:
     return {} if component is None else json.loads(component.__getstate__())
 
 
-class _WordMemo(dict):
-    """The ids of each run between ASCII white space, for a tokenizer that never looks beyond one.
+class _WordEncoder:
+    """Encodes each distinct run between ASCII white space once for a whole batch of texts.
 
-    Most of a corpus is words that it has had before, so most of it needs no encoding.
+    That is exact for a tokenizer that never looks beyond such a run. Plain words are merged as
+    arrays, and their closing punctuation and all other runs go through the library.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self._tokenizer = tokenizer
-        self._merge = tokenizer.model.tokenize
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._encode(word)
-        if len(self) >= _REMEMBERED_WORDS:
-            # Common words were met early, so the later half is the cheaper one to forget.
-            for _ in range(_REMEMBERED_WORDS // 2):
-                self.popitem()
-        if len(word) <= _REMEMBERED_BYTES:
-            self[word] = ids
-        return ids
-
-    def _encode(self, word: bytes) -> bytes:
-        text = word.decode(errors="replace")
-        plain = _PLAIN_WORD.fullmatch(text)
-        if not plain:
-            return as_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
-        letters = plain[1].lower()
-        if letters != text:
-            return self[letters.encode()] + self[plain[2].encode()]
-        spelled = text if word.isascii() else word.decode("latin-1").translate(_BYTE_SPELLING)
-        return as_bytes([token.id for token in self._merge(spelled)])
+    def __init__(self, tokenizer: Tokenizer, model: dict):
+        self._merges = MergeTable(model)
+        self._encode = partial(_library_ids, tokenizer)
+        self._recall = lru_cache(maxsize=_REMEMBERED_WORDS)(self._encode)
+
+    def ids(self, texts: list[str]) -> list[bytes]:
+        runs = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        ids = _once_each(self._of_runs, runs.values)
+        return pc.binary_join(pa.ListArray.from_arrays(runs.offsets, ids), b"").to_pylist()
+
+    def _of_runs(self, runs: pa.Array) -> pa.Array:
+        words, closings = pc.ascii_rtrim(runs, _CLOSING_SIGNS), pc.utf8_ltrim(runs, _PLAIN_LETTERS)
+        n_run, n_word, n_closing = (pc.binary_length(x).to_numpy() for x in (runs, words, closings))
+        plain = (n_word + n_closing == n_run) & (n_word <= _SHORT_WORD)
+        merged = _once_each(self._merges.encode, pc.utf8_lower(pc.if_else(plain, words, "")))
+        others = _once_each(self._by_library, pc.if_else(plain, closings, runs))
+        return pc.binary_join_element_wise(merged, others, b"")
+
+    def _by_library(self, runs: pa.Array) -> pa.Array:
+        def ids(run: str) -> bytes:
+            return self._recall(run) if len(run) <= _SHORT_WORD else self._encode(run)
+
+        return pa.array(list(map(ids, runs.to_pylist())), pa.binary())
+
+
+def _once_each(compute: Callable[[pa.Array], pa.Array], values: pa.Array) -> pa.Array:
+    coded = values.dictionary_encode()
+    return compute(coded.dictionary).take(coded.indices)
+
+
+def _library_ids(tokenizer: Tokenizer, text: str) -> bytes:
+    return as_bytes(tokenizer.encode(text, add_special_tokens=False).ids)

@@ -35,8 +35,8 @@ def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int) ->
 
     def cut(texts: Texts) -> list:
         encoder, end, rows = load_encoder(vocabulary), as_bytes([end_id]), []
-        for row, text in enumerate(texts):
-            ids = encoder.ids(text) + end
+        for row, own in enumerate(encoder.ids(texts)):
+            ids = own + end
             for piece, start in enumerate(range(0, len(ids) // ID_BYTES, capacity)):
                 part = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
                 rows.append((row, piece, start, len(part) // ID_BYTES, part))

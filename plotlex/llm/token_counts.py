@@ -45,13 +45,14 @@ def count_tokens(
     def count(texts: Texts) -> tuple[list[int], list[int]]:
         encoder = load_encoder(vocabulary)
 
-        def n_tokens(text: bytes) -> int:
+        def n_tokens(text: bytes, ids: bytes) -> int:
             if len(text) <= chunk_chars:
-                return len(encoder.ids(text)) // ID_BYTES
+                return len(ids) // ID_BYTES
             whole = text.decode(errors="replace")
             return sum(map(len, spliced_ids(encoder, whole, chunk_chars, overlap_chars)))
 
-        return list(map(len, texts)), list(map(n_tokens, texts))
+        of_short = encoder.ids([text if len(text) <= chunk_chars else b"" for text in texts])
+        return list(map(len, texts)), list(map(n_tokens, texts, of_short))
 
     size, key = F.length(text_bytes()).cast("bigint"), F.sha2(text_bytes(), 256).alias("key")
     counted = add_columns(docs.where(size <= task_bytes), count, "n_bytes bigint, n_tokens bigint")

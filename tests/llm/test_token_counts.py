@@ -49,14 +49,24 @@ def test_the_overlap_widens_over_a_stretch_without_boundaries(word_vocabulary, l
     parts=st.lists(st.sampled_from(FRAGMENTS) | st.text(st.characters(codec="latin-1")) | st.text())
 )
 def test_remembered_words_give_the_librarys_ids(word_vocabulary, library_ids, parts):
-    text = "".join(parts)
-    assert load_encoder(word_vocabulary).ids(text.encode()) == as_bytes(library_ids(text))
+    texts = ["".join(parts), *parts]
+    expected = [as_bytes(library_ids(text)) for text in texts]
+    assert load_encoder(word_vocabulary).ids([text.encode() for text in texts]) == expected
 
 
 def test_forgetting_words_changes_nothing(word_vocabulary, library_ids, monkeypatch):
     monkeypatch.setattr(encoders, "_REMEMBERED_WORDS", 10)
     text = hard_text(3).title()
-    assert encoders.JsonEncoder(word_vocabulary).ids(text.encode()) == as_bytes(library_ids(text))
+    encoder = encoders.JsonEncoder(word_vocabulary)
+    assert encoder.ids([text.encode()]) == [as_bytes(library_ids(text))]
+
+
+def test_words_merged_as_arrays_break_ties_as_the_library_does(word_vocabulary, library_ids):
+    pick, encoder = random.Random(6), load_encoder(word_vocabulary)
+    alphabets = ["a", "ha", "loé", "etaoinsr", encoders._PLAIN_LETTERS] * 2_000
+    words = ["".join(pick.choices(letters, k=pick.randrange(30))) for letters in alphabets]
+    assert encoder._words is not None
+    assert encoder.ids(list(map(str.encode, words))) == [as_bytes(library_ids(w)) for w in words]
 
 
 def test_odd_rows_are_counted_one_by_one(cluttered, word_vocabulary, library_ids):
