@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 
 from plotlex.models import matrix
+from plotlex.operators import sparse_neighbours
 from plotlex.sources.scratch import working_tables
+from tests.compare import sorted_rows
 from tests.test_plans import final_plan
 
 COUNTS = "word string, movie_id bigint, tf bigint"
@@ -34,3 +36,14 @@ def test_matrix_products_send_vectors_to_blocks_and_not_to_entries(frame, small_
         assert as_array(product) == pytest.approx(values @ values[:29].T @ as_array(movies))
         plan = final_plan(product)
         assert "Exchange" not in plan[: plan.index("InMemoryTableScan")]
+
+
+def test_blocks_of_movies_meet_without_being_shuffled(frame, monkeypatch):
+    monkeypatch.setattr(sparse_neighbours, "_BLOCK_ITEMS", 10)
+    monkeypatch.setattr(sparse_neighbours, "_BLOCK_ENTRIES", 30)
+    rows = [(n, f"w{n // 2}", 1.0, 2) for n in range(40)]
+    vectors = frame(rows, "item bigint, feature string, value double, df bigint")
+    found = sparse_neighbours.nearest_neighbours(vectors, 5, 0.3)
+    assert sorted_rows(found) == [(n, 1, n ^ 1, 1.0) for n in range(40)]
+    plan = final_plan(found)
+    assert "Exchange" not in plan[plan.index("CartesianProduct") :]
