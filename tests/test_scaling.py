@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from plotlex.models import matrix
-from plotlex.operators import sparse_neighbours
+from plotlex.operators import dense_neighbours, sparse_neighbours
 from plotlex.sources.scratch import working_tables
 from tests.compare import sorted_rows
 from tests.test_plans import final_plan
@@ -47,3 +47,15 @@ def test_blocks_of_movies_meet_without_being_shuffled(frame, monkeypatch):
     assert sorted_rows(found) == [(n, 1, n ^ 1, 1.0) for n in range(40)]
     plan = final_plan(found)
     assert "Exchange" not in plan[plan.index("CartesianProduct") :]
+
+
+def test_vectors_meet_all_shards_without_a_row_per_visit(frame, monkeypatch):
+    monkeypatch.setattr(dense_neighbours, "_SHARD_BYTES", 4_000)
+    points = np.random.default_rng(2).normal(size=(300, 8))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    table = frame(enumerate(points.tolist()), "item bigint, vector array<float>")
+    found = dense_neighbours.nearest_neighbours(table, 3, recall=1.0)
+    expected = -np.sort(-points @ points.T, axis=1)[:, 1:4]
+    assert [row[3] for row in sorted_rows(found)] == pytest.approx(expected.ravel(), abs=2e-5)
+    plan = final_plan(found)
+    assert "Exchange" not in plan[plan.index("CartesianProduct") :]
