@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from plotlex.models import matrix
+from plotlex.models.topics import learn_topics
 from plotlex.operators import dense_neighbours, sparse_neighbours
 from plotlex.sources.scratch import working_tables
 from tests.compare import sorted_rows
@@ -59,3 +60,14 @@ def test_vectors_meet_all_shards_without_a_row_per_visit(frame, monkeypatch):
     assert [row[3] for row in sorted_rows(found)] == pytest.approx(expected.ravel(), abs=2e-5)
     plan = final_plan(found)
     assert "Exchange" not in plan[plan.index("CartesianProduct") :]
+
+
+def test_topics_are_learned_across_blocks_which_are_then_freed(
+    spark, frame, small_blocks, tmp_path
+):
+    rows = [(f"{'ab'[n % 2]}{word}", n, 1 + n + word) for n in range(30) for word in range(5)]
+    pinned = spark.sparkContext._jsc.getPersistentRDDs().size()
+    topics = learn_topics(frame(rows, COUNTS), str(tmp_path), n_topics=1, passes=1)
+    assert sorted_rows(topics.mixtures) == [(n, 0, 1.0) for n in range(30)]
+    assert {row.word for row in topics.words.collect()} == {row[0] for row in rows}
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= pinned
