@@ -12,73 +12,91 @@ few rows.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plotlex import settings
 from plotlex.network.casts import Casts
 from plotlex.operators.ranking import first_per_group
-from plotlex.operators.skew import bounded_join, hot_keys, join_stored, with_totals
+from plotlex.operators.skew import hot_keys, join_stored, salted_join, with_totals
 from plotlex.operators.tiles import tiled_join
-from plotlex.sources.scratch import Stored, materialize, stored_result
+from plotlex.sources.scratch import Pinned, Stored, materialize, stored_result
+
+
+class _Links:
+    """Weighted links along which values are sent again and again. The links stay where they are."""
+
+    def __init__(self, links: DataFrame, source: str, target: str, weight: Column):
+        self._rows = links.select(source, target, weight).toDF("source", "target", "weight")
+        self._hot = hot_keys(self._rows, "source")
+        if not self._hot:
+            n_partitions = settings.shuffle_partitions(links.sparkSession)
+            self._rows = Pinned(self._rows, "source", n_partitions).rows
+
+    def send(self, values: DataFrame) -> DataFrame:
+        """``(target, value)`` for each link, from one row per source with its value."""
+        lookup = values.toDF("source", "value").hint("merge")
+        met = salted_join(self._rows, lookup, "source", spread_by="target", hot=self._hot)
+        return met.select("target", (F.col("value") * F.col("weight")).alias("value"))
 
 
 class _Costars:
-    """Sums a value over each actor's distinct co-stars without listing the pairs of big casts.
+    """Sums a value over each actor's distinct co-stars without going through their pairs.
 
     An actor's *home* is their movie with the largest cast. Co-stars from there are summed through
-    the movie's total. Only the co-stars who are not in it are listed one by one.
+    the movie's total, and so are those from any other movie in which most are new to the actor.
+    Only the co-stars whom these totals miss or count again are listed, with a correcting weight.
     """
 
     def __init__(self, credits: DataFrame):
-        casts = self._casts = Casts(credits)
+        casts = Casts(credits)
         linking = materialize(casts.linking_roles())
         self.twins = materialize(_twins(linking))
         standing = self.twins.where(F.col("actor_id") == F.col("twin_id")).drop("twin_id")
-        roles = self._roles = materialize(casts.by_actor(linking, standing))
+        roles = materialize(casts.by_actor(linking, standing))
         largest = first_per_group(roles, ["actor_id"], [F.desc("cast_size"), "movie_id"])
-        self.homes = Stored(
-            largest.select("actor_id", "movie_id", "n_twins"), total=F.sum("n_twins")
-        )
-
-        homes = self.homes.rows.select("actor_id", F.col("movie_id").alias("home_id"))
+        homes = materialize(largest.select("actor_id", F.col("movie_id").alias("home_id")))
         away = materialize(
-            casts.by_actor(roles, homes).where(F.col("movie_id") != F.col("home_id"))
+            casts.by_actor(roles.select("actor_id", "movie_id"), homes).where("movie_id != home_id")
         )
-        cast = roles.select("movie_id", F.col("actor_id").alias("costar_id"))
+
         # Who is new in a movie is worked out once for all its actors who share a home.
-        visits = away.select("home_id", "movie_id").distinct()
-        strangers = materialize(
-            tiled_join(visits, cast, ["movie_id"], "home_id", "costar_id").join(
-                cast.toDF("home_id", "costar_id"), ["home_id", "costar_id"], "left_anti"
-            )
+        visit = ["home_id", "movie_id"]
+        cast = roles.select("movie_id", F.col("actor_id").alias("costar_id"))
+        at_home = cast.toDF("home_id", "costar_id").withColumn("is_new", F.lit(False))
+        members = materialize(
+            tiled_join(away.select(*visit).distinct(), cast, ["movie_id"], "home_id", "costar_id")
+            .join(at_home, ["home_id", "costar_id"], "left")
+            .fillna(True, "is_new")
         )
-        met = tiled_join(away, strangers, ["home_id", "movie_id"], "actor_id", "costar_id")
-        self._listed = materialize(met.select("actor_id", "costar_id").distinct())
-        self._hot_costars = hot_keys(self._listed, "costar_id")
+        mostly_new = (2 * F.count_if("is_new") > F.count("*")).alias("by_total")
+        away = materialize(away.join(materialize(members.groupBy(*visit).agg(mostly_new)), visit))
+        met = [
+            tiled_join(actors, costars, visit, "actor_id", "costar_id")
+            for actors, costars in [
+                (away, members.where("is_new")),
+                (away.where("by_total"), members.where("NOT is_new")),
+            ]
+        ]
+        weight = F.max(F.col("is_new").cast("bigint")) - F.count_if("by_total")
+        pairs = met[0].unionByName(met[1]).where("actor_id != costar_id")
+        listed = pairs.groupBy("actor_id", "costar_id").agg(weight.alias("weight"))
+        listed = materialize(listed.where("weight != 0"))
+        totalled = away.where("by_total").select("actor_id", "movie_id").union(homes)
+
+        self._to_movies = _Links(roles, "actor_id", "movie_id", F.lit(1))
+        self._from_movies = _Links(totalled, "movie_id", "actor_id", F.lit(1))
+        self._from_listed = _Links(listed, "costar_id", "actor_id", F.col("weight"))
+        # Every total holds the actor and their twins, of whom only the twins count, and only once.
+        surplus = (1 + (F.col("count") - 1) * F.col("n_twins")).alias("surplus")
+        actors = standing.join(totalled.groupBy("actor_id").count(), "actor_id")
+        self.actors = Stored(actors.select("actor_id", "n_twins", surplus), total=F.sum("n_twins"))
 
     def with_sum(self, actors: DataFrame, value: Column, name: str) -> DataFrame:
-        """Add the sum of ``value`` over co-stars to :attr:`homes` or a table derived from it."""
-        values = actors.select("actor_id", (value * F.col("n_twins")).alias("value"))
-        n_actors = self.homes.count
-        by_cast = (
-            self._casts.by_actor(self._roles, values, at_most=n_actors)
-            .groupBy("movie_id")
-            .agg(F.sum("value").alias("at_home"))
-        )
-        by_list = (
-            bounded_join(
-                self._listed,
-                values.toDF("costar_id", "value"),
-                "costar_id",
-                at_most=n_actors,
-                spread_by="actor_id",
-                hot=self._hot_costars,
-            )
-            .groupBy("actor_id")
-            .agg(F.sum("value").alias("elsewhere"))
-        )
-        joined = self._casts.by_actor(
-            self._casts.by_movie(actors, by_cast), by_list, "left", at_most=n_actors
-        )
-        total = F.col("at_home") - value + F.coalesce("elsewhere", F.lit(0))
-        return joined.withColumn(name, total).drop("at_home", "elsewhere")
+        """Add the sum of ``value`` over co-stars to :attr:`actors` or a table derived from it."""
+        values = actors.select("actor_id", value * F.col("n_twins"))
+        by_cast = self._to_movies.send(values).groupBy("target").sum("value")
+        terms = self._from_movies.send(by_cast).union(self._from_listed.send(values))
+        sums = terms.groupBy("target").sum("value").toDF("actor_id", "summed")
+        total = F.col("summed") - value * F.col("surplus")
+        return actors.join(sums.hint("merge"), "actor_id").withColumn(name, total).drop("summed")
 
 
 def _twins(roles: DataFrame) -> DataFrame:
@@ -108,7 +126,7 @@ def _solve(credits: DataFrame, damping: float, tolerance: float) -> DataFrame:
 
     # Scores are scaled to a mean of 1 while iterating. "response" and "effect" are the left side
     # of the equations applied to "residual" and "direction".
-    actors = Stored(costars.with_sum(costars.homes.rows, F.lit(1), "n_costars"))
+    actors = Stored(costars.with_sum(costars.actors.rows, F.lit(1), "n_costars"))
     state = actors.rows.withColumns(
         {"residual": F.lit(jump), **dict.fromkeys(["score", "direction", "effect"], F.lit(0.0))}
     )
@@ -138,6 +156,6 @@ def _solve(credits: DataFrame, damping: float, tolerance: float) -> DataFrame:
                 "residual": residual - step * effect,
             }
         )
-    score = (F.col("score") + residual) / (costars.homes.measures["total"] or 1)
+    score = (F.col("score") + residual) / (costars.actors.measures["total"] or 1)
     everyone = join_stored(costars.twins.drop("n_twins"), actors, "twin_id", spread_by="actor_id")
     return everyone.select("actor_id", "n_costars", score.alias("score"))

@@ -2,11 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from plotlex.models import matrix
 from plotlex.models.topics import learn_topics
+from plotlex.network.pagerank import _Costars
 from plotlex.operators import dense_neighbours, sparse_neighbours
-from plotlex.sources.scratch import working_tables
+from plotlex.sources.scratch import Pinned, working_tables
 from tests.compare import sorted_rows
 from tests.test_plans import final_plan
 
@@ -71,3 +73,13 @@ def test_topics_are_learned_across_blocks_which_are_then_freed(
     assert sorted_rows(topics.mixtures) == [(n, 0, 1.0) for n in range(30)]
     assert {row.word for row in topics.words.collect()} == {row[0] for row in rows}
     assert spark.sparkContext._jsc.getPersistentRDDs().size() <= pinned
+
+
+def test_costars_who_meet_once_are_summed_without_a_link_between_them(frame):
+    # Each actor of a square plays with their row in one movie and with their column in another.
+    credits = [(movie, None, n, None) for n in range(100) for movie in (n // 10, 10 + n % 10)]
+    with working_tables() as made:
+        costars = _Costars(frame(credits, "credits"))
+        degrees = costars.with_sum(costars.actors.rows, F.lit(1), "n")
+        assert [row.n for row in degrees.collect()] == [18] * 100
+        assert [table.count for table in made if isinstance(table, Pinned)] == [200, 200, 0]
