@@ -1,12 +1,20 @@
 """Counting tokens. Each task adds up its own rows first, so a common word is no hot key."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plotlex.functions.text import piece_count
+from plotlex.operators.portions import in_portions, portion_count
+from plotlex.operators.skew import HotKeys
 from plotlex.operators.tokens import word_rows
+from plotlex.sources import paths
+from plotlex.sources.scratch import Stored
+
+# A bigint has a bit for each of this many movies.
+_FLAGGED_MOVIES = 64
 
 
 def count_tokens(tokens: DataFrame) -> DataFrame:
@@ -39,6 +47,33 @@ def term_frequencies(plots: DataFrame, stop_words: DataFrame | None = None) -> D
     return count_by_document(word_rows(plots, "movie_id", stop_words=stop_words), "movie_id")
 
 
+def count_with_movies(
+    plots: DataFrame, split: Callable[..., DataFrame], keys: list[str], hot: HotKeys
+) -> DataFrame:
+    """``(*keys, freq, n_movies)`` over the rows that ``split(plots, *columns_to_keep)`` makes.
+
+    A movie's plots are brought together before they are split, so that a task can count its movies
+    and one shuffle of the counts is enough. The plots of the ``hot`` movies stay spread over all
+    tasks, and each of those movies is counted by a bit of its own.
+    """
+    # Counting takes two tables of keys here, so a task gets half a portion.
+    size = 2 * paths.input_size(plots)
+    if isinstance(hot, Stored) or len(hot) > _FLAGGED_MOVIES:
+        rows = split(in_portions(plots, "movie_id", "text", size=size), "movie_id")
+        n_movies = F.count_distinct("movie_id")
+        return rows.groupBy(*keys).agg(F.count("*").alias("freq"), n_movies.alias("n_movies"))
+
+    flag = F.array_position(F.lit(list(hot)), F.col("movie_id")) if hot else F.lit(0)
+    marked = plots.withColumn("_flag", flag.cast("int"))
+    marked = marked.withColumn("_part", F.when(F.col("_flag") > 0, F.hash("text")))
+    owner = ["movie_id", "_flag", "_part"]
+    dealt = marked.repartition(portion_count(plots, size), *(owner if hot else owner[:1]))
+    by_owner = split(dealt, *owner).groupBy(*owner, *keys).count()
+    flags = F.bit_or(F.expr("if(_flag > 0, shiftleft(1L, _flag - 1), 0L)"))
+    n_movies = F.count(F.when(F.col("_flag") == 0, F.col("movie_id"))) + F.bit_count(flags)
+    return by_owner.groupBy(*keys).agg(F.sum("count").alias("freq"), n_movies.alias("n_movies"))
+
+
 def add_up(keys: list[str], *tables: DataFrame) -> DataFrame:
     """One row per key with the sum of every other column of any table; 0 where a table lacks it.
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plotlex.operators.catalogue import hot_movies
+from plotlex.operators.counts import count_with_movies
 from plotlex.operators.skew import hot_keys, salted_join
 from plotlex.operators.tokens import mark_stop_words, remove_stop_words, words_in_place
 from plotlex.sources import scratch
@@ -28,14 +29,12 @@ def phrase_frequencies(
     plots: DataFrame, lengths: tuple[int, ...] = (2, 3), min_freq: int = 2
 ) -> DataFrame:
     """``(phrase, n_words, freq, n_movies)`` for the runs of words that recur."""
-    phrases = words_in_place(plots, "movie_id").select(
-        "movie_id", F.explode(F.array(*map(_ngram, lengths))).alias("phrase")
-    )
-    counted = (
-        phrases.where(F.col("phrase").isNotNull())
-        .groupBy("phrase")
-        .agg(F.count("*").alias("freq"), F.count_distinct("movie_id").alias("n_movies"))
-    )
+
+    def phrases(docs: DataFrame, *keep: str) -> DataFrame:
+        phrase = F.explode(F.array(*map(_ngram, lengths))).alias("phrase")
+        return words_in_place(docs, *keep).select(*keep, phrase).where("phrase IS NOT NULL")
+
+    counted = count_with_movies(plots, phrases, ["phrase"], hot_movies(plots))
     n_words = F.array_size(F.split("phrase", " "))
     return counted.where(F.col("freq") >= min_freq).select(
         "phrase", n_words.alias("n_words"), "freq", "n_movies"

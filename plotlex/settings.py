@@ -28,6 +28,9 @@ BROADCAST_ROWS = Setting("spark.plotlex.broadcastRows", 1_000_000)
 # A text table with fewer bytes per core than this is repartitioned if it has too few splits.
 SPREAD_BYTES_PER_CORE = Setting("spark.plotlex.spreadBytesPerCore", 256 * 1024 * 1024)
 
+# A task that counts keys which seldom repeat gets the rows of about this many bytes of input files.
+PORTION_BYTES = Setting("spark.plotlex.portionBytes", 4 * 1024 * 1024)
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle feeds before adaptive execution merges them."""

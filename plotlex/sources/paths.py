@@ -109,6 +109,15 @@ def reads_less_than(rows: DataFrame, size: int) -> bool:
     return sum(size_of(rows.sparkSession, unquote(file)) for file in files) < size
 
 
+def input_size(rows: DataFrame) -> int:
+    """The bytes of the files that a DataFrame reads; if they are many, judged by a few of them."""
+    files = rows._jdf.inputFiles()
+    n_files = len(files)
+    asked = range(0, n_files, n_files // FEW_FILES + 1)
+    size = sum(size_of(rows.sparkSession, unquote(files[number])) for number in asked)
+    return size * n_files // max(len(asked), 1)
+
+
 def check_replaceable(rows: DataFrame, output: str) -> None:
     """Fail unless Spark may write ``rows`` in place of whatever is at ``output``.
 

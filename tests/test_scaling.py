@@ -4,11 +4,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from plotlex import settings
 from plotlex.models import matrix
 from plotlex.models.topics import learn_topics
 from plotlex.network.pagerank import _Costars
-from plotlex.operators import dense_neighbours, sparse_neighbours
+from plotlex.operators import counts, dense_neighbours, phrases, sparse_neighbours
+from plotlex.operators.tokens import word_rows
+from plotlex.sources import paths
 from plotlex.sources.scratch import Pinned, working_tables
+from plotlex.sources.tables import Tables
 from tests.compare import sorted_rows
 from tests.test_plans import final_plan
 
@@ -83,3 +87,24 @@ def test_costars_who_meet_once_are_summed_without_a_link_between_them(frame):
         degrees = costars.with_sum(costars.actors.rows, F.lit(1), "n")
         assert [row.n for row in degrees.collect()] == [18] * 100
         assert [table.count for table in made if isinstance(table, Pinned)] == [200, 200, 0]
+
+
+@pytest.fixture(scope="module")
+def portioned(spark, odd_dir) -> Tables:
+    """The odd tables in a session to which the plots are six portions."""
+    tables = Tables(spark.newSession(), odd_dir)
+    portion = paths.size_of(spark, tables.path("plots")) // 6
+    tables.spark.conf.set(settings.PORTION_BYTES.key, portion)
+    return tables
+
+
+def test_phrases_are_shuffled_once(portioned):
+    plan = final_plan(phrases.phrase_frequencies(portioned.scan("plots")))
+    assert plan.count("Exchange hashpartitioning(phrase") == 1
+
+
+@pytest.mark.parametrize("n_hot", [0, 2, 64, 65])
+def test_a_movie_that_is_spread_over_tasks_counts_once(frame, n_hot):
+    plots = frame([(n, n % 70, f"a a b{n // 70}", None) for n in range(140)], "plots")
+    counted = counts.count_with_movies(plots, word_rows, ["word"], list(range(n_hot)))
+    assert sorted_rows(counted) == [("a", 280, 70), ("b0", 70, 70), ("b1", 70, 70)]
