@@ -3,15 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plotlex import settings
 from plotlex.functions import text
 from plotlex.operators import catalogue
 from plotlex.operators.counts import add_up, stack, sum_or_zero
 from plotlex.operators.phrases import find_phrases
 from plotlex.operators.ranking import first_per_group, frequency_order, top_k
-from plotlex.operators.skew import salted_join, with_totals
+from plotlex.operators.skew import join_stored, salted_join, with_totals
 from plotlex.operators.tiles import tiled_join
 from plotlex.sources import scratch
 
+# A movie with up to this many distinct words is handed to its actors whole.
+_PACKED_WORDS = 10_000
+
+# A task packs or adds up about this many counts.
+_COUNTS_PER_TASK = 1_000_000
+
 
 def filmographies(credits: DataFrame, movies: DataFrame) -> DataFrame:
     """One row per actor: usual name, number of movies, first and last year, and ``titles``.
@@ -67,14 +74,59 @@ def character_mentions(credits: DataFrame, plots: DataFrame) -> DataFrame:
 def top_words(credits: DataFrame, term_frequencies: DataFrame, per_actor: int = 5) -> DataFrame:
     """``(actor_id, place, word, freq)``: the commonest words over all of an actor's movies.
 
+    Most actors get the words of their movies packed into a few strings, and one task counts them.
+    Those with a huge movie or a huge career are counted by many tasks. The result is exact.
+    """
+    spark, counts = credits.sparkSession, scratch.Stored(term_frequencies)
+    sizes = counts.rows.groupBy("movie_id").agg(F.count("*").alias("n_distinct"))
+    sizes = scratch.materialize(sizes)
+    most_words = settings.HOT_KEY_ROWS.get(spark)
+    fits = (F.col("main_size") <= _PACKED_WORDS) & (F.col("career_size") <= most_words)
+    roles = scratch.Stored(
+        _roles_with_main_movie(credits, sizes), handed=F.sum(F.when(fits, F.col("n_distinct")))
+    )
+
+    def counts_of(movies: DataFrame, how: str) -> DataFrame:
+        ids = scratch.Stored(movies.select("movie_id").distinct())
+        return join_stored(counts.rows, ids, "movie_id", how, spread_by="word")
+
+    small_counts = counts_of(sizes.where(F.col("n_distinct") > _PACKED_WORDS), "left_anti")
+    usual = _totals_by_actor(
+        roles.rows.where(fits).select("actor_id", "movie_id"),
+        _dealt(small_counts, "movie_id", counts.count),
+        roles.measures["handed"] or 0,
+    )
+    huge_roles = roles.rows.where(~fits).select("actor_id", "movie_id", "main_id")
+    huge_counts = scratch.materialize(counts_of(huge_roles, "left_semi"))
+    huge = _totals_of_candidates(huge_roles, huge_counts, per_actor)
+    best = [top_k(totals, ["actor_id"], frequency_order(), per_actor) for totals in (usual, huge)]
+    return stack(*best).select("actor_id", "place", "word", "freq")
+
+
+def _dealt(rows: DataFrame, key: str, n_counts: int) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(n_counts // _COUNTS_PER_TASK, cores), key)
+
+
+def _totals_by_actor(roles: DataFrame, counts: DataFrame, n_handed: int) -> DataFrame:
+    """``(actor_id, word, freq)``. Words are shuffled as text, with no row for each of them."""
+    words = F.array_join(F.collect_list("word"), " ").alias("words")
+    packed = counts.groupBy("movie_id", "tf").agg(words)
+    handed = salted_join(roles, packed.hint("merge"), "movie_id", spread_by="actor_id")
+    word = F.explode(F.split("words", " ")).alias("word")
+    unpacked = _dealt(handed, "actor_id", n_handed).select("actor_id", "tf", word)
+    return unpacked.groupBy("actor_id", "word").agg(F.sum("tf").alias("freq"))
+
+
+def _totals_of_candidates(roles: DataFrame, counts: DataFrame, per_actor: int) -> DataFrame:
+    """``(actor_id, word, freq)`` for the words that can be among an actor's best.
+
     Handing every actor every word of every movie would multiply a serial's huge vocabulary by its
     huge cast. So an actor's *main* movie, the one with most distinct words, is never handed out.
     A word found only there cannot win unless it is among that movie's own best words. The
     candidates are those few and the words of the other movies, and the main movie's counts are
-    looked up for them. The result is exact.
+    looked up for them.
     """
-    counts = scratch.materialize(term_frequencies)
-    roles = scratch.materialize(_roles_with_main_movie(credits, counts))
     is_main = F.col("movie_id") == F.col("main_id")
     from_others = tiled_join(counts, roles.where(~is_main), ["movie_id"], "word", "actor_id")
     main_counts = counts.withColumnsRenamed({"movie_id": "main_id", "tf": "main_tf"})
@@ -87,16 +139,17 @@ def top_words(credits: DataFrame, term_frequencies: DataFrame, per_actor: int =
         .agg(sum_or_zero("tf").alias("other_tf"))
     )
     # Both sides are shuffled for this join alone, so adaptive execution can split a hot key.
-    totals = candidates.join(main_counts, ["main_id", "word"], "left").select(
+    return candidates.join(main_counts, ["main_id", "word"], "left").select(
         "actor_id", "word", (F.col("other_tf") + F.coalesce("main_tf", F.lit(0))).alias("freq")
     )
-    best = top_k(totals, ["actor_id"], frequency_order(), per_actor)
-    return best.select("actor_id", "place", "word", "freq")
 
 
-def _roles_with_main_movie(credits: DataFrame, counts: DataFrame) -> DataFrame:
-    """``(actor_id, movie_id, main_id)`` for the roles in movies that have words."""
-    sizes = counts.groupBy("movie_id").agg(F.count("*").alias("n_distinct"))
+def _roles_with_main_movie(credits: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The roles in movies that have words, with ``main_id``, ``main_size`` and ``career_size``."""
     roles = scratch.materialize(catalogue.roles_with(credits, sizes))
-    main_id = F.max(F.struct("n_distinct", "movie_id"))["movie_id"].alias("main_id")
-    return with_totals(roles, "actor_id", main_id, spread_by="movie_id").drop("n_distinct")
+    totals = [
+        F.max(F.struct("n_distinct", "movie_id"))["movie_id"].alias("main_id"),
+        F.max("n_distinct").alias("main_size"),
+        F.sum("n_distinct").alias("career_size"),
+    ]
+    return with_totals(roles, "actor_id", *totals, spread_by="movie_id")

@@ -10,6 +10,7 @@ from plotlex.models.topics import learn_topics
 from plotlex.network.pagerank import _Costars
 from plotlex.operators import counts, dense_neighbours, phrases, sparse_neighbours
 from plotlex.operators.tokens import word_rows
+from plotlex.reports import cast
 from plotlex.sources import paths
 from plotlex.sources.scratch import Pinned, working_tables
 from plotlex.sources.tables import Tables
@@ -108,3 +109,13 @@ def test_a_movie_that_is_spread_over_tasks_counts_once(frame, n_hot):
     plots = frame([(n, n % 70, f"a a b{n // 70}", None) for n in range(140)], "plots")
     counted = counts.count_with_movies(plots, word_rows, ["word"], list(range(n_hot)))
     assert sorted_rows(counted) == [("a", 280, 70), ("b0", 70, 70), ("b1", 70, 70)]
+
+
+def test_actors_get_small_movies_as_text_and_huge_ones_as_candidates(frame, monkeypatch):
+    monkeypatch.setattr(cast, "_PACKED_WORDS", 2)
+    rows = [("a", 1, 2), ("b", 1, 2), ("b", 2, 1), ("a", 3, 2), ("c", 3, 3), ("d", 3, 1)]
+    roles = [(1, None, 7, None), (2, None, 7, None), (1, None, 8, None), (3, None, 8, None)]
+    best = cast.top_words(frame(roles, "credits"), frame(rows, COUNTS), per_actor=1)
+    assert sorted_rows(best) == [(7, 1, "b", 3), (8, 1, "a", 4)]
+    plan = final_plan(best)
+    assert "Exchange" not in plan[: plan.index("explode(split(words")]
