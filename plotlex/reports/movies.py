@@ -9,6 +9,7 @@ from plotlex.functions.dates import decade_of
 from plotlex.functions.text import piece_count
 from plotlex.operators import catalogue
 from plotlex.operators.counts import add_up
+from plotlex.operators.portions import portion_count
 
 
 def _plot_totals(plots: DataFrame) -> DataFrame:
@@ -41,19 +42,23 @@ def genre_decade_summary(movies: DataFrame, credits: DataFrame, plots: DataFrame
     Only movies with a genre and a year count. A cube over exploded genres would put a movie into
     a subtotal once per genre. Instead each movie lists the cells that it belongs to, once each.
     """
-    decade_and_total = F.explode(F.array(decade_of(F.col("release_year")), F.lit(None)))
-    cells = (
+    cell = ["genre", "decade"]
+
+    def in_cells(rows: DataFrame, column: str) -> DataFrame:
+        decade_and_total = F.explode(F.array("decade", F.lit(None))).alias("decade")
+        by_genre = rows.withColumn("genre", catalogue.genres_and_total())
+        return by_genre.select(column, "genre", decade_and_total)
+
+    labelled = (
         catalogue.genre_lists(movies)
         .join(catalogue.movie_years(movies), "movie_id")
-        .withColumn("genre", catalogue.genres_and_total())
-        .select("movie_id", "genre", decade_and_total.alias("decade"))
-    )
-    cell = ["genre", "decade"]
-    by_movie = cells.join(_plot_totals(plots), "movie_id", "left").select(
-        *cell, F.lit(1).alias("n_movies"), "total_words"
+        .select("movie_id", "genres", decade_of(F.col("release_year")).alias("decade"))
     )
-    cast = catalogue.roles_with(credits, cells)
-    by_actor = cast.select(*cell, "actor_id").distinct().select(*cell, F.lit(1).alias("n_actors"))
+    sized = labelled.join(_plot_totals(plots), "movie_id", "left")
+    by_movie = in_cells(sized, "total_words").withColumn("n_movies", F.lit(1))
+    # Roles are dealt by actor before each turns into its many cells, so that a task holds few.
+    cast = catalogue.roles_with(credits, labelled).repartition(portion_count(credits), "actor_id")
+    by_actor = in_cells(cast, "actor_id").distinct().select(*cell, F.lit(1).alias("n_actors"))
     # The overall row is there even if no movie counts.
     overall = movies.sparkSession.range(1).select(F.lit(0).alias("n_movies"))
     summary = add_up(cell, by_movie, by_actor, overall)

@@ -1,5 +1,7 @@
 """Jobs keep their results when they are cut into blocks and portions, and shuffle little."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from plotlex.network.pagerank import _Costars
 from plotlex.operators import counts, dense_neighbours, phrases, sparse_neighbours
 from plotlex.operators.tokens import word_rows
 from plotlex.reports import cast
+from plotlex.reports.movies import genre_decade_summary
 from plotlex.sources import paths
 from plotlex.sources.scratch import Pinned, working_tables
 from plotlex.sources.tables import Tables
@@ -119,3 +122,9 @@ def test_actors_get_small_movies_as_text_and_huge_ones_as_candidates(frame, monk
     assert sorted_rows(best) == [(7, 1, "b", 3), (8, 1, "a", 4)]
     plan = final_plan(best)
     assert "Exchange" not in plan[: plan.index("explode(split(words")]
+
+
+def test_roles_are_dealt_before_they_turn_into_cells(portioned):
+    plan = final_plan(genre_decade_summary(*map(portioned.scan, ["movies", "credits", "plots"])))
+    assert not re.search(r"hashpartitioning\(genre#\d+, decade#\d+, actor_id", plan)
+    assert re.search(r"hashpartitioning\(actor_id#\w+, \d+\), REPARTITION_BY_NUM", plan)
