@@ -7,7 +7,13 @@ from plotlex.functions import text
 from plotlex.functions.dates import decade_of
 from plotlex.functions.numbers import in_millionths
 from plotlex.operators import catalogue
-from plotlex.operators.counts import add_up, count_by_word, term_frequencies, word_frequencies
+from plotlex.operators.counts import (
+    add_up,
+    count_by_word,
+    count_with_movies,
+    term_frequencies,
+    word_frequencies,
+)
 from plotlex.operators.ranking import frequency_order, number_rows, running_totals, top_k
 from plotlex.operators.skew import with_totals
 from plotlex.operators.tokens import mark_stop_words, word_rows
@@ -107,10 +113,12 @@ def distinctive_words(
 def trends_by_decade(plots: DataFrame, movies: DataFrame) -> DataFrame:
     """``(word, decade, freq, n_movies, per_million)`` over the movies that have a year."""
     decades = catalogue.movie_years(movies).withColumn("decade", decade_of(F.col("release_year")))
-    tokens = word_rows(catalogue.plots_with(plots, decades), "decade", "movie_id")
     counts = scratch.materialize(
-        tokens.groupBy("word", "decade").agg(
-            F.count("*").alias("freq"), F.count_distinct("movie_id").alias("n_movies")
+        count_with_movies(
+            catalogue.plots_with(plots, decades),
+            lambda docs, *keep: word_rows(docs, "decade", *keep),
+            ["word", "decade"],
+            catalogue.hot_movies(plots),
         )
     )
     sized = with_totals(counts, "decade", F.sum("freq").alias("decade_words"), spread_by="word")

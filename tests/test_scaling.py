@@ -14,7 +14,8 @@ from plotlex.operators import counts, dense_neighbours, phrases, sparse_neighbou
 from plotlex.operators.tokens import word_rows
 from plotlex.reports import cast
 from plotlex.reports.movies import genre_decade_summary
-from plotlex.sources import paths
+from plotlex.reports.vocabulary import trends_by_decade
+from plotlex.sources import paths, scratch
 from plotlex.sources.scratch import Pinned, working_tables
 from plotlex.sources.tables import Tables
 from tests.compare import sorted_rows
@@ -128,3 +129,10 @@ def test_roles_are_dealt_before_they_turn_into_cells(portioned):
     plan = final_plan(genre_decade_summary(*map(portioned.scan, ["movies", "credits", "plots"])))
     assert not re.search(r"hashpartitioning\(genre#\d+, decade#\d+, actor_id", plan)
     assert re.search(r"hashpartitioning\(actor_id#\w+, \d+\), REPARTITION_BY_NUM", plan)
+
+
+def test_the_words_of_a_decade_are_shuffled_once(portioned, monkeypatch):
+    stored = []
+    monkeypatch.setattr(scratch, "materialize", lambda rows: stored.append(rows) or rows)
+    trends_by_decade(portioned.scan("plots"), portioned.scan("movies"))
+    assert final_plan(stored[0]).count("Exchange hashpartitioning(word") == 1
