@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from plotlex.functions import text
 from plotlex.functions.numbers import floor_div
 from plotlex.operators.counts import add_up
+from plotlex.operators.portions import in_portions
 from plotlex.operators.tokens import word_rows
 
 BLOCK_WIDTH = 10_000
@@ -107,11 +108,14 @@ def fielded_index(movies: DataFrame, credits: DataFrame, plots: DataFrame) -> Da
     def occurrences(rows: DataFrame, column: str, counter: str) -> DataFrame:
         return word_rows(rows, "movie_id", column=column).withColumn(counter, F.lit(1))
 
-    titles = movies.select("movie_id", "title").distinct()
-    names = credits.where(F.col("movie_id").isNotNull()).select("movie_id", "actor").distinct()
+    def distinct(rows: DataFrame, column: str) -> DataFrame:
+        return in_portions(rows.select("movie_id", column), "movie_id", column).distinct()
+
+    titles = distinct(movies, "title")
+    names = distinct(credits.where(F.col("movie_id").isNotNull()), "actor")
     return add_up(
         ["word", "movie_id"],
         occurrences(titles, "title", "title_tf"),
         occurrences(names, "actor", "cast_tf"),
-        occurrences(plots, "text", "plot_tf"),
+        occurrences(in_portions(plots, "movie_id", "text"), "text", "plot_tf"),
     )

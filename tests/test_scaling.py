@@ -10,7 +10,7 @@ from plotlex import settings
 from plotlex.models import matrix
 from plotlex.models.topics import learn_topics
 from plotlex.network.pagerank import _Costars
-from plotlex.operators import counts, dense_neighbours, phrases, sparse_neighbours
+from plotlex.operators import counts, dense_neighbours, phrases, postings, sparse_neighbours
 from plotlex.operators.tokens import word_rows
 from plotlex.reports import cast
 from plotlex.reports.movies import genre_decade_summary
@@ -136,3 +136,11 @@ def test_the_words_of_a_decade_are_shuffled_once(portioned, monkeypatch):
     monkeypatch.setattr(scratch, "materialize", lambda rows: stored.append(rows) or rows)
     trends_by_decade(portioned.scan("plots"), portioned.scan("movies"))
     assert final_plan(stored[0]).count("Exchange hashpartitioning(word") == 1
+
+
+def test_the_fielded_index_is_counted_in_portions(spark, portioned):
+    names = ["movies", "credits", "plots"]
+    index = postings.fielded_index(*map(portioned.scan, names))
+    assert re.search(r"hashpartitioning\(movie_id#\w+, text#", final_plan(index))
+    whole = postings.fielded_index(*map(Tables(spark, portioned.folder).scan, names))
+    assert sorted_rows(index) == sorted_rows(whole)
