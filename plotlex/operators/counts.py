@@ -44,6 +44,7 @@ def word_frequencies(docs: DataFrame, *by: str, stop_words: DataFrame | None = N
 
 def term_frequencies(plots: DataFrame, stop_words: DataFrame | None = None) -> DataFrame:
     """``(word, movie_id, tf)`` straight from texts; the plots of one movie are pooled."""
+    plots = in_portions(plots, "movie_id", "text")
     return count_by_document(word_rows(plots, "movie_id", stop_words=stop_words), "movie_id")
 
 

@@ -12,6 +12,7 @@ from plotlex.models.topics import learn_topics
 from plotlex.network.pagerank import _Costars
 from plotlex.operators import counts, dense_neighbours, phrases, postings, sparse_neighbours
 from plotlex.operators.tokens import word_rows
+from plotlex.queries import all_queries
 from plotlex.reports import cast
 from plotlex.reports.movies import genre_decade_summary
 from plotlex.reports.vocabulary import trends_by_decade
@@ -144,3 +145,23 @@ def test_the_fielded_index_is_counted_in_portions(spark, portioned):
     assert re.search(r"hashpartitioning\(movie_id#\w+, text#", final_plan(index))
     whole = postings.fielded_index(*map(Tables(spark, portioned.folder).scan, names))
     assert sorted_rows(index) == sorted_rows(whole)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "index_from_saved_counts",
+    ],
+)
+def test_the_tasks_that_count_terms_follow_the_input_size(spark, odd_dir, monkeypatch, name):
+    session, n_tasks = spark.newSession(), []
+    session.conf.set(settings.PORTION_BYTES.key, 2)
+
+    def note_and_stop(tokens, *document):
+        n_tasks.append(tokens.rdd.getNumPartitions())
+        raise RuntimeError("seen enough")
+
+    monkeypatch.setattr(counts, "count_by_document", note_and_stop)
+    with pytest.raises(Exception, match="seen enough"):
+        all_queries()[name].run(session, odd_dir)
+    assert n_tasks[0] > spark.sparkContext.defaultParallelism
