@@ -154,6 +154,7 @@ def test_the_fielded_index_is_counted_in_portions(spark, portioned):
         "inverted_index",
         "collect_postings",
         "stream_inverted_index",
+        "term_frequency",
     ],
 )
 def test_the_tasks_that_count_terms_follow_the_input_size(spark, odd_dir, monkeypatch, name):
