@@ -16,10 +16,12 @@ from plotlex.queries import all_queries
 from plotlex.reports import cast
 from plotlex.reports.movies import genre_decade_summary
 from plotlex.reports.vocabulary import trends_by_decade
-from plotlex.sources import paths, scratch
+from plotlex.sources import lines, paths, scratch
 from plotlex.sources.scratch import Pinned, working_tables
 from plotlex.sources.tables import Tables
+from tests import plain
 from tests.compare import sorted_rows
+from tests.odd_tables import ROWS
 from tests.test_plans import final_plan
 
 COUNTS = "word string, movie_id bigint, tf bigint"
@@ -170,3 +172,13 @@ def test_the_tasks_that_count_terms_follow_the_input_size(spark, odd_dir, monkey
     with pytest.raises(Exception, match="seen enough"):
         all_queries()[name].run(session, odd_dir)
     assert n_tasks[0] > spark.sparkContext.defaultParallelism
+
+
+def test_terms_counted_in_portions_are_saved_and_reloaded_whole(portioned, tmp_path):
+    counted = counts.term_frequencies(portioned.scan("plots"))
+    assert re.search(r"hashpartitioning\(movie_id#\w+, text#", final_plan(counted))
+    lines.write_lines(counted, str(tmp_path))
+    expected = plain.counts_by_movie(ROWS["plots"])
+    assert sorted_rows(lines.read_counts(portioned.spark, str(tmp_path), per_movie=True)) == sorted(
+        (word, movie, tf) for movie, words in expected.items() for word, tf in words.items()
+    )
