@@ -158,6 +158,7 @@ def test_the_fielded_index_is_counted_in_portions(spark, portioned):
         "stream_inverted_index",
         "term_frequency",
         "inverted_index_blocks",
+        "run_all_jobs",
     ],
 )
 def test_the_tasks_that_count_terms_follow_the_input_size(spark, odd_dir, monkeypatch, name):
