@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plotlex.operators.catalogue import hot_movies
 from plotlex.operators.counts import count_with_movies
+from plotlex.operators.portions import in_portions
 from plotlex.operators.skew import hot_keys, salted_join
 from plotlex.operators.tokens import mark_stop_words, remove_stop_words, words_in_place
 from plotlex.sources import scratch
@@ -47,6 +48,8 @@ def nearby_words(plots: DataFrame, stop_words: DataFrame, reach: int) -> DataFra
     Stop words keep their positions but form no pair.
     """
     ahead = F.slice("words", F.col("pos") + 1, reach)
+    # Ids, where there are any, keep the copies of one text from sharing a task.
+    plots = in_portions(plots, "plot_id" if "plot_id" in plots.columns else "text")
     firsts = words_in_place(plots).select("word", ahead.alias("ahead"))
     # An anti-join would be moved below the projection, where rows still carry their whole text.
     firsts = mark_stop_words(firsts, stop_words).where(~F.col("is_stop"))

@@ -184,3 +184,11 @@ def test_terms_counted_in_portions_are_saved_and_reloaded_whole(portioned, tmp_p
     assert sorted_rows(lines.read_counts(portioned.spark, str(tmp_path), per_movie=True)) == sorted(
         (word, movie, tf) for movie, words in expected.items() for word, tf in words.items()
     )
+
+
+def test_nearby_words_are_counted_in_portions(spark, portioned):
+    names = ["plots", "stop_words"]
+    pairs = phrases.cooccurrences(*map(portioned.scan, names))
+    assert "Exchange hashpartitioning(plot_id" in final_plan(pairs)
+    whole = phrases.cooccurrences(*map(Tables(spark, portioned.folder).scan, names))
+    assert sorted_rows(pairs) == sorted_rows(whole)
