@@ -15,31 +15,40 @@ BLOCK_WIDTH = 10_000
 _ASSEMBLY_BLOCK_WIDTH = 250_000
 
 
-def posting_blocks(term_frequencies: DataFrame, width: int = BLOCK_WIDTH) -> DataFrame:
+def posting_blocks(
+    term_frequencies: DataFrame, width: int = BLOCK_WIDTH, summed: bool = True
+) -> DataFrame:
     """``(word, block, n_movies, postings)``: each word's list, cut into ranges of ``width`` ids.
 
     No row holds more than ``width`` postings however common the word is. This is the form of the
     index to use when a word's complete list would outgrow a row.
+
+    Unless ``summed``, a word and movie may have several rows, negative ones too. They are added up
+    within the same shuffle, and a sum of zero makes no posting.
     """
     if width < 1:
         raise ValueError(f"block width must be positive, not {width}")
     blocked = term_frequencies.withColumn("block", floor_div(F.col("movie_id"), width))
     # The rows of a block come from different tasks, so collecting before the shuffle gains nothing.
-    by_block = blocked.repartition("word", "block").groupBy("word", "block")
+    blocked = blocked.repartition("word", "block")
+    if not summed:
+        sums = blocked.groupBy("word", "block", "movie_id").agg(F.sum("tf").alias("tf"))
+        blocked = sums.where(F.col("tf") != 0)
+    by_block = blocked.groupBy("word", "block")
     posting = F.concat_ws(",", "movie_id", "tf")
     return by_block.agg(
         F.count("*").alias("n_movies"), _spaced(posting, order="movie_id").alias("postings")
     )
 
 
-def collect_postings(term_frequencies: DataFrame) -> DataFrame:
+def collect_postings(term_frequencies: DataFrame, summed: bool = True) -> DataFrame:
     """``(word, n_movies, postings)``: each word's complete list in one row.
 
     Blocks of a list are sorted and rendered in parallel, and the task that owns the word only
     glues the finished strings together. A row holds up to 2 GB, some 150 million postings; beyond
     that use :func:`posting_blocks`.
     """
-    blocks = posting_blocks(term_frequencies, _ASSEMBLY_BLOCK_WIDTH)
+    blocks = posting_blocks(term_frequencies, _ASSEMBLY_BLOCK_WIDTH, summed)
     return (
         blocks.repartition("word")
         .groupBy("word")

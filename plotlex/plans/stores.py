@@ -8,6 +8,7 @@ the two commits, the next :meth:`IndexStore.follow` makes up for it.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plotlex.operators.portions import in_portions
 from plotlex.operators.postings import collect_postings, posting_blocks
 from plotlex.operators.ranking import first_per_group
 from plotlex.operators.tokens import word_rows
@@ -80,7 +81,8 @@ class PlotStore:
         removed = changed.where(F.col("old_text").isNotNull()).select(
             "old_movie_id", "old_text", F.lit(-1)
         )
-        signed = word_rows(added.union(removed), *by, "sign")
+        texts = added.union(removed)
+        signed = word_rows(in_portions(texts, *by, "text") if by else texts, *by, "sign")
         net = signed.groupBy("word", *by).agg(F.sum("sign").alias("change"))
         return net.where(F.col("change") != 0)
 
@@ -100,11 +102,11 @@ class IndexStore:
 
     def postings(self) -> DataFrame:
         """``(word, n_movies, postings)`` with each word's complete list."""
-        return collect_postings(self.table.read())
+        return collect_postings(self.table.amounts(), summed=False)
 
     def blocks(self) -> DataFrame:
         """``(word, block, n_movies, postings)``, with the lists cut into id ranges."""
-        return posting_blocks(self.table.read())
+        return posting_blocks(self.table.amounts(), summed=False)
 
 
 def update_index(folder: str, plots: DataFrame, edits: DataFrame) -> IndexStore:

@@ -207,6 +207,12 @@ class CounterTable(_KeyedTable):
     Commits may hold negative amounts. A key whose sums are all zero is gone.
     """
 
+    def amounts(self) -> DataFrame:
+        """The rows that add up to the content, for a reader that shuffles them anyway."""
+        snapshots, pending = self._parts()
+        rows = self._scan(_SNAPSHOTS, snapshots[-1:]).union(self._scan(_CHANGES, pending))
+        return rows.drop("version")
+
     def _merge(self, base: DataFrame, later: DataFrame) -> DataFrame:
         counters = [name for name in self.schema.names if name not in self.keys]
         sums = [F.sum(name).alias(name) for name in counters]

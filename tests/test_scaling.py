@@ -12,6 +12,7 @@ from plotlex.models.topics import learn_topics
 from plotlex.network.pagerank import _Costars
 from plotlex.operators import counts, dense_neighbours, phrases, postings, sparse_neighbours
 from plotlex.operators.tokens import word_rows
+from plotlex.plans.stores import IndexStore
 from plotlex.queries import all_queries
 from plotlex.reports import cast
 from plotlex.reports.movies import genre_decade_summary
@@ -192,3 +193,11 @@ def test_nearby_words_are_counted_in_portions(spark, portioned):
     assert "Exchange hashpartitioning(plot_id" in final_plan(pairs)
     whole = phrases.cooccurrences(*map(Tables(spark, portioned.folder).scan, names))
     assert sorted_rows(pairs) == sorted_rows(whole)
+
+
+def test_index_changes_are_added_up_in_the_shuffle_of_the_postings(spark, frame, tmp_path):
+    index = IndexStore(spark, str(tmp_path))
+    index.table.commit(frame([("a", 1, 2), ("a", 2, 1), ("b", 1, 1)], COUNTS), 0)
+    index.table.commit(frame([("a", 1, 3), ("b", 1, -1)], COUNTS), 1)
+    assert sorted_rows(index.postings()) == [("a", 2, "1,5 2,1")]
+    assert final_plan(index.blocks()).count("Exchange hashpartitioning") == 1
