@@ -1,11 +1,10 @@
 """Topics by non-negative matrix factorisation (Lee and Seung, 1999).
 
 Each movie's TF-IDF vector is explained as a positive mix of topics. Passes alternate between
-fitting the mixes to the topics and the topics to the mixes. Both are tables, fitted row by row.
+fitting the mixes to the topics and the topics to the mixes. Both stay spread over tasks.
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -45,12 +44,8 @@ def learn_topics(
     with working_tables():
         matrix = TermMatrix(materialize(term_frequencies), n_topics)
         # A high power makes the random start sparse, so that the topics differ from the outset.
-        topics = Stored(transformed(matrix.random_factor("word", seed), lambda rows: rows**8))
-        for _ in range(passes):
-            mixes = Stored(_fitted(matrix.by_movie(topics.rows), matrix.gram(topics.rows)))
-            topics.discard()
-            topics = Stored(_fitted(matrix.by_word(mixes.rows), matrix.gram(mixes.rows)))
-            mixes.discard()
+        start = transformed(matrix.random_factor("word", seed), lambda rows: rows**8)
+        topics = Stored(matrix.alternate(start, nonnegative_fit, passes))
         gram = matrix.gram(topics.rows)
         # Amounts are those of topics of length 1, so that they can be compared.
         amounts = transformed(
@@ -63,10 +58,6 @@ def learn_topics(
         )
 
 
-def _fitted(products: DataFrame, gram: np.ndarray) -> DataFrame:
-    return transformed(products, partial(nonnegative_fit, gram=gram))
-
-
 def _word_weights(topics: DataFrame) -> DataFrame:
     loads = topics.select("word", F.posexplode("vector").alias("topic", "load")).where("load > 0")
     # One row per topic.
