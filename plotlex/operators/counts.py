@@ -6,9 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plotlex import settings
 from plotlex.functions.text import piece_count
-from plotlex.operators.portions import in_portions, portion_count
-from plotlex.operators.skew import HotKeys
+from plotlex.operators.portions import are_few, in_portions, portion_count
+from plotlex.operators.skew import HotKeys, hot_and_other, hot_keys
 from plotlex.operators.tokens import word_rows
 from plotlex.sources import paths
 from plotlex.sources.scratch import Stored
@@ -42,10 +43,28 @@ def word_frequencies(docs: DataFrame, *by: str, stop_words: DataFrame | None = N
     return count_by_word(word_rows(docs, *by, stop_words=stop_words), *by)
 
 
-def term_frequencies(plots: DataFrame, stop_words: DataFrame | None = None) -> DataFrame:
-    """``(word, movie_id, tf)`` straight from texts; the plots of one movie are pooled."""
-    plots = in_portions(plots, "movie_id", "text")
-    return count_by_document(word_rows(plots, "movie_id", stop_words=stop_words), "movie_id")
+def term_frequencies(
+    plots: DataFrame, stop_words: DataFrame | None = None, size: int | None = None
+) -> DataFrame:
+    """``(word, movie_id, tf)`` straight from texts; the plots of one movie are pooled.
+
+    A large input is dealt into portions of whole movies, whose counts are final and need no
+    shuffle. Only a movie with more text than a portion is spread over tasks and added up
+    afterwards. ``size`` gives the bytes of plots that do not come from files.
+    """
+    size = paths.input_size(plots) if size is None else size
+
+    def counted(some: DataFrame, *by: str) -> DataFrame:
+        dealt = in_portions(some, *by, size=size)
+        return count_by_document(word_rows(dealt, "movie_id", stop_words=stop_words), "movie_id")
+
+    if are_few(plots, size):
+        return counted(plots)
+    hot = hot_keys(plots, "movie_id", F.octet_length("text"), settings.PORTION_BYTES)
+    if not hot:
+        return counted(plots, "movie_id")
+    serials, others = hot_and_other(plots, "movie_id", hot)
+    return counted(serials, "movie_id", "text").union(counted(others, "movie_id"))
 
 
 def count_with_movies(

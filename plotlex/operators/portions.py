@@ -7,7 +7,7 @@ costs less than that, and gives every task the same load however large the input
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from plotlex import settings
 from plotlex.sources import paths
@@ -24,9 +24,12 @@ def portion_count(rows: DataFrame, size: int | None = None) -> int:
     return max(needed, spark.sparkContext.defaultParallelism)
 
 
+def are_few(rows: DataFrame, size: int) -> bool:
+    """Whether rows from ``size`` bytes of input are best left to Spark's own partitions."""
+    return size <= _FEW_PORTIONS * settings.PORTION_BYTES.get(rows.sparkSession)
+
+
 def in_portions(rows: DataFrame, *by: str, size: int | None = None) -> DataFrame:
     """The rows in :func:`portion_count` partitions by the hash of ``by``, unless they are few."""
     size = paths.input_size(rows) if size is None else size
-    if size <= _FEW_PORTIONS * settings.PORTION_BYTES.get(rows.sparkSession):
-        return rows
-    return rows.repartition(portion_count(rows, size), *by)
+    return rows if are_few(rows, size) else rows.repartition(portion_count(rows, size), *by)

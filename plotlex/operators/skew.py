@@ -33,14 +33,19 @@ _BYTES_PER_ROW = 16
 HotKeys = Sequence | Stored
 
 
-def hot_keys(rows: DataFrame, key: str, weight: Column | str | int = 1) -> HotKeys:
+def hot_keys(
+    rows: DataFrame,
+    key: str,
+    weight: Column | str | int = 1,
+    limit: settings.Setting = settings.HOT_KEY_ROWS,
+) -> HotKeys:
     """The values of ``key`` that have too many rows for one task: a list, or a table of many.
 
     ``weight`` is the number of rows that each row stands for. It lets a small or cheap table
     speak for a large one. This runs a Spark job, unless the weight is a constant and all the files
-    behind ``rows`` would fit one task even so.
+    behind ``rows`` would fit one task even so. A weight in another unit needs its own ``limit``.
     """
-    too_many = settings.HOT_KEY_ROWS.get(rows.sparkSession)
+    too_many = limit.get(rows.sparkSession)
     is_constant = isinstance(weight, int)
     if is_constant and paths.reads_less_than(rows, too_many * _BYTES_PER_ROW // weight):
         return []
@@ -50,6 +55,12 @@ def hot_keys(rows: DataFrame, key: str, weight: Column | str | int = 1) -> HotKe
     return heaviest if len(heaviest) <= _LISTED_HOT_KEYS else Stored(sizes.select(key))
 
 
+def hot_and_other(rows: DataFrame, key: str, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` is hot, and all the others."""
+    marked = _with_salts(rows, key, hot, 2)
+    return marked.where("_salt > 1").drop("_salt"), marked.where("_salt = 1").drop("_salt")
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

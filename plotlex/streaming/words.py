@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from plotlex.functions.dates import utc_date, utc_week_start
 from plotlex.functions.text import PUNCTUATION, piece_count
 from plotlex.operators.counts import add_up, term_frequencies, word_frequencies
-from plotlex.operators.portions import in_portions
 from plotlex.operators.ranking import top_k
 from plotlex.plans.stores import INITIAL_VERSION, IndexStore, PlotStore
 from plotlex.sources.dump import parse_plots
@@ -73,8 +72,7 @@ class InvertedIndex(LiveView):
     def update(self, batch: DataFrame, batch_id: int) -> None:
         # A micro-batch does not tell its files, so its texts are measured.
         size = batch.select(F.sum(F.octet_length("text"))).first()[0] or 0
-        plots = in_portions(batch.select("movie_id", "text"), "movie_id", "text", size=size)
-        self.index.table.commit(term_frequencies(plots), batch_id)
+        self.index.table.commit(term_frequencies(batch, size=size), batch_id)
 
     def read(self) -> DataFrame:
         return self.index.postings()
