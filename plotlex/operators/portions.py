@@ -15,6 +15,9 @@ from plotlex.sources import paths
 # An input of up to this many portions is not worth a shuffle of its own.
 _FEW_PORTIONS = 4
 
+# Sorting takes about half the memory of counting, so such a task gets this many portions.
+_SORTED_PORTIONS = 2
+
 
 def portion_count(rows: DataFrame, size: int | None = None) -> int:
     """The number of tasks for ``size`` bytes, by default those of the files behind ``rows``."""
@@ -33,3 +36,15 @@ def in_portions(rows: DataFrame, *by: str, size: int | None = None) -> DataFrame
     """The rows in :func:`portion_count` partitions by the hash of ``by``, unless they are few."""
     size = paths.input_size(rows) if size is None else size
     return rows if are_few(rows, size) else rows.repartition(portion_count(rows, size), *by)
+
+
+def gathered(rows: DataFrame, *by: Column | str, by_range: bool = False) -> DataFrame:
+    """The rows dealt by the hash or the range of ``by``, in partitions small enough to sort.
+
+    Spark sizes its own partitions by compressed bytes, and never makes more than a fixed number.
+    """
+    size = paths.input_size(rows)
+    deal = rows.repartitionByRange if by_range else rows.repartition
+    if are_few(rows, size):
+        return deal(*by)
+    return deal(portion_count(rows, size // _SORTED_PORTIONS), *by)

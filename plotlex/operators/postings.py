@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from plotlex.functions import text
 from plotlex.functions.numbers import floor_div
 from plotlex.operators.counts import add_up
-from plotlex.operators.portions import in_portions
+from plotlex.operators.portions import gathered, in_portions
 from plotlex.operators.tokens import word_rows
 
 BLOCK_WIDTH = 10_000
@@ -30,7 +30,7 @@ def posting_blocks(
         raise ValueError(f"block width must be positive, not {width}")
     blocked = term_frequencies.withColumn("block", floor_div(F.col("movie_id"), width))
     # The rows of a block come from different tasks, so collecting before the shuffle gains nothing.
-    blocked = blocked.repartition("word", "block")
+    blocked = gathered(blocked, "word", "block")
     if not summed:
         sums = blocked.groupBy("word", "block", "movie_id").agg(F.sum("tf").alias("tf"))
         blocked = sums.where(F.col("tf") != 0)

@@ -1,11 +1,12 @@
 """Tasks that count, sort or join get a bounded share of a large input, and the rows stay right."""
 
+import re
 from collections import Counter
 
 import pytest
 
 from plotlex import settings
-from plotlex.operators import skew
+from plotlex.operators import postings, skew
 from plotlex.operators.counts import term_frequencies
 from plotlex.sources import paths
 from plotlex.sources.tables import Tables
@@ -48,3 +49,22 @@ def test_only_the_counts_of_a_serial_are_shuffled(plots, monkeypatch, listed):
 def test_plots_without_a_movie_id_are_counted_together(plots, movie):
     counts = term_frequencies(plots.replace(movie, None, "movie_id"))
     assert sorted_rows(counts.fillna(movie)) == COUNTS
+
+
+def tasks_after(shuffle: str, result) -> int:
+    """The tasks that a shuffle feeds; 0 if Spark is free to merge them."""
+    found = re.search(rf"{shuffle}, (\d+)\), REPARTITION_BY_NUM", final_plan(result))
+    return int(found[1]) if found else 0
+
+
+def posting_lists() -> list[tuple[str, int, str]]:
+    lists = {}
+    for word, movie, tf in COUNTS:
+        lists.setdefault(word, []).append(f"{movie},{tf}")
+    return [(word, len(entries), " ".join(entries)) for word, entries in lists.items()]
+
+
+def test_the_tasks_that_build_posting_blocks_follow_the_input_size(plots, n_tasks):
+    blocks = postings.posting_blocks(term_frequencies(plots))
+    assert tasks_after(r"hashpartitioning\(word#\w+, block#\w+", blocks) >= n_tasks
+    assert sorted_rows(blocks.drop("block")) == posting_lists()
