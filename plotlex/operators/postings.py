@@ -50,7 +50,7 @@ def collect_postings(term_frequencies: DataFrame, summed: bool = True) -> DataFr
     """
     blocks = posting_blocks(term_frequencies, _ASSEMBLY_BLOCK_WIDTH, summed)
     return (
-        blocks.repartition("word")
+        gathered(blocks, "word")
         .groupBy("word")
         .agg(
             F.sum("n_movies").alias("n_movies"),

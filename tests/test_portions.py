@@ -68,3 +68,9 @@ def test_the_tasks_that_build_posting_blocks_follow_the_input_size(plots, n_task
     blocks = postings.posting_blocks(term_frequencies(plots))
     assert tasks_after(r"hashpartitioning\(word#\w+, block#\w+", blocks) >= n_tasks
     assert sorted_rows(blocks.drop("block")) == posting_lists()
+
+
+def test_the_tasks_that_glue_posting_lists_follow_the_input_size(plots, n_tasks):
+    lists = postings.collect_postings(term_frequencies(plots))
+    assert tasks_after(r"hashpartitioning\(word#\w+", lists) >= n_tasks
+    assert sorted_rows(lists) == posting_lists()
