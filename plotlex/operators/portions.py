@@ -48,3 +48,11 @@ def gathered(rows: DataFrame, *by: Column | str, by_range: bool = False) -> Data
     if are_few(rows, size):
         return deal(*by)
     return deal(portion_count(rows, size // _SORTED_PORTIONS), *by)
+
+
+def in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """The rows in ranges that are small enough to sort, unless they are few.
+
+    Sorting them in that ``order`` then needs no further shuffle.
+    """
+    return rows if are_few(rows, paths.input_size(rows)) else gathered(rows, *order, by_range=True)

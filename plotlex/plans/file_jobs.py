@@ -15,6 +15,7 @@ from plotlex.concurrency import side_by_side
 from plotlex.errors import UnsafeOutputError
 from plotlex.functions.text import PUNCTUATION
 from plotlex.operators import counts, groups, postings
+from plotlex.operators.portions import in_ranges
 from plotlex.operators.ranking import Order, frequency_order
 from plotlex.sources import paths
 from plotlex.sources.dump import (
@@ -127,8 +128,8 @@ def quarantine_folder(dump: Dump, *names: str) -> str:
 
 
 def index_lines(term_frequencies: DataFrame) -> DataFrame:
-    """``(word, postings)``, the two fields of an index line."""
-    return postings.collect_postings(term_frequencies).select("word", "postings")
+    """``(word, postings)``, the two fields of an index line, ready to be sorted by word."""
+    return in_ranges(postings.collect_postings(term_frequencies).select("word", "postings"), "word")
 
 
 def _whole_index(plots: DataFrame, stop_words: DataFrame | None = None) -> DataFrame:
@@ -181,7 +182,7 @@ def blocked_index_job(width: int) -> FileJob:
 
     def compute(plots: DataFrame, stop_words: DataFrame | None = None) -> DataFrame:
         blocks = postings.posting_blocks(counts.term_frequencies(plots, stop_words), width)
-        return blocks.select("word", "block", "postings")
+        return in_ranges(blocks.select("word", "block", "postings"), "word", "block")
 
     return replace(
         INVERTED_INDEX,

@@ -8,10 +8,11 @@ import pytest
 from plotlex import settings
 from plotlex.operators import postings, skew
 from plotlex.operators.counts import term_frequencies
+from plotlex.plans import file_jobs
 from plotlex.sources import paths
 from plotlex.sources.tables import Tables
 from tests import odd_tables
-from tests.compare import sorted_rows
+from tests.compare import rows_of, sorted_rows
 from tests.test_plans import final_plan
 
 # Made-up plots: one long serial, and forty movies with two short plots each.
@@ -74,3 +75,10 @@ def test_the_tasks_that_glue_posting_lists_follow_the_input_size(plots, n_tasks)
     lists = postings.collect_postings(term_frequencies(plots))
     assert tasks_after(r"hashpartitioning\(word#\w+", lists) >= n_tasks
     assert sorted_rows(lists) == posting_lists()
+
+
+def test_the_tasks_that_sort_index_lines_follow_the_input_size(plots, n_tasks):
+    lines = file_jobs.INVERTED_INDEX.compute(plots).orderBy("word")
+    assert tasks_after(r"rangepartitioning\(word#[^,]+", lines) >= n_tasks
+    assert final_plan(lines).count("Exchange rangepartitioning") == 1
+    assert rows_of(lines) == [(word, entries) for word, _, entries in posting_lists()]
