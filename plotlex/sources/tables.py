@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 
 from plotlex import settings
+from plotlex.operators.portions import in_ranges
 from plotlex.sources import paths
 
 # Declared schemas spare Spark a pass over the file footers, and streams cannot do without them.
@@ -80,7 +81,8 @@ def write_table(rows: DataFrame, path: str, order: Sequence[Column | str] = ())
     refused, see :func:`plotlex.sources.paths.check_replaceable`.
     """
     paths.check_replaceable(rows, path)
-    (rows.orderBy(*order) if order else rows).write.mode("overwrite").parquet(path)
+    ordered = in_ranges(rows, *order).orderBy(*order) if order else rows
+    ordered.write.mode("overwrite").parquet(path)
     return read_in_order(rows.sparkSession.read.format("parquet").schema(rows.schema), path, order)
 
 
@@ -101,4 +103,4 @@ def read_in_order(
         return parse(whole)
     if len(files) <= paths.FEW_FILES:
         return parse(reduce(lambda first, next_: first.union(next_), map(reader.load, files)))
-    return parse(whole).orderBy(*order)
+    return in_ranges(parse(whole), *order).orderBy(*order)

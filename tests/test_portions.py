@@ -10,7 +10,7 @@ from plotlex.operators import postings, skew
 from plotlex.operators.counts import term_frequencies
 from plotlex.plans import file_jobs
 from plotlex.sources import paths
-from plotlex.sources.tables import Tables
+from plotlex.sources.tables import Tables, write_table
 from tests import odd_tables
 from tests.compare import rows_of, sorted_rows
 from tests.test_plans import final_plan
@@ -82,3 +82,11 @@ def test_the_tasks_that_sort_index_lines_follow_the_input_size(plots, n_tasks):
     assert tasks_after(r"rangepartitioning\(word#[^,]+", lines) >= n_tasks
     assert final_plan(lines).count("Exchange rangepartitioning") == 1
     assert rows_of(lines) == [(word, entries) for word, _, entries in posting_lists()]
+
+
+def test_the_tasks_that_sort_a_table_follow_the_input_size(plots, n_tasks, monkeypatch, tmp_path):
+    monkeypatch.setattr(paths, "FEW_FILES", 2)
+    stored = write_table(term_frequencies(plots), str(tmp_path), order=["word", "movie_id"])
+    assert len(list(tmp_path.glob("part-*"))) >= n_tasks
+    assert tasks_after(r"rangepartitioning\(word#[^,]+, movie_id#[^,]+", stored) >= n_tasks
+    assert rows_of(stored) == COUNTS
