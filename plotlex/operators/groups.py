@@ -10,6 +10,7 @@ that credits the same actors in every episode is no hot key.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plotlex.operators.portions import gathered
 from plotlex.operators.ranking import running_totals
 
 LEFT, RIGHT = 1, 2
@@ -41,9 +42,7 @@ def group_values(tagged: DataFrame, by_range: bool = False) -> DataFrame:
     beyond that use :func:`number_within_group`. With ``by_range`` tasks own ranges of ids, so that
     sorting the result by id needs no further shuffle.
     """
-    counted = count_values(tagged)
-    dealt = counted.repartitionByRange("id") if by_range else counted.repartition("id")
-    by_id = dealt.groupBy("id")
+    by_id = gathered(count_values(tagged), "id", by_range=by_range).groupBy("id")
     return by_id.agg(_values(LEFT).alias("left_values"), _values(RIGHT).alias("right_values"))
 
 

@@ -90,3 +90,10 @@ def test_the_tasks_that_sort_a_table_follow_the_input_size(plots, n_tasks, monke
     assert len(list(tmp_path.glob("part-*"))) >= n_tasks
     assert tasks_after(r"rangepartitioning\(word#[^,]+, movie_id#[^,]+", stored) >= n_tasks
     assert rows_of(stored) == COUNTS
+
+
+def test_the_tasks_that_join_titles_and_casts_follow_the_input_size(plots, n_tasks):
+    named = plots.select("plot_id", "text")
+    lines = file_jobs.TITLE_CAST_JOIN.compute(named, named).orderBy("id")
+    assert tasks_after(r"rangepartitioning\(id#[^,]+", lines) >= n_tasks
+    assert rows_of(lines) == [(n, f"{text},{text}") for n, _, text, _ in PLOTS]
