@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from plotlex.models.holdout import is_held_out
 from plotlex.operators.catalogue import movie_years
-from plotlex.operators.skew import salted_join
+from plotlex.operators.skew import hashed, salted_join
 from plotlex.sources import paths
 from plotlex.sources.scratch import Stored, materialize, stored_result
 from plotlex.sources.tables import write_table
@@ -53,7 +53,7 @@ class YearModel:
             "movie_id", _clipped(F.col("release_year"), earliest, latest).alias("year")
         )
         examples = Stored(
-            salted_join(counts.drop("tf"), targets, "movie_id", spread_by="word"),
+            salted_join(counts.drop("tf"), hashed(targets), "movie_id", spread_by="word"),
             mean=F.avg("year"),
             spread=F.stddev_pop("year"),
         )
@@ -68,7 +68,7 @@ class YearModel:
 
         without_self = _pull(F.col("offsets") - offset, F.col("df") - 1)
         pulls = (
-            salted_join(examples.rows, words, "word", spread_by="movie_id")
+            salted_join(examples.rows, hashed(words), "word", spread_by="movie_id")
             .groupBy("movie_id", "year")
             .agg(_total(without_self).alias("pull"))
         )
@@ -82,7 +82,7 @@ class YearModel:
 
     def predict(self, counts: DataFrame) -> DataFrame:
         """``(movie_id, predicted_year)`` for every movie in a table of term frequencies."""
-        pulls = self.words.select("word", "pull")
+        pulls = hashed(self.words.select("word", "pull"))
         known = salted_join(counts, pulls, "word", "left", spread_by="movie_id")
         year = self.line.intercept + self.line.slope * _total(F.coalesce("pull", F.lit(0.0)))
         return known.groupBy("movie_id").agg(
@@ -117,6 +117,6 @@ def _estimates(term_frequencies: DataFrame, movies: DataFrame, folder: str) -> D
     counts, years = materialize(term_frequencies), materialize(movie_years(movies))
     training = years.where(~is_held_out())
     model = YearModel.fit(counts, training, folder)
-    others = salted_join(counts, training, "movie_id", "left_anti", spread_by="word")
+    others = salted_join(counts, hashed(training), "movie_id", "left_anti", spread_by="word")
     dated = model.predict(others).join(years, "movie_id", "left")
     return dated.select("movie_id", "release_year", "predicted_year")

@@ -127,6 +127,15 @@ def bounded_join(
     return salted_join(rows, lookup, key, how, spread_by=spread_by, hot=hot, also_on=also_on)
 
 
+def hashed(lookup: DataFrame) -> DataFrame:
+    """Mark a narrow stored lookup to be joined as a hash table, broadcast if it is small.
+
+    The many rows then stream past it. Left to itself, Spark would sort them in each task's memory.
+    """
+    is_small = lookup.count() <= settings.BROADCAST_ROWS.get(lookup.sparkSession)
+    return lookup.hint("broadcast" if is_small else "shuffle_hash")
+
+
 def join_stored(
     rows: DataFrame, lookup: Stored, key: str, how: str = "inner", *, spread_by: str
 ) -> DataFrame:

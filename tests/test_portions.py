@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from plotlex import settings
+from plotlex.models import years
 from plotlex.operators import postings, skew
 from plotlex.operators.counts import term_frequencies
 from plotlex.plans import file_jobs
@@ -97,3 +98,21 @@ def test_the_tasks_that_join_titles_and_casts_follow_the_input_size(plots, n_tas
     lines = file_jobs.TITLE_CAST_JOIN.compute(named, named).orderBy("id")
     assert tasks_after(r"rangepartitioning\(id#[^,]+", lines) >= n_tasks
     assert rows_of(lines) == [(n, f"{text},{text}") for n, _, text, _ in PLOTS]
+
+
+def test_the_year_model_joins_its_counts_without_sorting_them(
+    frame, large_scale, monkeypatch, tmp_path
+):
+    plans = []
+
+    def noted_join(*sides, **options):
+        joined = skew.salted_join(*sides, **options)
+        plans.append(final_plan(joined))
+        return joined
+
+    monkeypatch.setattr(years, "salted_join", noted_join)
+    counts = frame(COUNTS, "word string, movie_id bigint, tf bigint", large_scale)
+    movies = frame([(n, None, 1950 + n, None) for n in range(40)], "movies", large_scale)
+    estimates = years.estimate_years(counts, movies, str(tmp_path))
+    assert [row[0] for row in sorted_rows(estimates)] == [*range(0, 40, 5), 99]
+    assert len(plans) == 4 and not any("Sort" in plan for plan in plans)
