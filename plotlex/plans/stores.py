@@ -50,8 +50,11 @@ class PlotStore:
             version = max(self.table.versions(), default=INITIAL_VERSION) + 1
         latest = first_per_group(edits, ["plot_id"], [F.desc("edited_at"), F.desc("edit_id")])
         stamp = F.struct("edited_at", "edit_id")
-        nearby = self.table.read(partitions=self.table.partitions_of(edits))
-        stored = nearby.join(latest.select("plot_id"), "plot_id", "left_semi")
+        stored = self.table.read(partitions=self.table.partitions_of(edits))
+        edited_ids = edits.select("plot_id")
+        # Broadcast ids keep unedited texts out of the shuffle. Shuffled ids would come too late.
+        if _fits_a_broadcast(edited_ids):
+            stored = stored.join(edited_ids, "plot_id", "left_semi")
         replaced = stored.select(
             "plot_id",
             F.when(F.col("edit_id").isNotNull(), stamp).alias("old_stamp"),
@@ -76,17 +79,20 @@ class PlotStore:
 
         Only the texts that the version touched are split. ``by`` may be ``"movie_id"``.
         """
-        changed = self.table.changes(version)
-        added = changed.select("movie_id", "text", F.lit(1).alias("sign"))
-        removed = changed.where(F.col("old_text").isNotNull()).select(
-            "old_movie_id", "old_text", F.lit(-1)
-        )
-        texts = added.union(removed)
+        added, removed = ("movie_id", "text", F.lit(1)), ("old_movie_id", "old_text", F.lit(-1))
+        both = F.stack(F.lit(2), *added, *removed).alias("movie_id", "text", "sign")
+        texts = self.table.changes(version).select(both).where(F.col("text").isNotNull())
         signed = word_rows(in_portions(texts, *by, "text") if by else texts, *by, "sign")
         net = signed.groupBy("word", *by).agg(F.sum("sign").alias("change"))
         return net.where(F.col("change") != 0)
 
 
+def _fits_a_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the rows is within its own limit for a broadcast join."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 class IndexStore:
     """An inverted index, stored as term frequencies so that no row grows with the corpus."""
 

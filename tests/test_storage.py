@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from plotlex.errors import NoSharedFolderError
-from plotlex.plans.stores import IndexStore, PlotStore
+from plotlex.plans.stores import IndexStore, PlotStore, update_index
 from plotlex.queries.indexes import INDEX_APPLY_EDITS_SQL, PLOTS_APPLY_EDITS_SQL
 from plotlex.sources import paths, scratch
+from plotlex.sources.tables import Tables
 from plotlex.sources.versioned import AppendTable, CounterTable, UpsertTable
 from tests.compare import assert_matches_sql, rows_of, sorted_rows
 from tests.odd_tables import ROWS
+from tests.test_plans import final_plan
 
 PAIRS = "key string, n bigint"
 
@@ -137,3 +139,36 @@ def test_an_update_touches_only_edited_plots(spark, frame, tmp_path):
     ]
     plots.apply(frame([(3, 2, 10, "too late to revive it", False, early)], "plot_edits"))
     assert sorted_rows(plots.plots()) == [(1, 11, "cat", 1), (3, 10, "untouched", None)]
+
+
+@pytest.mark.parametrize("is_small", [True, False])
+def test_an_update_ranks_its_edits_and_reads_its_texts_once(
+    spark, large_scale, odd_dir, tmp_path, monkeypatch, is_small
+):
+    tables = Tables(spark if is_small else large_scale, odd_dir)
+    plots = PlotStore(tables.spark, str(tmp_path), n_buckets=2)
+    plots.initialize(tables.scan("plots"))
+    assert final_plan(plots.word_changes(0, "movie_id")).count("FileScan") == 1
+
+    plans = []
+    monkeypatch.setattr(plots.table, "commit", lambda rows, _: plans.append(final_plan(rows)))
+    plots.apply(tables["plot_edits"])
+    [plan] = plans
+    assert plan.count("Window [") == 1
+    assert plan.count("FileScan") == (3 if is_small else 2)
+    assert ("LeftSemi, BuildRight" in plan) == is_small
+
+
+@pytest.mark.parametrize("is_small", [True, False])
+def test_an_update_takes_nulls_and_repeated_ids(spark, large_scale, frame, tmp_path, is_small):
+    session, at = spark if is_small else large_scale, datetime(2024, 1, 1, tzinfo=UTC)
+    # Made-up rows. A null id matches nothing, and an edit replaces each copy of a repeated id.
+    stored = [(1, 10, None), (2, 10, "a"), (3, 11, "b"), (3, 11, "c"), (None, 12, "d"), (4, 13, "")]
+    edits = [(1, 10, "e"), (2, 10, None), (3, 11, "f"), (None, 12, "d"), (5, None, "g")]
+    index = update_index(
+        str(tmp_path),
+        frame([(*plot, None) for plot in stored], "plots", session),
+        frame([(n, *edit, False, at) for n, edit in enumerate(edits)] * 2, "plot_edits", session),
+    )
+    expected = [("d", 1, "12,2"), ("e", 1, "10,1"), ("f", 1, "11,2"), ("g", 1, "1")]
+    assert sorted_rows(index.postings()) == expected
