run_all_jobs: do once what the five jobs have in common

Symptom: Every job of the batch scanned its files again just to screen them, and both rankings split, counted and sorted all words.
Evidence: On 50,500 plot lines: 19 file scans (9 of the plot file), 1,742,505 rows read, shuffle 310 MB written and 401 MB read, largest task 101 MB, disk 0.51 GB.
Fix: The batch screens the plots once, parses each tab-separated file once, and drops stop words from the one sorted ranking. These narrow results stay on the executors' disks until it ends.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 933 -> 882 s, shuffle 3.10 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 8.36 -> 5.34 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4030 -> 3728 s, shuffle 19.74 -> 19.34 GB, spill 0.00 -> 0.00 GB, read 50.21 -> 31.99 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1016 -> 817 s, shuffle 3.09 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 8.36 -> 5.34 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -35,14 +35,15 @@ def count_values(tagged: DataFrame) -> DataFrame:
     return tagged.groupBy("id", "tag", "val").agg(F.count("*").alias("copies"))
 
 
-def group_values(tagged: DataFrame, by_range: bool = False) -> DataFrame:
+def group_values(tagged: DataFrame, by_range: bool = False, size: int | None = None) -> DataFrame:
     """``(id, left_values, right_values)``: both sorted lists of every id; an absent side is empty.
 
     The task that owns an id gets each of its distinct values once. A row holds up to 2 GB; for ids
     beyond that use :func:`number_within_group`. With ``by_range`` tasks own ranges of ids, so that
-    sorting the result by id needs no further shuffle.
+    sorting the result by id needs no further shuffle. ``size`` gives the input bytes of rows that
+    do not come straight from files.
     """
-    by_id = gathered(count_values(tagged), "id", by_range=by_range).groupBy("id")
+    by_id = gathered(count_values(tagged), "id", by_range=by_range, size=size).groupBy("id")
     return by_id.agg(_values(LEFT).alias("left_values"), _values(RIGHT).alias("right_values"))
 
 
@@ -65,12 +66,12 @@ def sort_within_group(tagged: DataFrame) -> DataFrame:
     return group_values(tagged).select("id", F.concat("left_values", "right_values").alias("vals"))
 
 
-def concat_by_key(tagged: DataFrame, by_range: bool = False) -> DataFrame:
+def concat_by_key(tagged: DataFrame, by_range: bool = False, size: int | None = None) -> DataFrame:
     """``(id, n_left, n_right, joined)``: each id's values in one comma-separated string.
 
     Commas inside values are not escaped. :func:`group_values` is the lossless form.
     """
-    return group_values(tagged, by_range).select(
+    return group_values(tagged, by_range, size).select(
         "id",
         F.array_size("left_values").cast("bigint").alias("n_left"),
         F.array_size("right_values").cast("bigint").alias("n_right"),

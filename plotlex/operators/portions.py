@@ -38,12 +38,14 @@ def in_portions(rows: DataFrame, *by: str, size: int | None = None) -> DataFrame
     return rows if are_few(rows, size) else rows.repartition(portion_count(rows, size), *by)
 
 
-def gathered(rows: DataFrame, *by: Column | str, by_range: bool = False) -> DataFrame:
+def gathered(
+    rows: DataFrame, *by: Column | str, by_range: bool = False, size: int | None = None
+) -> DataFrame:
     """The rows dealt by the hash or the range of ``by``, in partitions small enough to sort.
 
     Spark sizes its own partitions by compressed bytes, and never makes more than a fixed number.
     """
-    size = paths.input_size(rows)
+    size = paths.input_size(rows) if size is None else size
     deal = rows.repartitionByRange if by_range else rows.repartition
     if are_few(rows, size):
         return deal(*by)

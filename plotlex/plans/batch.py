@@ -2,6 +2,7 @@
 
 import json
 import logging
+from contextlib import closing
 from dataclasses import asdict
 from functools import partial
 
@@ -9,9 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from plotlex.concurrency import side_by_side
-from plotlex.plans.file_jobs import ALL_JOBS, FileJob, output_folder
+from plotlex.plans.file_jobs import ALL_JOBS, FileJob, output_folder, quarantine_folder
+from plotlex.plans.shared_work import SharedWork
 from plotlex.sources import paths
 from plotlex.sources.dump import FILE_NAMES, Dump
+from plotlex.sources.lines import read_lines
 
 log = logging.getLogger(__name__)
 
@@ -32,27 +35,36 @@ def run_batch(
 
     The jobs run side by side, and one that fails does not stop the others. A job is skipped if it
     has already finished with the same input files and options. So a restart does only what is
-    left, and a run after a new delivery redoes only the jobs that it affects.
+    left, and a run after a new delivery redoes only the jobs that it affects. What the jobs have in
+    common is done once; see :class:`plotlex.plans.shared_work.SharedWork`.
     """
     dump = Dump(base)
     paths.require(spark, *map(dump.path, FILE_NAMES))
     options = {"strict": strict, "single_file": single_file}
-    runs = [
-        partial(_run_unless_done, spark, dump, job, paths.join(output, job.name), options)
-        for job in ALL_JOBS
-    ]
-    return spark.createDataFrame(pa.Table.from_pylist(side_by_side(spark, *runs)))
+    with closing(SharedWork(spark, dump)) as shared:
+        runs = [
+            partial(_run_unless_done, spark, dump, job, paths.join(output, job.name), options)
+            for job in map(shared.used_by, ALL_JOBS)
+        ]
+        reports = side_by_side(spark, *runs)
+    return spark.createDataFrame(pa.Table.from_pylist(reports))
 
 
 def _run_unless_done(
     spark: SparkSession, dump: Dump, job: FileJob, output: str, options: dict
 ) -> dict:
-    receipt_path = paths.join(output_folder(spark, dump, output), _RECEIPT)
+    target = output_folder(spark, dump, output)
+    receipt_path = paths.join(target, _RECEIPT)
     request = {name: paths.fingerprint(spark, dump.path(name)) for name in job.inputs} | options
     receipt = _read_receipt(spark, receipt_path)
     if receipt.get("request") == request:
         log.info("%s is up to date", job.name)
         return receipt["report"]
+    # Shared rows do not tell their files, so the writer cannot keep those from being replaced.
+    for name in job.parsers:
+        lines = read_lines(spark, dump.path(name))
+        paths.check_replaceable(lines, target)
+        paths.check_replaceable(lines, quarantine_folder(dump, output, name))
     report = asdict(job.run(spark, dump.base, output, **options))
     paths.write_note(spark, receipt_path, json.dumps({"request": request, "report": report}))
     return report

@@ -136,9 +136,9 @@ def _whole_index(plots: DataFrame, stop_words: DataFrame | None = None) -> DataF
     return index_lines(counts.term_frequencies(plots, stop_words))
 
 
-def _title_cast_lines(titles: DataFrame, actors: DataFrame) -> DataFrame:
+def _title_cast_lines(titles: DataFrame, actors: DataFrame, size: int | None = None) -> DataFrame:
     tagged = groups.tagged_union(titles, actors)
-    return groups.concat_by_key(tagged, by_range=True).select("id", "joined")
+    return groups.concat_by_key(tagged, by_range=True, size=size).select("id", "joined")
 
 
 WORD_COUNT = FileJob(
