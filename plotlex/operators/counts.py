@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plotlex import settings
@@ -68,13 +68,20 @@ def term_frequencies(
 
 
 def count_with_movies(
-    plots: DataFrame, split: Callable[..., DataFrame], keys: list[str], hot: HotKeys
+    plots: DataFrame,
+    split: Callable[..., DataFrame],
+    keys: list[str],
+    hot: HotKeys,
+    order: Column | None = None,
 ) -> DataFrame:
     """``(*keys, freq, n_movies)`` over the rows that ``split(plots, *columns_to_keep)`` makes.
 
     A movie's plots are brought together before they are split, so that a task can count its movies
     and one shuffle of the counts is enough. The plots of the ``hot`` movies stay spread over all
     tasks, and each of those movies is counted by a bit of its own.
+
+    For keys that seldom repeat within a movie, pass an ``order`` that is computed from the keys. A
+    task then finds the repeats by sorting, in less memory, and sends its counts in that order.
     """
     # Counting takes two tables of keys here, so a task gets half a portion.
     size = 2 * paths.input_size(plots)
@@ -85,10 +92,19 @@ def count_with_movies(
 
     flag = F.array_position(F.lit(list(hot)), F.col("movie_id")) if hot else F.lit(0)
     marked = plots.withColumn("_flag", flag.cast("int"))
-    marked = marked.withColumn("_part", F.when(F.col("_flag") > 0, F.hash("text")))
+    # A sort holds every copy of a text. Ids, where there are any, keep those from sharing a task.
+    spread_by = "plot_id" if order is not None and "plot_id" in plots.columns else "text"
+    marked = marked.withColumn("_part", F.when(F.col("_flag") > 0, F.hash(spread_by)))
     owner = ["movie_id", "_flag", "_part"]
     dealt = marked.repartition(portion_count(plots, size), *(owner if hot else owner[:1]))
-    by_owner = split(dealt, *owner).groupBy(*owner, *keys).count()
+    rows = split(dealt, *owner)
+    if order is None:
+        by_owner = rows.groupBy(*owner, *keys).count()
+    else:
+        # Every occurrence counts, but only the first one in a movie names that movie.
+        nth = F.row_number().over(Window.partitionBy(order, *keys, *owner).orderBy("movie_id"))
+        movie_once = F.when(nth == 1, F.col("movie_id"))
+        by_owner = rows.withColumns({"count": F.lit(1), "movie_id": movie_once})
     flags = F.bit_or(F.expr("if(_flag > 0, shiftleft(1L, _flag - 1), 0L)"))
     n_movies = F.count(F.when(F.col("_flag") == 0, F.col("movie_id"))) + F.bit_count(flags)
     return by_owner.groupBy(*keys).agg(F.sum("count").alias("freq"), n_movies.alias("n_movies"))

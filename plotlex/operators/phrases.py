@@ -35,7 +35,9 @@ def phrase_frequencies(
         phrase = F.explode(F.array(*map(_ngram, lengths))).alias("phrase")
         return words_in_place(docs, *keep).select(*keep, phrase).where("phrase IS NOT NULL")
 
-    counted = count_with_movies(plots, phrases, ["phrase"], hot_movies(plots))
+    # Rows of one length compress better in the shuffle. The hash spares the sort comparing texts.
+    by_length = F.octet_length("phrase") * 2**32 + F.hash("phrase")
+    counted = count_with_movies(plots, phrases, ["phrase"], hot_movies(plots), order=by_length)
     n_words = F.array_size(F.split("phrase", " "))
     return counted.where(F.col("freq") >= min_freq).select(
         "phrase", n_words.alias("n_words"), "freq", "n_movies"

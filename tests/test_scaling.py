@@ -112,6 +112,42 @@ def test_phrases_are_shuffled_once(portioned):
     assert plan.count("Exchange hashpartitioning(phrase") == 1
 
 
+def test_phrases_are_sorted_by_length_and_not_held_in_a_table_by_movie(portioned):
+    plan = final_plan(phrases.phrase_frequencies(portioned.scan("plots")))
+    _, counting, _ = plan.split("Exchange ")
+    assert re.search(r"Sort \[(_w0)#.*octet_length\(phrase.* AS \1#", counting, re.DOTALL)
+    assert counting.count("HashAggregate") == 1
+
+
+@pytest.mark.parametrize("hot", [[], [1], [1, None], list(range(65))], ids=len)
+@pytest.mark.parametrize("unused", ["added_at", "plot_id"])
+def test_phrases_take_nulls_and_repeated_plots(frame, monkeypatch, hot, unused):
+    monkeypatch.setattr(phrases, "hot_movies", lambda _: hot)
+    # Made-up plots. One without a movie adds to a phrase's frequency, but not to its movies.
+    rows = [(1, 1, "a b, A b"), (1, 1, "a b, A b"), (2, 1, "a-b"), (3, 2, "a b É é é")]
+    rows += [(4, None, "a b x y x y"), (None, 3, "a b"), (5, 4, None), (6, 4, ""), (7, 4, "a")]
+    plots = frame([(*row, None) for row in rows], "plots").drop(unused)
+    assert sorted_rows(phrases.phrase_frequencies(plots)) == [
+        ("a b", 2, 8, 3),
+        ("a b a", 3, 2, 1),
+        ("b a", 2, 2, 1),
+        ("b a b", 3, 2, 1),
+        ("x y", 2, 2, 0),
+        ("é é", 2, 2, 1),
+    ]
+
+
+def test_copies_of_a_hot_movies_text_are_sorted_in_several_tasks(spark, frame):
+    def noted_split(dealt, *keep):
+        n_tasks = dealt.select(F.spark_partition_id()).distinct().count()
+        assert n_tasks > spark.sparkContext.defaultParallelism // 2
+        return word_rows(dealt, *keep)
+
+    plots = frame([(n, 1, "a b a", None) for n in range(500)], "plots")
+    counted = counts.count_with_movies(plots, noted_split, ["word"], [1], order=F.length("word"))
+    assert sorted_rows(counted) == [("a", 1000, 1), ("b", 500, 1)]
+
+
 @pytest.mark.parametrize("n_hot", [0, 2, 64, 65])
 def test_a_movie_that_is_spread_over_tasks_counts_once(frame, n_hot):
     plots = frame([(n, n % 70, f"a a b{n // 70}", None) for n in range(140)], "plots")
